@@ -1,7 +1,10 @@
-"""Expressions that read line protocol into typed points.
+"""Expressions that read line protocol.
 
 A well-formed line is ``measurement[,tag=value]... field=value[,field=value]...[ timestamp]`` with
-single spaces, no line break, no name twice and every number within the range of its kind.
+single spaces, no line break, no name twice and every number within the range of its kind. Since it
+holds no line break, line feed and carriage return serve as separators while it is taken apart.
+
+Parsing leaves field values as they were spelled, so a job pays for typing only those it uses.
 """
 
 from __future__ import annotations
@@ -20,85 +23,100 @@ _INTEGER = r"-?[0-9]++i"
 _UNSIGNED = r"[0-9]++u"
 _FLOAT = r"-?[0-9]++(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 _BOOLEAN = r"(?i:true|false|t|f)"
-_VALUE = f"(?>{_STRING}|{_INTEGER}|{_UNSIGNED}|{_FLOAT}|{_BOOLEAN})"
-_FIELD = f"{_NAME}={_VALUE}"
-_LINE = rf"\A({_NAME})((?:,{_NAME}={_NAME})*+) ({_FIELD}(?:,{_FIELD})*+)(?: ([0-9]++))?\z"
-_TAG_PAIR = f",({_NAME})=({_NAME})"
-_FIELD_PAIR = f",?({_NAME})=({_STRING}|[^,]++)"
+_TAG = f"{_NAME}={_NAME}"
+_FIELD = f"{_NAME}=(?>{_STRING}|{_INTEGER}|{_UNSIGNED}|{_FLOAT}|{_BOOLEAN})"
+_LINE = rf"\A({_NAME})(?:,({_TAG}(?:,{_TAG})*+))?+ ({_FIELD}(?:,{_FIELD})*+)(?: ([0-9]++))?\z"
 
+# Only a number with this many digits, or such an exponent, can be out of range.
+_LONG_NUMBER = r"\r-?+(?:[0-9]{19}|[0-9.]++[eE]\+?[0-9]{3})"
 
-def _unescape(text: Column, specials: str) -> Column:
-    return F.when(text.contains("\\"), F.regexp_replace(text, rf"\\([{specials}])", "$1")).otherwise(text)
 
+def value_kind(text: Column) -> Column:
+    """'float', 'integer', 'unsigned', 'boolean' or 'string', for a value that fits the grammar."""
+    return (
+        F.when(text.endswith("i"), "integer")
+        .when(text.endswith("u"), "unsigned")
+        .when(text.endswith('"'), "string")
+        # Digits and the minus sign sort before letters.
+        .when(text < "A", "float")
+        .when(text >= "A", "boolean")
+    )
 
-def _name(text: Column) -> Column:
-    return _unescape(text, r"\\, =")
 
+def float_value(text: Column) -> Column:
+    return F.when(value_kind(text) == "float", text.try_cast("double"))
 
-def _typed_field(name: Column, text: Column) -> Column:
-    """A field from a value that fits the grammar, whose last character then tells its kind."""
 
-    def of_kind(kind: str, **filled: Column) -> Column:
-        slots = ("float_value", "whole_value", "bool_value", "text_value")
-        values = [filled.get(slot, F.lit(None)).alias(slot) for slot in slots]
-        return F.struct(name.alias("field"), F.lit(kind).alias("kind"), *values)
+def whole_value(text: Column) -> Column:
+    """A signed or unsigned integer, exactly."""
+    signed = F.substring_index(text, "i", 1).try_cast("bigint").cast(UNSIGNED)
+    unsigned = F.substring_index(text, "u", 1).try_cast(UNSIGNED)
+    return F.when(text.endswith("i"), signed).when(text.endswith("u") & (unsigned < F.expr(f"{2**64}BD")), unsigned)
 
-    digits = F.btrim(text, F.lit("iu"))
-    unquoted = _unescape(F.substring(text, 2, F.length(text) - 2), r'\\"')
-    ending = F.substring(text, -1, 1)
-    return (
-        F.when(ending.between("0", "9"), of_kind("float", float_value=text.try_cast("double")))
-        .when(ending == "i", of_kind("integer", whole_value=digits.try_cast("bigint").cast(UNSIGNED)))
-        .when(ending == "u", of_kind("unsigned", whole_value=digits.try_cast(UNSIGNED)))
-        .when(ending == '"', of_kind("string", text_value=unquoted))
-        .otherwise(of_kind("boolean", bool_value=text.try_cast("boolean")))
-    )
 
+def bool_value(text: Column) -> Column:
+    return F.when(value_kind(text) == "boolean", text.try_cast("boolean"))
+
+
+def text_value(text: Column) -> Column:
+    """A string without its enclosing quotes and escapes."""
+    return F.when(text.endswith('"'), F.regexp_replace(text, r'\A"|"\z|\\([\\"])', "$1"))
 
-def _out_of_range(field: Column) -> Column:
-    kind, whole = field["kind"], field["whole_value"]
-    return (
-        F.when(kind == "float", F.abs(field["float_value"]) == float("inf"))
-        .when(kind.isin("integer", "unsigned"), whole.isNull() | (whole >= F.expr(f"{2**64}BD")))
-        .otherwise(False)
-    )
+
+def _out_of_range(text: Column) -> Column:
+    is_whole = text.endswith("i") | text.endswith("u")
+    return F.when(is_whole, whole_value(text).isNull()).otherwise(F.abs(float_value(text)).eqNullSafe(float("inf")))
+
+
+def _unescape(text: Column, ahead: str = "") -> Column:
+    return F.regexp_replace(text, rf"\\([\\, =]){ahead}", "$1")
+
+
+def _separated(pairs: Column, value: str, unescape_values: bool) -> Column:
+    """Pairs with a carriage return inside each and a line feed between them, and names unescaped."""
+    marked = F.btrim(F.regexp_replace(pairs, f"({_NAME})=({value}),?", "$1\r$2\n"), F.lit("\n"))
+    matched = _unescape(marked, "" if unescape_values else r"(?=[^\n\r]*+\r)")
+    # Most lines hold neither escapes nor quotes, and plain replacing is several times faster there.
+    replaced = F.replace(F.replace(pairs, F.lit(","), F.lit("\n")), F.lit("="), F.lit("\r"))
+    return F.when(pairs.contains("\\") | pairs.contains('"'), matched).when(pairs != "", replaced)
 
 
 def parse_lines(records: DataFrame) -> DataFrame:
     """Add to each record the point that its ``line`` holds.
 
-    The new columns are ``measurement``, ``tags`` (a map), ``fields`` (an array of name, kind and
-    typed value) and ``stamp_ns`` (null if the line has no timestamp). All four are null for a
-    malformed line; no line raises an error.
+    The new columns are ``measurement``, the maps ``tags`` and ``fields``, and ``stamp_ns``, which is
+    null if the line has no timestamp. All four are null for a malformed line; no line raises an error.
     """
     line, kept = F.col("line"), columns(records.columns)
-    # One match both checks a line and cuts it into sections, at a character that no line may hold.
+    # One match both checks a line and cuts it into its four sections.
     sections = F.when(~line.contains("\n"), F.split(F.regexp_replace(line, _LINE, "$1\n$2\n$3\n$4"), "\n"))
     measurement, tags, fields, stamp = (F.get("_sections", position) for position in range(4))
-    tokens = records.select(*kept, sections.alias("_sections")).select(
+    parts = records.select(*kept, sections.alias("_sections")).select(
         *kept,
-        _name(measurement).alias("_measurement"),
-        F.transform(F.regexp_extract_all(tags, F.lit(_TAG_PAIR), 1), _name).alias("_tag_names"),
-        F.transform(F.regexp_extract_all(tags, F.lit(_TAG_PAIR), 2), _name).alias("_tag_values"),
-        F.transform(F.regexp_extract_all(fields, F.lit(_FIELD_PAIR), 1), _name).alias("_field_names"),
-        F.regexp_extract_all(fields, F.lit(_FIELD_PAIR), 2).alias("_field_values"),
+        F.when(measurement.contains("\\"), _unescape(measurement)).otherwise(measurement).alias("_measurement"),
+        _separated(tags, _NAME, unescape_values=True).alias("_tags"),
+        _separated(fields, f"{_STRING}|[^,]++", unescape_values=False).alias("_fields"),
         F.when(stamp != "", stamp).alias("_stamp"),
     )
-    typed = tokens.withColumn("_fields", F.zip_with("_field_names", "_field_values", _typed_field))
 
-    names = F.concat("_tag_names", "_field_names")
+    names = F.split(F.regexp_replace(F.concat_ws("\n", "_tags", "_fields"), r"\r[^\n]*+", ""), "\n")
+    long_numbers = F.regexp_extract_all("_fields", F.lit(rf"(?={_LONG_NUMBER})\r([^\n]*+)"))
     stamp_ns = F.col("_stamp").try_cast("bigint")
     well_formed = (
-        ~F.exists("_fields", _out_of_range)
+        (~F.col("_fields").rlike(_LONG_NUMBER) | ~F.exists(long_numbers, _out_of_range))
         & (F.isnull("_stamp") | stamp_ns.isNotNull())
-        & (F.size(F.array_distinct(names)) == F.size(names))
-    )
-    point = F.struct(
-        F.col("_measurement").alias("measurement"),
-        F.map_from_arrays("_tag_names", "_tag_values").alias("tags"),
-        F.col("_fields").alias("fields"),
-        stamp_ns.alias("stamp_ns"),
+        & (F.size(F.array_distinct("_names")) == F.size("_names"))
     )
+    checked = parts.withColumn("_names", names).withColumn("_well_formed", well_formed)
+    point = F.struct(F.col("_measurement").alias("measurement"), "_tags", "_fields", stamp_ns.alias("stamp_ns"))
     # A generator keeps later filters on the point from being pushed below it, where each would
     # parse the line again.
-    return typed.select(*kept, F.inline_outer(F.when(well_formed, F.array(point))))
+    points = checked.select(*kept, F.inline_outer(F.when(F.col("_well_formed"), F.array(point))))
+
+    def as_map(pairs: str) -> Column:
+        return F.str_to_map(pairs, F.lit("\n"), F.lit("\r"))
+
+    no_tags = F.when(F.isnotnull("measurement"), F.create_map())
+    return points.select(
+        *kept, "measurement", F.coalesce(as_map("_tags"), no_tags).alias("tags"), as_map("_fields").alias("fields"), "stamp_ns"
+    )

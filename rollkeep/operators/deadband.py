@@ -1,101 +1,110 @@
 """Thinning by change: keep a reading only when it has moved enough, or after a long silence.
 
 Whether a reading is kept depends on the last kept one, its anchor, so a series seems to need one
-pass from end to end. It is split by day all the same, in three exact steps:
+pass from end to end. It is cut into slices of a day all the same, in three exact steps:
 
-1. A day starts from an anchor within one heartbeat before midnight, or else keeps its first reading
-   anyway. For each such possible anchor, every day works out the anchor it would hand on.
-2. These hand-overs, usually one or two a day, are followed along the series.
-3. Every day is thinned from the anchor it was handed.
+1. A slice starts from an anchor within one heartbeat before it, or else keeps its first reading
+   anyway. For each such possible anchor, every slice works out the anchor it would hand on.
+2. These hand-overs, usually one or two per slice, are followed along the series.
+3. Every slice is thinned from the anchor it was handed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from heapq import heappop, heappush
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from rollkeep.functions.clock import DAY, Duration, duration, epoch_micros, from_epoch_micros, micros
 from rollkeep.functions.values import columns
+from rollkeep.operators.groups import map_groups
 
 # Earlier than any reading. As an anchor's time it stands for "none within one heartbeat".
 _LONG_AGO = -(2**63)
 
-
-def _last_kept(times: list[int], values: list, band: float, heartbeat: int) -> list[int]:
-    """For every reading, the position of the final anchor if thinning went on from that reading."""
-    count = len(times)
-    following = [count] * count
-    lowest, highest, oldest = [], [], 0
-    for position, (time, value) in enumerate(zip(times, values)):
-        left_behind = []
-        while lowest and value - lowest[0][0] >= band:
-            left_behind.append(heappop(lowest)[1])
-        while highest and -highest[0][0] - value >= band:
-            left_behind.append(heappop(highest)[1])
-        while time - times[oldest] >= heartbeat:
-            left_behind.append(oldest)
-            oldest += 1
-        for anchor in left_behind:
-            following[anchor] = min(following[anchor], position)
-        heappush(lowest, (value, position))
-        heappush(highest, (-value, position))
-    last = list(range(count))
-    for position in reversed(range(count)):
-        if following[position] < count:
-            last[position] = last[following[position]]
-    return last
-
-
-def _hand_overs(rows: pa.Table, band: float, heartbeat: int) -> pa.Table:
-    """A slice's possible final anchors, each with the earliest starting anchor that leads to it."""
-    rows = rows.sort_by("_micros")
-    times, start = rows["_micros"].to_pylist(), rows["_slice"][0].as_py()
-    lead_in = sum(time < start for time in times)
-    entries, exits = [], []
-    if lead_in < len(times):
-        last = _last_kept(times, rows["value"].to_pylist(), band, heartbeat)
-        for entry, final in [(_LONG_AGO, last[lead_in]), *zip(times[:lead_in], last)]:
-            if not exits or final != exits[-1]:
-                entries.append(entry)
-                exits.append(final)
-    return rows.take(pa.array(exits, pa.int64())).append_column("_entry", pa.array(entries, pa.int64()))
-
-
-def _starting_anchors(hand_overs: pa.Table) -> pa.Table:
-    """Follow a series' hand-overs; gives the anchor of every slice but the first, filed under that slice."""
-    hand_overs = hand_overs.sort_by([("_slice", "ascending"), ("_entry", "ascending")])
-    slices, entries, times = (hand_overs[name].to_pylist() for name in ("_slice", "_entry", "_micros"))
-    anchors, anchored_slices = [], []
+# Positions within a group of rows, each with a note on that row.
+Picks = Iterator[tuple[int, object]]
+
+
+@dataclass(frozen=True)
+class _Rule:
+    band: float
+    heartbeat: int
+
+    def _final_anchors(self, times: list[int], values: list) -> list[int]:
+        """For every reading, the position of the last one kept if thinning went on from it."""
+        next_kept = [bisect_left(times, time + self.heartbeat) for time in times]
+        for sign in (1, -1):
+            waiting = []
+            for position, value in enumerate(values):
+                while waiting and sign * value - waiting[0][0] >= self.band:
+                    _, anchor = heappop(waiting)
+                    next_kept[anchor] = min(next_kept[anchor], position)
+                heappush(waiting, (sign * value, position))
+        final = list(range(len(times)))
+        for position in reversed(range(len(times))):
+            if next_kept[position] < len(times):
+                final[position] = final[next_kept[position]]
+        return final
+
+    def hand_overs(self, slices: list[int], times: list[int], values: list) -> Picks:
+        """A slice's possible final anchors, each noted with the earliest starting anchor that leads to it."""
+        lead_in = bisect_left(times, slices[0])
+        if lead_in == 0:
+            yield max(self.kept(slices, times, values))[0], _LONG_AGO
+        elif lead_in < len(times):
+            final, previous = self._final_anchors(times, values), None
+            for entry, anchor in [(_LONG_AGO, final[lead_in]), *zip(times[:lead_in], final)]:
+                if anchor != previous:
+                    yield anchor, entry
+                previous = anchor
+
+    def kept(self, slices: list[int], times: list[int], values: list) -> Picks:
+        """A slice's kept readings with their reasons. A row from before the slice is its starting anchor."""
+        if times[0] >= slices[0]:
+            yield 0, "first"
+        anchor = 0
+        for position in range(1, len(times)):
+            changed = abs(values[position] - values[anchor]) >= self.band
+            if changed or times[position] - times[anchor] >= self.heartbeat:
+                anchor = position
+                yield position, "change" if changed else "heartbeat"
+
+
+def _follow(slices: list[int], entries: list[int], times: list[int]) -> Picks:
+    """The hand-overs that really happen in a series, each noted with the slice that starts from it."""
     anchor = handed_on = None
     for position, entry in enumerate(entries):
         if entry == _LONG_AGO:
             anchor, handed_on = handed_on, position
             if anchor is not None:
-                anchors.append(anchor)
-                anchored_slices.append(slices[position])
+                yield anchor, slices[position]
         elif anchor is not None and entry <= times[anchor]:
             handed_on = position
-    rows = hand_overs.take(pa.array(anchors, pa.int64())).drop_columns(["_slice", "_entry"])
-    return rows.append_column("_slice", pa.array(anchored_slices, pa.int64()))
 
 
-def _kept(rows: pa.Table, band: float, heartbeat: int) -> pa.Table:
-    """Thin one slice. A row from before the slice is its starting anchor."""
-    rows = rows.sort_by("_micros")
-    times, values = rows["_micros"].to_pylist(), rows["value"].to_pylist()
-    reasons = {} if times[0] < rows["_slice"][0].as_py() else {0: "first"}
-    anchor = 0
-    for position in range(1, len(times)):
-        if abs(values[position] - values[anchor]) >= band:
-            reasons[anchor := position] = "change"
-        elif times[position] - times[anchor] >= heartbeat:
-            reasons[anchor := position] = "heartbeat"
-    kept = rows.take(pa.array(list(reasons), pa.int64()))
-    return kept.append_column("reason", pa.array(list(reasons.values()), pa.string()))
+def _pick(
+    rows: DataFrame, groups: Sequence[str], inputs: Sequence[str], choose: Callable[..., Picks], note: pa.Field
+) -> DataFrame:
+    """Keep the rows that ``choose`` picks from the ``inputs`` columns of each group, sorted by those."""
+
+    def work(table: pa.Table, edges: np.ndarray) -> pa.Table:
+        lists, positions, notes = [table[name].to_numpy().tolist() for name in inputs], [], []
+        for start, end in pairwise(edges.tolist()):
+            for position, remark in choose(*(values[start:end] for values in lists)):
+                positions.append(start + position)
+                notes.append(remark)
+        return table.take(pa.array(positions, pa.int64())).append_column(note, pa.array(notes, note.type))
+
+    return map_groups(rows, groups, inputs, work, rows.schema.toNullable().add(note.name, from_arrow_type(note.type)))
 
 
 def deadband(readings: DataFrame, keys: Sequence[str], band: float, heartbeat: Duration = "1h") -> DataFrame:
@@ -105,22 +114,17 @@ def deadband(readings: DataFrame, keys: Sequence[str], band: float, heartbeat: D
     ('change'), or else one that comes at least ``heartbeat`` after it ('heartbeat'). ``readings``
     holds one ``value`` per series and time.
     """
-    beat, length = micros(heartbeat), micros(max(DAY, duration(heartbeat)))
+    rule, length = _Rule(band, micros(heartbeat)), micros(max(DAY, duration(heartbeat)))
     timed = readings.select(*columns(keys), epoch_micros(F.col("time")).alias("_micros"), "value")
     into_slice = F.pmod("_micros", F.lit(length))
     start = F.col("_micros") - into_slice
-    sliced = timed.withColumn("_slice", start)
-    leads_in = into_slice >= length - beat
-    with_lead_in = timed.withColumn(
-        "_slice", F.explode(F.when(leads_in, F.array(start, start + length)).otherwise(F.array(start)))
-    )
-    per_slice = [*columns(keys), "_slice"]
-
-    hand_overs = with_lead_in.groupBy(*per_slice).applyInArrow(
-        lambda rows: _hand_overs(rows, band, beat), sliced.schema.toNullable().add("_entry", "long")
-    )
-    anchors = hand_overs.groupBy(*columns(keys)).applyInArrow(_starting_anchors, sliced.schema.toNullable())
-    kept = sliced.unionByName(anchors).groupBy(*per_slice).applyInArrow(
-        lambda rows: _kept(rows, band, beat), sliced.schema.toNullable().add("reason", "string")
-    )
+    led_into = F.when(into_slice >= length - rule.heartbeat, F.array(start, start + length)).otherwise(F.array(start))
+    per_slice, inputs = [*keys, "_slice"], ["_slice", "_micros", "value"]
+
+    with_lead_in = timed.withColumn("_slice", F.explode(led_into))
+    hand_overs = _pick(with_lead_in, per_slice, inputs, rule.hand_overs, pa.field("_entry", pa.int64()))
+    followed = _pick(hand_overs, keys, ["_slice", "_entry", "_micros"], _follow, pa.field("_next", pa.int64()))
+    anchors = followed.drop("_slice", "_entry").withColumnRenamed("_next", "_slice")
+    anchored = timed.withColumn("_slice", start).unionByName(anchors)
+    kept = _pick(anchored, per_slice, inputs, rule.kept, pa.field("reason", pa.string()))
     return kept.select(*columns(keys), from_epoch_micros(F.col("_micros")).alias("time"), "value", "reason")

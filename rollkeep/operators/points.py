@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollkeep.functions.clock import Duration, epoch_micros, micros, whole_quotient
+from rollkeep.functions.line_parse import bool_value, float_value, value_kind, whole_value
 from rollkeep.functions.values import all_set, any_of, column, columns
 from rollkeep.operators.retention import HORIZON
 from rollkeep.sources.write_log import float_field, tag
@@ -27,7 +28,7 @@ def with_outcome(writes: DataFrame, horizon: Duration | None = None) -> DataFram
 
 
 def one_row_per_field(points: DataFrame) -> DataFrame:
-    """Points in long form, with their tags as 'name=value' in order of name."""
+    """Stored points in long form, with their tags as 'name=value' in order of name."""
     tags = F.transform(F.sort_array(F.map_entries("tags")), lambda pair: F.concat_ws("=", pair["key"], pair["value"]))
     flat = points.withColumn("tags", tags)
     return flat.select("write_id", "bucket_name", "measurement", "tags", "time_ns", F.inline("fields"))
@@ -55,14 +56,12 @@ def merge_writes(points: DataFrame, tags: Sequence[str], fields: Sequence[str])
 
 def discover_columns(points: DataFrame) -> DataFrame:
     """Each measurement's tags and fields, the kind first written, and the writes of another kind."""
-    uses = F.concat(
-        F.transform(F.map_keys("tags"), lambda name: F.struct(name.alias("column_name"), F.lit("tag").alias("kind"))),
-        F.transform("fields", lambda field: F.struct(field["field"].alias("column_name"), field["kind"].alias("kind"))),
-    )
+    uses = F.posexplode(F.map_concat("tags", "fields")).alias("position", "column_name", "text")
+    kind = F.when(F.col("position") < F.size("tags"), "tag").otherwise(value_kind(F.col("text")))
     name = ["bucket_name", "measurement", "column_name"]
     kinds = (
-        points.select("bucket_name", "measurement", "received_at", "write_id", F.inline(uses))
-        .groupBy(*name, "kind")
+        points.select("*", uses)
+        .groupBy(*name, kind.alias("kind"))
         .agg(F.min(_write_order()).alias("first_write"), F.count("*").alias("uses"))
     )
     return kinds.groupBy(*name).agg(
@@ -92,11 +91,9 @@ def arrival_delays(points: DataFrame, on_time: Duration = "10min", horizon: Dura
     )
 
 
-def numeric_values() -> Column:
-    """A point's float, integer and boolean fields as an array of ``field`` and double ``value``."""
-
-    def as_number(field: Column) -> Column:
-        value = F.coalesce(field["float_value"], field["whole_value"].cast("double"), field["bool_value"].cast("double"))
-        return F.struct(field["field"].alias("field"), value.alias("value"))
-
-    return F.transform(F.filter("fields", lambda field: field["kind"] != "string"), as_number)
+def numeric_values(points: DataFrame) -> DataFrame:
+    """One row per float, integer and boolean field of each point, as ``field`` and double ``value``."""
+    text = F.col("_text")
+    number = F.coalesce(*(typed(text).cast("double") for typed in (float_value, whole_value, bool_value)))
+    fields = points.select("*", F.explode("fields").alias("field", "_text")).where(value_kind(text) != "string")
+    return fields.withColumn("value", number).drop("fields", "_text")

@@ -17,47 +17,45 @@ from pyspark.sql import functions as F
 
 from rollkeep.functions.clock import DAY, bin_start, micros_between
 from rollkeep.functions.values import columns
+from rollkeep.operators.downsample import by_bin, readings
+from rollkeep.operators.groups import map_groups
 from rollkeep.scratch import materialize
 from rollkeep.session import union_all
 
 # Distances this close count as equal, so that floating-point error never decides what is kept.
 _EPSILON = 1e-9
+_PIECE = ["series", "_piece"]
 
 
-def _needed(times: np.ndarray, values: np.ndarray, tolerance: float) -> np.ndarray:
-    """Which points of one piece to keep. All open stretches are split in the same step."""
+def _needed(times: np.ndarray, values: np.ndarray, edges: np.ndarray, tolerance: float) -> np.ndarray:
+    """Which points to keep of the pieces between ``edges``. All open stretches are split in each step."""
+    left, right = edges[:-1], edges[1:] - 1
     keep = np.zeros(len(times), bool)
-    keep[[0, -1]] = True
-    inner = np.flatnonzero(~keep)
-    left, right = np.zeros_like(inner), np.full_like(inner, len(times) - 1)
-    while inner.size:
-        share = (times[inner] - times[left]) / (times[right] - times[left])
-        distance = np.abs(values[inner] - (values[left] + (values[right] - values[left]) * share))
-        opens_stretch = inner == left + 1
-        starts, stretch = np.flatnonzero(opens_stretch), np.cumsum(opens_stretch) - 1
-        farthest = np.maximum.reduceat(distance, starts)[stretch]
-        pivot = np.minimum.reduceat(np.where(distance >= farthest - _EPSILON, inner, len(times)), starts)[stretch]
+    keep[left] = keep[right] = True
+    while (is_open := right > left + 1).any():
+        left, right = left[is_open], right[is_open]
+        sizes = right - left - 1
+        starts = np.cumsum(sizes) - sizes
+        inner = np.arange(sizes.sum()) + np.repeat(left + 1 - starts, sizes)
+        slope = (values[right] - values[left]) / (times[right] - times[left])
+        rise = np.repeat(slope, sizes) * (times[inner] - np.repeat(times[left], sizes))
+        distance = np.abs(values[inner] - np.repeat(values[left], sizes) - rise)
+        farthest = np.maximum.reduceat(distance, starts)
         splits = farthest > tolerance + _EPSILON
-        keep[pivot[splits]] = True
-        left, right = np.where(inner > pivot, pivot, left), np.where(inner < pivot, pivot, right)
-        still_open = splits & (inner != pivot)
-        inner, left, right = inner[still_open], left[still_open], right[still_open]
+        tied = np.flatnonzero(distance >= np.repeat(farthest - _EPSILON, sizes))
+        pivots = inner[tied[np.searchsorted(tied, starts[splits])]]
+        keep[pivots] = True
+        left, right = np.concatenate([left[splits], pivots]), np.concatenate([pivots, right[splits]])
     return keep
 
 
-def _simplify_piece(points: pa.Table, tolerance: float) -> pa.Table:
-    points = points.sort_by("time")
-    keep = _needed(points["time"].cast(pa.int64()).to_numpy(), points["value"].to_numpy().astype(float), tolerance)
-    return points.filter(keep & ~points["borrowed"].to_numpy())
-
-
 def _split_once(points: DataFrame, tolerance: float) -> DataFrame:
     """Cut each piece in two at its farthest point, or down to its ends if it is straight enough.
 
     The cut point opens the later piece, and the earlier piece borrows it as its end.
     """
-    piece, time, value = ["series", "piece"], F.col("time"), F.col("value").cast("double")
-    ends = points.groupBy(*piece).agg(
+    time, value = F.col("time"), F.col("value").cast("double")
+    ends = points.groupBy(*_PIECE).agg(
         F.min(time).alias("start"),
         F.max(time).alias("end"),
         F.min_by(value, time).alias("start_value"),
@@ -65,53 +63,54 @@ def _split_once(points: DataFrame, tolerance: float) -> DataFrame:
     )
     share = micros_between(F.col("start"), time) / micros_between(F.col("start"), F.col("end"))
     line = F.col("start_value") + (F.col("end_value") - F.col("start_value")) * share
-    measured = points.join(ends, piece).withColumn("distance", F.abs(value - line))
-    farthest = measured.groupBy(*piece).agg(F.max("distance").alias("farthest"))
+    measured = points.join(ends, _PIECE).withColumn("distance", F.abs(value - line))
+    farthest = measured.groupBy(*_PIECE).agg(F.max("distance").alias("farthest"))
     pivots = (
-        measured.join(farthest.where(F.col("farthest") > tolerance + _EPSILON), piece)
+        measured.join(farthest.where(F.col("farthest") > tolerance + _EPSILON), _PIECE)
         .where(F.col("distance") >= F.col("farthest") - _EPSILON)
-        .groupBy(*piece)
+        .groupBy(*_PIECE)
         .agg(F.min(time).alias("pivot"))
     )
     pivot = F.col("pivot")
-    stays = F.struct("piece", "borrowed")
-    lent = F.struct("piece", F.lit(True).alias("borrowed"))
-    moves = F.struct(pivot.alias("piece"), "borrowed")
+    stays = F.struct("_piece", "_borrowed")
+    lent = F.struct("_piece", F.lit(True).alias("_borrowed"))
+    moves = F.struct(pivot.alias("_piece"), "_borrowed")
     places = (
         F.when(pivot.isNull(), F.when(time.isin(F.col("start"), F.col("end")), F.array(stays)))
         .when(time < pivot, F.array(stays))
         .when(time > pivot, F.array(moves))
         .otherwise(F.array(lent, moves))
     )
-    return measured.join(pivots, piece, "left").select("series", "time", "value", F.inline(places))
+    return measured.join(pivots, _PIECE, "left").select("series", "time", "value", F.inline(places))
 
 
-def _cut_to_size(points: DataFrame, tolerance: float, max_points: int) -> DataFrame:
+def _cut_to_size(points: DataFrame, keys: Sequence[str], tolerance: float, max_points: int) -> DataFrame:
     """Split pieces until none has more than ``max_points``."""
-    piece, finished = ["series", "piece"], []
+    # A struct of the keys joins as one value, nulls included.
+    remaining = materialize(points.withColumn("series", F.struct(*columns(keys))).drop(*keys), "curves")
+    finished = []
     while True:
-        too_long = materialize(points.groupBy(*piece).count().where(F.col("count") > max_points), "long-curves")
+        too_long = remaining.groupBy(*_PIECE).count().where(F.col("count") > max_points)
         if too_long.isEmpty():
-            return union_all([*finished, points])
-        finished.append(materialize(points.join(too_long, piece, "left_anti"), "short-pieces"))
-        points = materialize(_split_once(points.join(too_long, piece, "left_semi"), tolerance), "split-curves")
+            return union_all([*finished, remaining]).select("series.*", "time", "value", "_piece", "_borrowed")
+        finished.append(materialize(remaining.join(too_long, _PIECE, "left_anti"), "pieces"))
+        remaining = materialize(_split_once(remaining.join(too_long, _PIECE, "left_semi"), tolerance), "curves")
 
 
-def simplify(readings: DataFrame, keys: Sequence[str], tolerance: float, max_points: int = 5_000_000) -> DataFrame:
-    """The readings that redraw each series' day to within ``tolerance``; of ties the earliest is kept.
+def simplify(values: DataFrame, keys: Sequence[str], tolerance: float, max_points: int = 5_000_000) -> DataFrame:
+    """The points of a gauge that redraw each series' day to within ``tolerance``.
 
-    ``readings`` holds one ``value`` per series and time. ``max_points`` bounds what a task holds in
-    memory and has no effect on the result.
+    Values at one time give one point, their greatest, and of equally far points the earliest is
+    kept. ``max_points`` bounds what a task holds in memory and has no effect on the result.
     """
     if max_points < 2:
         raise ValueError("a task must be able to hold the two ends of a curve")
-    points = readings.select(
-        F.struct(*columns(keys)).alias("series"),
-        "time",
-        "value",
-        bin_start(readings, DAY).alias("piece"),
-        F.lit(False).alias("borrowed"),
-    )
-    pieces = _cut_to_size(points, tolerance, max_points).groupBy("series", "piece")
-    kept = pieces.applyInArrow(lambda piece: _simplify_piece(piece, tolerance), points.schema.toNullable())
-    return kept.select("series.*", "time", "value")
+
+    def keep_needed(pieces: pa.Table, edges: np.ndarray) -> pa.Table:
+        times, heights = pieces["time"].cast(pa.int64()).to_numpy(), pieces["value"].to_numpy().astype(float)
+        return pieces.filter(_needed(times, heights, edges, tolerance) & ~pieces["_borrowed"].to_numpy())
+
+    points = readings(values, keys).withColumns({"_piece": bin_start(values, DAY), "_borrowed": F.lit(False)})
+    if not by_bin(values, keys, DAY).count().where(F.col("count") > max_points).isEmpty():
+        points = _cut_to_size(points, keys, tolerance, max_points)
+    return map_groups(points, [*keys, "_piece"], ["time"], keep_needed, points.schema).drop("_piece", "_borrowed")

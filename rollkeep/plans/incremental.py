@@ -22,10 +22,9 @@ from rollkeep.operators.merge import replace_rows
 from rollkeep.operators.schema import aggregated_fields, check_measurement
 from rollkeep.operators.totals import add_totals, instant_totals, means_of_touched_bins
 from rollkeep.plans.policy import Policy
-from rollkeep.scratch import materialized
 from rollkeep.sinks.backup import BACKUP_CODEC
 from rollkeep.sinks.outputs import ROLLUP_SPAN_DAYS
-from rollkeep.sinks.table import Table
+from rollkeep.sinks.table import Load, Table, as_load
 
 
 def split_into_loads(rows: DataFrame, by: str, boundaries: Sequence[datetime]) -> dict[str, DataFrame]:
@@ -98,8 +97,8 @@ class IncrementalRollup:
         def upsert_complete(stored: DataFrame, new: DataFrame) -> DataFrame:
             return drop_incomplete(replace_rows(stored, new, [*keys, "time"]), fields, self.policy.drop)
 
-        with materialized(instant_totals(load, fields, keys), "load") as arrived:
-            self.totals.merge(arrived, lambda stored, new: add_totals(stored, new, keys, grain), label)
-            totals = self.totals.read(self.totals.periods_of(arrived))
-            means = means_of_touched_bins(totals, arrived, fields, keys, width, self.count_as)
-            self.target.merge(means, upsert_complete, label)
+        with as_load(instant_totals(load, fields, keys)) as (arrived, _):
+            self.totals.merge_load(arrived, lambda stored, new: add_totals(stored, new, keys, grain), label)
+            totals = self.totals.read(arrived.days)
+            means = means_of_touched_bins(totals, arrived.rows, fields, keys, width, self.count_as)
+            self.target.merge_load(Load(means, arrived.days), upsert_complete, label)

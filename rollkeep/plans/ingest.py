@@ -41,11 +41,11 @@ def downsample_log(
             F.concat("measurement", F.lit(policy.target_name(""))).alias("target"),
             *(tag(name).alias(name) for name in policy.keys),
             F.col("time_ns").alias("time"),
-            numeric_values().alias("values"),
+            "fields",
         )
     )
     with materialized(points.where(all_set(policy.keys) & policy.retains(points, now)), "points") as recent:
-        values = by_table.thin(recent).select("*", F.inline("values"))
+        values = numeric_values(by_table.thin(recent))
         rollups = by_bin(values, [*by_table.keys, "field"], policy.width).agg(
             F.count("*").alias("samples"), AGGREGATIONS[policy.agg](F.col("value")).alias(policy.agg)
         )

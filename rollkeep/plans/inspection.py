@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from itertools import product
+from functools import partial
+from itertools import chain, product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,12 +76,14 @@ def compare_layouts(
             rows.write.parquet(folder.path, compression=codec)
             return folder.size()
 
+    def sizes_in(rows: DataFrame, order: Sequence[str]) -> list[int]:
+        with materialized(in_order(rows, order), "ordered") as ordered:
+            return [size_under(ordered, codec) for codec in codecs]
+
     def study(measurement: str) -> list[dict[str, object]]:
         with materialized(policy.thin(tables[measurement]), "thinned") as thinned:
-            orders, row_count, sizes = _row_orders(thinned, policy.keys), thinned.count(), []
-            for order in orders.values():
-                with materialized(in_order(thinned, order), "ordered") as ordered:
-                    sizes += [size_under(ordered, codec) for codec in codecs]
+            orders, row_count = _row_orders(thinned, policy.keys), thinned.count()
+            sizes = list(chain(*side_by_side(spark, partial(sizes_in, thinned), orders.values())))
         return [
             {
                 "measurement": measurement,

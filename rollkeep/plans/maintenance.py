@@ -8,25 +8,25 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollkeep.functions.clock import Duration, bin_width, previous_edge
+from rollkeep.functions.clock import Duration, bin_width, day_of, previous_edge
 from rollkeep.operators.downsample import by_bin, pool_summaries, summarize
 from rollkeep.operators.merge import insert_missing, replace_rows, without_keys
 from rollkeep.operators.quality import Limits, compact, rejection_reason
-from rollkeep.operators.retention import HORIZON, is_retained, retain, split_at
+from rollkeep.operators.retention import HORIZON, cutoff, is_retained, retain, split_at
 from rollkeep.operators.schema import BY_HOST, check_measurement
 from rollkeep.plans.policy import Policy
 from rollkeep.scratch import materialize, materialized
-from rollkeep.session import side_by_side
+from rollkeep.session import at_once, side_by_side
 from rollkeep.sinks.outputs import Outputs
 from rollkeep.sinks.snapshot import Snapshot, in_order, write_snapshot
 from rollkeep.sinks.table import Table
 
 
 def purge_expired(table: Table, now: datetime, horizon: Duration = HORIZON) -> None:
-    """Remove the rows at or before the cutoff. Periods without such rows aren't rewritten."""
-    rows = table.read()
-    expired_periods = table.periods_of(rows.where(~is_retained(rows, now, horizon)))
-    table.rewrite(expired_periods, lambda stored: retain(stored, now, horizon))
+    """Remove the rows at or before the cutoff. Later periods are neither read nor rewritten."""
+    old = table.read([period for period in table.periods() if period <= cutoff(now, horizon).date()])
+    expired_days = old.where(~is_retained(old, now, horizon)).select(day_of(old)).distinct().collect()
+    table.rewrite([day for (day,) in expired_days], lambda stored: retain(stored, now, horizon))
 
 
 def backfill(backup: DataFrame, target: Table, until: datetime, policy: Policy = Policy()) -> DataFrame:
@@ -56,8 +56,12 @@ def validate_measurement(
     """Split a measurement into a clean table and a quarantine whose rows carry their ``reason``."""
     check_measurement(rows.schema, keys)
     judged = rows.withColumn("reason", rejection_reason(rows, now, limits, keys))
-    clean = write_snapshot(judged.where(F.isnull("reason")).drop("reason"), clean_path)
-    return clean, write_snapshot(judged.where(F.isnotnull("reason")), quarantine_path)
+    clean, quarantine = at_once(
+        rows.sparkSession,
+        lambda: write_snapshot(judged.where(F.isnull("reason")).drop("reason"), clean_path),
+        lambda: write_snapshot(judged.where(F.isnotnull("reason")), quarantine_path),
+    )
+    return clean, quarantine
 
 
 def write_tiers(

@@ -62,4 +62,4 @@ def deadband_thinning(spark: SparkSession, bucket_path: str) -> DataFrame:
 def error_bounded_simplify(spark: SparkSession, bucket_path: str) -> DataFrame:
     """The points that redraw each processor's user time, day by day, within five percentage points."""
     user_time = gauge(read_hosted(spark, bucket_path, "win_cpu"), USER_TIME, BY_INSTANCE)
-    return simplify(readings(user_time, BY_INSTANCE), BY_INSTANCE, tolerance=5).withColumnRenamed("value", USER_TIME)
+    return simplify(user_time, BY_INSTANCE, tolerance=5).withColumnRenamed("value", USER_TIME)

@@ -37,14 +37,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def side_by_side(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], threads: int = 8
 ) -> list[Result]:
     """Submit each item's Spark jobs from its own thread, so that small tables don't wait for large ones."""
-    with ThreadPoolExecutor(at_once) as pool:
+    with ThreadPoolExecutor(threads) as pool:
         jobs = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [job.result() for job in jobs]
 
 
+def at_once(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run a few independent Spark jobs at the same time."""
+    return side_by_side(spark, lambda job: job(), jobs)
+
+
 def summary_frame(spark: SparkSession, records: Sequence[Mapping[str, object]], ddl: str) -> DataFrame:
     """A DataFrame of facts about tables, such as one status or size for each."""
     schema = StructType.fromDDL(ddl)

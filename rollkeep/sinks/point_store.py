@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollkeep.functions.line_parse import bool_value, float_value, text_value, value_kind, whole_value
+
 _SCHEMA = """
     write_id bigint, received_at timestamp_ntz, bucket_name string, measurement string,
     tags map<string, string>, time_ns bigint,
@@ -23,6 +25,18 @@ _SCHEMA = """
 """
 
 
+def _typed_field(entry: Column) -> Column:
+    text = entry["value"]
+    return F.struct(
+        entry["key"].alias("field"),
+        value_kind(text).alias("kind"),
+        float_value(text).alias("float_value"),
+        whole_value(text).alias("whole_value"),
+        bool_value(text).alias("bool_value"),
+        text_value(text).alias("text_value"),
+    )
+
+
 def folder_name(name: Column) -> Column:
     """A folder name for any text: a plain name as it is, and else a readable part and a digest."""
     readable = F.substring(F.regexp_replace(name, "[^A-Za-z0-9_-]", "_"), 1, 48)
@@ -47,10 +61,8 @@ class PointStore:
         Adding a load's number again replaces what it added before, so a retry doubles nothing.
         """
         stored = F.col("outcome") == "stored"
-        records = writes.select(
-            "write_id", "received_at", "bucket_name", "measurement", "tags", "time_ns", "fields", "outcome",
-            F.when(~stored, F.col("line")).alias("line"),
-        )
+        typed_fields = F.transform(F.map_entries("fields"), _typed_field)
+        records = writes.withColumns({"fields": typed_fields, "line": F.when(~stored, F.col("line"))}).drop("stamp_ns")
         folders = {
             "area": F.when(stored, "points").otherwise("quarantine"),
             "bucket_folder": folder_name(F.col("bucket_name")),

@@ -15,18 +15,20 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Collection, Sequence
+import uuid
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollkeep.files import Location, WorkFolder, safe_name
-from rollkeep.functions.clock import bin_start
+from rollkeep.functions.clock import EPOCH, bin_start, day_of
 from rollkeep.functions.values import columns
-from rollkeep.scratch import save_and_read
+from rollkeep.scratch import save_and_read, work_folder
 from rollkeep.session import side_by_side
 
 log = logging.getLogger(__name__)
@@ -36,19 +38,49 @@ PERIOD = "stored_period"
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
+@dataclass(frozen=True)
+class Load:
+    """Rows that are cheap to read, and the days they fall on."""
+
+    rows: DataFrame
+    days: Collection[date]
+
+
+class _Census:
+    """Counts rows and notes their days in the tasks that write them, which spares a job."""
+
+    def __init__(self, rows: DataFrame):
+        self._seen = Observation()
+        day = F.unix_date(day_of(rows)) if "time" in rows.columns else F.lit(0)
+        self.rows = rows.observe(self._seen, F.count("*").alias("count"), F.collect_set(day).alias("days"))
+
+    def count(self) -> int:
+        return self._seen.get["count"]
+
+    def days(self) -> list[date]:
+        return [EPOCH.date() + timedelta(number) for number in self._seen.get["days"]]
+
+
+@contextmanager
+def as_load(rows: DataFrame) -> Iterator[tuple[Load, int]]:
+    """Compute rows once for a ``with`` block, which gets them as a load along with their number."""
+    census = _Census(rows)
+    with work_folder(rows.sparkSession, "load") as folder:
+        yield Load(save_and_read(census.rows, folder.path), census.days()), census.count()
+
+
 @dataclass(frozen=True)
 class _Change:
-    """What it takes to publish a change again, and the table's layout once it is published."""
+    """What it takes to publish a change again. A table's first write risks no rows and isn't staged."""
 
+    label: str
     schema: dict
     span_days: int | None
-    label: str | None = None
     staged_in: str | None = None
-    filled: list[str] = field(default_factory=list)
-    emptied: list[str] = field(default_factory=list)
+    periods: list[str] = field(default_factory=list)
 
     def stored_schema(self) -> StructType:
-        return StructType.fromJson(self.schema).toNullable().add(PERIOD, "string")
+        return StructType.fromJson(self.schema).toNullable().add(PERIOD, "date")
 
 
 @dataclass(frozen=True)
@@ -66,35 +98,38 @@ class Table:
     compression: str = "snappy"
 
     def exists(self) -> bool:
-        return self._note.exists()
+        return self._last_change() is not None
 
     def has_applied(self, label: str) -> bool:
         return self._marker(label).exists()
 
-    def read(self, periods: Collection[str] | None = None) -> DataFrame:
-        """The rows of these periods or of all. The result is valid until the table next changes."""
+    def periods(self) -> list[date]:
+        """The first day of every period that has a folder."""
+        prefix = f"{PERIOD}="
+        return [date.fromisoformat(name[len(prefix) :]) for name in self._root.names() if name.startswith(prefix)]
+
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        """All rows, or those of the periods that hold these days. Valid until the table next changes."""
         change = self._last_change()
         if change is None:
             raise FileNotFoundError(f"there is no table at {self.path}")
+        periods = None if days is None else self._periods_of(days)
         rows = self._published(change, periods)
-        if self._is_unfinished(change):
-            untouched = rows.where(~F.col(PERIOD).isin(change.filled + change.emptied))
-            rows = untouched.unionByName(self._staged(change))
-            if periods is not None:
-                rows = rows.where(F.col(PERIOD).isin(list(periods)))
+        if not self.has_applied(change.label):
+            rows = rows.where(~F.col(PERIOD).isin(change.periods)).unionByName(self._staged(change))
+            rows = rows if periods is None else rows.where(F.col(PERIOD).isin(periods))
         return rows.drop(PERIOD)
 
-    def periods_of(self, rows: DataFrame) -> list[str]:
-        """The periods that these rows fall in."""
-        return sorted(row[0] for row in self._with_period(rows).select(PERIOD).distinct().collect())
-
-    def create(self, rows: DataFrame) -> int:
-        """Start the table with these rows, and return their number."""
-        self._claim_folder()
+    def create(self, rows: DataFrame, label: str | None = None) -> int:
+        """Start the table with these rows, and return their number. It exists once all are written."""
         if self.exists():
             raise FileExistsError(f"there is already a table at {self.path}")
-        self._record(_Change(rows.schema.jsonValue(), self.span_days))
-        return self._overwrite_periods(self._with_period(rows))
+        if not self._note.exists() and any(not name.startswith(("_", ".")) for name in self._root.names()):
+            raise FileExistsError(f"{self.path} holds other data, and a table needs a folder of its own")
+        leftovers = [period.isoformat() for period in self.periods()]
+        change = _Change(label or uuid.uuid4().hex, rows.schema.jsonValue(), self.span_days, periods=leftovers)
+        self._record(change)
+        return self._publish(change, self._with_period(rows))
 
     def merge(self, rows: DataFrame, combine: Combine, label: str | None = None) -> int:
         """Rewrite the periods that ``rows`` touch as ``combine(stored, rows)``; return the rows taken in.
@@ -102,25 +137,38 @@ class Table:
         ``rows`` is computed once. A merge with a ``label`` takes effect exactly once however often
         it is tried, so give one whenever merging the same rows twice would count them twice.
         """
-        last = self._finish_last_change()
-        if label is not None and self.has_applied(label):
+        if self._is_done(label):
             return 0
-        if last is None and label is None:
-            return self.create(combine(rows.limit(0), rows))
-        work = WorkFolder(self._root / "_staging", "change")
-        if last is None:
-            self._claim_folder()
-            return self._commit(combine(rows.limit(0), rows), [], work, label)
-        new, periods, count = self._stage(rows, work.location / "new")
-        stored = self._published(last, periods)
-        self._commit(combine(stored.drop(PERIOD), new.drop(PERIOD)), periods, work, label)
+        if not self.exists():
+            return self.create(combine(rows.limit(0), rows), label)
+        with as_load(rows) as (load, count):
+            self.merge_load(load, combine, label)
         return count
 
-    def rewrite(self, periods: Collection[str], revise: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the rows of these periods by ``revise(rows)``, which must stay within them."""
-        self._finish_last_change()
-        if periods:
-            self._commit(revise(self.read(periods)), periods, WorkFolder(self._root / "_staging", "change"))
+    def merge_load(self, load: Load, combine: Combine, label: str | None = None) -> None:
+        """Like ``merge``, for rows whose days are known already."""
+        if self.exists():
+            self.rewrite(load.days, lambda stored: combine(stored, load.rows), label)
+        else:
+            self.create(combine(load.rows.limit(0), load.rows), label)
+
+    def rewrite(
+        self, days: Collection[date], revise: Callable[[DataFrame], DataFrame], label: str | None = None
+    ) -> None:
+        """Replace the rows of the periods that hold these days by ``revise(rows)``, within the same periods."""
+        if self._is_done(label) or not days:
+            return
+        stored, staging = self.read(days), WorkFolder(self._root / "_staging", "change")
+        content = revise(stored)
+        # The periods that stay are read with the new columns, so those may only grow.
+        if altered := sorted(name for name, _ in set(stored.dtypes) - set(content.dtypes)):
+            raise ValueError(f"a change to {self.path} would drop or retype the columns {altered}")
+        self._with_period(content).write.parquet(staging.location.path)
+        schema, periods = content.schema.jsonValue(), self._periods_of(days)
+        change = _Change(label or staging.name, schema, self.span_days, staging.name, periods)
+        self._record(change)
+        self._publish(change, self._staged(change))
+        staging.discard()
 
     @property
     def _root(self) -> Location:
@@ -133,19 +181,23 @@ class Table:
     def _marker(self, label: str) -> Location:
         return self._root / "_applied" / safe_name(label)
 
+    def _with_period(self, rows: DataFrame) -> DataFrame:
+        if self.span_days is None:
+            return rows.withColumn(PERIOD, F.date_from_unix_date(F.lit(0)))
+        return rows.withColumn(PERIOD, bin_start(rows, timedelta(self.span_days)).cast("date"))
+
+    def _periods_of(self, days: Collection[date]) -> list[str]:
+        first = EPOCH.date()
+        starts = {day - (day - first) % timedelta(self.span_days) if self.span_days else first for day in days}
+        return sorted(start.isoformat() for start in starts)
+
     def _folders(self, periods: Collection[str]) -> list[str]:
         """The folders that exist for these periods, found without listing the rest of the table."""
         folders = (self._root / f"{PERIOD}={period}" for period in periods)
         return [folder.path for folder in folders if folder.exists()]
 
-    def _with_period(self, rows: DataFrame) -> DataFrame:
-        if self.span_days is None:
-            return rows.withColumn(PERIOD, F.lit("all"))
-        return rows.withColumn(PERIOD, bin_start(rows, timedelta(days=self.span_days)).cast("date").cast("string"))
-
-    def _claim_folder(self) -> None:
-        if not self.exists() and any(not name.startswith(("_", ".")) for name in self._root.names()):
-            raise FileExistsError(f"{self.path} holds other data; copy it into a new table with Table.create")
+    def _record(self, change: _Change) -> None:
+        self._note.write_text(json.dumps(asdict(change)))
 
     def _last_change(self) -> _Change | None:
         note = self._note
@@ -154,20 +206,15 @@ class Table:
         change = _Change(**json.loads(note.read_text()))
         if change.span_days != self.span_days:
             raise ValueError(f"{self.path} has periods of {change.span_days} days, not {self.span_days}")
-        return change
+        return change if change.staged_in or self.has_applied(change.label) else None
 
-    def _record(self, change: _Change) -> None:
-        self._note.write_text(json.dumps(asdict(change)))
-
-    def _is_unfinished(self, change: _Change) -> bool:
-        return change.label is not None and not self.has_applied(change.label)
-
-    def _finish_last_change(self) -> _Change | None:
+    def _is_done(self, label: str | None) -> bool:
+        """Finish a change that was stopped, and then tell whether the one of this label has been made."""
         change = self._last_change()
-        if change is not None and self._is_unfinished(change):
-            self._publish(change)
+        if change is not None and not self.has_applied(change.label):
+            self._publish(change, self._staged(change))
             log.warning("Finished a stopped write to %s; _staging/%s is no longer used", self.path, change.staged_in)
-        return change
+        return label is not None and self.has_applied(label)
 
     def _published(self, change: _Change, periods: Collection[str] | None) -> DataFrame:
         folders = [self.path] if periods is None else self._folders(periods)
@@ -176,38 +223,17 @@ class Table:
         return self.spark.read.schema(change.stored_schema()).option("basePath", self.path).parquet(*folders)
 
     def _staged(self, change: _Change) -> DataFrame:
-        content = self._root / "_staging" / change.staged_in / "content"
-        return self.spark.read.schema(change.stored_schema()).parquet(content.path)
-
-    def _stage(self, rows: DataFrame, location: Location) -> tuple[DataFrame, list[str], int]:
-        seen = Observation()
-        rows = self._with_period(rows).observe(seen, F.collect_set(PERIOD).alias("periods"), F.count("*").alias("rows"))
-        return save_and_read(rows, location.path), sorted(seen.get["periods"]), seen.get["rows"]
-
-    def _commit(self, content: DataFrame, periods: Collection[str], work: WorkFolder, label: str | None = None) -> int:
-        _, filled, count = self._stage(content, work.location / "content")
-        emptied = sorted(set(periods) - set(filled))
-        change = _Change(content.schema.jsonValue(), self.span_days, label or work.name, work.name, filled, emptied)
-        self._record(change)
-        self._publish(change)
-        work.discard()
-        return count
-
-    def _publish(self, change: _Change) -> None:
-        content = self._staged(change)
-        self._overwrite_periods(content)
-
-        def write_no_rows(folder: str) -> None:
-            content.drop(PERIOD).limit(0).write.parquet(folder, "overwrite", compression=self.compression)
+        return self.spark.read.schema(change.stored_schema()).parquet((self._root / "_staging" / change.staged_in).path)
 
+    def _publish(self, change: _Change, content: DataFrame) -> int:
+        # Rebalancing gives a small period one file and spreads a large one over many tasks.
+        written = _Census(content.hint("rebalance", PERIOD))
+        self._overwrite(written.rows.sortWithinPartitions(PERIOD, *columns(self.sort_by)), self.path, PERIOD)
         # A dynamic overwrite never reaches a period that has no rows left.
-        side_by_side(self.spark, write_no_rows, self._folders(change.emptied))
+        emptied = self._folders(set(change.periods) - set(self._periods_of(written.days())))
+        side_by_side(self.spark, lambda folder: self._overwrite(content.drop(PERIOD).limit(0), folder), emptied)
         self._marker(change.label).touch()
+        return written.count()
 
-    def _overwrite_periods(self, rows: DataFrame) -> int:
-        written = Observation()
-        # Rebalancing gives a small period one file and spreads a large one over many tasks.
-        rows = rows.hint("rebalance", PERIOD).observe(written, F.count("*").alias("rows"))
-        writer = rows.sortWithinPartitions(PERIOD, *columns(self.sort_by)).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, "overwrite", partitionBy=PERIOD, compression=self.compression)
-        return written.get["rows"]
+    def _overwrite(self, rows: DataFrame, path: str, partition: str | None = None) -> None:
+        rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", partition, self.compression)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollkeep.functions.clock import epoch_micros
-from rollkeep.functions.line_parse import parse_lines
+from rollkeep.functions.line_parse import float_value, parse_lines
 
 LOG_COLUMNS = ("write_id", "received_at", "bucket_name", "line")
 
@@ -38,4 +38,4 @@ def tag(name: str) -> Column:
 
 def float_field(name: str) -> Column:
     """A point's field if it was written as a float, and else null."""
-    return F.get(F.filter("fields", lambda field: field["field"] == name), 0)["float_value"]
+    return float_value(F.try_element_at("fields", F.lit(name)))

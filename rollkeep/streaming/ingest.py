@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from rollkeep.files import Location
 from rollkeep.functions.clock import Duration
 from rollkeep.operators.points import with_outcome
 from rollkeep.operators.retention import HORIZON
+from rollkeep.session import at_once
 from rollkeep.sinks.point_store import PointStore, write_into_folders
 from rollkeep.sources.write_log import parse_writes
 from rollkeep.streaming.runner import StreamRun
@@ -54,7 +56,6 @@ def keep_ingesting(
 
     def add(batch: DataFrame, number: int) -> None:
         writes = with_outcome(parse_writes(ledger.first_deliveries(batch, number)), horizon)
-        store.add(writes, number)
-        ledger.record(batch, number)
+        at_once(ledger.spark, partial(store.add, writes, number), partial(ledger.record, batch, number))
 
     return run.start(log, add)

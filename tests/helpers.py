@@ -1,9 +1,11 @@
 """Building small tables, and comparing results whatever their row order."""
 
+import itertools
 import math
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -82,3 +84,23 @@ def settings(spark, values: dict[str, str]):
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+class Stopped(Exception):
+    """Stands in for the end of the process."""
+
+
+@contextmanager
+def stopping(owner, method: str, after: bool = False, on_call: int = 1):
+    """Raise ``Stopped`` just before or after one call of a method."""
+    original, calls = getattr(owner, method), itertools.count(1)
+
+    def interrupted(*args, **kwargs):
+        if next(calls) != on_call:
+            return original(*args, **kwargs)
+        if after:
+            original(*args, **kwargs)
+        raise Stopped
+
+    with mock.patch.object(owner, method, interrupted):
+        yield
