@@ -3,105 +3,145 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 import logging
-from collections.abc import Sequence
-from dataclasses import asdict, replace
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, fields, replace
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
 from rollkeep.operators.downsample import AGGREGATIONS, DROP_RULES
+from rollkeep.operators.quality import compare_with_backup
 from rollkeep.operators.retention import cutoff
 from rollkeep.plans.bucket_run import adopt_rollups, back_up_bucket, run_bucket
 from rollkeep.plans.maintenance import backfill
 from rollkeep.plans.measurement_run import target_of
 from rollkeep.plans.policy import Policy
+from rollkeep.queries import all_queries
 from rollkeep.session import build_session
 from rollkeep.sinks.backup import read_backup
 from rollkeep.sinks.export import to_points, write_lines
 from rollkeep.sinks.outputs import Outputs
+from rollkeep.sinks.snapshot import write_snapshot
 from rollkeep.sources.bucket import EXCLUDED, Bucket
 
 
-def _print(record: dict) -> None:
+def _print(**record: object) -> None:
     print(json.dumps(record))
 
 
-def _run(spark: SparkSession, args: argparse.Namespace, outputs: Outputs, policy: Policy) -> int:
+def _outputs(spark: SparkSession, args: argparse.Namespace) -> Outputs:
+    outputs = Outputs.under(spark, args.bucket, args.output)
+    return replace(outputs, backups=args.backups or outputs.backups)
+
+
+def _run(spark: SparkSession, args: argparse.Namespace) -> int:
     """Back up and downsample every measurement of a bucket."""
-    source = Bucket(spark, args.source)
-    adopt_rollups(source, outputs, policy)
-    outcomes = run_bucket(source, outputs, args.now, policy, args.exclude, args.run_id)
+    source, outputs = Bucket(spark, args.source), _outputs(spark, args)
+    adopt_rollups(source, outputs, args.policy)
+    outcomes = run_bucket(source, outputs, args.now, args.policy, args.exclude, args.run_id)
     for outcome in outcomes:
-        _print(asdict(outcome))
+        _print(**asdict(outcome))
     return int(args.strict and any(outcome.status == "failed" for outcome in outcomes))
 
 
-def _backup(spark: SparkSession, args: argparse.Namespace, outputs: Outputs, policy: Policy) -> int:
+def _backup(spark: SparkSession, args: argparse.Namespace) -> int:
     """Back up every measurement of a bucket, without downsampling."""
-    for report in back_up_bucket(Bucket(spark, args.source), outputs, policy, args.exclude):
-        _print(asdict(report))
+    for report in back_up_bucket(Bucket(spark, args.source), _outputs(spark, args), args.policy, args.exclude):
+        _print(**asdict(report))
     return 0
 
 
-def _backfill(spark: SparkSession, args: argparse.Namespace, outputs: Outputs, policy: Policy) -> int:
+def _verify(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Save the series and days on which a backup differs from its source; exit with 1 if there are any."""
+    source = args.policy.thin(Bucket(spark, args.source).read(args.measurement))
+    backup = read_backup(spark, _outputs(spark, args).backup_path(args.measurement))
+    damaged = write_snapshot(compare_with_backup(source, backup, args.policy.keys).where("NOT intact"), args.to)
+    _print(measurement=args.measurement, damaged_series_days=damaged.rows, folder=damaged.folder.path)
+    return int(damaged.rows > 0)
+
+
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> int:
     """Rebuild a measurement's missing rollups for expired history from its backup."""
+    outputs, policy = _outputs(spark, args), args.policy
     backup = read_backup(spark, outputs.backup_path(args.measurement))
     until = args.now if policy.horizon is None else cutoff(args.now, policy.horizon)
     inserted = backfill(backup, target_of(args.measurement, outputs, policy), until, policy)
-    _print({"measurement": args.measurement, "inserted_rows": inserted.count()})
+    _print(measurement=args.measurement, inserted_rows=inserted.count())
     return 0
 
 
-def _export(spark: SparkSession, args: argparse.Namespace, outputs: Outputs, policy: Policy) -> int:
+def _export(spark: SparkSession, args: argparse.Namespace) -> int:
     """Export a measurement's rollups within retention as line protocol."""
-    rollups = target_of(args.measurement, outputs, policy).read()
+    policy = args.policy
+    rollups = target_of(args.measurement, _outputs(spark, args), policy).read()
     recent = rollups.where(policy.retains(rollups, args.now))
     export = write_lines(to_points(recent, policy.target_name(args.measurement), policy.keys), args.to)
-    _print({"measurement": args.measurement, "points": export.rows, "folder": export.folder.path})
+    _print(measurement=args.measurement, points=export.rows, folder=export.folder.path)
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
-    usual = Policy()
-    common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--bucket", required=True, help="the bucket's name")
-    common.add_argument("--output", required=True, help="the folder for targets, backups and reports")
-    common.add_argument("--backups", help="keep the backups in this folder instead")
-    common.add_argument(
-        "--now", type=datetime.fromisoformat, default=datetime.now(timezone.utc), help="UTC unless it has a zone"
-    )
-    common.add_argument("--keys", nargs="+", default=usual.keys, help="the tags that name a series (host)")
-    common.add_argument("--grain", default=usual.grain, help="keep the latest samples per grain (%(default)s)")
-    common.add_argument("--width", default=usual.width, help="the width of a bin (%(default)s)")
-    common.add_argument("--agg", default=usual.agg, choices=list(AGGREGATIONS), help="(%(default)s)")
-    common.add_argument("--drop", default=usual.drop, choices=DROP_RULES, help="fields a dropped bin lacks (any)")
-    common.add_argument("--horizon", default=usual.horizon, help="how far back to go, or 'none' (%(default)s)")
-    common.add_argument("--whole-bins", action="store_true", help="skip the bin that the cutoff splits")
-    common.set_defaults(backup=True)
-
-    whole_bucket = argparse.ArgumentParser(add_help=False, parents=[common])
-    whole_bucket.add_argument("--source", required=True, help="the folder that holds <table>.parquet for each table")
-    whole_bucket.add_argument("--exclude", default=EXCLUDED, help="a pattern of tables to leave out (%(default)s)")
-    one_measurement = argparse.ArgumentParser(add_help=False, parents=[common])
-    one_measurement.add_argument("--measurement", required=True)
+def _query(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Run a ready-made job on a bucket of Windows telemetry, and save its result as Parquet."""
+    query = all_queries()[args.name]
+    clock = {"now": args.now} if "now" in inspect.signature(query).parameters else {}
+    result = write_snapshot(query(spark, args.source, **clock), args.to)
+    _print(query=args.name, rows=result.rows, folder=result.folder.path)
+    return 0
+
 
+def _option(*names: str, **details: object) -> argparse.ArgumentParser:
+    holder = argparse.ArgumentParser(add_help=False)
+    holder.add_argument(*names, **details)
+    return holder
+
+
+def _run_options() -> argparse.ArgumentParser:
+    """Where a bucket's outputs are kept, and the policy that they follow."""
+    options = argparse.ArgumentParser(add_help=False)
+    options.set_defaults(**asdict(Policy()))
+    options.add_argument("--bucket", required=True, help="the bucket's name")
+    options.add_argument("--output", required=True, help="the folder for targets, backups and reports")
+    options.add_argument("--backups", help="keep the backups in this folder instead")
+    options.add_argument("--keys", nargs="+", help="the tags that name a series (host)")
+    options.add_argument("--grain", help="keep the latest samples per grain (%(default)s)")
+    options.add_argument("--width", help="the width of a bin (%(default)s)")
+    options.add_argument("--agg", choices=list(AGGREGATIONS), help="what a bin keeps of each field (%(default)s)")
+    options.add_argument("--drop", choices=DROP_RULES, help="which fields a dropped bin lacks (%(default)s)")
+    options.add_argument("--horizon", help="how far back to downsample, or 'none' for all history (%(default)s)")
+    options.add_argument("--whole-bins", action="store_true", help="skip the bin that the cutoff splits")
+    return options
+
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rollkeep", description="Archive and downsample time-series tables.")
     commands = parser.add_subparsers(required=True, metavar="command")
+    started = datetime.now(timezone.utc)
+    now = _option("--now", type=datetime.fromisoformat, default=started, help="UTC unless it has a zone (the clock)")
+
+    def command(name: str, job: Callable[..., int], *options: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, parents=[*options, now], help=job.__doc__, description=job.__doc__)
+        added.set_defaults(job=job)
+        return added
 
-    def add_command(name: str, job, options: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, parents=[options], help=job.__doc__, description=job.__doc__)
-        command.set_defaults(job=job)
-        return command
+    source = _option("--source", required=True, help="the folder that holds <table>.parquet for each table")
+    exclude = _option("--exclude", default=EXCLUDED, help="a pattern of tables to leave out (%(default)s)")
+    measurement = _option("--measurement", required=True, help="the name of the raw table")
+    to = _option("--to", required=True, help="the folder for the result")
 
-    run = add_command("run", _run, whole_bucket)
+    run = command("run", _run, source, _run_options(), exclude)
     run.add_argument("--no-backup", dest="backup", action="store_false", help="downsample only")
+    run.add_argument("--no-passthrough", dest="passthrough", action="store_false", help="skip tables without numbers")
     run.add_argument("--run-id", help="a restart under the same id skips the measurements that are done")
     run.add_argument("--strict", action="store_true", help="exit with 1 if a measurement failed")
-    add_command("backup", _backup, whole_bucket)
-    add_command("backfill", _backfill, one_measurement)
-    add_command("export", _export, one_measurement).add_argument("--to", required=True, help="the export's folder")
+    command("backup", _backup, source, _run_options(), exclude)
+    command("verify", _verify, source, measurement, to, _run_options())
+    command("backfill", _backfill, measurement, _run_options())
+    command("export", _export, measurement, to, _run_options())
+    query = command("query", _query, source, to)
+    query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
     return parser
 
 
@@ -109,13 +149,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run a command, print its results as one line of JSON each, and return the exit code."""
     parser = _parser()
     args = parser.parse_args(arguments)
-    horizon = None if args.horizon == "none" else args.horizon
+    chosen = {field.name: getattr(args, field.name) for field in fields(Policy) if field.name in args}
+    if chosen.get("horizon") == "none":
+        chosen["horizon"] = None
     try:
-        policy = Policy(args.keys, args.grain, args.width, args.agg, args.drop, horizon, args.whole_bins, args.backup)
+        args.policy = Policy(**chosen)
     except ValueError as error:
         parser.error(str(error))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("rollkeep").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session()
-    outputs = Outputs.under(spark, args.bucket, args.output)
-    return args.job(spark, args, replace(outputs, backups=args.backups or outputs.backups), policy)
+    return args.job(SparkSession.getActiveSession() or build_session(), args)

@@ -94,6 +94,11 @@ def epoch_micros(time: Column) -> Column:
     return micros_between(timestamp(EPOCH), time)
 
 
+def epoch_nanos(time: Column) -> Column:
+    """Nanoseconds since 1970 as a decimal, since a bigint of them ends in the year 2262."""
+    return epoch_micros(time).cast("decimal(19,0)") * 1000
+
+
 def from_epoch_micros(count: Column) -> Column:
     return timestamp(EPOCH) + interval(MICROSECOND) * count
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DecimalType, IntegralType, NumericType
 
-from rollkeep.functions.clock import epoch_micros, event_time
+from rollkeep.functions.clock import epoch_nanos, event_time
 from rollkeep.functions.values import column, finite
 
 # Spark has no unsigned 64-bit type and reads such Parquet columns as this one.
@@ -57,4 +57,4 @@ def time_text(rows: DataFrame) -> Column:
     """The row's time in nanoseconds since 1970."""
     if isinstance(rows.schema["time"].dataType, IntegralType):
         return F.col("time").cast("string")
-    return (epoch_micros(event_time(rows)).cast("decimal(19,0)") * 1000).cast("string")
+    return epoch_nanos(event_time(rows)).cast("string")

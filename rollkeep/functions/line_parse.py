@@ -116,7 +116,5 @@ def parse_lines(records: DataFrame) -> DataFrame:
     def as_map(pairs: str) -> Column:
         return F.str_to_map(pairs, F.lit("\n"), F.lit("\r"))
 
-    no_tags = F.when(F.isnotnull("measurement"), F.create_map())
-    return points.select(
-        *kept, "measurement", F.coalesce(as_map("_tags"), no_tags).alias("tags"), as_map("_fields").alias("fields"), "stamp_ns"
-    )
+    tag_map = F.coalesce(as_map("_tags"), F.when(F.isnotnull("measurement"), F.create_map()))
+    return points.select(*kept, "measurement", tag_map.alias("tags"), as_map("_fields").alias("fields"), "stamp_ns")

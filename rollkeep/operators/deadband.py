@@ -1,7 +1,7 @@
 """Thinning by change: keep a reading only when it has moved enough, or after a long silence.
 
 Whether a reading is kept depends on the last kept one, its anchor, so a series seems to need one
-pass from end to end. It is cut into slices of a day all the same, in three exact steps:
+pass from end to end. It is cut into slices of time all the same, in three exact steps:
 
 1. A slice starts from an anchor within one heartbeat before it, or else keeps its first reading
    anyway. For each such possible anchor, every slice works out the anchor it would hand on.
@@ -107,14 +107,17 @@ def _pick(
     return map_groups(rows, groups, inputs, work, rows.schema.toNullable().add(note.name, from_arrow_type(note.type)))
 
 
-def deadband(readings: DataFrame, keys: Sequence[str], band: float, heartbeat: Duration = "1h") -> DataFrame:
+def deadband(
+    readings: DataFrame, keys: Sequence[str], band: float, heartbeat: Duration = "1h", slice_length: Duration = DAY
+) -> DataFrame:
     """The readings worth keeping, each with its ``reason``.
 
     That is a series' 'first' reading, one that differs from the last kept one by ``band`` or more
     ('change'), or else one that comes at least ``heartbeat`` after it ('heartbeat'). ``readings``
-    holds one ``value`` per series and time.
+    holds one ``value`` per series and time. A task holds one slice of a series in memory, so
+    shorten ``slice_length`` for very dense series; it has no effect on the result.
     """
-    rule, length = _Rule(band, micros(heartbeat)), micros(max(DAY, duration(heartbeat)))
+    rule, length = _Rule(band, micros(heartbeat)), micros(max(duration(slice_length), duration(heartbeat)))
     timed = readings.select(*columns(keys), epoch_micros(F.col("time")).alias("_micros"), "value")
     into_slice = F.pmod("_micros", F.lit(length))
     start = F.col("_micros") - into_slice

@@ -61,10 +61,16 @@ def roll_up_by_tag(means: DataFrame, tagged: DataFrame, tag: str, keys: Sequence
 
 
 def stitch_history(
-    stored: DataFrame, raw: DataFrame, field: str, border: datetime, keys: Sequence[str] = BY_HOST, width: Duration = WIDTH
+    stored: DataFrame,
+    raw: DataFrame,
+    field: str,
+    border: datetime,
+    keys: Sequence[str] = BY_HOST,
+    width: Duration = WIDTH,
 ) -> DataFrame:
     """A field's bin means with their ``origin``: 'stored' before the border, and 'raw' from it on."""
     history, _ = split_at(stored, border)
     _, recent = split_at(raw, border)
-    sides = {"stored": gauge(history, field, keys), "raw": bin_means(gauge(thin(recent, keys), field, keys), keys, width)}
-    return union_all(means.withColumn("origin", F.lit(origin)) for origin, means in sides.items())
+    from_rollups = gauge(history, field, keys).withColumn("origin", F.lit("stored"))
+    from_samples = bin_means(gauge(thin(recent, keys), field, keys), keys, width).withColumn("origin", F.lit("raw"))
+    return from_rollups.unionByName(from_samples)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollkeep.functions.clock import Duration, epoch_micros, micros, whole_quotient
+from rollkeep.functions.clock import Duration, epoch_micros, epoch_nanos, interval, micros, whole_quotient
 from rollkeep.functions.line_parse import bool_value, float_value, value_kind, whole_value
 from rollkeep.functions.values import all_set, any_of, column, columns
 from rollkeep.operators.retention import HORIZON
@@ -15,15 +15,15 @@ from rollkeep.sources.write_log import float_field, tag
 
 
 def _write_order() -> Column:
-    return F.struct("received_at", "write_id")
+    """``received_at`` and then ``write_id`` as one number, which unlike a struct aggregates without a sort."""
+    return epoch_micros(F.col("received_at")).cast("decimal(18,0)") * F.expr(f"{2**64}BD") + F.col("write_id")
 
 
 def with_outcome(writes: DataFrame, horizon: Duration | None = None) -> DataFrame:
     """Add each write's ``outcome``: 'malformed', 'expired' by the time it was received, or 'stored'."""
     outcome = F.when(F.isnull("measurement"), "malformed")
     if horizon is not None:
-        cutoff_ns = (epoch_micros(F.col("received_at")) - micros(horizon)) * 1000
-        outcome = outcome.when(F.col("time_ns") <= cutoff_ns, "expired")
+        outcome = outcome.when(F.col("time_ns") <= epoch_nanos(F.col("received_at") - interval(horizon)), "expired")
     return writes.withColumn("outcome", outcome.otherwise("stored"))
 
 
@@ -49,9 +49,9 @@ def as_columns(points: DataFrame, tags: Sequence[str], fields: Sequence[str]) ->
 
 def merge_writes(points: DataFrame, tags: Sequence[str], fields: Sequence[str]) -> DataFrame:
     """One row per bucket, series and time, in which each field has its last written value."""
-    last_values = [F.max_by(column(name), F.when(all_set([name]), _write_order())).alias(name) for name in fields]
-    grouped = as_columns(points, tags, fields).groupBy("bucket_name", *columns(tags), "time_ns")
-    return grouped.agg(*last_values, F.count("*").alias("writes"))
+    last_values = [F.max_by(column(name), F.when(all_set([name]), F.col("_order"))).alias(name) for name in fields]
+    writes = as_columns(points, tags, fields).withColumn("_order", _write_order())
+    return writes.groupBy("bucket_name", *columns(tags), "time_ns").agg(*last_values, F.count("*").alias("writes"))
 
 
 def discover_columns(points: DataFrame) -> DataFrame:
@@ -60,13 +60,14 @@ def discover_columns(points: DataFrame) -> DataFrame:
     kind = F.when(F.col("position") < F.size("tags"), "tag").otherwise(value_kind(F.col("text")))
     name = ["bucket_name", "measurement", "column_name"]
     kinds = (
-        points.select("*", uses)
+        points.withColumn("order", _write_order())
+        .select("*", uses)
         .groupBy(*name, kind.alias("kind"))
-        .agg(F.min(_write_order()).alias("first_write"), F.count("*").alias("uses"))
+        .agg(F.min("order").alias("first_write"), F.min("received_at").alias("seen"), F.count("*").alias("uses"))
     )
     return kinds.groupBy(*name).agg(
         F.min_by("kind", "first_write").alias("kind"),
-        F.min("first_write.received_at").alias("first_seen"),
+        F.min("seen").alias("first_seen"),
         F.sum("uses").alias("writes"),
         (F.sum("uses") - F.min_by("uses", "first_write")).alias("conflicts"),
     )

@@ -25,21 +25,24 @@ def exact_percentile(values: DataFrame, groups: Sequence[str], percent: int, acc
     """
     margin = 5 / accuracy
     edges = [max(percent / 100 - margin, 0.0), min(percent / 100 + margin, 1.0)]
+    # A struct of the group's columns joins as one value, nulls included.
     grouped = values.select(F.struct(*columns(groups)).alias("group"), "value")
     brackets = grouped.groupBy("group").agg(
         F.count("*").alias("samples"), F.percentile_approx("value", edges, accuracy).alias("bracket")
     )
     low, high = F.col("bracket")[0], F.col("bracket")[1]
+    # Counting by the plain columns doesn't rely on the join's partitions, so Spark may split its hot ones.
     counts = (
         grouped.join(brackets, "group")
         .where(F.col("value") <= high)
-        .groupBy("group", "samples", F.greatest("value", low).alias("value"))
+        .select("group.*", "samples", F.greatest("value", low).alias("value"))
+        .groupBy(*columns(groups), "samples", "value")
         .count()
     )
-    reached = F.sum("count").over(Window.partitionBy("group").orderBy("value"))
+    reached = F.sum("count").over(Window.partitionBy(*columns(groups)).orderBy("value"))
     position = whole_quotient(F.col("samples") * percent + 99, 100)
     at_or_past = counts.withColumn("reached", reached).where(F.col("reached") >= position)
-    return at_or_past.groupBy("group", "samples").agg(F.min("value").alias("value")).select("group.*", "samples", "value")
+    return at_or_past.groupBy(*columns(groups), "samples").agg(F.min("value").alias("value"))
 
 
 def sample_per_series(rows: DataFrame, keys: Sequence[str], size: int, seed: int = 0) -> DataFrame:
@@ -60,7 +63,8 @@ def sample_per_series(rows: DataFrame, keys: Sequence[str], size: int, seed: int
     def gap(copy: Column) -> Column:
         return -F.ln(uniform(F.xxhash64("_hash", copy))) / (F.col("_copies") - copy)
 
-    waiting_time = F.aggregate(F.sequence(F.lit(0), "_copy"), F.lit(0.0), lambda total, copy: total + gap(copy))
+    gaps_so_far = F.aggregate(F.sequence(F.lit(0), "_copy"), F.lit(0.0), lambda total, copy: total + gap(copy))
+    waiting_time = F.when(F.col("_copy") == 0, gap(F.col("_copy"))).otherwise(gaps_so_far)
     drawn = top_per_group(copies.withColumn("_wait", waiting_time), keys, [F.col("_wait"), F.col("_hash")], size)
     totals = rows.groupBy(*columns(keys)).agg(F.count("*").alias("series_rows"))
     return drawn.join(totals, list(keys)).select(*columns(rows.columns), "series_rows")

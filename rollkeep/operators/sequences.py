@@ -20,7 +20,7 @@ from rollkeep.operators.downsample import WIDTH
 def _in_bins(readings: DataFrame, keys: Sequence[str], width: Duration) -> tuple[DataFrame, WindowSpec]:
     """The readings with their ``_bin``, and the window that orders them within it."""
     binned = readings.withColumn("_bin", bin_start(readings, bin_width(width)))
-    return binned, Window.partitionBy(*columns(keys), "_bin").orderBy("time")
+    return binned, Window.partitionBy("_bin", *columns(keys)).orderBy("time")
 
 
 def counter_increase(readings: DataFrame, keys: Sequence[str], width: Duration = WIDTH) -> DataFrame:
@@ -80,8 +80,10 @@ def time_weighted_mean(
             F.max_by(value, offset).alias("tail_value"),
         )
     )
+    # A bin's last reading, its tail, is shared out among the bins that it reaches.
     next_reading = F.lead("first_time").over(Window.partitionBy(*columns(keys)).orderBy("_bin"))
-    tails = bins.withColumn("tail_end", F.least(F.col("tail_start") + hold, micros_between(F.col("_bin"), next_reading)))
+    tail_end = F.least(F.col("tail_start") + hold, micros_between(F.col("_bin"), next_reading))
+    tails = bins.withColumn("tail_end", tail_end)
     pieces = tails.withColumn("ahead", F.explode(F.sequence(F.lit(0), whole_quotient(F.col("tail_end") - 1, length))))
 
     ahead, in_own_bin = F.col("ahead"), F.col("ahead") == 0

@@ -50,17 +50,18 @@ def adaptive_bins(
         raise ValueError(f"each width must divide the one before it: {list(widths_minutes)}")
     *splittable, narrowest = widths_minutes
     bins = summarize(values, keys, timedelta(minutes=narrowest))
-    enclosing, steady = columns(keys), []
+    enclosing = columns(keys)
     for minutes in splittable:
-        start = F.col(f"_start_{minutes}")
-        bins = bins.withColumn(f"_start_{minutes}", bin_start(bins, bin_width(timedelta(minutes=minutes))))
+        start = f"_start_{minutes}"
+        bins = bins.withColumn(start, bin_start(bins, bin_width(timedelta(minutes=minutes))))
         # Naming the wider bins too lets all these windows share the shuffle of the widest.
-        enclosing = [*enclosing, start]
+        enclosing.append(F.col(start))
         same_bin = Window.partitionBy(*enclosing)
-        is_steady = F.max("max").over(same_bin) - F.min("min").over(same_bin) <= max_spread
-        steady.append(f"_steady_{minutes}")
-        bins = bins.withColumn(steady[-1], F.when(is_steady, F.struct(start.alias("time"), F.lit(minutes).alias("width"))))
-    chosen = F.coalesce(*steady, F.struct("time", F.lit(narrowest).alias("width")))
+        spread = F.max("max").over(same_bin) - F.min("min").over(same_bin)
+        this_bin = F.struct(F.col(start).alias("time"), F.lit(minutes).alias("width"))
+        bins = bins.withColumn(f"_steady_{minutes}", F.when(spread <= max_spread, this_bin))
+    unsplit = F.struct("time", F.lit(narrowest).alias("width"))
+    chosen = F.coalesce(*(f"_steady_{minutes}" for minutes in splittable), unsplit)
     widest = enclosing[: len(keys) + 1]
     pooled = pool_summaries(bins.groupBy(*widest, chosen["time"].alias("time"), chosen["width"].alias("width_minutes")))
     return pooled.select(*columns(keys), "time", "width_minutes", "samples", "mean", "min", "max")

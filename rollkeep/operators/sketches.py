@@ -53,5 +53,5 @@ def heavy_values(rows: DataFrame, tag: str, share: float = 0.01, slack: float =
         F.call_function("approx_top_k", column(tag), F.lit(candidates), F.lit(tracked)).alias("top"),
         F.count("*").alias("total_rows"),
     )
-    heavy = sketch.select(F.inline("top"), "total_rows").where(F.col("count") >= (share - slack / 2) * F.col("total_rows"))
-    return heavy.toDF(tag, "rows_estimate", "total_rows")
+    top = sketch.select(F.inline("top"), "total_rows").toDF(tag, "rows_estimate", "total_rows")
+    return top.where(F.col("rows_estimate") >= (share - slack / 2) * F.col("total_rows"))

@@ -26,8 +26,9 @@ def latest_times(rows: DataFrame, keys: Sequence[str] = BY_HOST, grain: Duration
     return grouped.agg(F.max("time").alias("time")).drop("_grain")
 
 
-def _at_times(rows: DataFrame, times: DataFrame) -> DataFrame:
-    return rows.join(times, times.columns, "left_semi").select(*columns(rows.columns))
+def _at_times(rows: DataFrame, times: DataFrame, keys: Sequence[str]) -> DataFrame:
+    # Time goes first because Spark sorts by a prefix of the first key, and host names all start alike.
+    return rows.join(times, ["time", *keys], "left_semi").select(*columns(rows.columns))
 
 
 def thin(rows: DataFrame, keys: Sequence[str] = BY_HOST, grain: Duration = GRAIN) -> DataFrame:
@@ -37,13 +38,13 @@ def thin(rows: DataFrame, keys: Sequence[str] = BY_HOST, grain: Duration = GRAIN
     materialize it first if it is costly to compute. A lower bound on time may be applied before
     thinning without changing the result.
     """
-    return _at_times(rows, latest_times(rows, keys, grain))
+    return _at_times(rows, latest_times(rows, keys, grain), keys)
 
 
 def mark_kept(rows: DataFrame, keys: Sequence[str] = BY_HOST, grain: Duration = GRAIN) -> DataFrame:
     """Every row, with ``kept`` telling whether thinning keeps it."""
     latest = latest_times(rows, keys, grain).withColumn("kept", F.lit(True))
-    return rows.join(latest, [*keys, "time"], "left").withColumn("kept", F.isnotnull("kept"))
+    return rows.join(latest, ["time", *keys], "left").withColumn("kept", F.isnotnull("kept"))
 
 
 def earliest_thinned(
@@ -53,7 +54,7 @@ def earliest_thinned(
     order = ["time", *columns(keys)]
     # Every latest time has a row, so `count` of them are enough, and that bounds the broadcast.
     first_times = latest_times(rows, keys, grain).orderBy(*order).limit(count)
-    return _at_times(rows, F.broadcast(first_times)).orderBy(*order).limit(count)
+    return _at_times(rows, F.broadcast(first_times), keys).orderBy(*order).limit(count)
 
 
 def one_per_instant(rows: DataFrame, keys: Sequence[str] = BY_HOST) -> DataFrame:

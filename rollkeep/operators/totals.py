@@ -4,46 +4,60 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollkeep.functions.clock import Duration, bin_start
 from rollkeep.functions.values import all_set, column, columns, present
-from rollkeep.operators.thinning import thin
+from rollkeep.operators.downsample import by_bin
+from rollkeep.operators.schema import aggregated_fields
 
-_SAMPLES = "samples"
+_SAMPLES, _SUM, _COUNT = "_samples", "_sum_", "_count_"
 
 
-def instant_totals(rows: DataFrame, fields: Sequence[str], keys: Sequence[str]) -> DataFrame:
+def instant_totals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per series and time: the number of samples, and each field's sum and count of values."""
     totals = [F.count("*").alias(_SAMPLES)]
-    for field in fields:
+    for field in aggregated_fields(rows.schema, keys):
         value = present(rows, field).cast("double")
-        totals += [F.sum(value).alias(f"sum_{field}"), F.count(value).alias(f"count_{field}")]
+        totals += [F.sum(value).alias(_SUM + field), F.count(value).alias(_COUNT + field)]
     return rows.where(all_set(keys)).groupBy(*columns(keys), "time").agg(*totals)
 
 
+def totalled_fields(totals: DataFrame) -> list[str]:
+    return [name.removeprefix(_SUM) for name in totals.columns if name.startswith(_SUM)]
+
+
+def _amounts(totals: DataFrame) -> list[str]:
+    return [name for name in totals.columns if name.startswith((_SAMPLES, _SUM, _COUNT))]
+
+
+def latest_totals(instants: DataFrame, keys: Sequence[str], grain: Duration) -> DataFrame:
+    """Thin totals to each grain's latest time. Ties are already added up, so an aggregate does it."""
+    latest = [F.max_by(column(name), "time").alias(name) for name in _amounts(instants)]
+    grains = instants.groupBy(*columns(keys), bin_start(instants, grain).alias("_grain"))
+    return grains.agg(F.max("time").alias("time"), *latest).drop("_grain")
+
+
 def add_totals(stored: DataFrame, new: DataFrame, keys: Sequence[str], grain: Duration) -> DataFrame:
-    """Keep each grain's latest time only, adding up the two sides where both have it."""
-    latest = thin(stored.unionByName(new, allowMissingColumns=True), keys, grain)
-    amounts = [name for name in latest.columns if name != "time" and name not in keys]
-    return latest.groupBy(*columns(keys), "time").agg(*(F.sum(column(name)).alias(name) for name in amounts))
+    """Combine two sets of latest totals: a later time displaces an earlier one, and equal times add up."""
+    both = stored.unionByName(new, allowMissingColumns=True)
+    same_grain = Window.partitionBy("_grain", *columns(keys))
+    dated = both.withColumn("_grain", bin_start(both, grain)).withColumn("_latest", F.max("time").over(same_grain))
+    ties = dated.where(F.col("time") == F.col("_latest")).groupBy(*columns(keys), "_grain", "time")
+    return ties.agg(*(F.sum(column(name)).alias(name) for name in _amounts(both))).drop("_grain")
 
 
 def means_of_touched_bins(
-    totals: DataFrame,
-    touched_by: DataFrame,
-    fields: Sequence[str],
-    keys: Sequence[str],
-    width: Duration,
-    count_as: str | None = None,
+    totals: DataFrame, touched_by: DataFrame, keys: Sequence[str], width: Duration, count_as: str | None = None
 ) -> DataFrame:
     """The means of those bins in which ``touched_by`` has a row, incomplete bins included."""
-    key = [*keys, "time"]
-    touched = touched_by.select(*columns(keys), bin_start(touched_by, width).alias("time")).distinct()
-    binned = totals.withColumn("time", bin_start(totals, width)).join(touched, key, "left_semi")
     counts = [F.sum(_SAMPLES).alias(count_as)] if count_as else []
     means = [
-        F.try_divide(F.sum(column(f"sum_{field}")), F.sum(column(f"count_{field}"))).alias(field) for field in fields
+        F.try_divide(F.sum(column(_SUM + field)), F.sum(column(_COUNT + field))).alias(field)
+        for field in totalled_fields(totals)
     ]
-    return binned.groupBy(*columns(key)).agg(*counts, *means)
+    marks = touched_by.select(*columns(keys), "time", F.lit(True).alias("_touched"))
+    marked = totals.unionByName(marks, allowMissingColumns=True)
+    bins = by_bin(marked, keys, width).agg(*counts, *means, F.bool_or("_touched").alias("_touched"))
+    return bins.where("_touched").drop("_touched")

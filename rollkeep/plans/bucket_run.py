@@ -80,7 +80,7 @@ def adopt_rollups(source: Bucket, outputs: Outputs, policy: Policy = Policy()) -
     def adopt(name: str) -> None:
         outputs.target(name, policy.keys).merge(source.read(name), keep_stored, label="adopted")
 
-    side_by_side(source.spark, adopt, [name for name in source.stored_tables() if name.endswith(policy.target_name(""))])
+    side_by_side(source.spark, adopt, [name for name in source.stored_tables() if name.endswith(policy.suffix)])
 
 
 def back_up_bucket(

@@ -18,10 +18,11 @@ from rollkeep.files import Location, safe_name
 from rollkeep.functions.clock import bin_width, timestamp
 from rollkeep.functions.values import all_of, column
 from rollkeep.operators.downsample import drop_incomplete
-from rollkeep.operators.merge import replace_rows
-from rollkeep.operators.schema import aggregated_fields, check_measurement
-from rollkeep.operators.totals import add_totals, instant_totals, means_of_touched_bins
+from rollkeep.operators.merge import without_keys
+from rollkeep.operators.schema import check_measurement
+from rollkeep.operators.totals import add_totals, instant_totals, latest_totals, means_of_touched_bins, totalled_fields
 from rollkeep.plans.policy import Policy
+from rollkeep.session import union_all
 from rollkeep.sinks.backup import BACKUP_CODEC
 from rollkeep.sinks.outputs import ROLLUP_SPAN_DAYS
 from rollkeep.sinks.table import Load, Table, as_load
@@ -92,13 +93,13 @@ class IncrementalRollup:
             return
         keys, grain, width = self.policy.keys, self.policy.grain, self.policy.width
         check_measurement(load.schema, keys)
-        fields = aggregated_fields(load.schema, keys)
 
         def upsert_complete(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return drop_incomplete(replace_rows(stored, new, [*keys, "time"]), fields, self.policy.drop)
+            complete = drop_incomplete(new, totalled_fields(totals), self.policy.drop)
+            return union_all([without_keys(stored, new, [*keys, "time"]), complete])
 
-        with as_load(instant_totals(load, fields, keys)) as (arrived, _):
+        with as_load(latest_totals(instant_totals(load, keys), keys, grain)) as (arrived, _):
             self.totals.merge_load(arrived, lambda stored, new: add_totals(stored, new, keys, grain), label)
             totals = self.totals.read(arrived.days)
-            means = means_of_touched_bins(totals, arrived.rows, fields, keys, width, self.count_as)
+            means = means_of_touched_bins(totals, arrived.rows, keys, width, self.count_as)
             self.target.merge_load(Load(means, arrived.days), upsert_complete, label)

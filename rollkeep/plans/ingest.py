@@ -38,7 +38,7 @@ def downsample_log(
         .where(is_processed(F.col("measurement"), exclude))
         .select(
             "bucket_name",
-            F.concat("measurement", F.lit(policy.target_name(""))).alias("target"),
+            F.concat("measurement", F.lit(policy.suffix)).alias("target"),
             *(tag(name).alias(name) for name in policy.keys),
             F.col("time_ns").alias("time"),
             "fields",

@@ -34,8 +34,8 @@ class Outcome:
     """What a run did with one measurement.
 
     ``status`` is 'written', 'passthrough' (no numeric field, so samples were written as they are),
-    'empty' (nothing within retention) or 'failed'. The thinned and retained rows are counted while
-    the backup is written, so they are None without one.
+    'skipped' (the same with passthrough off), 'empty' (nothing within retention) or 'failed'. The
+    thinned and retained rows are counted while the backup is written, so they are None without one.
     """
 
     measurement: str
@@ -99,8 +99,10 @@ def run_measurement(
 
     if numeric_fields(rows.schema, policy.keys):
         status, rule = "written", merge_fields
-    else:
+    elif policy.passthrough:
         log.warning("%s has no numeric field to downsample; writing its thinned samples as they are", measurement)
         status, rule = "passthrough", replace_rows
+    else:
+        return replace(outcome, status="skipped")
     upsert = partial(target_of(measurement, outputs, policy).merge, combine=partial(rule, on=[*policy.keys, "time"]))
     return replace(outcome, status=status, written_rows=(send or upsert)(to_write(samples, policy)))

@@ -30,6 +30,8 @@ class Policy:
         whole_bins: Start at the first bin edge from the cutoff on, so that the part of a bin that
             is left never overwrites the rollup of the whole bin.
         backup: Whether a run backs up the thinned samples first.
+        passthrough: Whether a measurement without a numeric field has its thinned samples written
+            to the target as they are, or is skipped.
     """
 
     keys: Sequence[str] = BY_HOST
@@ -40,6 +42,7 @@ class Policy:
     horizon: Duration | None = HORIZON
     whole_bins: bool = False
     backup: bool = True
+    passthrough: bool = True
 
     def __post_init__(self) -> None:
         if isinstance(self.keys, str):
@@ -51,8 +54,12 @@ class Policy:
         if self.horizon is not None:
             duration(self.horizon)
 
+    @property
+    def suffix(self) -> str:
+        return f"_{self.agg}_downsampled"
+
     def target_name(self, measurement: str) -> str:
-        return f"{measurement}_{self.agg}_downsampled"
+        return measurement + self.suffix
 
     def retains(self, rows: DataFrame, now: datetime) -> Column:
         """True for the rows that are recent enough to downsample."""

@@ -2,13 +2,29 @@
 
 None changes the bucket: whatever a job writes goes to a new folder under ``spark.checkpoint.dir``.
 Unless a docstring says otherwise, "thinned" means each host's latest samples of every minute,
-"recent" means within 29 days before ``NOW``, and bins are 10 minutes wide.
+"recent" means within 29 days before ``now``, and bins are 10 minutes wide.
 
 The files in ``sql`` state the same results in DuckDB SQL, and the tests compare the two.
 """
 
 import re
-from importlib import resources
+from collections.abc import Callable
+from importlib import import_module, resources
+
+from pyspark.sql import DataFrame
+
+_MODULES = ("runs", "samples", "rollups", "storage", "audits", "writes", "insights", "streams")
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every ready-made job by name."""
+    modules = [import_module(f"{__name__}.{name}") for name in _MODULES]
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if getattr(member, "__module__", None) == module.__name__ and not name.startswith("_")
+    }
 
 
 def expected_sql() -> dict[str, str]:

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollkeep.operators.audit import account_for_rows, incomplete_bins, lost_series, planned_changes, thinning_bias
 from rollkeep.operators.gaps import rollup_gaps
+from rollkeep.operators.identity import name_conflicts, sampling_cadence
 from rollkeep.operators.quality import profile_fields
+from rollkeep.operators.retention import cutoff
 from rollkeep.operators.schema import numeric_fields
 from rollkeep.operators.sketches import heavy_values, series_cardinality
 from rollkeep.plans.policy import Policy
 from rollkeep.queries.telemetry import (
     CPU_ROLLUPS,
-    CUTOFF,
     HOST_MEASUREMENTS,
     NOW,
     RAW_MEASUREMENTS,
@@ -29,11 +32,11 @@ def _by_measurement(reports: dict[str, DataFrame]) -> DataFrame:
     return union_all(report.select(F.lit(name).alias("measurement"), "*") for name, report in reports.items())
 
 
-def run_row_accounting(spark: SparkSession, bucket_path: str) -> DataFrame:
+def run_row_accounting(spark: SparkSession, bucket_path: str, now: datetime = NOW) -> DataFrame:
     """The fate of every raw row per measurement and day: no host, thinned away, expired or retained."""
     tables = Bucket(spark, bucket_path).read_all(HOST_MEASUREMENTS)
     stamps = _by_measurement({name: rows.select("host", "time") for name, rows in tables.items()})
-    return account_for_rows(stamps, NOW, within=["measurement"]).withColumnRenamed("keyless_rows", "hostless_rows")
+    return account_for_rows(stamps, now, within=["measurement"]).withColumnRenamed("keyless_rows", "hostless_rows")
 
 
 def field_profile(spark: SparkSession, bucket_path: str) -> DataFrame:
@@ -42,20 +45,20 @@ def field_profile(spark: SparkSession, bucket_path: str) -> DataFrame:
     return _by_measurement({name: profile_fields(rows) for name, rows in tables.items() if numeric_fields(rows.schema)})
 
 
-def rollup_dry_run(spark: SparkSession, bucket_path: str) -> DataFrame:
+def rollup_dry_run(spark: SparkSession, bucket_path: str, now: datetime = NOW) -> DataFrame:
     """What a run would insert, update or leave alone in the processor rollups, without writing."""
-    new = Policy().rollups(read(spark, bucket_path, "win_cpu"), NOW)
-    return planned_changes(read(spark, bucket_path, CPU_ROLLUPS), new, history_before=CUTOFF)
+    new = Policy().rollups(read(spark, bucket_path, "win_cpu"), now)
+    return planned_changes(read(spark, bucket_path, CPU_ROLLUPS), new, history_before=cutoff(now))
 
 
-def dropped_bin_causes(spark: SparkSession, bucket_path: str) -> DataFrame:
+def dropped_bin_causes(spark: SparkSession, bucket_path: str, now: datetime = NOW) -> DataFrame:
     """The memory bins that a run drops as incomplete, with the fields to blame."""
-    return incomplete_bins(read_recent(spark, bucket_path, "win_mem"))
+    return incomplete_bins(read_recent(spark, bucket_path, "win_mem", now))
 
 
-def rollup_gap_report(spark: SparkSession, bucket_path: str) -> DataFrame:
+def rollup_gap_report(spark: SparkSession, bucket_path: str, now: datetime = NOW) -> DataFrame:
     """The holes in each host's processor rollups, split into missing data and dropped bins."""
-    return rollup_gaps(read_recent(spark, bucket_path, "win_cpu"))
+    return rollup_gaps(read_recent(spark, bucket_path, "win_cpu", now))
 
 
 def thinning_lost_series(spark: SparkSession, bucket_path: str) -> DataFrame:
@@ -69,6 +72,16 @@ def thinning_error(spark: SparkSession, bucket_path: str) -> DataFrame:
     return thinning_bias(read(spark, bucket_path, "win_cpu"), USER_TIME)
 
 
+def host_name_conflicts(spark: SparkSession, bucket_path: str) -> DataFrame:
+    """The host names that would pool the means of several clones, or split one machine's by their spelling."""
+    return name_conflicts(read(spark, bucket_path, "win_cpu"), "host", tags=["instance"])
+
+
+def host_sampling_cadence(spark: SparkSession, bucket_path: str) -> DataFrame:
+    """How often each host samples its processors, which tells how much a grain would thin away."""
+    return sampling_cadence(read(spark, bucket_path, "win_cpu"), tags=["instance"])
+
+
 def approx_series_cardinality(spark: SparkSession, bucket_path: str) -> DataFrame:
     """Roughly how many series the process table holds per day and overall."""
     return series_cardinality(read(spark, bucket_path, "win_process"), tags=("host", "instance", "pid"))

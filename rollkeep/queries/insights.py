@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,14 +17,13 @@ from rollkeep.models.trend import depletion_forecast
 from rollkeep.operators.downsample import bin_means, by_bin, gauge
 from rollkeep.operators.fleet import align_fields, daily_load, latest_tag, roll_up_by_tag, stitch_history
 from rollkeep.operators.ranking import exact_percentile, top_per_group
-from rollkeep.operators.retention import retain, split_at
+from rollkeep.operators.retention import cutoff, retain, split_at
 from rollkeep.operators.schema import BY_HOST
 from rollkeep.operators.thinning import thin
 from rollkeep.queries.telemetry import (
     BY_INSTANCE,
     CPU_FIELDS,
     CPU_ROLLUPS,
-    CUTOFF,
     NOW,
     USER_TIME,
     empty_outputs,
@@ -43,27 +43,28 @@ def _finite_cpu_means(cpu: DataFrame) -> list[Column]:
     return [F.avg(finite(cpu, field)).alias(field) for field in CPU_FIELDS]
 
 
-def host_overview(spark: SparkSession, bucket_path: str) -> DataFrame:
+def host_overview(spark: SparkSession, bucket_path: str, now: datetime = NOW) -> DataFrame:
     """Recent processor, memory and disk means side by side, per host and bin."""
     return align_fields(
         {
-            "cpu_user": (read_recent(spark, bucket_path, "win_cpu"), USER_TIME),
-            "mem_available": (read_recent(spark, bucket_path, "win_mem"), "Available_Bytes"),
-            "disk_free_percent": (read_recent(spark, bucket_path, "win_disk"), "Percent_Free_Space"),
+            "cpu_user": (read_recent(spark, bucket_path, "win_cpu", now), USER_TIME),
+            "mem_available": (read_recent(spark, bucket_path, "win_mem", now), "Available_Bytes"),
+            "disk_free_percent": (read_recent(spark, bucket_path, "win_disk", now), "Percent_Free_Space"),
         }
     )
 
 
-def site_daily_rollup(spark: SparkSession, bucket_path: str) -> DataFrame:
+def site_daily_rollup(spark: SparkSession, bucket_path: str, now: datetime = NOW) -> DataFrame:
     """Recent user time per site and day, per site and for the fleet. A host is where it last said it was."""
     sites = latest_tag(read(spark, bucket_path, "win_mem"), "site")
-    totals = roll_up_by_tag(recent_user_means(spark, bucket_path), sites, "site")
+    totals = roll_up_by_tag(recent_user_means(spark, bucket_path, now), sites, "site")
     return of_user_time(totals).withColumnRenamed("series", "hosts")
 
 
-def stitched_history(spark: SparkSession, bucket_path: str) -> DataFrame:
+def stitched_history(spark: SparkSession, bucket_path: str, now: datetime = NOW) -> DataFrame:
     """Daily user time over all history: from stored rollups before the cutoff, and raw samples after."""
-    means = stitch_history(read(spark, bucket_path, CPU_ROLLUPS), read(spark, bucket_path, "win_cpu"), USER_TIME, CUTOFF)
+    stored, raw = read(spark, bucket_path, CPU_ROLLUPS), read(spark, bucket_path, "win_cpu")
+    means = stitch_history(stored, raw, USER_TIME, cutoff(now))
     return of_user_time(daily_load(means, ("host", "origin")).select("host", "day", "origin", "bins", "mean", "peak"))
 
 
@@ -75,18 +76,18 @@ def busiest_hosts_daily(spark: SparkSession, bucket_path: str, hosts: int = 10)
     return top.select(day_of(top).alias("day"), "place", "host", F.col("value").alias("p95_user"), "samples")
 
 
-def disk_full_forecast(spark: SparkSession, bucket_path: str) -> DataFrame:
+def disk_full_forecast(spark: SparkSession, bucket_path: str, now: datetime = NOW) -> DataFrame:
     """Each volume's trend in free space over the recent bin means, and the days until it is full."""
-    samples = retain(read(spark, bucket_path, "win_disk"), NOW).where(all_set(BY_INSTANCE))
+    samples = retain(read(spark, bucket_path, "win_disk"), now).where(all_set(BY_INSTANCE))
     free = bin_means(gauge(samples, "Free_Megabytes", BY_INSTANCE), BY_INSTANCE)
-    forecast = depletion_forecast(free, BY_INSTANCE, NOW)
+    forecast = depletion_forecast(free, BY_INSTANCE, now)
     return forecast.withColumnsRenamed({"per_day": "mb_per_day", "level_now": "free_mb_now"})
 
 
-def cpu_anomaly_scores(spark: SparkSession, bucket_path: str) -> DataFrame:
+def cpu_anomaly_scores(spark: SparkSession, bucket_path: str, now: datetime = NOW) -> DataFrame:
     """The recent user-time means, scored against each host's rollups from before the cutoff."""
-    history, _ = split_at(read(spark, bucket_path, CPU_ROLLUPS), CUTOFF)
-    scores = anomaly_scores(recent_user_means(spark, bucket_path), usual_levels(gauge(history, USER_TIME)))
+    history, _ = split_at(read(spark, bucket_path, CPU_ROLLUPS), cutoff(now))
+    scores = anomaly_scores(recent_user_means(spark, bucket_path, now), usual_levels(gauge(history, USER_TIME)))
     return scores.withColumnRenamed("value", "mean_user")
 
 

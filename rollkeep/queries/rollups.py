@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,24 +45,24 @@ def cpu_minute_peaks(spark: SparkSession, bucket_path: str) -> DataFrame:
     return as_cpu_peaks(peaks).orderBy("time", "host")
 
 
-def mixed_type_downsample(spark: SparkSession, bucket_path: str) -> DataFrame:
+def mixed_type_downsample(spark: SparkSession, bucket_path: str, now: datetime = NOW) -> DataFrame:
     """The rollups of the memory counters: integers, floats and booleans are averaged, text is dropped."""
-    return Policy().rollups(read(spark, bucket_path, "win_mem"), NOW)
+    return Policy().rollups(read(spark, bucket_path, "win_mem"), now)
 
 
-def series_downsample(spark: SparkSession, bucket_path: str) -> DataFrame:
+def series_downsample(spark: SparkSession, bucket_path: str, now: datetime = NOW) -> DataFrame:
     """Disk rollups per volume, so that a host's volumes are neither lost in thinning nor pooled."""
-    return Policy(keys=BY_INSTANCE).rollups(read(spark, bucket_path, "win_disk"), NOW)
+    return Policy(keys=BY_INSTANCE).rollups(read(spark, bucket_path, "win_disk"), now)
 
 
-def hostless_downsample(spark: SparkSession, bucket_path: str) -> DataFrame:
+def hostless_downsample(spark: SparkSession, bucket_path: str, now: datetime = NOW) -> DataFrame:
     """Hourly probe rollups per site and url. Incomplete bins stay, so that outages remain visible."""
-    return Policy(keys=("site", "url"), width="1h", drop="all").rollups(read(spark, bucket_path, "site_probe"), NOW)
+    return Policy(keys=("site", "url"), width="1h", drop="all").rollups(read(spark, bucket_path, "site_probe"), now)
 
 
-def process_downsample(spark: SparkSession, bucket_path: str, programs: int = 3) -> DataFrame:
+def process_downsample(spark: SparkSession, bucket_path: str, programs: int = 3, now: datetime = NOW) -> DataFrame:
     """Each host's busiest programs per bin by their peak processor time, from recent raw samples."""
-    samples = retain(read(spark, bucket_path, "win_process"), NOW).where(all_set(BY_INSTANCE))
+    samples = retain(read(spark, bucket_path, "win_process"), now).where(all_set(BY_INSTANCE))
     cpu = present(samples, "Percent_Processor_Time")
     usage = by_bin(samples, BY_INSTANCE).agg(
         F.max(cpu).alias("peak_cpu"),
@@ -73,9 +75,9 @@ def process_downsample(spark: SparkSession, bucket_path: str, programs: int = 3)
     return top.select("host", "time", "place", "instance", "peak_cpu", "mean_cpu", "pids", "peak_working_set")
 
 
-def event_count_downsample(spark: SparkSession, bucket_path: str) -> DataFrame:
+def event_count_downsample(spark: SparkSession, bucket_path: str, now: datetime = NOW) -> DataFrame:
     """The recent distinct log entries of each host and bin, counted by severity and provider."""
-    entries = retain(read_hosted(spark, bucket_path, "win_eventlog"), NOW).distinct()
+    entries = retain(read_hosted(spark, bucket_path, "win_eventlog"), now).distinct()
     return by_bin(entries).agg(
         F.count("*").alias("entries"),
         F.count_if(F.col("severity").rlike(r"(?i)\A *(error|critical) *\z")).alias("errors"),
@@ -117,9 +119,9 @@ def state_change_compaction(spark: SparkSession, bucket_path: str) -> DataFrame:
     return runs.select(*series, "first_time", F.col("value").alias("state"), "last_time", "next_time", "readings")
 
 
-def gap_filled_rollup(spark: SparkSession, bucket_path: str) -> DataFrame:
+def gap_filled_rollup(spark: SparkSession, bucket_path: str, now: datetime = NOW) -> DataFrame:
     """Recent user-time means for charts: holes of up to an hour are interpolated, outages stay open."""
-    return fill_gaps(recent_user_means(spark, bucket_path), max_gap="60min").withColumnRenamed("value", USER_TIME)
+    return fill_gaps(recent_user_means(spark, bucket_path, now), max_gap="60min").withColumnRenamed("value", USER_TIME)
 
 
 def chart_extremes_downsample(spark: SparkSession, bucket_path: str) -> DataFrame:

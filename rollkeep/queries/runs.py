@@ -27,7 +27,8 @@ MID_BIN_NOW = NOW + timedelta(minutes=5)
 
 def _stored_means(outputs: Outputs, outcomes: Sequence[Outcome]) -> DataFrame:
     """The targets that a run wrote means to, stacked with one row per field."""
-    stacked = [summary_frame(outputs.spark, [], "target string, host string, time timestamp_ntz, field string, mean double")]
+    ddl = "target string, host string, time timestamp_ntz, field string, mean double"
+    stacked = [summary_frame(outputs.spark, [], ddl)]
     for outcome in outcomes:
         if outcome.status == "written":
             name = Policy().target_name(outcome.measurement)
@@ -42,22 +43,22 @@ def _target_after_run(rows: DataFrame, measurement: str, outputs: Outputs, now:
     return target.read() if target.exists() else to_write(rows.limit(0), policy)
 
 
-def bucket_run(spark: SparkSession, bucket_path: str) -> DataFrame:
+def bucket_run(spark: SparkSession, bucket_path: str, now: datetime = NOW) -> DataFrame:
     """Run the whole bucket on top of its earlier rollups, and return one status row per measurement."""
     outputs = outputs_with_history(spark, bucket_path)
-    return outcome_table(spark, run_bucket(Bucket(spark, bucket_path), outputs, NOW))
+    return outcome_table(spark, run_bucket(Bucket(spark, bucket_path), outputs, now))
 
 
-def bucket_run_rollups(spark: SparkSession, bucket_path: str) -> DataFrame:
-    """Run the whole bucket into empty targets, and return the means that they then hold."""
-    outputs = empty_outputs(spark)
-    return _stored_means(outputs, run_bucket(Bucket(spark, bucket_path), outputs, NOW, Policy(backup=False)))
+def bucket_run_rollups(spark: SparkSession, bucket_path: str, now: datetime = NOW) -> DataFrame:
+    """Downsample every numeric measurement into empty targets, and return the means that they then hold."""
+    outputs, policy = empty_outputs(spark), Policy(backup=False, passthrough=False)
+    return _stored_means(outputs, run_bucket(Bucket(spark, bucket_path), outputs, now, policy))
 
 
-def bucket_run_full_history(spark: SparkSession, bucket_path: str) -> DataFrame:
+def bucket_run_full_history(spark: SparkSession, bucket_path: str, now: datetime = NOW) -> DataFrame:
     """Downsample all history of every measurement, the process table included, without backups."""
-    outputs, policy = empty_outputs(spark), Policy(horizon=None, backup=False)
-    return _stored_means(outputs, run_bucket(Bucket(spark, bucket_path), outputs, NOW, policy, exclude=None))
+    outputs, policy = empty_outputs(spark), Policy(horizon=None, backup=False, passthrough=False)
+    return _stored_means(outputs, run_bucket(Bucket(spark, bucket_path), outputs, now, policy, exclude=None))
 
 
 def bucket_backup_report(spark: SparkSession, bucket_path: str) -> DataFrame:
@@ -65,52 +66,52 @@ def bucket_backup_report(spark: SparkSession, bucket_path: str) -> DataFrame:
     return report_table(spark, back_up_bucket(Bucket(spark, bucket_path), empty_outputs(spark)))
 
 
-def remote_bucket_sync(spark: SparkSession, bucket_path: str) -> DataFrame:
+def remote_bucket_sync(spark: SparkSession, bucket_path: str, now: datetime = NOW) -> DataFrame:
     """Run the bucket through a store client, pulling by days and pushing points; one status row each."""
     store = FolderStore(bucket_path, scratch_path(spark, "inbox"))
     transfer = Transfer(step="1day", connections=spark.sparkContext.defaultParallelism)
-    return outcome_table(spark, sync_bucket(store, empty_outputs(spark), NOW, transfer=transfer))
+    return outcome_table(spark, sync_bucket(store, empty_outputs(spark), now, transfer=transfer))
 
 
-def cpu_archive_and_downsample(spark: SparkSession, bucket_path: str) -> DataFrame:
+def cpu_archive_and_downsample(spark: SparkSession, bucket_path: str, now: datetime = NOW) -> DataFrame:
     """Back up the processor counters, upsert their recent means into the earlier ones, and return all."""
     outputs = outputs_with_history(spark, bucket_path)
-    return _target_after_run(read(spark, bucket_path, "win_cpu"), "win_cpu", outputs, NOW, Policy())
+    return _target_after_run(read(spark, bucket_path, "win_cpu"), "win_cpu", outputs, now, Policy())
 
 
-def extract_and_archive(spark: SparkSession, bucket_path: str) -> DataFrame:
+def extract_and_archive(spark: SparkSession, bucket_path: str, now: datetime = NOW) -> DataFrame:
     """Back up all thinned disk samples with a report, and return the recent ones from the backup."""
     _, backup = back_up(read(spark, bucket_path, "win_disk"), "win_disk", empty_outputs(spark))
-    return retain(backup.read(), NOW)
+    return retain(backup.read(), now)
 
 
-def scheduled_reruns(spark: SparkSession, bucket_path: str) -> DataFrame:
+def scheduled_reruns(spark: SparkSession, bucket_path: str, now: datetime = MID_BIN_NOW) -> DataFrame:
     """The processor rollups after two runs two days apart; those that expired in between stay."""
     cpu, outputs, policy = read(spark, bucket_path, "win_cpu"), empty_outputs(spark), Policy(backup=False)
-    earlier = MID_BIN_NOW - timedelta(days=2)
+    earlier = now - timedelta(days=2)
     run_measurement(cpu.where(~is_after(cpu, earlier)), "win_cpu", outputs, earlier, policy)
-    return _target_after_run(cpu, "win_cpu", outputs, MID_BIN_NOW, policy)
+    return _target_after_run(cpu, "win_cpu", outputs, now, policy)
 
 
-def passthrough_write(spark: SparkSession, bucket_path: str) -> DataFrame:
+def passthrough_write(spark: SparkSession, bucket_path: str, now: datetime = NOW) -> DataFrame:
     """The target of the service states, which have no number to average: one sample per host and time."""
     services = read(spark, bucket_path, "win_services")
-    return _target_after_run(services, "win_services", empty_outputs(spark), NOW, Policy(backup=False))
+    return _target_after_run(services, "win_services", empty_outputs(spark), now, Policy(backup=False))
 
 
-def max_downsample(spark: SparkSession, bucket_path: str) -> DataFrame:
+def max_downsample(spark: SparkSession, bucket_path: str, now: datetime = NOW) -> DataFrame:
     """The target of the network counters downsampled by their maximum, exact to the last digit."""
     net = read(spark, bucket_path, "win_net")
-    return _target_after_run(net, "win_net", empty_outputs(spark), NOW, Policy(agg="max", backup=False))
+    return _target_after_run(net, "win_net", empty_outputs(spark), now, Policy(agg="max", backup=False))
 
 
-def rollup_field_merge(spark: SparkSession, bucket_path: str) -> DataFrame:
+def rollup_field_merge(spark: SparkSession, bucket_path: str, now: datetime = NOW) -> DataFrame:
     """The processor rollups after merging in incomplete bins too; a missing mean erases nothing."""
     outputs, policy = outputs_with_history(spark, bucket_path), Policy(drop="all", backup=False)
-    return _target_after_run(read(spark, bucket_path, "win_cpu"), "win_cpu", outputs, NOW, policy)
+    return _target_after_run(read(spark, bucket_path, "win_cpu"), "win_cpu", outputs, now, policy)
 
 
-def edge_safe_upsert(spark: SparkSession, bucket_path: str) -> DataFrame:
+def edge_safe_upsert(spark: SparkSession, bucket_path: str, now: datetime = MID_BIN_NOW) -> DataFrame:
     """The processor rollups after a run that skips the bin its cutoff splits, so full means stay."""
     outputs, policy = outputs_with_history(spark, bucket_path), Policy(whole_bins=True, backup=False)
-    return _target_after_run(read(spark, bucket_path, "win_cpu"), "win_cpu", outputs, MID_BIN_NOW, policy)
+    return _target_after_run(read(spark, bucket_path, "win_cpu"), "win_cpu", outputs, now, policy)

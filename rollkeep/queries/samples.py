@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rollkeep.operators.deadband import deadband
@@ -31,9 +33,9 @@ def capped_scan(spark: SparkSession, bucket_path: str, max_rows: int = 100_000)
     return read(spark, bucket_path, "win_cpu").limit(max_rows)
 
 
-def preview_earliest_rows(spark: SparkSession, bucket_path: str, count: int = 7) -> DataFrame:
+def preview_earliest_rows(spark: SparkSession, bucket_path: str, count: int = 7, now: datetime = NOW) -> DataFrame:
     """The earliest processor samples that a run would downsample."""
-    return earliest_thinned(retain(read(spark, bucket_path, "win_cpu"), NOW), count)
+    return earliest_thinned(retain(read(spark, bucket_path, "win_cpu"), now), count)
 
 
 def support_sample(spark: SparkSession, bucket_path: str, size: int = 20, seed: int = 0) -> DataFrame:

@@ -10,7 +10,9 @@ parts AS (
             ',interface=' || regexp_replace(nullif(interface, ''), '([\\, =])', '\\\1', 'g')
         ) AS series,
         concat_ws(',',
-            'bytes_recv=' || bytes_recv || 'u', 'bytes_sent=' || bytes_sent || 'u', 'queue_length=' || queue_length || 'i'
+            'bytes_recv=' || bytes_recv || 'u',
+            'bytes_sent=' || bytes_sent || 'u',
+            'queue_length=' || queue_length || 'i'
         ) AS fields
     FROM thinned
 )

@@ -13,7 +13,8 @@ history AS (
 ),
 baselines AS (SELECT host, median(value) AS baseline FROM history GROUP BY host HAVING count(*) >= 6),
 levels AS (
-    SELECT host, baseline, median(abs(value - baseline)) AS spread FROM history JOIN baselines USING (host) GROUP BY 1, 2
+    SELECT host, baseline, median(abs(value - baseline)) AS spread
+    FROM history JOIN baselines USING (host) GROUP BY 1, 2
 )
 SELECT host, time, mean AS mean_user, baseline, spread, (mean - baseline) / (1.4826 * nullif(spread, 0)) AS score
 FROM means LEFT JOIN levels USING (host)

@@ -4,7 +4,8 @@ WITH recent_cpu AS (
         AND time > TIMESTAMP '2024-01-02'
 ),
 cpu AS (
-    SELECT host, time_bucket(INTERVAL 10 MINUTE, time) AS time, avg(Percent_User_Time) FILTER (NOT isnan(Percent_User_Time)) AS cpu_user
+    SELECT host, time_bucket(INTERVAL 10 MINUTE, time) AS time,
+        avg(Percent_User_Time) FILTER (NOT isnan(Percent_User_Time)) AS cpu_user
     FROM recent_cpu GROUP BY ALL
 ),
 recent_mem AS (
@@ -13,7 +14,8 @@ recent_mem AS (
         AND time > TIMESTAMP '2024-01-02'
 ),
 mem AS (
-    SELECT host, time_bucket(INTERVAL 10 MINUTE, time) AS time, avg(Available_Bytes) AS mem_available
+    SELECT host, time_bucket(INTERVAL 10 MINUTE, time) AS time,
+        avg(Available_Bytes) AS mem_available
     FROM recent_mem GROUP BY ALL
 ),
 recent_disk AS (
@@ -22,7 +24,8 @@ recent_disk AS (
         AND time > TIMESTAMP '2024-01-02'
 ),
 disk AS (
-    SELECT host, time_bucket(INTERVAL 10 MINUTE, time) AS time, avg(Percent_Free_Space) FILTER (NOT isnan(Percent_Free_Space)) AS disk_free_percent
+    SELECT host, time_bucket(INTERVAL 10 MINUTE, time) AS time,
+        avg(Percent_Free_Space) FILTER (NOT isnan(Percent_Free_Space)) AS disk_free_percent
     FROM recent_disk GROUP BY ALL
 )
 SELECT host, time, cpu_user, mem_available, disk_free_percent

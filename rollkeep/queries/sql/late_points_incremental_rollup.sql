@@ -1,6 +1,7 @@
 WITH {{parsed_writes}},
 kept AS (
-    SELECT * FROM point_fields WHERE measurement = 'cpu' AND host IS NOT NULL AND field = 'usage_user' AND kind = 'float'
+    SELECT * FROM point_fields
+    WHERE measurement = 'cpu' AND host IS NOT NULL AND field = 'usage_user' AND kind = 'float'
     QUALIFY time_ns = max(time_ns) OVER (
         PARTITION BY bucket_name, host, date_trunc('minute', make_timestamp(time_ns // 1000))
     )

@@ -20,9 +20,12 @@ sections AS (
 tokens AS (
     SELECT write_id, received_at, bucket_name, stamp,
         regexp_replace(head, '\\([\\, =])', '\1', 'g') AS measurement,
-        [regexp_replace(t, '\\([\\, =])', '\1', 'g') FOR t IN regexp_extract_all(tag_text, tag_pattern, 1)] AS tag_names,
-        [regexp_replace(t, '\\([\\, =])', '\1', 'g') FOR t IN regexp_extract_all(tag_text, tag_pattern, 2)] AS tag_values,
-        [regexp_replace(t, '\\([\\, =])', '\1', 'g') FOR t IN regexp_extract_all(field_text, field_pattern, 1)] AS names,
+        [regexp_replace(t, '\\([\\, =])', '\1', 'g')
+            FOR t IN regexp_extract_all(tag_text, tag_pattern, 1)] AS tag_names,
+        [regexp_replace(t, '\\([\\, =])', '\1', 'g')
+            FOR t IN regexp_extract_all(tag_text, tag_pattern, 2)] AS tag_values,
+        [regexp_replace(t, '\\([\\, =])', '\1', 'g')
+            FOR t IN regexp_extract_all(field_text, field_pattern, 1)] AS names,
         regexp_extract_all(field_text, field_pattern, 2) AS texts
     FROM sections
 ),

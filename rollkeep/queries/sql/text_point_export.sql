@@ -5,7 +5,10 @@ WITH recent AS (
 ),
 parts AS (
     SELECT host, time,
-        concat('win_eventlog_mean_downsampled', ',host=' || regexp_replace(nullif(host, ''), '([\\, =])', '\\\1', 'g')) AS series,
+        concat(
+            'win_eventlog_mean_downsampled',
+            ',host=' || regexp_replace(nullif(host, ''), '([\\, =])', '\\\1', 'g')
+        ) AS series,
         concat_ws(',',
             'message="' || regexp_replace(message, '([\\"])', '\\\1', 'g') || '"',
             'provider="' || regexp_replace(provider, '([\\"])', '\\\1', 'g') || '"',

@@ -7,9 +7,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollkeep.functions.clock import day_of, epoch_micros
+from rollkeep.functions.clock import day_of, epoch_nanos
 from rollkeep.functions.line_format import series_text
 from rollkeep.operators.downsample import by_bin
+from rollkeep.operators.retention import cutoff
 from rollkeep.operators.schema import BY_HOST
 from rollkeep.operators.thinning import GRAIN
 from rollkeep.plans.incremental import IncrementalArchive, split_into_loads
@@ -21,7 +22,6 @@ from rollkeep.queries.telemetry import (
     BY_INSTANCE,
     CPU_FIELDS,
     CPU_ROLLUPS,
-    CUTOFF,
     HOST_MEASUREMENTS,
     NOW,
     empty_outputs,
@@ -64,48 +64,49 @@ def backup_compression_study(spark: SparkSession, bucket_path: str) -> DataFrame
     return compare_layouts(spark, Bucket(spark, bucket_path).read_all(HOST_MEASUREMENTS))
 
 
-def rollup_backfill(spark: SparkSession, bucket_path: str) -> DataFrame:
+def rollup_backfill(spark: SparkSession, bucket_path: str, now: datetime = NOW) -> DataFrame:
     """Rebuild from the backup the expired processor rollups that the target lacks, and return them."""
     outputs = outputs_with_history(spark, bucket_path)
     _, backup = back_up(read(spark, bucket_path, "win_cpu"), "win_cpu", outputs)
-    return backfill(backup.read(), target_of("win_cpu", outputs), until=CUTOFF)
+    return backfill(backup.read(), target_of("win_cpu", outputs), until=cutoff(now))
 
 
-def retention_purge(spark: SparkSession, bucket_path: str) -> DataFrame:
+def retention_purge(spark: SparkSession, bucket_path: str, now: datetime = NOW) -> DataFrame:
     """What is left of a stored copy of the memory samples once the expired ones are purged."""
     table = Table(spark, scratch_path(spark, "win_mem"))
     table.create(read(spark, bucket_path, "win_mem"))
-    purge_expired(table, NOW)
+    purge_expired(table, now)
     return table.read()
 
 
 def measurement_compaction(spark: SparkSession, bucket_path: str) -> DataFrame:
     """The processor samples written without repeats, with the points that have conflicting values marked."""
-    return compact_measurement(read(spark, bucket_path, "win_cpu"), scratch_path(spark, "compacted"), BY_INSTANCE).read()
+    cpu = read(spark, bucket_path, "win_cpu")
+    return compact_measurement(cpu, scratch_path(spark, "compacted"), BY_INSTANCE).read()
 
 
-def measurement_validation(spark: SparkSession, bucket_path: str) -> DataFrame:
+def measurement_validation(spark: SparkSession, bucket_path: str, now: datetime = NOW) -> DataFrame:
     """Split the processor samples into a clean table and a quarantine, and return the quarantine."""
     paths = scratch_path(spark, "clean"), scratch_path(spark, "quarantine")
     percentages = dict.fromkeys(CPU_FIELDS, (0, 100))
-    _, quarantine = validate_measurement(read(spark, bucket_path, "win_cpu"), *paths, NOW, percentages)
+    _, quarantine = validate_measurement(read(spark, bucket_path, "win_cpu"), *paths, now, percentages)
     return quarantine.read()
 
 
-def rollup_point_export(spark: SparkSession, bucket_path: str) -> DataFrame:
+def rollup_point_export(spark: SparkSession, bucket_path: str, now: datetime = NOW) -> DataFrame:
     """Export the recent processor rollups as line protocol, and return each line with its series and time."""
-    rollups = materialize(Policy().rollups(read(spark, bucket_path, "win_cpu"), NOW), "rollups")
+    rollups = materialize(Policy().rollups(read(spark, bucket_path, "win_cpu"), now), "rollups")
     return _exported(to_points(rollups, CPU_ROLLUPS)).select(
         "host",
-        (epoch_micros(F.col("time")) * 1000).alias("time_ns"),
+        epoch_nanos(F.col("time")).try_cast("bigint").alias("time_ns"),
         series_text(CPU_ROLLUPS, BY_HOST).alias("series"),
         "line",
     )
 
 
-def text_point_export(spark: SparkSession, bucket_path: str) -> DataFrame:
+def text_point_export(spark: SparkSession, bucket_path: str, now: datetime = NOW) -> DataFrame:
     """Export the thinned, recent log entries as line protocol, with their text escaped."""
-    entries = materialize(read_recent(spark, bucket_path, "win_eventlog"), "entries")
+    entries = materialize(read_recent(spark, bucket_path, "win_eventlog", now), "entries")
     return _exported(to_points(entries, Policy().target_name("win_eventlog")))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,10 +36,10 @@ def stream_thinned_archive(spark: SparkSession, bucket_path: str) -> DataFrame:
     return archive.table.read()
 
 
-def stream_mean_rollup(spark: SparkSession, bucket_path: str) -> DataFrame:
+def stream_mean_rollup(spark: SparkSession, bucket_path: str, now: datetime = NOW) -> DataFrame:
     """The recent processor rollups, upserted and corrected as samples stream in."""
     rollup = IncrementalRollup.under(spark, scratch_path(spark, "rollup"), "win_cpu")
-    keep_means(retain(_replayed(spark, bucket_path, "win_cpu"), NOW), rollup, _new_run(spark)).awaitTermination()
+    keep_means(retain(_replayed(spark, bucket_path, "win_cpu"), now), rollup, _new_run(spark)).awaitTermination()
     return rollup.target.read()
 
 

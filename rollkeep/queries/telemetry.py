@@ -7,7 +7,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from rollkeep.operators.downsample import bin_means, gauge
-from rollkeep.operators.retention import cutoff
 from rollkeep.plans.bucket_run import adopt_rollups
 from rollkeep.plans.policy import Policy
 from rollkeep.scratch import scratch_path
@@ -15,8 +14,8 @@ from rollkeep.sinks.outputs import Outputs
 from rollkeep.sources.bucket import Bucket
 
 BUCKET_NAME = "Windows"
+# The time that a job runs as of, unless it is given another.
 NOW = datetime(2024, 1, 31)
-CUTOFF = cutoff(NOW)
 
 HOST_MEASUREMENTS = (
     "win_cpu",
@@ -52,9 +51,9 @@ def read_hosted(spark: SparkSession, bucket_path: str, table: str) -> DataFrame:
     return read(spark, bucket_path, table).where("host IS NOT NULL")
 
 
-def read_recent(spark: SparkSession, bucket_path: str, table: str) -> DataFrame:
+def read_recent(spark: SparkSession, bucket_path: str, table: str, now: datetime) -> DataFrame:
     """A measurement's thinned, recent rows."""
-    return Policy().recent_samples(read(spark, bucket_path, table), NOW)
+    return Policy().recent_samples(read(spark, bucket_path, table), now)
 
 
 def raw_user_time(spark: SparkSession, bucket_path: str) -> DataFrame:
@@ -62,9 +61,9 @@ def raw_user_time(spark: SparkSession, bucket_path: str) -> DataFrame:
     return gauge(read_hosted(spark, bucket_path, "win_cpu"), USER_TIME)
 
 
-def recent_user_means(spark: SparkSession, bucket_path: str) -> DataFrame:
+def recent_user_means(spark: SparkSession, bucket_path: str, now: datetime) -> DataFrame:
     """The bin means of the thinned, recent, finite user-time samples, as a gauge."""
-    return bin_means(gauge(read_recent(spark, bucket_path, "win_cpu"), USER_TIME))
+    return bin_means(gauge(read_recent(spark, bucket_path, "win_cpu", now), USER_TIME))
 
 
 def of_user_time(summaries: DataFrame) -> DataFrame:

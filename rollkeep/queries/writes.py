@@ -41,15 +41,15 @@ def point_schema_discovery(spark: SparkSession, bucket_path: str) -> DataFrame:
 
 def nanosecond_thinning(spark: SparkSession, bucket_path: str) -> DataFrame:
     """The writes that thinning keeps at full precision, where points 1 ns apart don't tie."""
-    points = read_points(read(spark, bucket_path, "write_log"))
-    stamps = points.select("write_id", "bucket_name", "measurement", tag("host").alias("host"), F.col("time_ns").alias("time"))
+    points = read_points(read(spark, bucket_path, "write_log")).withColumnRenamed("time_ns", "time")
+    stamps = points.select("write_id", "bucket_name", "measurement", tag("host").alias("host"), "time")
     kept = thin(materialize(stamps, "stamps"), keys=("bucket_name", "measurement", "host"))
     return kept.withColumnRenamed("time", "time_ns")
 
 
-def multi_bucket_downsample(spark: SparkSession, bucket_path: str) -> DataFrame:
+def multi_bucket_downsample(spark: SparkSession, bucket_path: str, now: datetime = NOW) -> DataFrame:
     """The recent means of every bucket, measurement and field of the log, from one job."""
-    return downsample_log(read(spark, bucket_path, "write_log"), scratch_path(spark, "targets"), NOW)
+    return downsample_log(read(spark, bucket_path, "write_log"), scratch_path(spark, "targets"), now)
 
 
 def late_arrival_report(spark: SparkSession, bucket_path: str) -> DataFrame:
@@ -58,7 +58,9 @@ def late_arrival_report(spark: SparkSession, bucket_path: str) -> DataFrame:
 
 
 def late_points_incremental_rollup(
-    spark: SparkSession, bucket_path: str, loads_from: Sequence[datetime] = (datetime(2024, 1, 8), datetime(2024, 1, 20))
+    spark: SparkSession,
+    bucket_path: str,
+    loads_from: Sequence[datetime] = (datetime(2024, 1, 8), datetime(2024, 1, 20)),
 ) -> DataFrame:
     """The 'cpu' user-time means, kept current over three loads in order of arrival."""
     policy = Policy(keys=("bucket_name", "host"))

@@ -156,16 +156,18 @@ class Table:
         self, days: Collection[date], revise: Callable[[DataFrame], DataFrame], label: str | None = None
     ) -> None:
         """Replace the rows of the periods that hold these days by ``revise(rows)``, within the same periods."""
-        if self._is_done(label) or not days:
+        if self._is_done(label) or not (days or label):
             return
         stored, staging = self.read(days), WorkFolder(self._root / "_staging", "change")
         content = revise(stored)
         # The periods that stay are read with the new columns, so those may only grow.
         if altered := sorted(name for name, _ in set(stored.dtypes) - set(content.dtypes)):
             raise ValueError(f"a change to {self.path} would drop or retype the columns {altered}")
-        self._with_period(content).write.parquet(staging.location.path)
-        schema, periods = content.schema.jsonValue(), self._periods_of(days)
-        change = _Change(label or staging.name, schema, self.span_days, staging.name, periods)
+        # A stray row would replace the whole period that it falls in.
+        periods, stray = self._periods_of(days), F.raise_error("a rewritten row lies outside the rewritten periods")
+        checked = F.when(F.col(PERIOD).isin(periods), F.col(PERIOD)).otherwise(stray)
+        self._with_period(content).withColumn(PERIOD, checked).write.parquet(staging.location.path)
+        change = _Change(label or staging.name, content.schema.jsonValue(), self.span_days, staging.name, periods)
         self._record(change)
         self._publish(change, self._staged(change))
         staging.discard()

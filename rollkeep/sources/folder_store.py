@@ -28,15 +28,15 @@ class FolderStore:
     export_path: str
     inbox_path: str
 
-    def _dataset(self, table: str) -> ds.Dataset:
+    def _dataset(self, table: str, schema: pa.Schema | None = None) -> ds.Dataset:
         filesystem, folder = _open(self.export_path)
-        return ds.dataset(f"{folder}/{table_file(table)}", filesystem=filesystem, format="parquet")
+        return ds.dataset(f"{folder}/{table_file(table)}", schema, filesystem=filesystem, format="parquet")
 
     def catalog(self) -> pa.Table:
         return self._dataset(CATALOG_TABLE).to_table()
 
     def schema(self, measurement: str) -> pa.Schema:
-        return self._dataset(measurement).schema
+        return pa.unify_schemas([file.physical_schema for file in self._dataset(measurement).get_fragments()])
 
     def time_range(self, measurement: str) -> tuple[datetime, datetime] | None:
         """Taken from the files' statistics; only a row group without any is read."""
@@ -48,8 +48,9 @@ class FolderStore:
         edges = [edge for edge in edges if edge is not None]
         return (min(edges), max(edges)) if edges else None
 
-    def read(self, measurement: str, start: datetime, end: datetime) -> pa.Table:
-        return self._dataset(measurement).to_table(filter=(pc.field("time") >= start) & (pc.field("time") < end))
+    def read(self, measurement: str, schema: pa.Schema, start: datetime, end: datetime) -> pa.Table:
+        time = pc.field("time")
+        return self._dataset(measurement, schema).to_table(filter=(time >= start) & (time < end))
 
     def write(self, lines: Sequence[str]) -> None:
         """One file per batch, named by its content, so a batch that is sent again leaves one file."""

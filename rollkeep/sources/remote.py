@@ -34,13 +34,13 @@ class StoreClient(Protocol):
         """The bucket's tables, with at least ``db_schema_name`` and ``table_name``."""
 
     def schema(self, measurement: str) -> pa.Schema:
-        """The columns that ``read`` returns, with ``time`` in microseconds or as int64 nanoseconds."""
+        """All columns of the measurement, with ``time`` in microseconds or as int64 nanoseconds."""
 
     def time_range(self, measurement: str) -> tuple[datetime, datetime] | None:
-        """The measurement's earliest and latest time, or None if it has no rows."""
+        """Two times between which, ends included, all rows lie; None if there are no rows."""
 
-    def read(self, measurement: str, start: datetime, end: datetime) -> pa.Table:
-        """The rows with ``start <= time < end``."""
+    def read(self, measurement: str, schema: pa.Schema, start: datetime, end: datetime) -> pa.Table:
+        """The rows with ``start <= time < end`` in exactly this schema, even if fields were added since."""
 
     def write(self, lines: Sequence[str]) -> None:
         """Write line-protocol points. A store upserts by series and time, so a repeat is harmless."""
@@ -76,7 +76,8 @@ class Transfer:
 
 def pull(spark: SparkSession, store: StoreClient, measurement: str, transfer: Transfer = Transfer()) -> DataFrame:
     """All rows of a measurement. Every action on the result reads the store again."""
-    schema = from_arrow_schema(transfer.call(store.schema, measurement), prefer_timestamp_ntz=True)
+    fields = pa.schema(field.with_nullable(True) for field in transfer.call(store.schema, measurement))
+    schema = from_arrow_schema(fields, prefer_timestamp_ntz=True)
     span = transfer.call(store.time_range, measurement)
     if span is None:
         return spark.createDataFrame([], schema)
@@ -87,7 +88,7 @@ def pull(spark: SparkSession, store: StoreClient, measurement: str, transfer: Tr
         for batch in numbers:
             for number in batch["id"].to_pylist():
                 start = first + number * step
-                yield from transfer.call(store.read, measurement, start, start + step).to_batches()
+                yield from transfer.call(store.read, measurement, fields, start, start + step).to_batches()
 
     return spark.range(ranges, numPartitions=min(ranges, transfer.connections)).mapInArrow(fetch, schema)
 

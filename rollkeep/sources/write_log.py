@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollkeep.functions.clock import epoch_micros
+from rollkeep.functions.clock import epoch_nanos
 from rollkeep.functions.line_parse import float_value, parse_lines
 
 LOG_COLUMNS = ("write_id", "received_at", "bucket_name", "line")
@@ -18,7 +18,7 @@ def parse_writes(log: DataFrame) -> DataFrame:
     delivered again is a copy of the whole record.
     """
     writes = parse_lines(log.select(*LOG_COLUMNS).distinct())
-    return writes.withColumn("time_ns", F.coalesce("stamp_ns", epoch_micros(F.col("received_at")) * 1000))
+    return writes.withColumn("time_ns", F.coalesce("stamp_ns", epoch_nanos(F.col("received_at")).try_cast("bigint")))
 
 
 def read_points(log: DataFrame, measurement: str | None = None) -> DataFrame:

@@ -41,8 +41,8 @@ class Ledger:
         paths = [folder.path for folder in folders if folder.exists()]
         if not paths:
             return batch
-        reader = batch.sparkSession.read.schema("write_id bigint, day string, batch bigint").option("basePath", self.path)
-        earlier = reader.parquet(*paths).where(F.col("batch") < number)
+        reader = batch.sparkSession.read.schema("write_id bigint, day string, batch bigint")
+        earlier = reader.option("basePath", self.path).parquet(*paths).where(F.col("batch") < number)
         return batch.join(earlier.select("write_id"), "write_id", "left_anti")
 
 

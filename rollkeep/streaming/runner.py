@@ -46,7 +46,9 @@ class StreamRun:
     checkpoint: str
     every: str | None = None
 
-    def start(self, stream: DataFrame, apply: Callable[[DataFrame, int], object], mode: str = "append") -> StreamingQuery:
+    def start(
+        self, stream: DataFrame, apply: Callable[[DataFrame, int], object], mode: str = "append"
+    ) -> StreamingQuery:
         """Call ``apply(rows, number)`` for each batch, and again for one that a stop interrupted."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint).trigger(**trigger)

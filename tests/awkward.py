@@ -15,6 +15,7 @@ TABLES = (*RAW_MEASUREMENTS, CPU_ROLLUPS, "write_log", "bucket_catalog")
 
 HOSTS = ["clone"] * 8 + ["a", "a", "A", "a ", "", "x, y=z", "lab\\7", "two\nlines\r", "試験", "\uffee", "🔥", None]
 TEXTS = ["one", "one", "one", "One", "", "q\"uo\\te, a=b", "tab\tand\nbreak", None]
+BUCKETS = ["lab", "lab", "Lab", "", "a/b"]
 SEVERITIES = ["Error", " critical ", "WARNING", "warning\t", "Information", "", None]
 # Cutoffs, load borders, the ends of days, the epoch, and an hour that the session's zone skips.
 MOMENTS = [
@@ -121,7 +122,7 @@ def _writes(chance: random.Random) -> list[dict]:
     lines = ODD_LINES + [_line(chance, received_at) for received_at in arrivals[len(ODD_LINES) :]]
     ids = chance.sample(range(-2000, 2000), len(lines))
     writes = [
-        {"write_id": number, "received_at": at, "bucket_name": chance.choice(["lab", "lab", "Lab", "", "a/b"]), "line": line}
+        {"write_id": number, "received_at": at, "bucket_name": chance.choice(BUCKETS), "line": line}
         for number, at, line in zip(ids, arrivals, lines)
     ]
     return writes + chance.choices(writes, k=300)

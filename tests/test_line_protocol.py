@@ -71,12 +71,12 @@ def test_the_parser_agrees_with_reading_character_by_character(spark, store):
             letters[position : position + chance.randint(0, 1)] = chance.choice([*'\\, ="aceiu1-.\n', "", "9" * 19])
         lines.append("".join(letters))
     points = dict(enumerate(map(parsed_line, lines)))
-    expected = [
-        (number, "lab", measurement, [f"{name}={tags[name]}" for name in sorted(tags)], NANOS if stamp is None else stamp)
-        + field
-        for number, (measurement, tags, fields, stamp) in ((key, point) for key, point in points.items() if point)
-        for field in fields
-    ]
+    expected = []
+    for number, point in points.items():
+        if point:
+            measurement, tags, fields, stamp = point
+            pairs, time_ns = [f"{name}={tags[name]}" for name in sorted(tags)], NANOS if stamp is None else stamp
+            expected += [(number, "lab", measurement, pairs, time_ns, *field) for field in fields]
     ingest(log_of(spark, lines), store)
     assert len(expected) > 5000
     assert_same_rows(one_row_per_field(store.points()), expected)

@@ -46,9 +46,10 @@ def test_an_estimate_uses_whichever_predictors_a_row_has(spark):
 
 
 def test_only_a_falling_line_runs_out(spark):
-    lines = {"falling": (100, -10), "gone": (5, -10), "rising": (100, 1)}
-    rows = [(name, at(days=day), float(start + slope * day)) for name, (start, slope) in lines.items() for day in (0, 1)]
+    lines = {"falling": (100.0, 90.0), "gone": (5.0, -5.0), "rising": (100.0, 101.0)}
+    rows = [(name, at(days=day), value) for name, values in lines.items() for day, value in enumerate(values)]
     rows += [("brief", at(0), 9.0), ("brief", at(1430), 1.0)]
-    forecast = depletion_forecast(frame(spark, "host string, time timestamp_ntz, value double", rows), ["host"], at(days=2))
+    means = frame(spark, "host string, time timestamp_ntz, value double", rows)
+    forecast = depletion_forecast(means, ["host"], now=at(days=2))
     expected = [("falling", 2, -10.0, 80.0, 8.0), ("gone", 2, -10.0, -15.0, 0.0), ("rising", 2, 1.0, 102.0, None)]
     assert_same_rows(forecast, expected)

@@ -2,13 +2,13 @@
 
 import pytest
 
-from rollkeep.queries import audits, expected_sql, insights, rollups, runs, samples, storage, streams, writes
+from rollkeep.queries import all_queries, expected_sql
+from rollkeep.session import side_by_side
 from tests.helpers import assert_matches_sql
 
-MODULES = (audits, insights, rollups, runs, samples, storage, streams, writes)
-
 
 @pytest.mark.parametrize("name", sorted(expected_sql()))
-def test_query_matches_its_sql(spark, bucket_path, name):
-    (query,) = [getattr(module, name) for module in MODULES if hasattr(module, name)]
-    assert_matches_sql(query(spark, bucket_path), bucket_path, expected_sql()[name])
+def test_query_matches_its_sql(spark, sample_bucket, awkward_bucket, empty_bucket, name):
+    query, sql = all_queries()[name], expected_sql()[name]
+    buckets = [sample_bucket, awkward_bucket, empty_bucket]
+    side_by_side(spark, lambda bucket_path: assert_matches_sql(query(spark, bucket_path), bucket_path, sql), buckets)

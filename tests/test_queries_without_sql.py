@@ -11,10 +11,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from rollkeep.queries import audits, expected_sql, insights, rollups, runs, samples, storage
-from rollkeep.queries.telemetry import CPU_FIELDS, CUTOFF, HOST_MEASUREMENTS, RAW_MEASUREMENTS
+from rollkeep.queries.telemetry import CPU_FIELDS, HOST_MEASUREMENTS, RAW_MEASUREMENTS
 from tests.brute_force import grouped, simplified, thinned
 from tests.helpers import assert_same_rows, rows_of, run_sql
 
+CUTOFF = datetime(2024, 1, 2)
 FAILING = {"Downsampled_trial", "Win_Proc_Legacy", "print queue.v2", "site_probe"}
 BACKED_UP = sorted(set(HOST_MEASUREMENTS) - {"win_process"})
 
@@ -35,8 +36,8 @@ def with_user_time(bucket_path):
     return [row for row in raw(bucket_path, "win_cpu") if row[1] is not None and is_finite(row[3])]
 
 
-def bin_of(time):
-    return time.replace(minute=time.minute // 10 * 10, second=0, microsecond=0)
+def by_host_and_bin(rows):
+    return grouped(rows, lambda row: (row[1], row[0].replace(minute=row[0].minute // 10 * 10, second=0, microsecond=0)))
 
 
 def finite_mean(values):
@@ -56,7 +57,7 @@ def expected_outcome(bucket_path, table):
         return "passthrough", len(kept), len(retained), len({row[:2] for row in retained})
     types = pq.read_schema(f"{bucket_path}/{table}.parquet").types
     fields = [position for position, kind in enumerate(types) if position and kind != pa.string()]
-    bins = grouped(retained, lambda row: (row[1], bin_of(row[0]))).values()
+    bins = by_host_and_bin(retained).values()
     complete = [all(any(row[at] is not None and row[at] == row[at] for row in rows) for at in fields) for rows in bins]
     return "written", len(kept), len(retained), sum(complete)
 
@@ -135,8 +136,8 @@ def test_support_sample_draws_twenty_rows_of_each_host(spark, bucket_path):
 
 
 def test_simplified_curves_equal_brute_force(spark, bucket_path):
-    expected = []
-    for (host, instance, _), rows in grouped(with_user_time(bucket_path), lambda row: (*row[1:3], row[0].date())).items():
+    curves, expected = grouped(with_user_time(bucket_path), lambda row: (*row[1:3], row[0].date())), []
+    for (host, instance, _), rows in curves.items():
         points = sorted(dict(sorted((row[0], row[3]) for row in rows)).items())
         expected += [(host, instance, *point) for point in simplified(points, 5)]
     assert_same_rows(samples.error_bounded_simplify(spark, bucket_path), expected)
@@ -152,7 +153,8 @@ def test_compaction_counts_copies_and_versions(spark, bucket_path):
 def test_exported_rollups_read_back_as_the_means(spark, bucket_path):
     expected = []
     for host, time, *means in rows_of(run_sql(bucket_path, expected_sql()["stream_mean_rollup"])):
-        escaped = "".join("\\" * (letter in "\\, =") + letter for letter in host).replace("\n", r"\n").replace("\r", r"\r")
+        escaped = "".join("\\" * (letter in "\\, =") + letter for letter in host)
+        escaped = escaped.replace("\n", r"\n").replace("\r", r"\r")
         series = "win_cpu_mean_downsampled" + (f",host={escaped}" if host else "")
         nanos = (time - datetime(1970, 1, 1)) // timedelta(microseconds=1) * 1000
         expected += [(host, nanos, series, *pair) for pair in zip(CPU_FIELDS, means) if is_finite(pair[1])]
@@ -236,7 +238,7 @@ def test_host_clusters_are_as_tight_as_many_restarts_find(spark, bucket_path):
 
 def test_imputation_covers_held_out_and_incomplete_bins(spark, bucket_path):
     expected = []
-    for (host, start), rows in grouped(thinned(raw(bucket_path, "win_cpu")), lambda row: (row[1], bin_of(row[0]))).items():
+    for (host, start), rows in by_host_and_bin(thinned(raw(bucket_path, "win_cpu"))).items():
         actual = finite_mean(row[4] for row in rows)
         if finite_mean(row[3] for row in rows) is not None and (start.minute == 30 or actual is None):
             expected.append((host, start, actual))
@@ -246,8 +248,9 @@ def test_imputation_covers_held_out_and_incomplete_bins(spark, bucket_path):
 
 
 def test_imputation_beats_guessing_the_mean_on_held_out_bins(spark, sample_bucket):
-    bins = grouped(thinned(raw(sample_bucket, "win_cpu")), lambda row: (row[1], bin_of(row[0])))
+    bins = by_host_and_bin(thinned(raw(sample_bucket, "win_cpu")))
     guess = finite_mean(finite_mean(row[4] for row in rows) for (_, start), rows in bins.items() if start.minute != 30)
-    held_out = [row[2:] for row in rows_of(insights.missing_field_imputation(spark, sample_bucket)) if row[2] is not None]
+    estimated = rows_of(insights.missing_field_imputation(spark, sample_bucket))
+    held_out = [row[2:] for row in estimated if row[2] is not None]
     model_error = sum(abs(actual - estimate) for actual, estimate in held_out)
     assert model_error <= 0.4 * sum(abs(actual - guess) for actual, _ in held_out)

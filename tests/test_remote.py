@@ -1,7 +1,11 @@
+import gzip
 import hashlib
 from dataclasses import dataclass
 from pathlib import Path
+from unittest import mock
+from urllib.error import HTTPError, URLError
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -9,6 +13,7 @@ import pytest
 from rollkeep.plans.remote_sync import sync_bucket
 from rollkeep.sources.folder_store import FolderStore
 from rollkeep.sources.remote import Transfer, pull
+from rollkeep.sources.sql_store import SqlStore
 from tests.helpers import NOW, assert_same_rows, at, data_files
 
 HASTY = Transfer(step="10min", connections=3, batch_lines=2, pause_seconds=0)
@@ -33,6 +38,41 @@ def test_time_ranges_cover_every_row_once(spark, export, measurement):
     assert_same_rows(pulled, pq.read_table(export / f"{measurement}.parquet"))
 
 
+def test_exported_files_may_differ_in_their_columns_and_nulls(spark, export):
+    (export / "mem.parquet").mkdir()
+    strict = pa.schema([("time", pa.timestamp("us")), pa.field("host", pa.string(), nullable=False)])
+    pq.write_table(pa.table([[at(0)], ["a"]], schema=strict), export / "mem.parquet" / "0.parquet")
+    pq.write_table(pa.table({"v": [1], "time": [at(1)]}), export / "mem.parquet" / "1.parquet")
+    pulled = pull(spark, FolderStore(str(export), "unused"), "mem", HASTY)
+    assert_same_rows(pulled, [(at(0), "a", None), (at(1), None, 1)])
+
+
+def test_a_sql_store_is_read_in_ranges_at_full_precision(spark):
+    nanos = [1_704_844_800_000_000_000 + offset for offset in (1, 599_999_999_999, 600_000_000_000, 1_800_000_000_001)]
+
+    def connect():
+        rows = f"SELECT make_timestamp_ns(unnest({nanos})) AS time, 'a' AS host"
+        return duckdb.connect().execute(f'CREATE VIEW "my ""cpu""" AS {rows}')
+
+    store = SqlStore(connect, "unused")
+    assert store.catalog()["table_name"].to_pylist() == ['my "cpu"']
+    assert_same_rows(pull(spark, store, 'my "cpu"', HASTY), [(time, "a") for time in nanos])
+
+
+def test_a_sql_store_posts_batches_and_tells_passing_failures_from_refusals():
+    # The address and the token are made up, and no request leaves the test.
+    store = SqlStore(duckdb.connect, "https://store.invalid/write", lambda: {"Authorization": "Token made-up"})
+    with mock.patch("urllib.request.urlopen") as post:
+        store.write(["m v=1 1", "m v=2 2"])
+        (request,) = post.call_args.args
+        assert gzip.decompress(request.data) == b"m v=1 1\nm v=2 2"
+        assert request.get_header("Authorization") == "Token made-up"
+        for status in (None, 429, 503, 400):
+            post.side_effect = HTTPError(store.write_url, status, "no", {}, None) if status else URLError("no route")
+            with pytest.raises(RuntimeError if status == 400 else ConnectionError):
+                store.write(["m v=1 1"])
+
+
 def test_a_sync_gets_through_when_every_request_fails_once(export, outputs, tmp_path):
     @dataclass(frozen=True)
     class FlakyStore(FolderStore):
@@ -51,7 +91,8 @@ def test_a_sync_gets_through_when_every_request_fails_once(export, outputs, tmp_
             self.fail_once(lines)
 
     outcomes = sync_bucket(FlakyStore(str(export), str(tmp_path / "inbox")), outputs, NOW, transfer=HASTY)
-    assert [(outcome.status, outcome.written_rows) for outcome in outcomes] == [("written", 11), ("failed", None), ("empty", 0)]
+    results = [(outcome.status, outcome.written_rows) for outcome in outcomes]
+    assert results == [("written", 11), ("failed", None), ("empty", 0)]
     batches = [file.read_text().splitlines() for file in data_files(tmp_path / "inbox")]
     assert max(map(len, batches)) == HASTY.batch_lines
     assert len(list(export.glob("*.failed"))) == 11 + len(batches)

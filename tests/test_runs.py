@@ -16,6 +16,7 @@ from rollkeep.files import safe_name
 from rollkeep.plans.maintenance import backfill, validate_measurement
 from rollkeep.plans.measurement_run import back_up, target_of
 from rollkeep.sinks.backup import BackupReport, read_backup, write_backup
+from rollkeep.sinks.snapshot import read_snapshot
 from rollkeep.sources.bucket import measurement_names
 from tests.helpers import NOW, assert_same_rows, at, data_files, frame, rows_of, settings
 
@@ -148,8 +149,9 @@ def test_a_backup_is_replaced_only_by_one_that_succeeds(spark, tmp_path):
     path, old, new = str(tmp_path), [(at(), "old", 1.0)], [(at(), "new", 2.0)]
     (tmp_path / "notes.txt").write_text("keep")
     write_backup(frame(spark, GAUGE, old), path)
+    failing = frame(spark, GAUGE, new).repartition(2).withColumn("v", F.raise_error("made to fail").cast("double"))
     with pytest.raises(Exception, match="made to fail"):
-        write_backup(frame(spark, GAUGE, new).repartition(2).withColumn("v", F.raise_error("made to fail").cast("int")), path)
+        write_backup(failing, path)
     assert rows_of(read_backup(spark, path)) == old
     for rows in (new, []):
         write_backup(frame(spark, GAUGE, rows), path)
@@ -186,7 +188,7 @@ def test_clean_and_quarantined_rows_together_are_the_input(spark, tmp_path):
     assert_same_rows(quarantine.read(), [(*row, reason) for row, reason in zip(rows[3:], reasons)])
 
 
-def test_the_command_line_runs_backfills_and_exports(source, tmp_path, capsys):
+def test_the_command_line_runs_verifies_backfills_and_exports(source, tmp_path, capsys):
     def command(*arguments):
         code = main([*arguments, "--bucket", "Lab", "--output", str(tmp_path / "out"), "--now", "2024-01-31"])
         return code, [json.loads(line) for line in capsys.readouterr().out.splitlines()]
@@ -196,9 +198,18 @@ def test_the_command_line_runs_backfills_and_exports(source, tmp_path, capsys):
     code, outcomes = command("run", "--source", source.path, "--strict")
     assert (code, [outcome["status"] for outcome in outcomes]) == (1, ["written", "failed"])
     assert [report["thinned_rows"] for report in command("backup", "--source", source.path)[1]] == [2]
+    verify = ("verify", "--source", source.path, "--measurement", "cpu", "--to", str(tmp_path / "damage"))
+    assert command(*verify)[0] == 0
+    store(Path(source.path), "cpu.parquet", time=[at(days=-60), at()], v=[1.0, 4.0])
+    assert command(*verify)[1][0]["damaged_series_days"] == 1
     assert command("backfill", "--measurement", "cpu") == (0, [{"measurement": "cpu", "inserted_rows": 1}])
     command("export", "--measurement", "cpu", "--to", str(tmp_path / "export"))
     exported = "".join(file.read_text() for file in data_files(tmp_path / "export"))
     assert exported == f"cpu_mean_downsampled,host=a v=3.0 {NANOS}\n"
     with pytest.raises(SystemExit):
         command("run", "--source", source.path, "--width", "7min")
+
+
+def test_the_command_line_saves_a_ready_made_query_as_of_a_given_time(spark, sample_bucket, tmp_path):
+    main(["query", "gap_filled_rollup", "--source", sample_bucket, "--to", str(tmp_path), "--now", "2024-02-08"])
+    assert at() <= read_snapshot(spark, str(tmp_path)).agg(F.min("time")).first()[0] < at(days=2)

@@ -28,9 +28,9 @@ def as_frame(spark, series, value_type):
     return frame(spark, f"host string, time timestamp_ntz, value {value_type}", rows)
 
 
-@pytest.mark.parametrize("heartbeat", [timedelta(hours=1), timedelta(hours=7), timedelta(days=2)])
-def test_deadband_carries_its_anchor_across_days(spark, heartbeat):
-    chance = random.Random(1)
+@pytest.mark.parametrize(("hours", "slice_length"), [(1, "1day"), (1, "90min"), (7, "1day"), (48, "1day")])
+def test_deadband_carries_its_anchor_across_slices(spark, hours, slice_length):
+    chance, heartbeat = random.Random(1), timedelta(hours=hours)
     series = {
         "flat": [(time, 5) for time in times(chance, 3000, [419, 421])],
         "drifting": list(zip(times(chance, 3000, [300]), range(0, 21_000, 7))),
@@ -41,7 +41,7 @@ def test_deadband_carries_its_anchor_across_days(spark, heartbeat):
     }
     expected = [(host, *kept) for host, points in series.items() for kept in deadbanded(points, 64, heartbeat)]
     with settings(spark, SMALL_BATCHES):
-        kept = deadband(as_frame(spark, series, "bigint"), HOST, 64, heartbeat)
+        kept = deadband(as_frame(spark, series, "bigint"), HOST, 64, heartbeat, slice_length)
         assert_same_rows(kept, expected)
         assert_same_rows(deadband(kept.drop("reason"), HOST, 64, heartbeat), expected)
 
@@ -77,7 +77,8 @@ def test_time_weights_equal_sampling_every_minute(spark, hold_minutes):
     chance = random.Random(4)
     points = [(minute, chance.randrange(100)) for minute in accumulate(chance.choices([1, 2, 9, 10, 50], k=200))]
     held = {start + passed: value for start, value in points for passed in range(hold_minutes)}
-    bins = {start: [held[minute] for minute in run] for start, run in groupby(sorted(held), lambda minute: minute // 10)}
+    minutes_by_bin = groupby(sorted(held), lambda minute: minute // 10)
+    bins = {start: [held[minute] for minute in minutes] for start, minutes in minutes_by_bin}
     expected = [("a", at(start * 10), len(run) * 60_000_000, sum(run) / len(run)) for start, run in bins.items()]
     readings = as_frame(spark, {"a": [(at(minute), value) for minute, value in points]}, "bigint")
     assert_same_rows(time_weighted_mean(readings, HOST, max_hold=timedelta(minutes=hold_minutes)), expected)
@@ -107,7 +108,7 @@ def test_every_row_is_as_likely_to_be_sampled_whether_or_not_it_has_copies(spark
 
 
 def test_sketches_keep_their_bounds_with_far_more_values_than_they_hold(spark):
-    name = "CASE WHEN id % 100 = 0 THEN 'heavy' WHEN id % 3 = 0 THEN 'hot' WHEN id % 80 = 1 THEN 'light' ELSE string(id) END"
+    name = "if(id % 100 = 0, 'heavy', if(id % 3 = 0, 'hot', if(id % 80 = 1, 'light', string(id))))"
     rows = spark.range(300_000).selectExpr("TIMESTAMP_NTZ '2024-01-10' AS time", f"{name} AS name")
     exact = dict(rows_of(rows.groupBy("name").count()))
     found = {name: estimate for name, estimate, _ in rows_of(heavy_values(rows, "name"))}

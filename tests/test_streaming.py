@@ -12,7 +12,14 @@ from rollkeep.plans.incremental import IncrementalArchive, IncrementalRollup
 from rollkeep.sinks.point_store import PointStore
 from rollkeep.streaming.ingest import Ledger, keep_ingesting
 from rollkeep.streaming.runner import StreamRun, replay, watch_folder
-from rollkeep.streaming.samples import keep_activity, keep_archive, keep_last_values, keep_means, keep_peaks, last_values
+from rollkeep.streaming.samples import (
+    keep_activity,
+    keep_archive,
+    keep_last_values,
+    keep_means,
+    keep_peaks,
+    last_values,
+)
 from tests.helpers import assert_same_rows, at, data_files, frame, rows_of, stopping
 
 GAUGE = "time timestamp_ntz, host string, v double"
@@ -44,8 +51,8 @@ def means_job(spark, path):
 
 
 def peaks_job(spark, path):
-    table = Table(spark, path)
-    return table, lambda stream, run: keep_peaks(stream, table, run), Policy(width="1min", agg="max", drop="never").downsample
+    table, peaks = Table(spark, path), Policy(width="1min", agg="max", drop="never")
+    return table, lambda stream, run: keep_peaks(stream, table, run), peaks.downsample
 
 
 def activity_job(spark, path):
@@ -86,9 +93,17 @@ def test_a_late_sample_can_make_a_written_bin_incomplete_and_whole_again(spark,
         assert rows_of(rollup.target.read()) == [("a", at(), mean) for mean in means]
 
 
+def test_a_field_that_agents_add_leaves_the_bins_from_before_it_alone(spark, tmp_path):
+    rollup = IncrementalRollup.under(spark, str(tmp_path), "cpu")
+    rollup.add(frame(spark, GAUGE, [(at(0), "a", 1.0), (at(10), "a", 2.0)]), "before")
+    rollup.add(frame(spark, f"{GAUGE}, w bigint", [(at(11), "a", 4.0, 7)]), "after")
+    assert_same_rows(rollup.target.read(), [("a", at(0), 1.0, None), ("a", at(10), 3.0, 7.0)])
+
+
 def test_an_archive_load_leaves_other_days_alone_and_counts_once(spark, tmp_path):
     archive = IncrementalArchive(spark, str(tmp_path))
-    first, second = [(at(days=-1), "a", 1.0), (at(0, 5), "a", 2.0), (at(1), "a", 3.0)], [(at(0, 9), "a", 4.0), (at(1), "a", 3.0)]
+    first = [(at(days=-1), "a", 1.0), (at(0, 5), "a", 2.0), (at(1), "a", 3.0)]
+    second = [(at(0, 9), "a", 4.0), (at(1), "a", 3.0)]
     archive.add(frame(spark, GAUGE, first), "first")
     earlier_day = data_files(tmp_path)[0]
     for _ in range(2):
@@ -110,7 +125,8 @@ def test_a_write_is_ingested_once_through_redelivery_and_a_stop(spark, tmp_path,
     inbox = Inbox(spark, tmp_path, LOG)
     store, ledger = PointStore(spark, str(tmp_path / "points")), Ledger(spark, str(tmp_path / "ledger"))
     # Made-up lines: two good ones, junk, and one from 1970.
-    writes = [(number, at(days=number), "lab", line) for number, line in enumerate(["m v=1", "junk", "m v=1", "m v=1 5"])]
+    lines = ["m v=1", "junk", "m v=1", "m v=1 5"]
+    writes = [(number, at(days=number), "lab", line) for number, line in enumerate(lines)]
     inbox.deliver(writes[:2] * 2)
     inbox.deliver(writes[:3])
     with stopping(*stopped, on_call=2), pytest.raises(StreamingQueryException):
@@ -123,5 +139,6 @@ def test_a_write_is_ingested_once_through_redelivery_and_a_stop(spark, tmp_path,
 
 def test_a_replay_delivers_every_row_in_several_batches(spark, sample_bucket, tmp_path):
     bucket, sizes = Bucket(spark, sample_bucket), []
-    StreamRun(str(tmp_path)).start(replay(bucket, "win_disk"), lambda rows, _: sizes.append(rows.count())).awaitTermination()
+    stream = replay(bucket, "win_disk")
+    StreamRun(str(tmp_path)).start(stream, lambda rows, _: sizes.append(rows.count())).awaitTermination()
     assert len(sizes) == 3 and sum(sizes) == bucket.read("win_disk").count()

@@ -103,6 +103,12 @@ def test_a_merge_whose_input_fails_changes_nothing(spark, table):
     assert_same_rows(table.read(), STORED)
 
 
+def test_a_rewrite_cannot_move_rows_onto_a_day_it_has_not_read(table):
+    with pytest.raises(Exception, match="outside the rewritten periods"):
+        table.rewrite([at().date()], lambda stored: stored.withColumn("time", F.expr("time + INTERVAL 1 DAY")))
+    assert_same_rows(table.read(), STORED)
+
+
 def test_a_folder_with_other_data_is_refused(spark, tmp_path):
     (tmp_path / "precious.txt").write_text("keep")
     with pytest.raises(FileExistsError):

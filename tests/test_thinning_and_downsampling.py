@@ -99,7 +99,8 @@ def test_the_row_kept_for_an_instant_is_whole_and_ignores_order(spark):
 
 
 @pytest.mark.parametrize(
-    "setting", [{"agg": "median"}, {"width": "7min"}, {"grain": "0s"}, {"drop": "some"}, {"horizon": "x"}, {"keys": "host"}]
+    "setting",
+    [{"agg": "median"}, {"width": "7min"}, {"grain": "0s"}, {"drop": "some"}, {"horizon": "x"}, {"keys": "host"}],
 )
 def test_a_policy_rejects_bad_settings(setting):
     with pytest.raises(ValueError):
