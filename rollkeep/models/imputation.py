@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollkeep.functions.values import column
+from rollkeep.functions.values import all_of, column
 
 MAX_PREDICTORS = 6
 _ROWS_PER_WEIGHT = 5
@@ -24,6 +24,13 @@ def _terms(predictors: Sequence[str]) -> list[Column]:
     return [F.lit(1.0), *(F.zeroifnull(column(name)) for name in predictors)]
 
 
+def _without_outliers(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The rows whose values all lie within their column's central 99%. One wild value would tilt a fit."""
+    fences = rows.agg(*(F.percentile_approx(column(name), [0.005, 0.995]) for name in names)).first()
+    inside = (column(name).between(*fence) | F.isnull(column(name)) for name, fence in zip(names, fences) if fence)
+    return rows.where(all_of(inside))
+
+
 @dataclass(frozen=True)
 class Imputer:
     """One regression for every subset of the predictors, so that a row uses just those it has."""
@@ -40,7 +47,7 @@ class Imputer:
 
 
 def fit_imputer(training: DataFrame, field: str, predictors: Sequence[str], bounds: tuple[float, float]) -> Imputer:
-    """Fit in one pass over rows in which a missing value is null.
+    """Fit on rows in which a missing value is null.
 
     Spark sums the normal equations per pattern of known predictors. Each subset's regression then
     learns from all patterns that include it, and is the plain mean if those have too few rows.
@@ -49,7 +56,7 @@ def fit_imputer(training: DataFrame, field: str, predictors: Sequence[str], boun
         raise ValueError(f"there is a regression per subset of the predictors, so give at most {MAX_PREDICTORS}")
     terms = _terms(predictors)
     products = F.array(*(F.array(*(F.sum(left * right) for right in [*terms, column(field)])) for left in terms))
-    labelled = training.where(F.isnotnull(column(field)))
+    labelled = _without_outliers(training.where(F.isnotnull(column(field))), [field, *predictors])
     moments = {known: np.array(sums) for known, sums in labelled.groupBy(_known(predictors)).agg(products).collect()}
 
     def regression(subset: int) -> list[float]:

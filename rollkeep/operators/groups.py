@@ -48,7 +48,5 @@ def map_groups(
         for groups in _whole_groups(batches, keys):
             yield from work(groups, _edges(groups, keys)).to_batches()
 
-    # Naming the number of tasks keeps them from being merged by their bytes, which say little about Python's time.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = rows.repartition(tasks, *columns(keys)).sortWithinPartitions(*columns([*keys, *order]))
+    ordered = rows.repartition(*columns(keys)).sortWithinPartitions(*columns([*keys, *order]))
     return ordered.mapInArrow(run, schema.toNullable())

@@ -27,13 +27,6 @@ def with_outcome(writes: DataFrame, horizon: Duration | None = None) -> DataFram
     return writes.withColumn("outcome", outcome.otherwise("stored"))
 
 
-def one_row_per_field(points: DataFrame) -> DataFrame:
-    """Stored points in long form, with their tags as 'name=value' in order of name."""
-    tags = F.transform(F.sort_array(F.map_entries("tags")), lambda pair: F.concat_ws("=", pair["key"], pair["value"]))
-    flat = points.withColumn("tags", tags)
-    return flat.select("write_id", "bucket_name", "measurement", "tags", "time_ns", F.inline("fields"))
-
-
 def as_columns(points: DataFrame, tags: Sequence[str], fields: Sequence[str]) -> DataFrame:
     """The points that carry any of these fields as a float, with these tags and fields as columns."""
     wide = points.select(

@@ -48,10 +48,16 @@ def heavy_values(rows: DataFrame, tag: str, share: float = 0.01, slack: float =
         raise ValueError("the slack must be positive and smaller than the share")
     candidates = math.ceil(1 / (share - slack))
     # A frequent-items sketch that tracks m items is off by at most 3.5 / m of all rows.
-    tracked = max(math.ceil(7 / slack), candidates)
-    sketch = rows.where(all_set([tag])).agg(
-        F.call_function("approx_top_k", column(tag), F.lit(candidates), F.lit(tracked)).alias("top"),
-        F.count("*").alias("total_rows"),
+    tracked = F.lit(max(math.ceil(7 / slack), candidates))
+    # Sketches merge in two levels, so that no task has to merge those of all others.
+    shards = rows.where(all_set([tag])).groupBy(F.spark_partition_id() % 256).agg(
+        F.call_function("approx_top_k_accumulate", column(tag), tracked).alias("sketch"), F.count("*").alias("rows")
+    )
+    merged = F.call_function("approx_top_k_combine", "sketch", tracked)
+    # Grouping by a constant gives no row for an empty table, where there is no sketch to estimate from.
+    sketch = shards.groupBy(F.lit(0).alias("all")).agg(
+        F.call_function("approx_top_k_estimate", merged, F.lit(candidates)).alias("top"),
+        F.sum("rows").alias("total_rows"),
     )
     top = sketch.select(F.inline("top"), "total_rows").toDF(tag, "rows_estimate", "total_rows")
     return top.where(F.col("rows_estimate") >= (share - slack / 2) * F.col("total_rows"))

@@ -10,13 +10,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rollkeep.files import Location, safe_name
 from rollkeep.functions.clock import bin_width, timestamp
-from rollkeep.functions.values import all_of, column
+from rollkeep.functions.values import all_of, all_set, column
 from rollkeep.operators.downsample import drop_incomplete
 from rollkeep.operators.merge import without_keys
 from rollkeep.operators.schema import check_measurement
@@ -25,7 +26,7 @@ from rollkeep.plans.policy import Policy
 from rollkeep.session import union_all
 from rollkeep.sinks.backup import BACKUP_CODEC
 from rollkeep.sinks.outputs import ROLLUP_SPAN_DAYS
-from rollkeep.sinks.table import Load, Table, as_load
+from rollkeep.sinks.table import Table, as_load
 
 
 def split_into_loads(rows: DataFrame, by: str, boundaries: Sequence[datetime]) -> dict[str, DataFrame]:
@@ -54,8 +55,8 @@ class IncrementalArchive:
     def add(self, load: DataFrame, label: str) -> None:
         """A later sample displaces what was archived for its grain, and one of equal time joins it."""
         check_measurement(load.schema, self.policy.keys)
-        thin = self.policy.thin
-        self.table.merge(thin(load), lambda stored, new: thin(stored.unionByName(new, allowMissingColumns=True)), label)
+        keyed = load.where(all_set(self.policy.keys))
+        self.table.merge_saved(keyed, lambda stored, new: self.policy.thin(union_all([stored, new])), label)
 
 
 @dataclass(frozen=True)
@@ -93,13 +94,12 @@ class IncrementalRollup:
             return
         keys, grain, width = self.policy.keys, self.policy.grain, self.policy.width
         check_measurement(load.schema, keys)
-
-        def upsert_complete(stored: DataFrame, new: DataFrame) -> DataFrame:
-            complete = drop_incomplete(new, totalled_fields(totals), self.policy.drop)
-            return union_all([without_keys(stored, new, [*keys, "time"]), complete])
-
-        with as_load(latest_totals(instant_totals(load, keys), keys, grain)) as (arrived, _):
-            self.totals.merge_load(arrived, lambda stored, new: add_totals(stored, new, keys, grain), label)
+        with as_load(latest_totals(instant_totals(load, keys), keys, grain)) as arrived:
+            self.totals.merge_saved(arrived.rows, partial(add_totals, keys=keys, grain=grain), label, arrived.days)
             totals = self.totals.read(arrived.days)
             means = means_of_touched_bins(totals, arrived.rows, keys, width, self.count_as)
-            self.target.merge_load(Load(means, arrived.days), upsert_complete, label)
+            self.target.merge_saved(means, partial(self._upsert_complete, totalled_fields(totals)), label, arrived.days)
+
+    def _upsert_complete(self, fields: Sequence[str], stored: DataFrame, new: DataFrame) -> DataFrame:
+        untouched = without_keys(stored, new, [*self.policy.keys, "time"])
+        return union_all([untouched, drop_incomplete(new, fields, self.policy.drop)])

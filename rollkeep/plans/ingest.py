@@ -18,9 +18,9 @@ from rollkeep.sources.bucket import EXCLUDED, is_processed
 from rollkeep.sources.write_log import parse_writes, read_points, tag
 
 
-def ingest(log: DataFrame, store: PointStore, load: int = 0) -> None:
+def ingest(log: DataFrame, store: PointStore, label: str) -> None:
     """Store a log's well-formed writes as typed points, and quarantine the others."""
-    store.add(with_outcome(parse_writes(log)), load)
+    store.add(with_outcome(parse_writes(log)), label)
 
 
 def downsample_log(
@@ -50,6 +50,6 @@ def downsample_log(
             F.count("*").alias("samples"), AGGREGATIONS[policy.agg](F.col("value")).alias(policy.agg)
         )
         folders = {"bucket_folder": folder_name(F.col("bucket_name")), "table_folder": folder_name(F.col("target"))}
-        write_into_folders(rollups, path, folders)
+        write_into_folders(rollups.withColumns(folders), path, list(folders))
     written = log.sparkSession.read.schema(rollups.schema).parquet(path)
     return written.select(*columns(by_table.keys), "time", "field", "samples", policy.agg)

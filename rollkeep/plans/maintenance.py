@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollkeep.functions.clock import Duration, bin_width, day_of, previous_edge
+from rollkeep.functions.clock import Duration, bin_width, previous_edge
 from rollkeep.operators.downsample import by_bin, pool_summaries, summarize
 from rollkeep.operators.merge import insert_missing, replace_rows, without_keys
 from rollkeep.operators.quality import Limits, compact, rejection_reason
@@ -19,14 +19,14 @@ from rollkeep.scratch import materialize, materialized
 from rollkeep.session import at_once, side_by_side
 from rollkeep.sinks.outputs import Outputs
 from rollkeep.sinks.snapshot import Snapshot, in_order, write_snapshot
-from rollkeep.sinks.table import Table
+from rollkeep.sinks.table import Table, days_of
 
 
 def purge_expired(table: Table, now: datetime, horizon: Duration = HORIZON) -> None:
     """Remove the rows at or before the cutoff. Later periods are neither read nor rewritten."""
     old = table.read([period for period in table.periods() if period <= cutoff(now, horizon).date()])
-    expired_days = old.where(~is_retained(old, now, horizon)).select(day_of(old)).distinct().collect()
-    table.rewrite([day for (day,) in expired_days], lambda stored: retain(stored, now, horizon))
+    expired_days = days_of(old.where(~is_retained(old, now, horizon)))
+    table.rewrite(expired_days, lambda stored: retain(stored, now, horizon))
 
 
 def backfill(backup: DataFrame, target: Table, until: datetime, policy: Policy = Policy()) -> DataFrame:

@@ -13,7 +13,7 @@ from rollkeep.plans.incremental import IncrementalArchive, IncrementalRollup
 from rollkeep.queries.telemetry import BY_INSTANCE, NOW, as_cpu_peaks
 from rollkeep.scratch import scratch_path
 from rollkeep.sinks.outputs import ROLLUP_SPAN_DAYS
-from rollkeep.sinks.point_store import PointStore
+from rollkeep.sinks.point_store import PointStore, opens_write
 from rollkeep.sinks.table import Table
 from rollkeep.sources.bucket import Bucket
 from rollkeep.streaming.ingest import Ledger, keep_ingesting
@@ -70,7 +70,7 @@ def stream_point_ingest(spark: SparkSession, bucket_path: str) -> DataFrame:
     store, ledger = PointStore(spark, scratch_path(spark, "points")), Ledger(spark, scratch_path(spark, "ledger"))
     keep_ingesting(_replayed(spark, bucket_path, "write_log"), store, ledger, _new_run(spark)).awaitTermination()
     return store.records().groupBy("bucket_name", "measurement", "outcome").agg(
-        F.count("*").alias("writes"),
-        F.zeroifnull(F.sum(F.array_size("fields.kind"))).alias("field_values"),
+        F.count_if(opens_write()).alias("writes"),
+        F.count("position").alias("field_values"),
         F.max("received_at").alias("last_received"),
     )

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollkeep.operators.points import arrival_delays, as_columns, discover_columns, merge_writes, one_row_per_field
+from rollkeep.operators.points import arrival_delays, as_columns, discover_columns, merge_writes
 from rollkeep.operators.thinning import thin
 from rollkeep.plans.incremental import IncrementalRollup, split_into_loads
 from rollkeep.plans.ingest import downsample_log, ingest
@@ -17,14 +17,14 @@ from rollkeep.queries.telemetry import NOW, read
 from rollkeep.scratch import materialize, scratch_path
 from rollkeep.sinks.point_store import PointStore
 from rollkeep.sinks.snapshot import write_snapshot
-from rollkeep.sources.write_log import read_points, tag
+from rollkeep.sources.write_log import read_points, tag, tag_pairs
 
 
 def point_ingest(spark: SparkSession, bucket_path: str) -> DataFrame:
     """Load the log into a table per bucket and measurement, and return one typed row per stored field."""
     store = PointStore(spark, scratch_path(spark, "points"))
-    ingest(read(spark, bucket_path, "write_log"), store)
-    return one_row_per_field(store.points())
+    ingest(read(spark, bucket_path, "write_log"), store, label="whole-log")
+    return store.points().drop("received_at", "position").withColumn("tags", tag_pairs())
 
 
 def point_merge_wide(spark: SparkSession, bucket_path: str) -> DataFrame:
@@ -65,7 +65,7 @@ def late_points_incremental_rollup(
     """The 'cpu' user-time means, kept current over three loads in order of arrival."""
     policy = Policy(keys=("bucket_name", "host"))
     rollup = IncrementalRollup.under(spark, scratch_path(spark, "rollup"), "cpu", policy, count_as="samples")
-    for label, load in split_into_loads(read(spark, bucket_path, "write_log"), "received_at", loads_from).items():
-        points = as_columns(read_points(load, "cpu"), tags=["host"], fields=["usage_user"])
-        rollup.add(points.select(*policy.keys, F.col("time_ns").alias("time"), "usage_user"), label)
+    points = as_columns(read_points(read(spark, bucket_path, "write_log"), "cpu"), tags=["host"], fields=["usage_user"])
+    for label, load in split_into_loads(points, "received_at", loads_from).items():
+        rollup.add(load.select(*policy.keys, F.col("time_ns").alias("time"), "usage_user"), label)
     return rollup.target.read()

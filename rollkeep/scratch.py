@@ -27,7 +27,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return WorkFolder(_shared_root(spark), purpose).location.path
 
 
-def save_and_read(rows: DataFrame, path: str) -> DataFrame:
+def _save_and_read(rows: DataFrame, path: str) -> DataFrame:
     """Write rows to a folder that doesn't exist yet, and return them as read from there."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
@@ -35,7 +35,7 @@ def save_and_read(rows: DataFrame, path: str) -> DataFrame:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once into shared storage, where they outlive any executor and this call."""
-    return save_and_read(rows, scratch_path(rows.sparkSession, purpose))
+    return _save_and_read(rows, scratch_path(rows.sparkSession, purpose))
 
 
 @contextmanager
@@ -52,4 +52,4 @@ def work_folder(spark: SparkSession, purpose: str) -> Iterator[Location]:
 def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """Like ``materialize``, for rows that only a ``with`` block needs."""
     with work_folder(rows.sparkSession, purpose) as folder:
-        yield save_and_read(rows, folder.path)
+        yield _save_and_read(rows, folder.path)

@@ -1,14 +1,14 @@
 """Typed points in a table per bucket and measurement, with a quarantine beside them.
 
-    <path>/area=points/bucket_folder=<bucket>/table_folder=<measurement>/load=<n>/
-    <path>/area=quarantine/bucket_folder=<bucket>/table_folder=<outcome>/load=<n>/
+    <path>/area=points/bucket_folder=<bucket>/table_folder=<measurement>/load=<label>/
+    <path>/area=quarantine/bucket_folder=<bucket>/table_folder=<outcome>/load=<label>/
 
 One write fills both areas, so a log is parsed once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,26 +17,13 @@ from pyspark.sql import functions as F
 from rollkeep.functions.line_parse import bool_value, float_value, text_value, value_kind, whole_value
 
 _SCHEMA = """
-    write_id bigint, received_at timestamp_ntz, bucket_name string, measurement string,
-    tags map<string, string>, time_ns bigint,
-    fields array<struct<field: string, kind: string, float_value: double, whole_value: decimal(20,0),
-                        bool_value: boolean, text_value: string>>,
-    outcome string, line string, area string, bucket_folder string, table_folder string, load bigint
+    write_id bigint, received_at timestamp_ntz, bucket_name string, measurement string, tags map<string, string>,
+    time_ns bigint, position int, field string, kind string,
+    float_value double, whole_value decimal(20,0), bool_value boolean, text_value string,
+    outcome string, line string, area string, bucket_folder string, table_folder string, load string
 """
 
 
-def _typed_field(entry: Column) -> Column:
-    text = entry["value"]
-    return F.struct(
-        entry["key"].alias("field"),
-        value_kind(text).alias("kind"),
-        float_value(text).alias("float_value"),
-        whole_value(text).alias("whole_value"),
-        bool_value(text).alias("bool_value"),
-        text_value(text).alias("text_value"),
-    )
-
-
 def folder_name(name: Column) -> Column:
     """A folder name for any text: a plain name as it is, and else a readable part and a digest."""
     readable = F.substring(F.regexp_replace(name, "[^A-Za-z0-9_-]", "_"), 1, 48)
@@ -44,39 +31,55 @@ def folder_name(name: Column) -> Column:
     return F.when(plain, name).otherwise(F.concat_ws(".", readable, F.substring(F.sha2(name, 256), 1, 24)))
 
 
-def write_into_folders(rows: DataFrame, path: str, folders: Mapping[str, Column]) -> None:
+def write_into_folders(rows: DataFrame, path: str, folders: Sequence[str]) -> None:
     """Write rows into nested partitions, replacing those they fall in. A large one gets many tasks."""
-    routed = rows.withColumns(dict(folders)).hint("rebalance", *folders)
-    routed.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", list(folders))
+    writer = rows.hint("rebalance", *folders).write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, "overwrite", list(folders))
+
+
+def opens_write() -> Column:
+    """True for exactly one stored row of every write."""
+    return F.zeroifnull("position") == 0
 
 
 @dataclass(frozen=True)
 class PointStore:
+    """Holds one row per write and field, numbered by ``position``; a malformed write has one without a field."""
+
     spark: SparkSession
     path: str
 
-    def add(self, writes: DataFrame, load: int = 0) -> None:
+    def add(self, writes: DataFrame, label: str) -> None:
         """Append parsed writes by their ``outcome``: 'stored' ones as points, the rest to the quarantine.
 
-        Adding a load's number again replaces what it added before, so a retry doubles nothing.
+        Adding the same writes under the same label again replaces them, so a retry doubles nothing.
         """
-        stored = F.col("outcome") == "stored"
-        typed_fields = F.transform(F.map_entries("fields"), _typed_field)
-        records = writes.withColumns({"fields": typed_fields, "line": F.when(~stored, F.col("line"))}).drop("stamp_ns")
+        stored, text = F.col("outcome") == "stored", F.col("text")
         folders = {
             "area": F.when(stored, "points").otherwise("quarantine"),
             "bucket_folder": folder_name(F.col("bucket_name")),
             "table_folder": F.when(stored, folder_name(F.col("measurement"))).otherwise(F.col("outcome")),
-            "load": F.lit(load),
+            "load": folder_name(F.lit(label)),
         }
-        write_into_folders(records, self.path, folders)
+        each_field = F.posexplode_outer("fields").alias("position", "field", "text")
+        typed = writes.withColumns(folders).select("*", each_field).withColumns(
+            {
+                "kind": value_kind(text),
+                "float_value": float_value(text),
+                "whole_value": whole_value(text),
+                "bool_value": bool_value(text),
+                "text_value": text_value(text),
+                "line": F.when(~stored & opens_write(), F.col("line")),
+            }
+        )
+        write_into_folders(typed.drop("fields", "text", "stamp_ns"), self.path, list(folders))
 
     def records(self) -> DataFrame:
-        """Every write in either area."""
+        """The rows of both areas."""
         return self._read(F.lit(True))
 
     def points(self, bucket_name: str | None = None, measurement: str | None = None) -> DataFrame:
-        """The stored points. Naming a bucket or measurement reads only its folders."""
+        """The fields of the stored points. Naming a bucket or measurement reads only its folders."""
         wanted = F.col("area") == "points"
         for folder, name in (("bucket_folder", bucket_name), ("table_folder", measurement)):
             if name is not None:
@@ -84,8 +87,8 @@ class PointStore:
         return self._read(wanted).drop("outcome", "line")
 
     def quarantine(self) -> DataFrame:
-        """The writes that were set aside, with their outcome and their line as it came."""
-        records = self._read(F.col("area") == "quarantine")
+        """Each write that was set aside, with its outcome and its line as it came."""
+        records = self._read((F.col("area") == "quarantine") & opens_write())
         return records.select("write_id", "received_at", "bucket_name", "outcome", "line")
 
     def _read(self, wanted: Column) -> DataFrame:

@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollkeep.files import Location, WorkFolder, safe_name
-from rollkeep.functions.clock import EPOCH, bin_start, day_of
+from rollkeep.functions.clock import DAY, EPOCH, bin_start, day_of
 from rollkeep.functions.values import columns
-from rollkeep.scratch import save_and_read, work_folder
+from rollkeep.scratch import materialized
 from rollkeep.session import side_by_side
 
 log = logging.getLogger(__name__)
@@ -38,12 +38,10 @@ PERIOD = "stored_period"
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-@dataclass(frozen=True)
-class Load:
-    """Rows that are cheap to read, and the days they fall on."""
-
-    rows: DataFrame
-    days: Collection[date]
+def days_of(rows: DataFrame) -> list[date]:
+    """The days that rows fall on."""
+    days = rows.select(bin_start(rows, DAY).alias("time")).distinct()
+    return [day for (day,) in days.select(day_of(days)).collect()]
 
 
 class _Census:
@@ -61,12 +59,21 @@ class _Census:
         return [EPOCH.date() + timedelta(number) for number in self._seen.get["days"]]
 
 
+@dataclass(frozen=True)
+class Load:
+    """Rows that have been computed into shared storage."""
+
+    rows: DataFrame
+    count: int
+    days: list[date]
+
+
 @contextmanager
-def as_load(rows: DataFrame) -> Iterator[tuple[Load, int]]:
-    """Compute rows once for a ``with`` block, which gets them as a load along with their number."""
+def as_load(rows: DataFrame) -> Iterator[Load]:
+    """Compute rows once, for the length of a ``with`` block."""
     census = _Census(rows)
-    with work_folder(rows.sparkSession, "load") as folder:
-        yield Load(save_and_read(census.rows, folder.path), census.days()), census.count()
+    with materialized(census.rows, "load") as saved:
+        yield Load(saved, census.count(), census.days())
 
 
 @dataclass(frozen=True)
@@ -137,26 +144,28 @@ class Table:
         ``rows`` is computed once. A merge with a ``label`` takes effect exactly once however often
         it is tried, so give one whenever merging the same rows twice would count them twice.
         """
-        if self._is_done(label):
+        if not self._still_to_do(label):
             return 0
         if not self.exists():
             return self.create(combine(rows.limit(0), rows), label)
-        with as_load(rows) as (load, count):
-            self.merge_load(load, combine, label)
-        return count
+        with as_load(rows) as load:
+            self.merge_saved(load.rows, combine, label, load.days)
+        return load.count
 
-    def merge_load(self, load: Load, combine: Combine, label: str | None = None) -> None:
-        """Like ``merge``, for rows whose days are known already."""
-        if self.exists():
-            self.rewrite(load.days, lambda stored: combine(stored, load.rows), label)
-        else:
-            self.create(combine(load.rows.limit(0), load.rows), label)
+    def merge_saved(
+        self, rows: DataFrame, combine: Combine, label: str | None = None, days: Collection[date] | None = None
+    ) -> None:
+        """Like ``merge``, for rows that are cheap to read more than once, or whose ``days`` are known."""
+        if not self.exists():
+            self.create(combine(rows.limit(0), rows), label)
+        elif self._still_to_do(label):
+            self.rewrite(days_of(rows) if days is None else days, lambda stored: combine(stored, rows), label)
 
     def rewrite(
         self, days: Collection[date], revise: Callable[[DataFrame], DataFrame], label: str | None = None
     ) -> None:
         """Replace the rows of the periods that hold these days by ``revise(rows)``, within the same periods."""
-        if self._is_done(label) or not (days or label):
+        if not self._still_to_do(label) or not (days or label):
             return
         stored, staging = self.read(days), WorkFolder(self._root / "_staging", "change")
         content = revise(stored)
@@ -210,13 +219,13 @@ class Table:
             raise ValueError(f"{self.path} has periods of {change.span_days} days, not {self.span_days}")
         return change if change.staged_in or self.has_applied(change.label) else None
 
-    def _is_done(self, label: str | None) -> bool:
-        """Finish a change that was stopped, and then tell whether the one of this label has been made."""
+    def _still_to_do(self, label: str | None) -> bool:
+        """Finish a change that was stopped, and then tell whether the one of this label has yet to be made."""
         change = self._last_change()
         if change is not None and not self.has_applied(change.label):
             self._publish(change, self._staged(change))
             log.warning("Finished a stopped write to %s; _staging/%s is no longer used", self.path, change.staged_in)
-        return label is not None and self.has_applied(label)
+        return label is None or not self.has_applied(label)
 
     def _published(self, change: _Change, periods: Collection[str] | None) -> DataFrame:
         folders = [self.path] if periods is None else self._folders(periods)
@@ -229,7 +238,7 @@ class Table:
 
     def _publish(self, change: _Change, content: DataFrame) -> int:
         # Rebalancing gives a small period one file and spreads a large one over many tasks.
-        written = _Census(content.hint("rebalance", PERIOD))
+        written = _Census(content.hint("rebalance", PERIOD) if self.span_days else content.hint("rebalance"))
         self._overwrite(written.rows.sortWithinPartitions(PERIOD, *columns(self.sort_by)), self.path, PERIOD)
         # A dynamic overwrite never reaches a period that has no rows left.
         emptied = self._folders(set(change.periods) - set(self._periods_of(written.days())))

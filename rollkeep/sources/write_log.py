@@ -36,6 +36,11 @@ def tag(name: str) -> Column:
     return F.try_element_at("tags", F.lit(name))
 
 
+def tag_pairs() -> Column:
+    """A point's tags as an array of 'name=value' in order of name."""
+    return F.transform(F.sort_array(F.map_entries("tags")), lambda pair: F.concat_ws("=", pair["key"], pair["value"]))
+
+
 def float_field(name: str) -> Column:
     """A point's field if it was written as a float, and else null."""
     return float_value(F.try_element_at("fields", F.lit(name)))

@@ -15,6 +15,7 @@ from rollkeep.operators.points import with_outcome
 from rollkeep.operators.retention import HORIZON
 from rollkeep.session import at_once
 from rollkeep.sinks.point_store import PointStore, write_into_folders
+from rollkeep.sinks.table import days_of
 from rollkeep.sources.write_log import parse_writes
 from rollkeep.streaming.runner import StreamRun
 
@@ -30,32 +31,29 @@ class Ledger:
     spark: SparkSession
     path: str
 
-    def record(self, batch: DataFrame, number: int) -> None:
-        folders = {"day": F.col("day"), "batch": F.lit(number)}
-        write_into_folders(batch.select("write_id", F.col("received_at").cast("date").alias("day")), self.path, folders)
+    def record(self, batch: DataFrame, label: str) -> None:
+        ids = batch.select("write_id", F.col("received_at").cast("date").alias("day"), F.lit(label).alias("batch"))
+        write_into_folders(ids, self.path, ["day", "batch"])
 
-    def first_deliveries(self, batch: DataFrame, number: int) -> DataFrame:
-        """The batch without the writes of earlier batches. A retry of the batch gets the same rows."""
-        days = batch.select(F.col("received_at").cast("date").cast("string")).distinct().collect()
-        folders = [Location(self.spark, self.path) / f"day={day}" for (day,) in days]
+    def first_deliveries(self, batch: DataFrame, label: str) -> DataFrame:
+        """The batch without the writes of other batches, so that a retry of it gets the same rows."""
+        days = days_of(batch.select(F.col("received_at").alias("time")))
+        folders = [Location(self.spark, self.path) / f"day={day}" for day in days]
         paths = [folder.path for folder in folders if folder.exists()]
         if not paths:
             return batch
-        reader = batch.sparkSession.read.schema("write_id bigint, day string, batch bigint")
-        earlier = reader.option("basePath", self.path).parquet(*paths).where(F.col("batch") < number)
-        return batch.join(earlier.select("write_id"), "write_id", "left_anti")
+        reader = batch.sparkSession.read.schema("write_id bigint, day date, batch string")
+        others = reader.option("basePath", self.path).parquet(*paths).where(F.col("batch") != label)
+        return batch.join(others.select("write_id"), "write_id", "left_anti")
 
 
 def keep_ingesting(
     log: DataFrame, store: PointStore, ledger: Ledger, run: StreamRun, horizon: Duration = HORIZON
 ) -> StreamingQuery:
-    """Append each write once: as a point, or to the quarantine if it is malformed or came expired.
+    """Append each write once: as a point, or to the quarantine if it is malformed or came expired."""
 
-    Batches are filed under their numbers, so a store and a ledger belong to one checkpoint.
-    """
-
-    def add(batch: DataFrame, number: int) -> None:
-        writes = with_outcome(parse_writes(ledger.first_deliveries(batch, number)), horizon)
-        at_once(ledger.spark, partial(store.add, writes, number), partial(ledger.record, batch, number))
+    def add(batch: DataFrame, label: str) -> None:
+        writes = with_outcome(parse_writes(ledger.first_deliveries(batch, label)), horizon)
+        at_once(ledger.spark, partial(store.add, writes, label), partial(ledger.record, batch, label))
 
     return run.start(log, add)

@@ -46,21 +46,15 @@ class StreamRun:
     checkpoint: str
     every: str | None = None
 
-    def start(
-        self, stream: DataFrame, apply: Callable[[DataFrame, int], object], mode: str = "append"
-    ) -> StreamingQuery:
-        """Call ``apply(rows, number)`` for each batch, and again for one that a stop interrupted."""
-        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint).trigger(**trigger)
-        return writer.foreachBatch(apply).start()
-
-    def start_labelled(self, stream: DataFrame, add: Callable[[DataFrame, str], object]) -> StreamingQuery:
-        """Call ``add(rows, label)`` for each batch, with a label that no other batch of any stream has.
+    def start(self, stream: DataFrame, add: Callable[[DataFrame, str], object], mode: str = "append") -> StreamingQuery:
+        """Call ``add(rows, label)`` for each batch, and again with the same label if a stop interrupted it.
 
-        Batch numbers start again with a new checkpoint, so the label holds an id that is kept there.
+        Batch numbers start again with a new checkpoint, so a label also holds an id that is kept there.
         """
-        name = Location(stream.sparkSession, self.checkpoint) / "stream-name"
-        if not name.exists():
-            name.write_text(uuid.uuid4().hex)
-        prefix = name.read_text()
-        return self.start(stream, lambda rows, number: add(rows, f"{prefix}-{number}"))
+        id_file = Location(stream.sparkSession, self.checkpoint) / "label-prefix"
+        if not id_file.exists():
+            id_file.write_text(uuid.uuid4().hex)
+        prefix = id_file.read_text()
+        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
+        writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint).trigger(**trigger)
+        return writer.foreachBatch(lambda rows, number: add(rows, f"{prefix}-{number}")).start()

@@ -23,12 +23,12 @@ from rollkeep.streaming.runner import StreamRun
 
 def keep_archive(samples: DataFrame, archive: IncrementalArchive, run: StreamRun) -> StreamingQuery:
     """Keep the archive equal to the thinning of everything read so far."""
-    return run.start_labelled(samples, archive.add)
+    return run.start(samples, archive.add)
 
 
 def keep_means(samples: DataFrame, rollup: IncrementalRollup, run: StreamRun) -> StreamingQuery:
     """Keep the rollup's target equal to the thinned means of everything read so far."""
-    return run.start_labelled(samples, rollup.add)
+    return run.start(samples, rollup.add)
 
 
 def keep_peaks(
@@ -40,7 +40,7 @@ def keep_peaks(
     def add(batch: DataFrame, label: str) -> None:
         table.merge(peaks(batch), lambda stored, new: peaks(union_all([stored, new])), label)
 
-    return run.start_labelled(samples, add)
+    return run.start(samples, add)
 
 
 def keep_activity(
@@ -54,7 +54,7 @@ def keep_activity(
     def pool(stored: DataFrame, new: DataFrame) -> DataFrame:
         return pool_activity(stored.unionByName(new).groupBy(*columns(keys), "time"))
 
-    return run.start_labelled(samples, lambda batch, label: table.merge(activity(batch, keys, max_pause), pool, label))
+    return run.start(samples, lambda batch, label: table.merge(activity(batch, keys, max_pause), pool, label))
 
 
 def last_values(samples: DataFrame, keys: Sequence[str]) -> DataFrame:

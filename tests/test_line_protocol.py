@@ -5,11 +5,12 @@ from decimal import Decimal
 from math import inf, nan
 
 import pytest
+from pyspark.sql import functions as F
 
-from rollkeep.operators.points import one_row_per_field
 from rollkeep.plans.ingest import ingest
 from rollkeep.sinks.export import to_points, write_lines
 from rollkeep.sinks.point_store import PointStore
+from rollkeep.sources.write_log import tag_pairs
 from tests.awkward import FIELD_VALUES, ODD_LINES
 from tests.brute_force import parsed_line
 from tests.helpers import assert_same_rows, at, data_files, frame, rows_of
@@ -55,10 +56,11 @@ def test_exported_points_parse_back_to_the_same_values(spark, store):
         + (Decimal(chance.randrange(2**64)), chance.random() < 0.5, text())
         for _ in range(300)
     ]
-    ingest(log_of(spark, [row[-1] for row in rows_of(to_points(frame(spark, TYPED, rows), "m"))]), store)
-    slots = ("float_value", "whole_value", "whole_value", "bool_value", "text_value")
-    values = [f"fields[{position}].{slot}" for position, slot in zip((1, 2, 4, 0, 3), slots)]
-    assert sorted(rows_of(store.points().selectExpr("tags.host", *values))) == sorted(row[1:] for row in rows)
+    ingest(log_of(spark, [row[-1] for row in rows_of(to_points(frame(spark, TYPED, rows), "m"))]), store, "log")
+    slots = {"f": "float_value", "i": "whole_value", "u": "whole_value", "b": "bool_value", "s t": "text_value"}
+    values = [F.expr(f"max({slot}) FILTER (WHERE field = '{field}')") for field, slot in slots.items()]
+    parsed = store.points().groupBy("write_id", "tags.host").agg(*values).drop("write_id")
+    assert sorted(rows_of(parsed)) == sorted(row[1:] for row in rows)
 
 
 def test_the_parser_agrees_with_reading_character_by_character(spark, store):
@@ -77,23 +79,23 @@ def test_the_parser_agrees_with_reading_character_by_character(spark, store):
             measurement, tags, fields, stamp = point
             pairs, time_ns = [f"{name}={tags[name]}" for name in sorted(tags)], NANOS if stamp is None else stamp
             expected += [(number, "lab", measurement, pairs, time_ns, *field) for field in fields]
-    ingest(log_of(spark, lines), store)
+    ingest(log_of(spark, lines), store, "log")
     assert len(expected) > 5000
-    assert_same_rows(one_row_per_field(store.points()), expected)
+    assert_same_rows(store.points().drop("received_at", "position").withColumn("tags", tag_pairs()), expected)
     malformed = [(number, lines[number]) for number, point in points.items() if not point]
     assert_same_rows(store.quarantine().select("write_id", "line"), malformed)
 
 
 def test_a_huge_line_is_read_whole(spark, store):
     fields = ",".join(f"f\\ {number}={number}i" for number in range(20_000))
-    ingest(log_of(spark, [f'm {fields},s="' + '\\"' * 500_000 + '"']), store)
-    assert rows_of(store.points().selectExpr("size(fields)", "length(fields[20000].text_value)")) == [(20_001, 500_000)]
+    ingest(log_of(spark, [f'm {fields},s="' + '\\"' * 500_000 + '"']), store, "log")
+    assert rows_of(store.points().selectExpr("count(*)", "max(length(text_value))")) == [(20_001, 500_000)]
 
 
 def test_each_measurement_gets_a_folder_whatever_its_name_and_a_reload_doubles_nothing(spark, store):
     names = ["cpu", "CPU", "../..", "温度", "湿度", "m" * 400]
     for _ in range(2):
-        ingest(log_of(spark, [f"{name} v=1" for name in names]), store)
+        ingest(log_of(spark, [f"{name} v=1" for name in names]), store, "log")
     assert len({file.parent for file in data_files(store.path)}) == len(names)
     for name in names:
         assert rows_of(store.points("lab", name).select("measurement")) == [(name,)]

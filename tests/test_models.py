@@ -45,6 +45,12 @@ def test_an_estimate_uses_whichever_predictors_a_row_has(spark):
     assert errors == {"held_out_rows": 5, "model_error": pytest.approx(0), "guessing_error": pytest.approx(103 / 5)}
 
 
+def test_one_wild_training_row_does_not_tilt_the_estimates(spark):
+    rows = [(float(step % 10), 2.0 * (step % 10)) for step in range(500)] + [(1e9, 3.0)]
+    imputer = fit_imputer(frame(spark, "a double, y double", rows), "y", ["a"], bounds=(0, 100))
+    assert_same_rows(frame(spark, "a double", [(7.0,)]).select(imputer.estimate()), [(14.0,)])
+
+
 def test_only_a_falling_line_runs_out(spark):
     lines = {"falling": (100.0, 90.0), "gone": (5.0, -5.0), "rising": (100.0, 101.0)}
     rows = [(name, at(days=day), value) for name, values in lines.items() for day, value in enumerate(values)]

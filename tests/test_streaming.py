@@ -79,7 +79,7 @@ def test_a_stream_that_is_stopped_twice_loses_and_doubles_nothing(spark, tmp_pat
     # First in the middle of a write, then after a write but before the stream has noted it.
     for step in ("_overwrite", "_publish"):
         inbox.deliver([sample() for _ in range(100)])
-        with stopping(Table, step, after=True), pytest.raises(StreamingQueryException):
+        with stopping(Table, step, after=True), pytest.raises(StreamingQueryException, match="Stopped"):
             start(inbox.stream(), inbox.run).awaitTermination()
     start(inbox.stream(), inbox.run).awaitTermination()
     assert_same_rows(table.read(), in_one_batch(spark.read.parquet(inbox.path)))
@@ -129,7 +129,7 @@ def test_a_write_is_ingested_once_through_redelivery_and_a_stop(spark, tmp_path,
     writes = [(number, at(days=number), "lab", line) for number, line in enumerate(lines)]
     inbox.deliver(writes[:2] * 2)
     inbox.deliver(writes[:3])
-    with stopping(*stopped, on_call=2), pytest.raises(StreamingQueryException):
+    with stopping(*stopped, on_call=2), pytest.raises(StreamingQueryException, match="Stopped"):
         keep_ingesting(inbox.stream(), store, ledger, inbox.run).awaitTermination()
     inbox.deliver(writes)
     keep_ingesting(inbox.stream(), store, ledger, inbox.run).awaitTermination()
