@@ -25,15 +25,16 @@ def exact_percentile(values: DataFrame, groups: Sequence[str], percent: int, acc
     """
     margin = 5 / accuracy
     edges = [max(percent / 100 - margin, 0.0), min(percent / 100 + margin, 1.0)]
-    # A struct of the group's columns joins as one value, nulls included.
-    grouped = values.select(F.struct(*columns(groups)).alias("group"), "value")
-    brackets = grouped.groupBy("group").agg(
+    brackets = values.groupBy(*columns(groups)).agg(
         F.count("*").alias("samples"), F.percentile_approx("value", edges, accuracy).alias("bracket")
     )
+    # Joining on a struct matches nulls. It also keeps the aggregates before and after from sharing
+    # the join's partitions, which would stop Spark from splitting the hot ones.
+    group = F.struct(*columns(groups)).alias("group")
     low, high = F.col("bracket")[0], F.col("bracket")[1]
-    # Counting by the plain columns doesn't rely on the join's partitions, so Spark may split its hot ones.
     counts = (
-        grouped.join(brackets, "group")
+        values.select(group, "value")
+        .join(brackets.select(group, "samples", "bracket"), "group")
         .where(F.col("value") <= high)
         .select("group.*", "samples", F.greatest("value", low).alias("value"))
         .groupBy(*columns(groups), "samples", "value")

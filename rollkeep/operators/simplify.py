@@ -49,6 +49,11 @@ def _needed(times: np.ndarray, values: np.ndarray, edges: np.ndarray, tolerance:
     return keep
 
 
+def _with_facts(points: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
+    """Join one row per piece. Once those are saved, Spark broadcasts them if small, and else splits hot pieces."""
+    return points.join(materialize(facts, "piece-facts"), _PIECE, how)
+
+
 def _split_once(points: DataFrame, tolerance: float) -> DataFrame:
     """Cut each piece in two at its farthest point, or down to its ends if it is straight enough.
 
@@ -63,10 +68,10 @@ def _split_once(points: DataFrame, tolerance: float) -> DataFrame:
     )
     share = micros_between(F.col("start"), time) / micros_between(F.col("start"), F.col("end"))
     line = F.col("start_value") + (F.col("end_value") - F.col("start_value")) * share
-    measured = points.join(ends, _PIECE).withColumn("distance", F.abs(value - line))
+    measured = _with_facts(points, ends).withColumn("distance", F.abs(value - line))
     farthest = measured.groupBy(*_PIECE).agg(F.max("distance").alias("farthest"))
     pivots = (
-        measured.join(farthest.where(F.col("farthest") > tolerance + _EPSILON), _PIECE)
+        _with_facts(measured, farthest.where(F.col("farthest") > tolerance + _EPSILON))
         .where(F.col("distance") >= F.col("farthest") - _EPSILON)
         .groupBy(*_PIECE)
         .agg(F.min(time).alias("pivot"))
@@ -81,7 +86,7 @@ def _split_once(points: DataFrame, tolerance: float) -> DataFrame:
         .when(time > pivot, F.array(moves))
         .otherwise(F.array(lent, moves))
     )
-    return measured.join(pivots, _PIECE, "left").select("series", "time", "value", F.inline(places))
+    return _with_facts(measured, pivots, "left").select("series", "time", "value", F.inline(places))
 
 
 def _cut_to_size(points: DataFrame, keys: Sequence[str], tolerance: float, max_points: int) -> DataFrame:
@@ -90,7 +95,7 @@ def _cut_to_size(points: DataFrame, keys: Sequence[str], tolerance: float, max_p
     remaining = materialize(points.withColumn("series", F.struct(*columns(keys))).drop(*keys), "curves")
     finished = []
     while True:
-        too_long = remaining.groupBy(*_PIECE).count().where(F.col("count") > max_points)
+        too_long = materialize(remaining.groupBy(*_PIECE).count().where(F.col("count") > max_points), "piece-facts")
         if too_long.isEmpty():
             return union_all([*finished, remaining]).select("series.*", "time", "value", "_piece", "_borrowed")
         finished.append(materialize(remaining.join(too_long, _PIECE, "left_anti"), "pieces"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollkeep.functions.clock import Duration, bin_start, bin_width
-from rollkeep.functions.values import columns
+from rollkeep.functions.values import all_set, columns
 from rollkeep.operators.schema import BY_HOST
 
 GRAIN = "1min"
@@ -57,8 +57,8 @@ def earliest_thinned(
     return _at_times(rows, F.broadcast(first_times), keys).orderBy(*order).limit(count)
 
 
-def one_per_instant(rows: DataFrame, keys: Sequence[str] = BY_HOST) -> DataFrame:
-    """One whole row per series and time. The greatest wins, so a rerun picks the same one."""
-    others = [name for name in rows.columns if name != "time" and name not in keys]
-    grouped = rows.groupBy(*columns(keys), "time").agg(F.max(F.struct(*columns(others))).alias("_row"))
-    return grouped.select(*columns(keys), "time", "_row.*")
+def thin_to_one(rows: DataFrame, keys: Sequence[str] = BY_HOST, grain: Duration = GRAIN) -> DataFrame:
+    """Like ``thin``, but keep one whole row of each tie. The greatest wins, so a rerun picks the same one."""
+    row = F.struct("time", *columns(name for name in rows.columns if name != "time" and name not in keys))
+    grains = rows.where(all_set(keys)).groupBy(*columns(keys), bin_start(rows, bin_width(grain)))
+    return grains.agg(F.max(row).alias("_row")).select(*columns(keys), "_row.*")

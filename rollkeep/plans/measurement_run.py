@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rollkeep.functions.values import all_set
 from rollkeep.operators.merge import merge_fields, replace_rows
 from rollkeep.operators.schema import check_measurement, numeric_fields
-from rollkeep.operators.thinning import one_per_instant
+from rollkeep.operators.thinning import thin_to_one
 from rollkeep.plans.policy import Policy
 from rollkeep.sinks.backup import BackupReport, write_backup
 from rollkeep.sinks.outputs import Outputs
@@ -68,7 +68,7 @@ def to_write(samples: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """The rollups of thinned samples or, with no numeric field, one sample per series and time."""
     if numeric_fields(samples.schema, policy.keys):
         return policy.downsample(samples)
-    return one_per_instant(samples, policy.keys)
+    return thin_to_one(samples, policy.keys, policy.grain)
 
 
 def run_measurement(
@@ -85,19 +85,20 @@ def run_measurement(
     returns how many rows it wrote.
     """
     check_measurement(rows.schema, policy.keys)
-    retains = policy.retains(rows, now)
+    retains, has_numbers = policy.retains(rows, now), bool(numeric_fields(rows.schema, policy.keys))
     if policy.backup:
         report, backup = back_up(rows, measurement, outputs, policy, retained=F.count_if(retains))
         outcome = Outcome(measurement, "empty", backup.rows, backup.counts["retained"], 0, report.backup_bytes)
         # Reading the backup spares a second thinning, and proves that the backup can be read.
         samples, is_empty = backup.read().where(retains), not outcome.retained_rows
     else:
-        outcome = Outcome(measurement, "empty", written_rows=0)
-        samples, is_empty = policy.recent_samples(rows, now), rows.where(retains & all_set(policy.keys)).isEmpty()
+        outcome, recent = Outcome(measurement, "empty", written_rows=0), rows.where(retains & all_set(policy.keys))
+        # Samples that pass through are thinned on the way.
+        samples, is_empty = policy.thin(recent) if has_numbers else recent, recent.isEmpty()
     if is_empty:
         return outcome
 
-    if numeric_fields(rows.schema, policy.keys):
+    if has_numbers:
         status, rule = "written", merge_fields
     elif policy.passthrough:
         log.warning("%s has no numeric field to downsample; writing its thinned samples as they are", measurement)

@@ -19,7 +19,6 @@ from rollkeep.session import summary_frame, union_all
 from rollkeep.sinks.outputs import Outputs
 from rollkeep.sources.bucket import Bucket
 from rollkeep.sources.folder_store import FolderStore
-from rollkeep.sources.remote import Transfer
 
 # A run whose cutoff falls in the middle of a bin.
 MID_BIN_NOW = NOW + timedelta(minutes=5)
@@ -67,10 +66,9 @@ def bucket_backup_report(spark: SparkSession, bucket_path: str) -> DataFrame:
 
 
 def remote_bucket_sync(spark: SparkSession, bucket_path: str, now: datetime = NOW) -> DataFrame:
-    """Run the bucket through a store client, pulling by days and pushing points; one status row each."""
+    """Run the bucket through a store client, pulling time ranges and pushing points; one status row each."""
     store = FolderStore(bucket_path, scratch_path(spark, "inbox"))
-    transfer = Transfer(step="1day", connections=spark.sparkContext.defaultParallelism)
-    return outcome_table(spark, sync_bucket(store, empty_outputs(spark), now, transfer=transfer))
+    return outcome_table(spark, sync_bucket(store, empty_outputs(spark), now))
 
 
 def cpu_archive_and_downsample(spark: SparkSession, bucket_path: str, now: datetime = NOW) -> DataFrame:

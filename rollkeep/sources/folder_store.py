@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -15,6 +15,7 @@ import pyarrow.dataset as ds
 from pyarrow.fs import FileSystem
 
 from rollkeep.sources.bucket import CATALOG_TABLE, table_file
+from rollkeep.sources.remote import Extent
 
 
 def _open(path: str) -> tuple[FileSystem, str]:
@@ -38,19 +39,19 @@ class FolderStore:
     def schema(self, measurement: str) -> pa.Schema:
         return pa.unify_schemas([file.physical_schema for file in self._dataset(measurement).get_fragments()])
 
-    def time_range(self, measurement: str) -> tuple[datetime, datetime] | None:
+    def extent(self, measurement: str) -> Extent | None:
         """Taken from the files' statistics; only a row group without any is read."""
-        edges = []
-        for file in self._dataset(measurement).get_fragments():
+        files, edges = self._dataset(measurement), []
+        for file in files.get_fragments():
             for part in file.split_by_row_group():
                 bounds = (part.row_groups[0].statistics or {}).get("time")
                 edges += (bounds or pc.min_max(part.to_table(columns=["time"])["time"]).as_py()).values()
         edges = [edge for edge in edges if edge is not None]
-        return (min(edges), max(edges)) if edges else None
+        return Extent(min(edges), max(edges), files.count_rows()) if edges else None
 
-    def read(self, measurement: str, schema: pa.Schema, start: datetime, end: datetime) -> pa.Table:
+    def read(self, measurement: str, schema: pa.Schema, start: datetime, end: datetime) -> Iterator[pa.RecordBatch]:
         time = pc.field("time")
-        return self._dataset(measurement, schema).to_table(filter=(time >= start) & (time < end))
+        return self._dataset(measurement, schema).to_batches(filter=(time >= start) & (time < end))
 
     def write(self, lines: Sequence[str]) -> None:
         """One file per batch, named by its content, so a batch that is sent again leaves one file."""

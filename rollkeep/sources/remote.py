@@ -7,22 +7,32 @@ fetched as many short time ranges, side by side.
 from __future__ import annotations
 
 import logging
+import math
 import time
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from typing import Protocol, TypeVar
+from itertools import chain
+from typing import NamedTuple, Protocol, TypeVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rollkeep.functions.clock import Duration, duration
+from rollkeep.functions.clock import MICROSECOND
 
 Result = TypeVar("Result")
 
 
+class Extent(NamedTuple):
+    """Two times between which, ends included, all rows lie, and roughly how many rows there are."""
+
+    first: datetime
+    last: datetime
+    rows: int
+
+
 class StoreClient(Protocol):
     """A connection to one bucket of a store. It is pickled to the executors, so connect lazily.
 
@@ -36,10 +46,10 @@ class StoreClient(Protocol):
     def schema(self, measurement: str) -> pa.Schema:
         """All columns of the measurement, with ``time`` in microseconds or as int64 nanoseconds."""
 
-    def time_range(self, measurement: str) -> tuple[datetime, datetime] | None:
-        """Two times between which, ends included, all rows lie; None if there are no rows."""
+    def extent(self, measurement: str) -> Extent | None:
+        """Where the measurement's rows lie, or None if it has none."""
 
-    def read(self, measurement: str, schema: pa.Schema, start: datetime, end: datetime) -> pa.Table:
+    def read(self, measurement: str, schema: pa.Schema, start: datetime, end: datetime) -> Iterable[pa.RecordBatch]:
         """The rows with ``start <= time < end`` in exactly this schema, even if fields were added since."""
 
     def write(self, lines: Sequence[str]) -> None:
@@ -51,14 +61,14 @@ class Transfer:
     """How hard a job may press the store.
 
     Attributes:
-        step: The time range of one read. Choose it so that a range's rows fit in a task's memory.
+        rows_per_read: How many rows the time range of one read should hold on average.
         connections: The most tasks that talk to the store at once, per measurement.
         batch_lines: The most points in one write.
         attempts: How often a request is tried before its task fails, and Spark retries the task.
         pause_seconds: The pause after the first failure; it doubles after each further one.
     """
 
-    step: Duration = "1h"
+    rows_per_read: int = 100_000
     connections: int = 32
     batch_lines: int = 5000
     attempts: int = 3
@@ -78,19 +88,31 @@ def pull(spark: SparkSession, store: StoreClient, measurement: str, transfer: Tr
     """All rows of a measurement. Every action on the result reads the store again."""
     fields = pa.schema(field.with_nullable(True) for field in transfer.call(store.schema, measurement))
     schema = from_arrow_schema(fields, prefer_timestamp_ntz=True)
-    span = transfer.call(store.time_range, measurement)
-    if span is None:
+    extent = transfer.call(store.extent, measurement)
+    if extent is None:
         return spark.createDataFrame([], schema)
-    first, step = span[0], duration(transfer.step)
-    ranges = (span[1] - first) // step + 1
+    ranges = math.ceil(max(extent.rows, 1) / transfer.rows_per_read)
+    step, tasks = (extent.last - extent.first) // ranges + MICROSECOND, min(ranges, transfer.connections)
+
+    def read_range(start: datetime) -> Iterable[pa.RecordBatch]:
+        """Hold rows back until the range is complete, so that reading it again doubles none.
+
+        A range with far more rows than its share streams on instead, and a failure then costs the task.
+        """
+        batches = iter(store.read(measurement, fields, start, start + step))
+        held, room = [], 10 * transfer.rows_per_read
+        while room > 0 and (batch := next(batches, None)) is not None:
+            held.append(batch)
+            room -= len(batch)
+        return chain(held, batches)
 
-    def fetch(numbers: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in numbers:
-            for number in batch["id"].to_pylist():
-                start = first + number * step
-                yield from transfer.call(store.read, measurement, fields, start, start + step).to_batches()
+    def fetch(task_ids: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Tasks take turns along the time axis, so they share a busy day.
+        for task in chain.from_iterable(batch["id"].to_pylist() for batch in task_ids):
+            for number in range(task, ranges, tasks):
+                yield from transfer.call(read_range, extent.first + number * step)
 
-    return spark.range(ranges, numPartitions=min(ranges, transfer.connections)).mapInArrow(fetch, schema)
+    return spark.range(tasks, numPartitions=tasks).mapInArrow(fetch, schema)
 
 
 def push(points: DataFrame, store: StoreClient, transfer: Transfer = Transfer()) -> int:
@@ -102,5 +124,5 @@ def push(points: DataFrame, store: StoreClient, transfer: Transfer = Transfer())
                 transfer.call(store.write, batch["line"].slice(offset, transfer.batch_lines).to_pylist())
             yield pa.record_batch({"points": [batch.num_rows]})
 
-    sent = points.select("line").repartition(transfer.connections, "line").mapInArrow(send, "points bigint")
+    sent = points.select("line").coalesce(transfer.connections).mapInArrow(send, "points bigint")
     return sent.agg(F.zeroifnull(F.sum("points"))).first()[0]

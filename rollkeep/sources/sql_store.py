@@ -5,8 +5,8 @@ from __future__ import annotations
 import gzip
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Mapping, Sequence
-from contextlib import closing
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from http import HTTPStatus
@@ -15,6 +15,8 @@ from typing import Any
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from rollkeep.sources.remote import Extent
+
 
 def _identifier(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
@@ -36,17 +38,22 @@ class SqlStore:
     headers: Callable[[], Mapping[str, str]] = dict
     timeout_seconds: float = 60.0
 
-    def _fetch(self, sql: str) -> pa.Table:
+    @contextmanager
+    def _result(self, sql: str) -> Iterator[pa.RecordBatchReader]:
         try:
             with closing(self.connect()) as connection, closing(connection.cursor()) as cursor:
                 cursor.execute(sql)
-                return cursor.to_arrow_table() if hasattr(cursor, "to_arrow_table") else cursor.fetch_arrow_table()
+                yield cursor.to_arrow_reader() if hasattr(cursor, "to_arrow_reader") else cursor.fetch_record_batch()
         except Exception as error:
             # Every DB-API module has its own class of this name for lost connections and the like.
             if any(kind.__name__ == "OperationalError" for kind in type(error).__mro__):
                 raise ConnectionError(str(error)) from error
             raise
 
+    def _fetch(self, sql: str) -> pa.Table:
+        with self._result(sql) as batches:
+            return batches.read_all()
+
     def catalog(self) -> pa.Table:
         return self._fetch("SELECT table_schema AS db_schema_name, table_name FROM information_schema.tables")
 
@@ -57,15 +64,16 @@ class SqlStore:
 
         return pa.schema(map(for_spark, self._fetch(f"SELECT * FROM {_identifier(measurement)} LIMIT 0").schema))
 
-    def time_range(self, measurement: str) -> tuple[datetime, datetime] | None:
-        edges = self._fetch(f'SELECT min("time"), max("time") FROM {_identifier(measurement)}')
+    def extent(self, measurement: str) -> Extent | None:
+        *edges, rows = self._fetch(f'SELECT min("time"), max("time"), count(*) FROM {_identifier(measurement)}').columns
         first, last = (pc.floor_temporal(edge[0], unit="second").cast(pa.timestamp("us")).as_py() for edge in edges)
-        return None if first is None else (first, last + timedelta(seconds=1))
+        return None if first is None else Extent(first, last + timedelta(seconds=1), rows[0].as_py())
 
-    def read(self, measurement: str, schema: pa.Schema, start: datetime, end: datetime) -> pa.Table:
+    def read(self, measurement: str, schema: pa.Schema, start: datetime, end: datetime) -> Iterator[pa.RecordBatch]:
         names = ", ".join(map(_identifier, schema.names))
         in_range = f""""time" >= TIMESTAMP '{start.isoformat()}' AND "time" < TIMESTAMP '{end.isoformat()}'"""
-        return self._fetch(f"SELECT {names} FROM {_identifier(measurement)} WHERE {in_range}").cast(schema)
+        with self._result(f"SELECT {names} FROM {_identifier(measurement)} WHERE {in_range}") as batches:
+            yield from (batch.cast(schema) for batch in batches)
 
     def write(self, lines: Sequence[str]) -> None:
         headers = {"Content-Type": "text/plain; charset=utf-8", "Content-Encoding": "gzip", **self.headers()}

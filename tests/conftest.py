@@ -9,9 +9,9 @@ from tests.awkward import write_awkward_bucket, write_empty_bucket
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with daylight saving time, which no result may depend on."""
+    """A session that retries a failed task, in a zone with daylight saving time that must not matter."""
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",

@@ -16,7 +16,7 @@ from rollkeep.sources.remote import Transfer, pull
 from rollkeep.sources.sql_store import SqlStore
 from tests.helpers import NOW, assert_same_rows, at, data_files
 
-HASTY = Transfer(step="10min", connections=3, batch_lines=2, pause_seconds=0)
+HASTY = Transfer(rows_per_read=2, connections=3, batch_lines=2, pause_seconds=0)
 
 
 @pytest.fixture
@@ -38,6 +38,12 @@ def test_time_ranges_cover_every_row_once(spark, export, measurement):
     assert_same_rows(pulled, pq.read_table(export / f"{measurement}.parquet"))
 
 
+def test_a_range_far_above_its_share_still_arrives_whole(spark, export):
+    burst = pa.table({"time": [at(0)] * 200 + [at(60)], "host": list(map(str, range(201)))})
+    pq.write_table(burst, export / "burst.parquet", row_group_size=8)
+    assert_same_rows(pull(spark, FolderStore(str(export), "unused"), "burst", HASTY), burst)
+
+
 def test_exported_files_may_differ_in_their_columns_and_nulls(spark, export):
     (export / "mem.parquet").mkdir()
     strict = pa.schema([("time", pa.timestamp("us")), pa.field("host", pa.string(), nullable=False)])
@@ -83,8 +89,8 @@ def test_a_sync_gets_through_when_every_request_fails_once(export, outputs, tmp_
                 raise ConnectionResetError
 
         def read(self, *request):
+            yield from super().read(*request)
             self.fail_once(*request)
-            return super().read(*request)
 
         def write(self, lines):
             super().write(lines)

@@ -3,12 +3,14 @@
 import re
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from rollkeep import Bucket, Policy, thin
+from rollkeep import Bucket, Policy, Table, thin
+from rollkeep.operators.ranking import exact_percentile
 from rollkeep.queries import audits, insights, rollups, samples, writes
 from rollkeep.scratch import materialized, scratch_path
-from rollkeep.sinks.snapshot import in_order
+from rollkeep.sinks.snapshot import in_order, write_snapshot
 from rollkeep.sources.write_log import read_points, tag
 from tests.helpers import NOW, data_files, settings
 
@@ -16,6 +18,7 @@ from tests.helpers import NOW, data_files, settings
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
@@ -79,7 +82,29 @@ def test_clones_on_one_instant_are_thinned_and_sorted_by_many_tasks(spark):
         assert largest_share(in_order(thin(rows), ["host", "time"])) < 0.1
 
 
-def test_working_data_goes_to_the_shared_folder_and_is_cleaned_up(spark, tmp_path):
+def test_a_hot_group_is_split_on_the_way_to_its_exact_percentile(spark, capsys):
+    values = spark.range(0, 300_000, 1, 24).selectExpr("if(id % 3 = 0, 0, id % 1000) AS host", "hash(id) / 1 AS value")
+    with settings(spark, AS_IF_LARGE):
+        percentiles = exact_percentile(values, ["host"], 95)
+        assert len(percentiles.collect()) == 1000
+        assert "skew=true" in plan_of(percentiles, capsys)
+
+
+def test_counts_and_rows_stay_exact_when_every_task_fails_midway_once(spark, tmp_path):
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("this attempt is made to fail")
+
+    rows = spark.range(0, 60_000, 1, 3).selectExpr("TIMESTAMP_NTZ '2024-01-10' + INTERVAL 5 SECOND * id AS time")
+    flaky, table = rows.mapInArrow(fail_first_attempt, rows.schema), Table(spark, str(tmp_path / "table"))
+    snapshot = write_snapshot(flaky, str(tmp_path / "snapshot"))
+    assert snapshot.rows == snapshot.read().count() == 60_000
+    assert [table.merge(flaky, lambda stored, new: stored.union(new)) for _ in range(2)] == [60_000, 60_000]
+    assert table.read().count() == 120_000
+
+
+def test_working_data_goes_to_the_shared_folder_and_is_cleaned_up(spark):
     assert scratch_path(spark, "anything").startswith(spark.conf.get("spark.checkpoint.dir"))
     before = data_files(spark.conf.get("spark.checkpoint.dir"))
     with materialized(spark.range(5), "numbers") as numbers:

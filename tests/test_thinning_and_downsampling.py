@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rollkeep import Policy, downsample, retain, thin
-from rollkeep.operators.thinning import one_per_instant
+from rollkeep.operators.thinning import thin_to_one
 from tests.brute_force import thinned
 from tests.helpers import NOW, assert_same_rows, at, frame, rows_of
 
@@ -92,10 +92,10 @@ def test_extremes_keep_every_digit_of_unsigned_counters(spark):
 
 
 def test_the_row_kept_for_an_instant_is_whole_and_ignores_order(spark):
-    rows = [(at(), "a", "x", None), (at(), "a", None, "z"), (at(), "a", "w", "y")]
+    rows = [(at(), "a", "x", None), (at(), "a", None, "z"), (at(), "a", "w", "y"), (at(), None, "z", "z")]
     for ordered in (rows, rows[::-1]):
         samples = frame(spark, "time timestamp_ntz, host string, one string, two string", ordered)
-        assert rows_of(one_per_instant(samples)) == [("a", at(), "x", None)]
+        assert rows_of(thin_to_one(samples)) == [("a", at(), "x", None)]
 
 
 @pytest.mark.parametrize(
