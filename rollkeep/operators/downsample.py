@@ -11,6 +11,7 @@ from rollkeep.functions.clock import Duration, bin_start, bin_width
 from rollkeep.functions.values import all_set, any_of, column, columns, finite, present
 from rollkeep.operators.schema import BY_HOST, aggregated_fields
 
+# The width of a rollup bin, unless a job says otherwise.
 WIDTH = "10min"
 
 # Means are doubles whatever the field's type; extremes keep the type, and so every digit.

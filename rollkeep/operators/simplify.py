@@ -24,41 +24,80 @@ from rollkeep.session import union_all
 
 # Distances this close count as equal, so that floating-point error never decides what is kept.
 _EPSILON = 1e-9
+_BLOCK = 256
 _PIECE = ["series", "_piece"]
 
 
+def _unroll(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every number of the ranges from ``first`` to ``last``, and which range it is from."""
+    sizes = last - first + 1
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    return np.arange(len(owner)) + (first - (np.cumsum(sizes) - sizes))[owner], owner
+
+
+def _peaks(amounts: np.ndarray, owner: np.ndarray, slack: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each owner's greatest amount, and the index of its first one within ``slack`` of that."""
+    starts = np.flatnonzero(np.diff(owner, prepend=-1))
+    greatest = np.maximum.reduceat(amounts, starts)
+    tied = np.flatnonzero(~(amounts < greatest[owner] - slack))
+    return greatest, tied[np.searchsorted(tied, starts)]
+
+
+def _farthest(
+    times: np.ndarray, values: np.ndarray, extremes: np.ndarray, left: np.ndarray, right: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The distance and position of the point farthest from the line of each stretch.
+
+    A noisy curve sheds only a few points per split, so measuring them all each time would take
+    quadratic time. A block's lowest and highest point, its ``extremes``, rule most blocks out.
+    """
+    slope = (values[right] - values[left]) / (times[right] - times[left])
+
+    def line(positions: np.ndarray, stretch: np.ndarray) -> np.ndarray:
+        return values[left][stretch] + slope[stretch] * (times[positions] - times[left][stretch])
+
+    blocks, stretch = _unroll((left + 1) // _BLOCK, (right - 1) // _BLOCK)
+    ends = np.clip([blocks * _BLOCK, (blocks + 1) * _BLOCK - 1], left[stretch] + 1, right[stretch] - 1)
+    (lowest, highest), heights = values[extremes[:, blocks]], line(ends, stretch)
+    at_most = np.maximum(highest - heights.min(axis=0), heights.max(axis=0) - lowest)
+    probes = np.clip(extremes[:, blocks], *ends)
+    reached, reached_in = _peaks(np.abs(values[probes] - line(probes, stretch)).max(axis=0), stretch, 0)
+    may_tie = ~(at_most < reached[stretch] - _EPSILON) & (blocks <= blocks[reached_in][stretch])
+    searched = (at_most > reached[stretch]) | may_tie
+
+    positions, block = _unroll(*ends[:, searched])
+    stretch = stretch[searched][block]
+    distance, index = _peaks(np.abs(values[positions] - line(positions, stretch)), stretch, _EPSILON)
+    return distance, positions[index]
+
+
 def _needed(times: np.ndarray, values: np.ndarray, edges: np.ndarray, tolerance: float) -> np.ndarray:
     """Which points to keep of the pieces between ``edges``. All open stretches are split in each step."""
+    in_blocks = np.pad(values, (0, -len(values) % _BLOCK), "edge").reshape(-1, _BLOCK)
+    extremes = np.array([in_blocks.argmin(axis=1), in_blocks.argmax(axis=1)]) + np.arange(0, len(values), _BLOCK)
     left, right = edges[:-1], edges[1:] - 1
     keep = np.zeros(len(times), bool)
     keep[left] = keep[right] = True
     while (is_open := right > left + 1).any():
         left, right = left[is_open], right[is_open]
-        sizes = right - left - 1
-        starts = np.cumsum(sizes) - sizes
-        inner = np.arange(sizes.sum()) + np.repeat(left + 1 - starts, sizes)
-        slope = (values[right] - values[left]) / (times[right] - times[left])
-        rise = np.repeat(slope, sizes) * (times[inner] - np.repeat(times[left], sizes))
-        distance = np.abs(values[inner] - np.repeat(values[left], sizes) - rise)
-        farthest = np.maximum.reduceat(distance, starts)
-        splits = farthest > tolerance + _EPSILON
-        tied = np.flatnonzero(distance >= np.repeat(farthest - _EPSILON, sizes))
-        pivots = inner[tied[np.searchsorted(tied, starts[splits])]]
+        distance, farthest = _farthest(times, values, extremes, left, right)
+        splits = distance > tolerance + _EPSILON
+        pivots = farthest[splits]
         keep[pivots] = True
         left, right = np.concatenate([left[splits], pivots]), np.concatenate([pivots, right[splits]])
     return keep
 
 
-def _with_facts(points: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
-    """Join one row per piece. Once those are saved, Spark broadcasts them if small, and else splits hot pieces."""
-    return points.join(materialize(facts, "piece-facts"), _PIECE, how)
-
-
-def _split_once(points: DataFrame, tolerance: float) -> DataFrame:
+def _split_once(points: DataFrame, tolerance: float, scratch: ExitStack) -> DataFrame:
     """Cut each piece in two at its farthest point, or down to its ends if it is straight enough.
 
     The cut point opens the later piece, and the earlier piece borrows it as its end.
     """
+
+    def with_facts(rows: DataFrame, per_piece: DataFrame, how: str = "inner") -> DataFrame:
+        # Once the facts are saved, Spark broadcasts them if they are small, and else splits hot pieces.
+        return rows.join(scratch.enter_context(materialized(per_piece, "piece-facts")), _PIECE, how)
+
     time, value = F.col("time"), F.col("value").cast("double")
     ends = points.groupBy(*_PIECE).agg(
         F.min(time).alias("start"),
@@ -68,10 +107,10 @@ def _split_once(points: DataFrame, tolerance: float) -> DataFrame:
     )
     share = micros_between(F.col("start"), time) / micros_between(F.col("start"), F.col("end"))
     line = F.col("start_value") + (F.col("end_value") - F.col("start_value")) * share
-    measured = _with_facts(points, ends).withColumn("distance", F.abs(value - line))
+    measured = with_facts(points, ends).withColumn("distance", F.abs(value - line))
     farthest = measured.groupBy(*_PIECE).agg(F.max("distance").alias("farthest"))
     pivots = (
-        _with_facts(measured, farthest.where(F.col("farthest") > tolerance + _EPSILON))
+        with_facts(measured, farthest.where(F.col("farthest") > tolerance + _EPSILON))
         .where(F.col("distance") >= F.col("farthest") - _EPSILON)
         .groupBy(*_PIECE)
         .agg(F.min(time).alias("pivot"))
@@ -86,20 +125,24 @@ def _split_once(points: DataFrame, tolerance: float) -> DataFrame:
         .when(time > pivot, F.array(moves))
         .otherwise(F.array(lent, moves))
     )
-    return _with_facts(measured, pivots, "left").select("series", "time", "value", F.inline(places))
+    return with_facts(measured, pivots, "left").select("series", "time", "value", F.inline(places))
 
 
 def _cut_to_size(points: DataFrame, keys: Sequence[str], tolerance: float, max_points: int) -> DataFrame:
     """Split pieces until none has more than ``max_points``."""
     # A struct of the keys joins as one value, nulls included.
-    remaining = materialize(points.withColumn("series", F.struct(*columns(keys))).drop(*keys), "curves")
-    finished = []
-    while True:
-        too_long = materialize(remaining.groupBy(*_PIECE).count().where(F.col("count") > max_points), "piece-facts")
-        if too_long.isEmpty():
-            return union_all([*finished, remaining]).select("series.*", "time", "value", "_piece", "_borrowed")
-        finished.append(materialize(remaining.join(too_long, _PIECE, "left_anti"), "pieces"))
-        remaining = materialize(_split_once(remaining.join(too_long, _PIECE, "left_semi"), tolerance), "curves")
+    remaining, finished = points.withColumn("series", F.struct(*columns(keys))).drop(*keys), []
+    with ExitStack() as scratch:
+        while True:
+            # The last step's working data goes as soon as its result is saved.
+            with scratch.pop_all():
+                remaining = scratch.enter_context(materialized(remaining, "curves"))
+            sizes = scratch.enter_context(materialized(remaining.groupBy(*_PIECE).count(), "piece-facts"))
+            too_long = sizes.where(F.col("count") > max_points)
+            finished.append(materialize(remaining.join(too_long, _PIECE, "left_anti"), "pieces"))
+            if too_long.isEmpty():
+                return union_all(finished).select("series.*", "time", "value", "_piece", "_borrowed")
+            remaining = _split_once(remaining.join(too_long, _PIECE, "left_semi"), tolerance, scratch)
 
 
 def simplify(values: DataFrame, keys: Sequence[str], tolerance: float, max_points: int = 5_000_000) -> DataFrame:

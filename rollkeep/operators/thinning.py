@@ -17,6 +17,7 @@ from rollkeep.functions.clock import Duration, bin_start, bin_width
 from rollkeep.functions.values import all_set, columns
 from rollkeep.operators.schema import BY_HOST
 
+# The span of time of which a series keeps only its latest samples, unless a job says otherwise.
 GRAIN = "1min"
 
 

@@ -1,4 +1,4 @@
-"""Reports on a bucket's stored tables: their columns, their rollups, and how small their backups could be."""
+"""Reports on a bucket's stored tables: their sizes, columns and rollups, and how small their backups could be."""
 
 from __future__ import annotations
 
@@ -18,10 +18,36 @@ from rollkeep.scratch import materialized, work_folder
 from rollkeep.session import side_by_side, summary_frame, union_all
 from rollkeep.sinks.outputs import Outputs
 from rollkeep.sinks.snapshot import in_order
+from rollkeep.sources.bucket import EXCLUDED, Bucket, is_processed, user_tables
 
 CODECS = ("uncompressed", "snappy", "gzip", "zstd")
 
 
+def take_inventory(bucket: Bucket, exclude: str | None = EXCLUDED) -> DataFrame:
+    """Every user table of the catalog: whether a run takes it up, and its bytes, rows and time range.
+
+    The last three are null for a table that is listed but not stored.
+    """
+    listed = user_tables(bucket.catalog())
+    stored = sorted(set(bucket.stored_tables()) & {name for (name,) in listed.collect()})
+
+    def extent(name: str) -> DataFrame:
+        rows = bucket.read(name)
+        time = event_time(rows) if is_measurement(rows.schema, keys=()) else F.lit(None).cast("timestamp_ntz")
+        return rows.agg(
+            F.lit(name).alias("table_name"),
+            F.lit(bucket.location(name).size()).alias("stored_bytes"),
+            F.count("*").alias("stored_rows"),
+            F.min(time).alias("first_time"),
+            F.max(time).alias("last_time"),
+        )
+
+    ddl = "table_name string, stored_bytes long, stored_rows long, first_time timestamp_ntz, last_time timestamp_ntz"
+    extents = union_all([summary_frame(bucket.spark, [], ddl), *side_by_side(bucket.spark, extent, stored)])
+    tables = listed.withColumn("processed", is_processed(F.col("table_name"), exclude))
+    return tables.join(extents, "table_name", "left")
+
+
 def describe_columns(spark: SparkSession, tables: Mapping[str, DataFrame], keys: Sequence[str] = BY_HOST) -> DataFrame:
     """Every column's position and role, and whether a run would average it. No row is read."""
     described = []
@@ -71,14 +97,14 @@ def compare_layouts(
     A measurement is thinned once and sorted once per order. Trial copies go as soon as they are measured.
     """
 
-    def size_under(rows: DataFrame, codec: str) -> int:
-        with work_folder(spark, "layout") as folder:
-            rows.write.parquet(folder.path, compression=codec)
-            return folder.size()
-
     def sizes_in(rows: DataFrame, order: Sequence[str]) -> list[int]:
-        with materialized(in_order(rows, order), "ordered") as ordered:
-            return [size_under(ordered, codec) for codec in codecs]
+        with work_folder(spark, "layouts") as folder:
+            first, *others = codecs
+            in_order(rows, order).write.parquet((folder / first).path, compression=first)
+            ordered = spark.read.schema(rows.schema).parquet((folder / first).path)
+            for codec in others:
+                ordered.write.parquet((folder / codec).path, compression=codec)
+            return [(folder / codec).size() for codec in codecs]
 
     def study(measurement: str) -> list[dict[str, object]]:
         with materialized(policy.thin(tables[measurement]), "thinned") as thinned:

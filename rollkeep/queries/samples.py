@@ -13,7 +13,7 @@ from rollkeep.operators.retention import retain
 from rollkeep.operators.schema import BY_HOST
 from rollkeep.operators.simplify import simplify
 from rollkeep.operators.thinning import earliest_thinned, latest_times, thin
-from rollkeep.plans.inspection import describe_columns
+from rollkeep.plans.inspection import describe_columns, take_inventory
 from rollkeep.queries.telemetry import BY_INSTANCE, NOW, RAW_MEASUREMENTS, USER_TIME, read, read_hosted
 from rollkeep.sources.bucket import Bucket, discover
 
@@ -23,6 +23,11 @@ def discover_measurements(spark: SparkSession, bucket_path: str) -> DataFrame:
     return discover(Bucket(spark, bucket_path).catalog())
 
 
+def bucket_inventory(spark: SparkSession, bucket_path: str) -> DataFrame:
+    """The size and time range of every user table, which shows before a run what it faces and what is gone."""
+    return take_inventory(Bucket(spark, bucket_path))
+
+
 def measurement_columns(spark: SparkSession, bucket_path: str) -> DataFrame:
     """The columns of every raw measurement, and which of them a run would average."""
     return describe_columns(spark, Bucket(spark, bucket_path).read_all(RAW_MEASUREMENTS))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rollkeep.functions.clock import day_of, epoch_nanos
 from rollkeep.functions.line_format import series_text
 from rollkeep.operators.downsample import by_bin
-from rollkeep.operators.retention import cutoff
+from rollkeep.operators.retention import HORIZON, cutoff
 from rollkeep.operators.schema import BY_HOST
 from rollkeep.operators.thinning import GRAIN
 from rollkeep.plans.incremental import IncrementalArchive, split_into_loads
@@ -71,11 +71,11 @@ def rollup_backfill(spark: SparkSession, bucket_path: str, now: datetime = NOW)
     return backfill(backup.read(), target_of("win_cpu", outputs), until=cutoff(now))
 
 
-def retention_purge(spark: SparkSession, bucket_path: str, now: datetime = NOW) -> DataFrame:
+def retention_purge(spark: SparkSession, bucket_path: str, now: datetime = NOW, horizon: str = HORIZON) -> DataFrame:
     """What is left of a stored copy of the memory samples once the expired ones are purged."""
     table = Table(spark, scratch_path(spark, "win_mem"))
     table.create(read(spark, bucket_path, "win_mem"))
-    purge_expired(table, now)
+    purge_expired(table, now, horizon)
     return table.read()
 
 

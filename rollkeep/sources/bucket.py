@@ -37,11 +37,14 @@ def is_processed(name: Column, exclude: str | None = EXCLUDED) -> Column:
     return is_input & ~name.rlike(exclude) if exclude else is_input
 
 
+def user_tables(catalog: DataFrame) -> DataFrame:
+    """The distinct ``table_name`` of a catalog's user tables."""
+    return catalog.where(F.col("db_schema_name") == USER_SCHEMA).select("table_name").distinct()
+
+
 def discover(catalog: DataFrame, exclude: str | None = EXCLUDED) -> DataFrame:
-    """The distinct user tables of a catalog that a run takes up, as ``Measurement``."""
-    name = F.col("table_name")
-    tables = catalog.where((F.col("db_schema_name") == USER_SCHEMA) & is_processed(name, exclude))
-    return tables.select(name.alias("Measurement")).distinct()
+    """The user tables of a catalog that a run takes up, as ``Measurement``."""
+    return user_tables(catalog).where(is_processed(F.col("table_name"), exclude)).toDF("Measurement")
 
 
 def measurement_names(catalog: DataFrame, exclude: str | None = EXCLUDED) -> list[str]:

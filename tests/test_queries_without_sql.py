@@ -4,6 +4,7 @@ import bisect
 import math
 from collections import Counter
 from datetime import datetime, timedelta
+from os.path import getsize
 
 import numpy as np
 import pyarrow as pa
@@ -102,6 +103,16 @@ def test_passthrough_keeps_one_whole_row_per_host_and_time(spark, bucket_path):
     assert is_drawn_from(written, candidates)
 
 
+def test_the_inventory_tells_stored_tables_from_dropped_ones(spark, bucket_path):
+    tables = {row[0]: row[1:] for row in rows_of(samples.bucket_inventory(spark, bucket_path))}
+    assert {name for name, facts in tables.items() if facts[0]} == FAILING | set(BACKED_UP)
+    for name in (*RAW_MEASUREMENTS, "win_cpu_mean_downsampled"):
+        file = f"{bucket_path}/{name}.parquet"
+        times = pq.read_table(file)["time"].to_pylist()
+        assert tables.pop(name)[1:] == (getsize(file), len(times), min(times, default=None), max(times, default=None))
+    assert {facts[1:] for facts in tables.values()} == {(None, None, None, None)}
+
+
 def test_columns_are_described_from_their_types(spark, sample_bucket):
     described = {row[:2]: row[2:] for row in rows_of(samples.measurement_columns(spark, sample_bucket))}
     assert len(described) == sum(len(pq.read_schema(f"{sample_bucket}/{name}.parquet")) for name in RAW_MEASUREMENTS)

@@ -61,6 +61,18 @@ def test_cutting_long_curves_first_changes_nothing(spark, max_points):
         assert_same_rows(simplify(as_frame(spark, series, "double"), HOST, 5, max_points), expected)
 
 
+def test_long_noisy_curves_with_many_ties_equal_brute_force(spark):
+    chance = random.Random(6)
+    shapes = {
+        "saturating": lambda: min(max(chance.gauss(50, 25), 0.0), 100.0),
+        "coarse": lambda: chance.choice([0.0, 5.0, 5.0, 10.0]),
+        "rare spikes": lambda: 100.0 * (chance.random() < 0.002) + chance.random() * 1e-10,
+    }
+    series = {name: [(at(seconds=step), value()) for step in range(4000)] for name, value in shapes.items()}
+    expected = [(host, *point) for host, points in series.items() for point in simplified(points, 5)]
+    assert_same_rows(simplify(as_frame(spark, series, "double"), HOST, 5), expected)
+
+
 @pytest.mark.parametrize("chunk", ["1min", "1h", "1day"])
 def test_runs_are_the_same_for_any_chunk(spark, chunk):
     chance = random.Random(3)
