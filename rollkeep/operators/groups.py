@@ -48,5 +48,5 @@ def map_groups(
         for groups in _whole_groups(batches, keys):
             yield from work(groups, _edges(groups, keys)).to_batches()
 
-    ordered = rows.repartition(*columns(keys)).sortWithinPartitions(*columns([*keys, *order]))
+    ordered = rows.repartition(*columns(keys)).sortWithinPartitions(*columns(dict.fromkeys([*keys, *order])))
     return ordered.mapInArrow(run, schema.toNullable())

@@ -9,6 +9,7 @@ is first cut at its kept points with aggregates and joins, and each piece is fin
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from rollkeep.functions.clock import DAY, bin_start, micros_between
 from rollkeep.functions.values import columns
 from rollkeep.operators.downsample import by_bin, readings
 from rollkeep.operators.groups import map_groups
-from rollkeep.scratch import materialize
+from rollkeep.scratch import materialize, materialized
 from rollkeep.session import union_all
 
 # Distances this close count as equal, so that floating-point error never decides what is kept.
