@@ -44,7 +44,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> int:
     outcomes = run_bucket(source, outputs, args.now, args.policy, args.exclude, args.run_id)
     for outcome in outcomes:
         _print(**asdict(outcome))
-    return int(args.strict and any(outcome.status == "failed" for outcome in outcomes))
+    return int(any(outcome.unfinished or args.strict and outcome.status == "failed" for outcome in outcomes))
 
 
 def _backup(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -135,7 +135,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--no-backup", dest="backup", action="store_false", help="downsample only")
     run.add_argument("--no-passthrough", dest="passthrough", action="store_false", help="skip tables without numbers")
     run.add_argument("--run-id", help="a restart under the same id skips the measurements that are done")
-    run.add_argument("--strict", action="store_true", help="exit with 1 if a measurement failed")
+    run.add_argument("--strict", action="store_true", help="exit with 1 for absent and unfit tables too")
     command("backup", _backup, source, _run_options(), exclude)
     command("verify", _verify, source, measurement, to, _run_options())
     command("backfill", _backfill, measurement, _run_options())

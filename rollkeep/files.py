@@ -62,28 +62,34 @@ class Location:
             stream.close()
 
     def touch(self) -> None:
-        self._fs.create(self._path).close()
+        self._put(self._path, b"")
 
     def write_text(self, text: str) -> None:
         """Write a small file so that a reader sees its old or its new content, never a part."""
+        uri, settings = self._fs.getUri(), self._fs.getConf()
+        if not settings.get(f"fs.AbstractFileSystem.{uri.getScheme()}.impl"):
+            # Only a file context can rename onto an existing file. The connectors without one are
+            # those of object stores, where an upload is all or nothing by itself.
+            self._put(self._path, text.encode())
+            return
         draft = self._class("Path")(self._path.getParent(), f"_{uuid.uuid4().hex}.draft")
-        stream = self._fs.create(draft)
+        self._put(draft, text.encode())
+        if self.exists() or not self._fs.rename(draft, self._path):
+            rename = self._class("Options$Rename")
+            options = self.spark.sparkContext._gateway.new_array(rename, 1)
+            options[0] = rename.OVERWRITE
+            self._class("FileContext").getFileContext(uri, settings).rename(draft, self._path, options)
+
+    def _put(self, path, content: bytes) -> None:
+        stream = self._fs.create(path)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
-        if not self.exists() and self._fs.rename(draft, self._path):
-            return
-        # Only a file context can rename onto an existing file.
-        rename = self._class("Options$Rename")
-        options = self.spark.sparkContext._gateway.new_array(rename, 1)
-        options[0] = rename.OVERWRITE
-        context = self._class("FileContext").getFileContext(self._fs.getUri(), self._fs.getConf())
-        context.rename(draft, self._path, options)
 
 
 class WorkFolder:
-    """A new folder with a random name. Its maker may discard it; nothing else is ever deleted."""
+    """A new folder with a random name. It is the only kind of path that can be discarded, and only by its maker."""
 
     def __init__(self, parent: Location, purpose: str):
         self.name = f"{purpose}-{uuid.uuid4().hex}"

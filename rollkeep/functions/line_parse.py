@@ -15,20 +15,21 @@ from pyspark.sql import functions as F
 from rollkeep.functions.line_format import UNSIGNED
 from rollkeep.functions.values import columns
 
-# The grammar. Every repetition is possessive, so matching takes linear time and constant stack
-# however long a line is.
-_NAME = r"(?:[^\\, =\n\r]++|\\[\\, =]?+)++"
-_STRING = r'"(?:[^"\\\n\r]++|\\["\\]?+)*+"'
-_INTEGER = r"-?[0-9]++i"
-_UNSIGNED = r"[0-9]++u"
-_FLOAT = r"-?[0-9]++(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+# The grammar. Every repeated group is possessive, so matching takes linear time and constant stack
+# however long a line is. Character classes stay greedy, which Java runs in a much tighter loop.
+_NAME = r"(?:[^\\, =\n\r]+|\\[\\, =]?)++"
+_STRING = r'"(?:[^"\\\n\r]+|\\["\\]?)*+"'
+_INTEGER = r"-?[0-9]+i"
+_UNSIGNED = r"[0-9]+u"
+_FLOAT = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 _BOOLEAN = r"(?i:true|false|t|f)"
 _TAG = f"{_NAME}={_NAME}"
 _FIELD = f"{_NAME}=(?>{_STRING}|{_INTEGER}|{_UNSIGNED}|{_FLOAT}|{_BOOLEAN})"
-_LINE = rf"\A({_NAME})(?:,({_TAG}(?:,{_TAG})*+))?+ ({_FIELD}(?:,{_FIELD})*+)(?: ([0-9]++))?\z"
+_LINE = rf"\A({_NAME})(?:,({_TAG}(?:,{_TAG})*+))?+ ({_FIELD}(?:,{_FIELD})*+)(?: ([0-9]+))?\z"
+_ESCAPE = r"\\([\\, =])"
 
 # Only a number with this many digits, or such an exponent, can be out of range.
-_LONG_NUMBER = r"\r-?+(?:[0-9]{19}|[0-9.]++[eE]\+?[0-9]{3})"
+_LONG_NUMBER = r"\r-?(?:[0-9]{19}|[0-9.]+[eE]\+?[0-9]{3})"
 
 
 def value_kind(text: Column) -> Column:
@@ -68,53 +69,57 @@ def _out_of_range(text: Column) -> Column:
     return F.when(is_whole, whole_value(text).isNull()).otherwise(F.abs(float_value(text)).eqNullSafe(float("inf")))
 
 
-def _unescape(text: Column, ahead: str = "") -> Column:
-    return F.regexp_replace(text, rf"\\([\\, =]){ahead}", "$1")
-
-
 def _separated(pairs: Column, value: str, unescape_values: bool) -> Column:
     """Pairs with a carriage return inside each and a line feed between them, and names unescaped."""
     marked = F.btrim(F.regexp_replace(pairs, f"({_NAME})=({value}),?", "$1\r$2\n"), F.lit("\n"))
-    matched = _unescape(marked, "" if unescape_values else r"(?=[^\n\r]*+\r)")
+    if unescape_values:
+        unescaped = F.regexp_replace(marked, _ESCAPE, "$1")
+    else:
+        unescaped = F.regexp_replace(marked, rf"{_ESCAPE}|(\r[^\n]*)", "$1$2")
     # Most lines hold neither escapes nor quotes, and plain replacing is several times faster there.
     replaced = F.replace(F.replace(pairs, F.lit(","), F.lit("\n")), F.lit("="), F.lit("\r"))
-    return F.when(pairs.contains("\\") | pairs.contains('"'), matched).when(pairs != "", replaced)
-
+    return F.when(pairs.contains("\\") | pairs.contains('"'), unescaped).when(pairs != "", replaced)
 
-def parse_lines(records: DataFrame) -> DataFrame:
-    """Add to each record the point that its ``line`` holds.
 
-    The new columns are ``measurement``, the maps ``tags`` and ``fields``, and ``stamp_ns``, which is
-    null if the line has no timestamp. All four are null for a malformed line; no line raises an error.
-    """
-    line, kept = F.col("line"), columns(records.columns)
-    # One match both checks a line and cuts it into its four sections.
+def _with_sections(records: DataFrame) -> DataFrame:
+    """Cut each line into its measurement, tags, fields and timestamp; ``_fields`` is null if it doesn't fit."""
+    line = F.col("line")
     sections = F.when(~line.contains("\n"), F.split(F.regexp_replace(line, _LINE, "$1\n$2\n$3\n$4"), "\n"))
-    measurement, tags, fields, stamp = (F.get("_sections", position) for position in range(4))
-    parts = records.select(*kept, sections.alias("_sections")).select(
-        *kept,
-        F.when(measurement.contains("\\"), _unescape(measurement)).otherwise(measurement).alias("_measurement"),
-        _separated(tags, _NAME, unescape_values=True).alias("_tags"),
-        _separated(fields, f"{_STRING}|[^,]++", unescape_values=False).alias("_fields"),
-        F.when(stamp != "", stamp).alias("_stamp"),
+    name, tags, fields, stamp = (F.get("_sections", position) for position in range(4))
+    return records.withColumn("_sections", sections).withColumns(
+        {
+            "measurement": F.when(name.contains("\\"), F.regexp_replace(name, _ESCAPE, "$1")).otherwise(name),
+            "_tags": _separated(tags, _NAME, unescape_values=True),
+            "_fields": _separated(fields, f"{_STRING}|[^,]+", unescape_values=False),
+            "_stamp": F.when(stamp != "", stamp),
+        }
     )
 
-    names = F.split(F.regexp_replace(F.concat_ws("\n", "_tags", "_fields"), r"\r[^\n]*+", ""), "\n")
-    long_numbers = F.regexp_extract_all("_fields", F.lit(rf"(?={_LONG_NUMBER})\r([^\n]*+)"))
-    stamp_ns = F.col("_stamp").try_cast("bigint")
+
+def _with_verdict(sections: DataFrame) -> DataFrame:
+    """Check what the grammar can't: the ranges of numbers, and that no name comes twice."""
+    names = F.split(F.regexp_replace(F.concat_ws("\n", "_tags", "_fields"), r"\r[^\n]*", ""), "\n")
+    long_numbers = F.regexp_extract_all("_fields", F.lit(rf"(?={_LONG_NUMBER})\r([^\n]*)"))
     well_formed = (
         (~F.col("_fields").rlike(_LONG_NUMBER) | ~F.exists(long_numbers, _out_of_range))
-        & (F.isnull("_stamp") | stamp_ns.isNotNull())
+        & (F.isnull("_stamp") | F.isnotnull("stamp_ns"))
         & (F.size(F.array_distinct("_names")) == F.size("_names"))
     )
-    checked = parts.withColumn("_names", names).withColumn("_well_formed", well_formed)
-    point = F.struct(F.col("_measurement").alias("measurement"), "_tags", "_fields", stamp_ns.alias("stamp_ns"))
-    # A generator keeps later filters on the point from being pushed below it, where each would
-    # parse the line again.
-    points = checked.select(*kept, F.inline_outer(F.when(F.col("_well_formed"), F.array(point))))
+    named = sections.withColumns({"_names": names, "stamp_ns": F.col("_stamp").try_cast("bigint")})
+    return named.withColumn("_well_formed", well_formed)
 
-    def as_map(pairs: str) -> Column:
-        return F.str_to_map(pairs, F.lit("\n"), F.lit("\r"))
 
-    tag_map = F.coalesce(as_map("_tags"), F.when(F.isnotnull("measurement"), F.create_map()))
-    return points.select(*kept, "measurement", tag_map.alias("tags"), as_map("_fields").alias("fields"), "stamp_ns")
+def parse_lines(records: DataFrame) -> DataFrame:
+    """Add to each record the point that its ``line`` holds.
+
+    The new columns are ``measurement``, the maps ``tags`` and ``fields``, and ``stamp_ns``, which is
+    null if the line has no timestamp. All four are null for a malformed line; no line raises an error.
+    """
+    kept = columns(records.columns)
+    point = F.when(F.col("_well_formed"), F.array(F.struct("measurement", "_tags", "_fields", "stamp_ns")))
+    # A generator keeps later filters on the point from being pushed below it, where each would
+    # parse the line again.
+    points = _with_verdict(_with_sections(records)).select(*kept, F.inline_outer(point))
+    tags, fields = (F.str_to_map(pairs, F.lit("\n"), F.lit("\r")) for pairs in ("_tags", "_fields"))
+    tags = F.coalesce(tags, F.when(F.isnotnull("measurement"), F.create_map()))
+    return points.select(*kept, "measurement", tags.alias("tags"), fields.alias("fields"), "stamp_ns")

@@ -12,7 +12,7 @@ BY_HOST = ("host",)
 
 
 class NotAMeasurement(ValueError):
-    """A table lacks the time or key columns that a job needs."""
+    """A table is absent, or lacks the time or key columns that a job needs. Trying again won't help."""
 
 
 def _defect(schema: StructType, keys: Sequence[str]) -> str | None:

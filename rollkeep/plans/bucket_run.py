@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from rollkeep.operators.merge import insert_missing
+from rollkeep.operators.schema import NotAMeasurement
 from rollkeep.plans.measurement_run import OUTCOME_COLUMNS, Outcome, back_up, run_measurement
 from rollkeep.plans.policy import Policy
 from rollkeep.session import side_by_side, summary_frame
@@ -45,7 +46,8 @@ def run_each(
                 record.write_text(json.dumps(asdict(outcome)))
             return outcome
         except Exception as error:
-            return Outcome(measurement, "failed", error=_explain_failure(measurement, error))
+            unfinished = not isinstance(error, NotAMeasurement)
+            return Outcome(measurement, "failed", error=_explain_failure(measurement, error), unfinished=unfinished)
 
     return side_by_side(outputs.spark, guarded, measurements)
 
@@ -86,12 +88,15 @@ def adopt_rollups(source: Bucket, outputs: Outputs, policy: Policy = Policy()) -
 def back_up_bucket(
     source: Bucket, outputs: Outputs, policy: Policy = Policy(), exclude: str | None = EXCLUDED
 ) -> list[BackupReport]:
-    """Back up and report on every measurement that can be read, without downsampling."""
+    """Back up and report on every measurement, without downsampling.
+
+    Tables that are absent or no measurements are skipped. Any other failure is raised once the rest are done.
+    """
 
     def back_up_one(measurement: str) -> BackupReport | None:
         try:
             return back_up(source.read(measurement), measurement, outputs, policy)[0]
-        except Exception as error:
+        except NotAMeasurement as error:
             _explain_failure(measurement, error)
             return None
 

@@ -36,6 +36,7 @@ class Outcome:
     ``status`` is 'written', 'passthrough' (no numeric field, so samples were written as they are),
     'skipped' (the same with passthrough off), 'empty' (nothing within retention) or 'failed'. The
     thinned and retained rows are counted while the backup is written, so they are None without one.
+    ``unfinished`` tells a failure that left work undone from a table that is no measurement at all.
     """
 
     measurement: str
@@ -45,6 +46,7 @@ class Outcome:
     written_rows: int | None = None
     backup_bytes: int | None = None
     error: str | None = None
+    unfinished: bool = False
 
 
 def back_up(

@@ -20,12 +20,14 @@ from rollkeep.sinks.outputs import Outputs
 from rollkeep.sources.bucket import Bucket
 from rollkeep.sources.folder_store import FolderStore
 
-# A run whose cutoff falls in the middle of a bin.
+# The time of a run whose cutoff falls in the middle of a bin.
 MID_BIN_NOW = NOW + timedelta(minutes=5)
 
 
 def _stored_means(outputs: Outputs, outcomes: Sequence[Outcome]) -> DataFrame:
     """The targets that a run wrote means to, stacked with one row per field."""
+    if failures := {outcome.measurement: outcome.error for outcome in outcomes if outcome.unfinished}:
+        raise RuntimeError(f"the rollups would be incomplete: {failures}")
     ddl = "target string, host string, time timestamp_ntz, field string, mean double"
     stacked = [summary_frame(outputs.spark, [], ddl)]
     for outcome in outcomes:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollkeep.files import Location, safe_name
+from rollkeep.operators.schema import NotAMeasurement
 from rollkeep.session import side_by_side, summary_frame
 
 # The catalog schema that marks user tables, the name pattern of earlier outputs, and the pattern
@@ -65,7 +66,7 @@ class Bucket:
         """All history of a table, with every column that any of its files has, matched by name."""
         location = self.location(table)
         if not location.exists():
-            raise FileNotFoundError(f"table {table!r} is absent from {self.path}")
+            raise NotAMeasurement(f"table {table!r} is absent from {self.path}")
         return self.spark.read.option("mergeSchema", True).parquet(location.path)
 
     def read_all(self, tables: Sequence[str]) -> dict[str, DataFrame]:

@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 import pyarrow.dataset as ds
 from pyarrow.fs import FileSystem
 
+from rollkeep.operators.schema import NotAMeasurement
 from rollkeep.sources.bucket import CATALOG_TABLE, table_file
 from rollkeep.sources.remote import Extent
 
@@ -37,21 +38,25 @@ class FolderStore:
         return self._dataset(CATALOG_TABLE).to_table()
 
     def schema(self, measurement: str) -> pa.Schema:
-        return pa.unify_schemas([file.physical_schema for file in self._dataset(measurement).get_fragments()])
+        try:
+            return pa.unify_schemas([file.physical_schema for file in self._dataset(measurement).get_fragments()])
+        except FileNotFoundError as error:
+            raise NotAMeasurement(f"table {measurement!r} is absent from {self.export_path}") from error
 
-    def extent(self, measurement: str) -> Extent | None:
+    def extent(self, measurement: str) -> Extent:
         """Taken from the files' statistics; only a row group without any is read."""
         files, edges = self._dataset(measurement), []
         for file in files.get_fragments():
             for part in file.split_by_row_group():
                 bounds = (part.row_groups[0].statistics or {}).get("time")
                 edges += (bounds or pc.min_max(part.to_table(columns=["time"])["time"]).as_py()).values()
-        edges = [edge for edge in edges if edge is not None]
-        return Extent(min(edges), max(edges), files.count_rows()) if edges else None
+        overall = pc.min_max(pa.array(edges, files.schema.field("time").type))
+        return Extent(overall["min"], overall["max"], files.count_rows())
 
     def read(self, measurement: str, schema: pa.Schema, start: datetime, end: datetime) -> Iterator[pa.RecordBatch]:
-        time = pc.field("time")
-        return self._dataset(measurement, schema).to_batches(filter=(time >= start) & (time < end))
+        time, as_stored = pc.field("time"), pa.timestamp("us", schema.field("time").type.tz)
+        in_range = (time >= pa.scalar(start, as_stored)) & (time < pa.scalar(end, as_stored))
+        return self._dataset(measurement, schema).to_batches(filter=in_range)
 
     def write(self, lines: Sequence[str]) -> None:
         """One file per batch, named by its content, so a batch that is sent again leaves one file."""

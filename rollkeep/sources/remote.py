@@ -16,38 +16,40 @@ from itertools import chain
 from typing import NamedTuple, Protocol, TypeVar
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rollkeep.functions.clock import MICROSECOND
+from rollkeep.operators.schema import check_measurement
 
 Result = TypeVar("Result")
 
 
 class Extent(NamedTuple):
-    """Two times between which, ends included, all rows lie, and roughly how many rows there are."""
+    """A measurement's earliest and latest time, and roughly how many rows it has."""
 
-    first: datetime
-    last: datetime
+    first: pa.TimestampScalar
+    last: pa.TimestampScalar
     rows: int
 
 
 class StoreClient(Protocol):
     """A connection to one bucket of a store. It is pickled to the executors, so connect lazily.
 
-    Raise ``ConnectionError`` or ``TimeoutError`` for a failure that is worth another try. Times are
-    UTC without a zone.
+    Raise ``ConnectionError`` or ``TimeoutError`` for a failure that is worth another try. The ends
+    of a range are UTC without a zone.
     """
 
     def catalog(self) -> pa.Table:
         """The bucket's tables, with at least ``db_schema_name`` and ``table_name``."""
 
     def schema(self, measurement: str) -> pa.Schema:
-        """All columns of the measurement, with ``time`` in microseconds or as int64 nanoseconds."""
+        """All columns of the measurement, of which ``time`` is a timestamp."""
 
-    def extent(self, measurement: str) -> Extent | None:
-        """Where the measurement's rows lie, or None if it has none."""
+    def extent(self, measurement: str) -> Extent:
+        """Where the measurement's rows lie."""
 
     def read(self, measurement: str, schema: pa.Schema, start: datetime, end: datetime) -> Iterable[pa.RecordBatch]:
         """The rows with ``start <= time < end`` in exactly this schema, even if fields were added since."""
@@ -84,22 +86,34 @@ class Transfer:
         return request(*arguments)
 
 
+def _for_spark(field: pa.Field) -> pa.Field:
+    """Nanosecond timestamps become bigints, as they do when Spark reads them from Parquet."""
+    return field.with_type(pa.int64()) if pa.types.is_timestamp(field.type) and field.type.unit == "ns" else field
+
+
+def _to_microsecond(moment: pa.TimestampScalar) -> datetime:
+    return pc.floor_temporal(moment, unit="microsecond").cast(pa.timestamp("us")).as_py()
+
+
 def pull(spark: SparkSession, store: StoreClient, measurement: str, transfer: Transfer = Transfer()) -> DataFrame:
     """All rows of a measurement. Every action on the result reads the store again."""
-    fields = pa.schema(field.with_nullable(True) for field in transfer.call(store.schema, measurement))
-    schema = from_arrow_schema(fields, prefer_timestamp_ntz=True)
+    in_store = pa.schema(field.with_nullable(True) for field in transfer.call(store.schema, measurement))
+    for_spark = pa.schema(map(_for_spark, in_store))
+    schema = from_arrow_schema(for_spark, prefer_timestamp_ntz=True)
+    check_measurement(schema, keys=())
     extent = transfer.call(store.extent, measurement)
-    if extent is None:
+    if not extent.rows:
         return spark.createDataFrame([], schema)
-    ranges = math.ceil(max(extent.rows, 1) / transfer.rows_per_read)
-    step, tasks = (extent.last - extent.first) // ranges + MICROSECOND, min(ranges, transfer.connections)
+    first, last = _to_microsecond(extent.first), _to_microsecond(extent.last)
+    ranges = math.ceil(extent.rows / transfer.rows_per_read)
+    step, tasks = (last - first) // ranges + MICROSECOND, min(ranges, transfer.connections)
 
     def read_range(start: datetime) -> Iterable[pa.RecordBatch]:
         """Hold rows back until the range is complete, so that reading it again doubles none.
 
         A range with far more rows than its share streams on instead, and a failure then costs the task.
         """
-        batches = iter(store.read(measurement, fields, start, start + step))
+        batches = (batch.cast(for_spark) for batch in store.read(measurement, in_store, start, start + step))
         held, room = [], 10 * transfer.rows_per_read
         while room > 0 and (batch := next(batches, None)) is not None:
             held.append(batch)
@@ -110,7 +124,7 @@ def pull(spark: SparkSession, store: StoreClient, measurement: str, transfer: Tr
         # Tasks take turns along the time axis, so they share a busy day.
         for task in chain.from_iterable(batch["id"].to_pylist() for batch in task_ids):
             for number in range(task, ranges, tasks):
-                yield from transfer.call(read_range, extent.first + number * step)
+                yield from transfer.call(read_range, first + number * step)
 
     return spark.range(tasks, numPartitions=tasks).mapInArrow(fetch, schema)
 

@@ -8,12 +8,11 @@ import urllib.request
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime
 from http import HTTPStatus
 from typing import Any
 
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from rollkeep.sources.remote import Extent
 
@@ -58,22 +57,17 @@ class SqlStore:
         return self._fetch("SELECT table_schema AS db_schema_name, table_name FROM information_schema.tables")
 
     def schema(self, measurement: str) -> pa.Schema:
-        def for_spark(field: pa.Field) -> pa.Field:
-            in_nanoseconds = pa.types.is_timestamp(field.type) and field.type.unit == "ns"
-            return field.with_type(pa.int64()) if in_nanoseconds else field
+        return self._fetch(f"SELECT * FROM {_identifier(measurement)} LIMIT 0").schema
 
-        return pa.schema(map(for_spark, self._fetch(f"SELECT * FROM {_identifier(measurement)} LIMIT 0").schema))
-
-    def extent(self, measurement: str) -> Extent | None:
-        *edges, rows = self._fetch(f'SELECT min("time"), max("time"), count(*) FROM {_identifier(measurement)}').columns
-        first, last = (pc.floor_temporal(edge[0], unit="second").cast(pa.timestamp("us")).as_py() for edge in edges)
-        return None if first is None else Extent(first, last + timedelta(seconds=1), rows[0].as_py())
+    def extent(self, measurement: str) -> Extent:
+        first, last, rows = self._fetch(f'SELECT min("time"), max("time"), count(*) FROM {_identifier(measurement)}')
+        return Extent(first[0], last[0], rows[0].as_py())
 
     def read(self, measurement: str, schema: pa.Schema, start: datetime, end: datetime) -> Iterator[pa.RecordBatch]:
         names = ", ".join(map(_identifier, schema.names))
         in_range = f""""time" >= TIMESTAMP '{start.isoformat()}' AND "time" < TIMESTAMP '{end.isoformat()}'"""
         with self._result(f"SELECT {names} FROM {_identifier(measurement)} WHERE {in_range}") as batches:
-            yield from (batch.cast(schema) for batch in batches)
+            yield from batches
 
     def write(self, lines: Sequence[str]) -> None:
         headers = {"Content-Type": "text/plain; charset=utf-8", "Content-Encoding": "gzip", **self.headers()}

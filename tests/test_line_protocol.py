@@ -88,7 +88,7 @@ def test_the_parser_agrees_with_reading_character_by_character(spark, store):
 
 def test_a_huge_line_is_read_whole(spark, store):
     fields = ",".join(f"f\\ {number}={number}i" for number in range(20_000))
-    ingest(log_of(spark, [f'm {fields},s="' + '\\"' * 500_000 + '"']), store, "log")
+    ingest(log_of(spark, [f'm {fields},s="' + r'\"\\' * 250_000 + '"']), store, "log")
     assert rows_of(store.points().selectExpr("count(*)", "max(length(text_value))")) == [(20_001, 500_000)]
 
 

@@ -17,6 +17,7 @@ from rollkeep.sources.sql_store import SqlStore
 from tests.helpers import NOW, assert_same_rows, at, data_files
 
 HASTY = Transfer(rows_per_read=2, connections=3, batch_lines=2, pause_seconds=0)
+NANOS = [1_704_844_800_000_000_000 + offset for offset in (1, 900_000_000_999, 900_000_001_000, 1_800_000_000_001)]
 
 
 @pytest.fixture
@@ -38,6 +39,12 @@ def test_time_ranges_cover_every_row_once(spark, export, measurement):
     assert_same_rows(pulled, pq.read_table(export / f"{measurement}.parquet"))
 
 
+@pytest.mark.parametrize("stored_as", [pa.timestamp("ns"), pa.timestamp("ns", "UTC")])
+def test_exported_nanoseconds_arrive_exactly(spark, export, stored_as):
+    pq.write_table(pa.table({"time": pa.array(NANOS, stored_as)}), export / "exact.parquet")
+    assert_same_rows(pull(spark, FolderStore(str(export), "unused"), "exact", HASTY), zip(NANOS))
+
+
 def test_a_range_far_above_its_share_still_arrives_whole(spark, export):
     burst = pa.table({"time": [at(0)] * 200 + [at(60)], "host": list(map(str, range(201)))})
     pq.write_table(burst, export / "burst.parquet", row_group_size=8)
@@ -54,15 +61,13 @@ def test_exported_files_may_differ_in_their_columns_and_nulls(spark, export):
 
 
 def test_a_sql_store_is_read_in_ranges_at_full_precision(spark):
-    nanos = [1_704_844_800_000_000_000 + offset for offset in (1, 599_999_999_999, 600_000_000_000, 1_800_000_000_001)]
-
     def connect():
-        rows = f"SELECT make_timestamp_ns(unnest({nanos})) AS time, 'a' AS host"
+        rows = f"SELECT make_timestamp_ns(unnest({NANOS})) AS time, 'a' AS host"
         return duckdb.connect().execute(f'CREATE VIEW "my ""cpu""" AS {rows}')
 
     store = SqlStore(connect, "unused")
     assert store.catalog()["table_name"].to_pylist() == ['my "cpu"']
-    assert_same_rows(pull(spark, store, 'my "cpu"', HASTY), [(time, "a") for time in nanos])
+    assert_same_rows(pull(spark, store, 'my "cpu"', HASTY), [(time, "a") for time in NANOS])
 
 
 def test_a_sql_store_posts_batches_and_tells_passing_failures_from_refusals():

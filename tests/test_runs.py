@@ -10,11 +10,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from rollkeep import Bucket, Outputs, Policy, adopt_rollups, run_bucket, run_measurement
+from rollkeep import Bucket, Outputs, Policy, adopt_rollups, back_up_bucket, run_bucket, run_measurement
 from rollkeep.cli import main
 from rollkeep.files import safe_name
 from rollkeep.plans.maintenance import backfill, validate_measurement
 from rollkeep.plans.measurement_run import back_up, target_of
+from rollkeep.queries.runs import bucket_run_rollups
 from rollkeep.sinks.backup import BackupReport, read_backup, write_backup
 from rollkeep.sinks.snapshot import read_snapshot
 from rollkeep.sources.bucket import measurement_names
@@ -68,11 +69,23 @@ def test_every_kind_of_table_gets_its_status_and_no_failure_spreads(source, outp
         "corrupt": ("failed", None),
     }
     assert "no column 'host'" in outcomes["no_host"].error
+    assert [name for name, outcome in outcomes.items() if outcome.unfinished] == ["corrupt"]
     assert read_backup(source.spark, outputs.backup_path("expired")).count() == 2
     written = sorted(name for name, outcome in outcomes.items() if outcome.status in ("written", "passthrough"))
     assert outputs.target_names() == [f"{name}_mean_downsampled" for name in written]
 
 
+def test_an_unreadable_table_is_never_left_out_in_silence(source, outputs):
+    # Made-up bytes that are not Parquet.
+    Path(source.path, "corrupt.parquet").write_text("this is no table")
+    with pytest.raises(Exception, match="corrupt"):
+        back_up_bucket(source, outputs)
+    assert read_backup(source.spark, outputs.backup_path("cpu")).count() == 2
+    with pytest.raises(RuntimeError, match="incomplete"):
+        bucket_run_rollups(source.spark, source.path)
+    assert main(["run", "--source", source.path, "--bucket", "Lab", "--output", outputs.targets]) == 1
+
+
 def test_nanoseconds_zones_unsigned_counters_and_odd_names(source, outputs):
     folder = Path(source.path)
     nanos = pa.array([NANOS, NANOS + 1], pa.timestamp("ns"))
