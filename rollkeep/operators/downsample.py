@@ -79,9 +79,10 @@ def bin_means(values: DataFrame, keys: Sequence[str] = BY_HOST, width: Duration
 
 
 def summarize(values: DataFrame, keys: Sequence[str] = BY_HOST, width: Duration = WIDTH) -> DataFrame:
-    """A gauge's ``samples``, ``mean``, ``min`` and ``max`` per series and bin."""
+    """A gauge's ``samples``, ``total``, ``mean``, ``min`` and ``max`` per series and bin."""
     return by_bin(values, keys, width).agg(
         F.count("*").alias("samples"),
+        F.sum(F.col("value").cast("double")).alias("total"),
         F.avg("value").alias("mean"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
@@ -92,7 +93,8 @@ def pool_summaries(groups: GroupedData) -> DataFrame:
     """Combine summaries into coarser ones in which every original value weighs the same."""
     return groups.agg(
         F.sum("samples").alias("samples"),
-        (F.sum(F.col("mean") * F.col("samples")) / F.sum("samples")).alias("mean"),
+        F.sum("total").alias("total"),
+        (F.sum("total") / F.sum("samples")).alias("mean"),
         F.min("min").alias("min"),
         F.max("max").alias("max"),
     )

@@ -14,6 +14,7 @@ from rollkeep.operators.schema import BY_HOST, aggregated_fields
 
 
 def _bins_in_order(keys: Sequence[str]) -> WindowSpec:
+    """A window over a series' bins. However many samples it has, that is at most one row per bin."""
     return Window.partitionBy(*columns(keys)).orderBy("time")
 
 

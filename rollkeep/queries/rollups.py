@@ -89,7 +89,8 @@ def event_count_downsample(spark: SparkSession, bucket_path: str, now: datetime
 def tiered_rollups(spark: SparkSession, bucket_path: str) -> DataFrame:
     """Write 10-minute, hourly and daily summaries of all thinned user time, and return the three tables."""
     tiers = write_tiers(gauge(thin(read(spark, bucket_path, "win_cpu")), USER_TIME), "win_cpu", empty_outputs(spark))
-    return of_user_time(union_all(table.read().select(F.lit(tier).alias("tier"), "*") for tier, table in tiers.items()))
+    stacked = union_all(table.read().select(F.lit(tier).alias("tier"), "*") for tier, table in tiers.items())
+    return of_user_time(stacked.drop("total"))
 
 
 def time_weighted_downsample(spark: SparkSession, bucket_path: str) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from rollkeep import Bucket, Outputs, Policy, adopt_rollups, back_up_bucket, run_bucket, run_measurement
 from rollkeep.cli import main
 from rollkeep.files import safe_name
-from rollkeep.plans.maintenance import backfill, validate_measurement
+from rollkeep.operators.downsample import gauge
+from rollkeep.plans.maintenance import backfill, validate_measurement, write_tiers
 from rollkeep.plans.measurement_run import back_up, target_of
 from rollkeep.queries.runs import bucket_run_rollups
 from rollkeep.sinks.backup import BackupReport, read_backup, write_backup
@@ -192,6 +193,16 @@ def test_a_backfill_inserts_only_missing_whole_bins_and_only_once(spark, outputs
     assert_same_rows(target.read(), [("a", at(0), None), ("a", at(10), 1.0)])
 
 
+def test_tiers_weigh_every_sample_alike_and_a_rerun_replaces_them(spark, outputs):
+    samples = [(at(0), "a", 1.0), (at(1), "a", 1.0), (at(10), "a", 7.0)]
+    for rows in (samples[:1], samples):
+        tiers = write_tiers(gauge(frame(spark, GAUGE, rows), "v"), "cpu", outputs, widths=("10min", "1h"))
+    assert outputs.target_names() == ["cpu_10min_downsampled", "cpu_1h_downsampled"]
+    assert rows_of(tiers["1h"].read()) == [("a", at(), 3, 9.0, 3.0, 1.0, 7.0)]
+    with pytest.raises(ValueError, match="multiple"):
+        write_tiers(gauge(frame(spark, GAUGE, samples), "v"), "cpu", outputs, widths=("10min", "15min"))
+
+
 def test_clean_and_quarantined_rows_together_are_the_input(spark, tmp_path):
     rows = [(at(), "a", 1.0), (at(), "a", 1.0), (at(), " ", 0.0), (at(), "", 1.0), (at(), "a", 1.5), (at(), "a", None)]
     paths = str(tmp_path / "clean"), str(tmp_path / "quarantine")

@@ -1,6 +1,7 @@
 """The plans have the properties that large, skewed tables need."""
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark import TaskContext
@@ -110,3 +111,11 @@ def test_working_data_goes_to_the_shared_folder_and_is_cleaned_up(spark):
     with materialized(spark.range(5), "numbers") as numbers:
         assert numbers.count() == 5 and data_files(spark.conf.get("spark.checkpoint.dir")) != before
     assert data_files(spark.conf.get("spark.checkpoint.dir")) == before
+
+
+@pytest.mark.parametrize("master", ["yarn", "spark://head:7077", "k8s://https://head"])
+def test_a_cluster_without_a_shared_folder_gets_no_local_one(master):
+    session = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    session.sparkContext.master = master
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_path(session, "anything")

@@ -137,6 +137,28 @@ def test_a_write_is_ingested_once_through_redelivery_and_a_stop(spark, tmp_path,
     assert_same_rows(store.quarantine().select("outcome", "line"), [("malformed", "junk"), ("expired", "m v=1 5")])
 
 
+def test_a_running_stream_picks_up_files_as_they_arrive(spark, tmp_path):
+    inbox, table = Inbox(spark, tmp_path, GAUGE), Table(spark, str(tmp_path / "table"))
+    inbox.deliver([(at(), "a", 1.0)])
+    query = keep_peaks(inbox.stream(), table, StreamRun(inbox.run.checkpoint, every="1 second"))
+    try:
+        query.processAllAvailable()
+        inbox.deliver([(at(0, 30), "a", 5.0)])
+        query.processAllAvailable()
+        assert query.isActive and rows_of(table.read()) == [("a", at(), 5.0)]
+    finally:
+        query.stop()
+
+
+def test_batches_of_a_new_checkpoint_are_not_mistaken_for_earlier_ones(spark, tmp_path):
+    archive = IncrementalArchive(spark, str(tmp_path / "archive"))
+    for host in ("a", "b"):
+        inbox = Inbox(spark, tmp_path / host, GAUGE)
+        inbox.deliver([(at(), host, 1.0)])
+        keep_archive(inbox.stream(), archive, inbox.run).awaitTermination()
+    assert_same_rows(archive.table.read().select("host"), [("a",), ("b",)])
+
+
 def test_a_replay_delivers_every_row_in_several_batches(spark, sample_bucket, tmp_path):
     bucket, sizes = Bucket(spark, sample_bucket), []
     stream = replay(bucket, "win_disk")
