@@ -22,11 +22,17 @@ from rollkeep.sinks.snapshot import Snapshot, in_order, write_snapshot
 from rollkeep.sinks.table import Table, days_of
 
 
-def purge_expired(table: Table, now: datetime, horizon: Duration = HORIZON) -> None:
-    """Remove the rows at or before the cutoff. Later periods are neither read nor rewritten."""
+def purge_expired(table: Table, now: datetime, horizon: Duration = HORIZON) -> list[str]:
+    """Take the rows at or before the cutoff out of a table. Later periods are neither read nor rewritten.
+
+    Returns the folders of wholly expired periods from earlier runs. They are no longer read, and
+    deleting them is up to their owner.
+    """
     old = table.read([period for period in table.periods() if period <= cutoff(now, horizon).date()])
-    expired_days = days_of(old.where(~is_retained(old, now, horizon)))
-    table.rewrite(expired_days, lambda stored: retain(stored, now, horizon))
+    stays = is_retained(old, now, horizon)
+    expiring, staying = ({table.period_of(day) for day in days_of(old.where(rows))} for rows in (~stays, stays))
+    table.rewrite(expiring & staying, lambda stored: retain(stored, now, horizon))
+    return table.retire(expiring - staying)
 
 
 def backfill(backup: DataFrame, target: Table, until: datetime, policy: Policy = Policy()) -> DataFrame:

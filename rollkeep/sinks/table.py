@@ -2,13 +2,14 @@
 
 A change rewrites only the periods it touches, with Spark's dynamic partition overwrite. That
 overwrite drops a period's old files before it moves the new ones in, so a stop in between would
-lose rows. The new content is therefore staged first and noted in ``_last_change.json``; whoever
-writes next publishes an unfinished change again. A table allows one writer at a time.
+lose rows. The rows at risk are therefore copied aside first. Until the change is marked as applied,
+reads use that copy, and after a stop the next writer restores it. A table allows one writer at a time.
 
     <path>/stored_period=2024-01-02/*.parquet    the rows, for any Parquet reader
+    <path>/stored_period=2023-12-01/_RETIRED     marks a period that is no longer part of the table
     <path>/_last_change.json                     the columns, and the latest change
     <path>/_applied/<label>                      one empty file per finished change
-    <path>/_staging/                             the content of a change in progress
+    <path>/_undo/                                the earlier rows of a change in progress
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import logging
 import uuid
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -34,6 +35,7 @@ from rollkeep.session import side_by_side
 log = logging.getLogger(__name__)
 
 PERIOD = "stored_period"
+_RETIRED = "_RETIRED"
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -78,16 +80,14 @@ def as_load(rows: DataFrame) -> Iterator[Load]:
 
 @dataclass(frozen=True)
 class _Change:
-    """What it takes to publish a change again. A table's first write risks no rows and isn't staged."""
+    """The table's columns before and after a change, and what it takes to undo it."""
 
     label: str
-    schema: dict
     span_days: int | None
-    staged_in: str | None = None
+    columns_before: dict | None
+    columns_after: dict
     periods: list[str] = field(default_factory=list)
-
-    def stored_schema(self) -> StructType:
-        return StructType.fromJson(self.schema).toNullable().add(PERIOD, "date")
+    copied_to: str | None = None
 
 
 @dataclass(frozen=True)
@@ -103,13 +103,20 @@ class Table:
     span_days: int | None = 1
     sort_by: Sequence[str] = ()
     compression: str = "snappy"
+    _written_here: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def exists(self) -> bool:
-        return self._last_change() is not None
+        change = self._last_change()
+        return change is not None and (change.columns_before is not None or self.has_applied(change.label))
 
     def has_applied(self, label: str) -> bool:
         return self._marker(label).exists()
 
+    def period_of(self, day: date) -> date:
+        """The first day of the period that holds this one."""
+        first = EPOCH.date()
+        return day - (day - first) % timedelta(self.span_days) if self.span_days else first
+
     def periods(self) -> list[date]:
         """The first day of every period that has a folder."""
         prefix = f"{PERIOD}="
@@ -117,15 +124,14 @@ class Table:
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """All rows, or those of the periods that hold these days. Valid until the table next changes."""
-        change = self._last_change()
-        if change is None:
-            raise FileNotFoundError(f"there is no table at {self.path}")
-        periods = None if days is None else self._periods_of(days)
-        rows = self._published(change, periods)
-        if not self.has_applied(change.label):
-            rows = rows.where(~F.col(PERIOD).isin(change.periods)).unionByName(self._staged(change))
-            rows = rows if periods is None else rows.where(F.col(PERIOD).isin(periods))
-        return rows.drop(PERIOD)
+        self._require_table()
+        change, periods = self._last_change(), None if days is None else self._periods_of(days)
+        folders = self._folders(self._periods_of(self.periods()) if periods is None else periods)
+        if self.has_applied(change.label):
+            return self._scan(change.columns_after, folders, self.path).drop(PERIOD)
+        untouched = self._scan(change.columns_before, folders, self.path).where(~F.col(PERIOD).isin(change.periods))
+        rows = untouched.unionByName(self._earlier_rows(change))
+        return (rows if periods is None else rows.where(F.col(PERIOD).isin(periods))).drop(PERIOD)
 
     def create(self, rows: DataFrame, label: str | None = None) -> int:
         """Start the table with these rows, and return their number. It exists once all are written."""
@@ -134,9 +140,8 @@ class Table:
         if not self._note.exists() and any(not name.startswith(("_", ".")) for name in self._root.names()):
             raise FileExistsError(f"{self.path} holds other data, and a table needs a folder of its own")
         leftovers = [period.isoformat() for period in self.periods()]
-        change = _Change(label or uuid.uuid4().hex, rows.schema.jsonValue(), self.span_days, periods=leftovers)
-        self._record(change)
-        return self._publish(change, self._with_period(rows))
+        change = _Change(label or uuid.uuid4().hex, self.span_days, None, rows.schema.jsonValue(), leftovers)
+        return self._apply(change, self._with_period(rows))
 
     def merge(self, rows: DataFrame, combine: Combine, label: str | None = None) -> int:
         """Rewrite the periods that ``rows`` touch as ``combine(stored, rows)``; return the rows taken in.
@@ -144,7 +149,7 @@ class Table:
         ``rows`` is computed once. A merge with a ``label`` takes effect exactly once however often
         it is tried, so give one whenever merging the same rows twice would count them twice.
         """
-        if not self._still_to_do(label):
+        if self._is_done(label):
             return 0
         if not self.exists():
             return self.create(combine(rows.limit(0), rows), label)
@@ -158,28 +163,48 @@ class Table:
         """Like ``merge``, for rows that are cheap to read more than once, or whose ``days`` are known."""
         if not self.exists():
             self.create(combine(rows.limit(0), rows), label)
-        elif self._still_to_do(label):
+        elif not self._is_done(label):
             self.rewrite(days_of(rows) if days is None else days, lambda stored: combine(stored, rows), label)
 
     def rewrite(
         self, days: Collection[date], revise: Callable[[DataFrame], DataFrame], label: str | None = None
     ) -> None:
         """Replace the rows of the periods that hold these days by ``revise(rows)``, within the same periods."""
-        if not self._still_to_do(label) or not (days or label):
+        self._require_table()
+        self._undo_stopped_change()
+        if self._is_done(label) or not (days or label):
             return
-        stored, staging = self.read(days), WorkFolder(self._root / "_staging", "change")
+        periods, undo = self._periods_of(days), WorkFolder(self._root / "_undo", "rows")
+        before, folders = self._last_change().columns_after, self._folders(periods)
+        change = _Change(label or undo.name, self.span_days, before, before, periods, undo.name if folders else None)
+        if folders:
+            self._scan(before, folders, self.path).write.parquet(undo.location.path)
+        stored = self._earlier_rows(change).drop(PERIOD)
         content = revise(stored)
         # The periods that stay are read with the new columns, so those may only grow.
         if altered := sorted(name for name, _ in set(stored.dtypes) - set(content.dtypes)):
+            undo.discard()
             raise ValueError(f"a change to {self.path} would drop or retype the columns {altered}")
         # A stray row would replace the whole period that it falls in.
-        periods, stray = self._periods_of(days), F.raise_error("a rewritten row lies outside the rewritten periods")
+        stray = F.raise_error("a rewritten row lies outside the rewritten periods")
         checked = F.when(F.col(PERIOD).isin(periods), F.col(PERIOD)).otherwise(stray)
-        self._with_period(content).withColumn(PERIOD, checked).write.parquet(staging.location.path)
-        change = _Change(label or staging.name, content.schema.jsonValue(), self.span_days, staging.name, periods)
-        self._record(change)
-        self._publish(change, self._staged(change))
-        staging.discard()
+        change = replace(change, columns_after=content.schema.jsonValue())
+        self._apply(change, self._with_period(content).withColumn(PERIOD, checked))
+        undo.discard()
+
+    def retire(self, days: Collection[date]) -> list[str]:
+        """Take the periods that hold these days out of the table, and return the folders left to delete.
+
+        Periods that this very object wrote are cleared. The files of earlier runs are never removed
+        here: their folders are marked, so that reads skip them, and are left to their owner.
+        """
+        self._undo_stopped_change()
+        periods = set(self._periods_of(days))
+        self._write_no_rows(self.read([]), periods & self._written_here)
+        left = self._folders(sorted(periods - self._written_here))
+        for folder in left:
+            (Location(self.spark, folder) / _RETIRED).touch()
+        return left
 
     @property
     def _root(self) -> Location:
@@ -192,20 +217,22 @@ class Table:
     def _marker(self, label: str) -> Location:
         return self._root / "_applied" / safe_name(label)
 
+    def _require_table(self) -> None:
+        if not self.exists():
+            raise FileNotFoundError(f"there is no table at {self.path}")
+
     def _with_period(self, rows: DataFrame) -> DataFrame:
         if self.span_days is None:
             return rows.withColumn(PERIOD, F.date_from_unix_date(F.lit(0)))
         return rows.withColumn(PERIOD, bin_start(rows, timedelta(self.span_days)).cast("date"))
 
     def _periods_of(self, days: Collection[date]) -> list[str]:
-        first = EPOCH.date()
-        starts = {day - (day - first) % timedelta(self.span_days) if self.span_days else first for day in days}
-        return sorted(start.isoformat() for start in starts)
+        return sorted({self.period_of(day).isoformat() for day in days})
 
     def _folders(self, periods: Collection[str]) -> list[str]:
-        """The folders that exist for these periods, found without listing the rest of the table."""
+        """The folders of those of these periods that are in use, found without listing the rest of the table."""
         folders = (self._root / f"{PERIOD}={period}" for period in periods)
-        return [folder.path for folder in folders if folder.exists()]
+        return [folder.path for folder in folders if folder.exists() and not (folder / _RETIRED).exists()]
 
     def _record(self, change: _Change) -> None:
         self._note.write_text(json.dumps(asdict(change)))
@@ -217,34 +244,48 @@ class Table:
         change = _Change(**json.loads(note.read_text()))
         if change.span_days != self.span_days:
             raise ValueError(f"{self.path} has periods of {change.span_days} days, not {self.span_days}")
-        return change if change.staged_in or self.has_applied(change.label) else None
+        return change
 
-    def _still_to_do(self, label: str | None) -> bool:
-        """Finish a change that was stopped, and then tell whether the one of this label has yet to be made."""
-        change = self._last_change()
-        if change is not None and not self.has_applied(change.label):
-            self._publish(change, self._staged(change))
-            log.warning("Finished a stopped write to %s; _staging/%s is no longer used", self.path, change.staged_in)
-        return label is None or not self.has_applied(label)
-
-    def _published(self, change: _Change, periods: Collection[str] | None) -> DataFrame:
-        folders = [self.path] if periods is None else self._folders(periods)
+    def _scan(self, schema: dict, folders: Sequence[str], base: str | None = None) -> DataFrame:
+        with_period = StructType.fromJson(schema).toNullable().add(PERIOD, "date")
         if not folders:
-            return self.spark.createDataFrame([], change.stored_schema()).limit(0)
-        return self.spark.read.schema(change.stored_schema()).option("basePath", self.path).parquet(*folders)
+            return self.spark.createDataFrame([], with_period).limit(0)
+        return self.spark.read.schema(with_period).option("basePath", base or folders[0]).parquet(*folders)
+
+    def _earlier_rows(self, change: _Change) -> DataFrame:
+        folders = [(self._root / "_undo" / change.copied_to).path] if change.copied_to else []
+        return self._scan(change.columns_before, folders)
 
-    def _staged(self, change: _Change) -> DataFrame:
-        return self.spark.read.schema(change.stored_schema()).parquet((self._root / "_staging" / change.staged_in).path)
+    def _is_done(self, label: str | None) -> bool:
+        return label is not None and self.has_applied(label)
 
-    def _publish(self, change: _Change, content: DataFrame) -> int:
+    def _undo_stopped_change(self) -> None:
+        change = self._last_change()
+        if change is not None and change.columns_before is not None and not self.has_applied(change.label):
+            self._replace_periods(self._earlier_rows(change), change.periods)
+            restored = _Change(uuid.uuid4().hex, self.span_days, change.columns_before, change.columns_before)
+            self._marker(restored.label).touch()
+            self._record(restored)
+            log.warning("Undid a stopped write to %s; what it left in _undo is no longer used", self.path)
+
+    def _apply(self, change: _Change, content: DataFrame) -> int:
+        self._record(change)
+        count = self._replace_periods(content, change.periods)
+        self._marker(change.label).touch()
+        return count
+
+    def _replace_periods(self, content: DataFrame, periods: Collection[str]) -> int:
         # Rebalancing gives a small period one file and spreads a large one over many tasks.
         written = _Census(content.hint("rebalance", PERIOD) if self.span_days else content.hint("rebalance"))
         self._overwrite(written.rows.sortWithinPartitions(PERIOD, *columns(self.sort_by)), self.path, PERIOD)
-        # A dynamic overwrite never reaches a period that has no rows left.
-        emptied = self._folders(set(change.periods) - set(self._periods_of(written.days())))
-        side_by_side(self.spark, lambda folder: self._overwrite(content.drop(PERIOD).limit(0), folder), emptied)
-        self._marker(change.label).touch()
+        filled = set(self._periods_of(written.days()))
+        self._written_here.update(filled)
+        # A dynamic overwrite never reaches a period whose new content is empty.
+        self._write_no_rows(content.drop(PERIOD), set(periods) - filled)
         return written.count()
 
+    def _write_no_rows(self, like: DataFrame, periods: Collection[str]) -> None:
+        side_by_side(self.spark, lambda folder: self._overwrite(like.limit(0), folder), self._folders(periods))
+
     def _overwrite(self, rows: DataFrame, path: str, partition: str | None = None) -> None:
         rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", partition, self.compression)

@@ -77,7 +77,7 @@ def test_a_stream_that_is_stopped_twice_loses_and_doubles_nothing(spark, tmp_pat
     inbox.deliver([sample() for _ in range(100)])
     start(inbox.stream(), inbox.run).awaitTermination()
     # First in the middle of a write, then after a write but before the stream has noted it.
-    for step in ("_overwrite", "_publish"):
+    for step in ("_overwrite", "_apply"):
         inbox.deliver([sample() for _ in range(100)])
         with stopping(Table, step, after=True), pytest.raises(StreamingQueryException, match="Stopped"):
             start(inbox.stream(), inbox.run).awaitTermination()

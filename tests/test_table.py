@@ -41,7 +41,7 @@ def test_a_merge_rewrites_only_the_days_it_touches_and_leaves_plain_parquet(spar
     before = set(data_files(table.path))
     table.merge(rows(spark, [("b", at(days=1), 9.0)]), append)
     assert {file.parent.name for file in before ^ set(data_files(table.path))} == {"stored_period=2024-01-11"}
-    assert not list(Path(table.path, "_staging").iterdir())
+    assert not list(Path(table.path, "_undo").iterdir())
     assert_same_rows(spark.read.parquet(table.path).drop("stored_period"), table.read())
 
 
@@ -66,13 +66,13 @@ def test_a_labelled_merge_takes_effect_once(spark, table):
     assert_same_rows(table.read(), STORED + new * 2)
 
 
-@pytest.mark.parametrize("step", ["_record", "_overwrite", "_publish"])
+@pytest.mark.parametrize("step", ["_record", "_overwrite", "_apply"])
 @pytest.mark.parametrize("after", [False, True])
 def test_a_stopped_merge_is_all_or_nothing_and_can_be_repeated(spark, table, step, after):
     new = [("b", at(days=day), 9.0) for day in (0, 2, 4)]
     with stopping(Table, step, after=after), pytest.raises(Stopped):
         table.merge(rows(spark, new), append, "load")
-    assert_same_rows(table.read(), STORED if (step, after) == ("_record", False) else STORED + new)
+    assert_same_rows(table.read(), STORED + new if (step, after) == ("_apply", True) else STORED)
     table.merge(rows(spark, new), append, "load")
     assert_same_rows(spark.read.parquet(table.path).drop("stored_period"), STORED + new)
 
@@ -83,9 +83,22 @@ def test_rows_survive_a_stop_between_dropping_a_day_and_moving_its_new_files_in(
         table.merge(rows(spark, new), append)
     for file in data_files(Path(table.path, "stored_period=2024-01-10")):
         file.unlink()
-    assert_same_rows(table.read(), STORED + new)
+    assert_same_rows(table.read(), STORED)
+    table.merge(rows(spark, later), append)
+    assert_same_rows(spark.read.parquet(table.path).drop("stored_period"), STORED + later)
+
+
+@pytest.mark.parametrize("step", ["_overwrite", "_record"])
+def test_undoing_removes_new_days_and_columns_and_may_itself_be_stopped(spark, table, step):
+    wider = frame(spark, "host string, time timestamp_ntz, w bigint", [("b", at(days=day), 1) for day in (0, 9)])
+    later = [("c", at(days=2), 1.0)]
+    with stopping(Table, "_overwrite", after=True), pytest.raises(Stopped):
+        table.merge(wider, partial(merge_fields, on=KEY))
+    with stopping(Table, step, after=True), pytest.raises(Stopped):
+        table.merge(rows(spark, later), append)
+    assert_same_rows(table.read(), STORED)
     table.merge(rows(spark, later), append)
-    assert_same_rows(table.read(), STORED + new + later)
+    assert_same_rows(table.read(), STORED + later)
 
 
 def test_leftovers_of_a_stopped_first_write_never_become_rows(spark, tmp_path):
@@ -121,7 +134,7 @@ def test_a_table_cannot_be_opened_with_another_span(spark, table):
         Table(spark, table.path, span_days=7).read()
 
 
-def test_a_purge_removes_expired_rows_from_disk_and_then_has_nothing_to_do(spark, table):
+def test_a_purge_clears_the_expired_rows_of_a_fresh_copy_and_then_has_nothing_to_do(spark, table):
     late_on_the_cutoff_day = [("a", at(0, 1e-6, days=1), 3.0)]
     table.merge(rows(spark, late_on_the_cutoff_day), append)
     newest = data_files(table.path)[-1]
@@ -130,3 +143,14 @@ def test_a_purge_removes_expired_rows_from_disk_and_then_has_nothing_to_do(spark
     files = data_files(table.path)
     purge_expired(table, now=at(days=3), horizon="2day")
     assert data_files(table.path) == files and newest in files
+
+
+def test_a_purge_retires_but_keeps_the_folders_of_earlier_runs(spark, table):
+    files, reopened = data_files(table.path), Table(spark, table.path)
+    left = purge_expired(reopened, now=at(days=3), horizon="2day")
+    assert [Path(folder).name for folder in left] == ["stored_period=2024-01-10", "stored_period=2024-01-11"]
+    assert data_files(table.path) == files
+    assert_same_rows(reopened.read(), [STORED[2]])
+    assert purge_expired(reopened, now=at(days=3), horizon="2day") == []
+    reopened.merge(rows(spark, [("late", at(), 1.0)]), append)
+    assert_same_rows(reopened.read(), [STORED[2], ("late", at(), 1.0)])
