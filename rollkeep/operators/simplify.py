@@ -146,11 +146,12 @@ def _cut_to_size(points: DataFrame, keys: Sequence[str], tolerance: float, max_p
             remaining = _split_once(remaining.join(too_long, _PIECE, "left_semi"), tolerance, scratch)
 
 
-def simplify(values: DataFrame, keys: Sequence[str], tolerance: float, max_points: int = 5_000_000) -> DataFrame:
+def simplify(values: DataFrame, keys: Sequence[str], tolerance: float, max_points: int = 20_000_000) -> DataFrame:
     """The points of a gauge that redraw each series' day to within ``tolerance``.
 
     Values at one time give one point, their greatest, and of equally far points the earliest is
-    kept. ``max_points`` bounds what a task holds in memory and has no effect on the result.
+    kept. ``max_points`` bounds what a task holds in memory and has no effect on the result. Set it
+    as high as memory allows: cutting takes a pass per kept point, and a noisy curve needs many.
     """
     if max_points < 2:
         raise ValueError("a task must be able to hold the two ends of a curve")
