@@ -7,13 +7,13 @@ from math import inf, nan
 import pytest
 from pyspark.sql import functions as F
 
-from rollkeep.plans.ingest import ingest
+from rollkeep.plans.ingest import downsample_log, ingest
 from rollkeep.sinks.export import to_points, write_lines
 from rollkeep.sinks.point_store import PointStore
 from rollkeep.sources.write_log import tag_pairs
 from tests.awkward import FIELD_VALUES, ODD_LINES
 from tests.brute_force import parsed_line
-from tests.helpers import assert_same_rows, at, data_files, frame, rows_of
+from tests.helpers import NOW, assert_same_rows, at, data_files, frame, rows_of
 
 NANOS = 1_704_844_800_000_000_000
 LOG = "write_id bigint, received_at timestamp_ntz, bucket_name string, line string"
@@ -99,3 +99,12 @@ def test_each_measurement_gets_a_folder_whatever_its_name_and_a_reload_doubles_n
     assert len({file.parent for file in data_files(store.path)}) == len(names)
     for name in names:
         assert rows_of(store.points("lab", name).select("measurement")) == [(name,)]
+
+
+def test_equal_measurements_of_two_buckets_are_downsampled_apart(spark, tmp_path):
+    log = frame(spark, LOG, [(1, at(), "east", "cpu,host=a v=1"), (2, at(), "west", 'cpu,host=a v=3i,s="x"')])
+    means = downsample_log(log, str(tmp_path), NOW).select("bucket_name", "field", "mean")
+    assert_same_rows(means, [("east", "v", 1.0), ("west", "v", 3.0)])
+    assert [str(file.parent.relative_to(tmp_path)) for file in data_files(tmp_path)] == [
+        f"bucket_folder={bucket}/table_folder=cpu_mean_downsampled" for bucket in ("east", "west")
+    ]

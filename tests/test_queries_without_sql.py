@@ -137,6 +137,11 @@ def test_preview_shows_the_earliest_recent_rows(spark, bucket_path):
     assert is_drawn_from(shown, candidates)
 
 
+def test_minute_peaks_come_in_order_of_time(spark, sample_bucket):
+    times = [row[0] for row in rows_of(rollups.cpu_minute_peaks(spark, sample_bucket))]
+    assert times == sorted(times)
+
+
 def test_support_sample_draws_twenty_rows_of_each_host(spark, bucket_path):
     hosts = grouped((row for row in raw(bucket_path, "win_cpu") if row[1] is not None), lambda row: row[1])
     drawn = grouped(rows_of(samples.support_sample(spark, bucket_path)), lambda row: row[1])

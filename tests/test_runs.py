@@ -14,7 +14,7 @@ from rollkeep import Bucket, Outputs, Policy, adopt_rollups, back_up_bucket, run
 from rollkeep.cli import main
 from rollkeep.files import safe_name
 from rollkeep.operators.downsample import gauge
-from rollkeep.plans.maintenance import backfill, validate_measurement, write_tiers
+from rollkeep.plans.maintenance import backfill, compact_measurement, validate_measurement, write_tiers
 from rollkeep.plans.measurement_run import back_up, target_of
 from rollkeep.queries.runs import bucket_run_rollups
 from rollkeep.sinks.backup import BackupReport, read_backup, write_backup
@@ -203,6 +203,13 @@ def test_tiers_weigh_every_sample_alike_and_a_rerun_replaces_them(spark, outputs
         write_tiers(gauge(frame(spark, GAUGE, samples), "v"), "cpu", outputs, widths=("10min", "15min"))
 
 
+def test_a_compacted_table_is_stored_in_order_of_host_and_time(spark, tmp_path):
+    rows = [(at(1), "b", 1.0), (at(0), "b", 2.0), (at(2), "a", 3.0), (at(1), "b", 1.0), (at(3), None, 4.0)]
+    compact_measurement(frame(spark, GAUGE, rows), str(tmp_path), tags=["host"])
+    stored = [row for file in data_files(tmp_path) for row in rows_of(pq.ParquetFile(file).read())]
+    assert stored == [(*rows[4], 1, 1), (*rows[2], 1, 1), (*rows[1], 1, 1), (*rows[0], 2, 1)]
+
+
 def test_clean_and_quarantined_rows_together_are_the_input(spark, tmp_path):
     rows = [(at(), "a", 1.0), (at(), "a", 1.0), (at(), " ", 0.0), (at(), "", 1.0), (at(), "a", 1.5), (at(), "a", None)]
     paths = str(tmp_path / "clean"), str(tmp_path / "quarantine")
