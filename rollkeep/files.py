@@ -41,6 +41,10 @@ class Location:
     def _fs(self):
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def qualified(self) -> Location:
+        """The same place with its scheme and full path spelled out, so that every machine finds it alike."""
+        return Location(self.spark, self._fs.makeQualified(self._path).toString())
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -62,7 +66,10 @@ class Location:
             stream.close()
 
     def touch(self) -> None:
-        self._put(self._path, b"")
+        self.write_bytes(b"")
+
+    def write_bytes(self, content: bytes) -> None:
+        self._put(self._path, content)
 
     def write_text(self, text: str) -> None:
         """Write a small file so that a reader sees its old or its new content, never a part."""
