@@ -56,7 +56,7 @@ class ChatTemplate:
 
     def __post_init__(self) -> None:
         if len(self.controls) > 8 or not all(re.fullmatch(r"[^\\0-9]+", each) for each in self._reserved_in_roles):
-            raise ValueError("there may be 8 controls; they and the separator's start must not be digits or backslashes")
+            raise ValueError("give at most 8 controls, and no digit or backslash in them or first in the separator")
         overlaps = any(self.closer.endswith(self.closer[:size]) for size in range(1, len(self.closer)))
         if overlaps or not any(control in self.closer for control in self.controls):
             raise ValueError("the closer must hold a control and must not end the way it begins")
@@ -133,7 +133,8 @@ def format_conversations(turns: DataFrame, template: ChatTemplate | None = None,
     # Only the state in which each part ends, not its text, is lined up per conversation.
     in_order = Window.partitionBy("place.conv_id").orderBy("place.part")
     exits = rows.groupBy("place").agg(F.max(F.struct("turn", "role"))["role"].alias("exit"))
-    links = exits.withColumns({"entry": F.lag("exit").over(in_order), "is_last": F.lead("exit").over(in_order).isNull()})
+    before, after = F.lag("exit").over(in_order), F.lead("exit").over(in_order)
+    links = exits.withColumns({"entry": before, "is_last": after.isNull()})
     parts = rows.groupBy("place").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
     emitted = parts.join(links, "place").select(
         "place.*",

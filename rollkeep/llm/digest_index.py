@@ -58,7 +58,8 @@ class DigestIndex:
     def probe(self, keys: pa.Array) -> pa.Table:
         """In a task: the stored rows of these keys, with the ``position`` of the key that found each."""
         spelled = keys.cast(pa.binary()).to_pylist()
-        digests = np.array([xxhash.xxh64_intdigest(key, _SEED) for key in spelled], np.uint64).view(np.int64) & self.mask
+        unsigned = np.array([xxhash.xxh64_intdigest(key, _SEED) for key in spelled], np.uint64)
+        digests = unsigned.view(np.int64) & self.mask
         homes, found = digests % len(self.segments), []
         for number, name in enumerate(self.segments):
             asked = np.flatnonzero(homes == number)

@@ -49,7 +49,7 @@ def _longest_grams(docs: DataFrame, order: int) -> DataFrame:
 
 
 def _interpolate(grams: DataFrame, length: int, shorter: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The probabilities of all n-grams of one length, given those a word shorter, and the back-offs of their contexts."""
+    """The probabilities of the n-grams of one length, given those a word shorter, and their contexts' back-offs."""
     cuts = discounts(dict(grams.where("n <= 4").groupBy("n").count().collect()))
     grams = grams.withColumn("discount", F.element_at(F.lit(cuts), F.least("n", F.lit(3)).cast("int")))
     context, suffix = (F.substring_index("gram", " ", side * (length - 1)) for side in (1, -1))

@@ -78,7 +78,7 @@ def _features(span: Column) -> Column:
 
 
 def _fit_logistic(examples: Sequence[tuple[Sequence[int], float, int]], start: Sequence[float]) -> list[float]:
-    """Logistic regression on (features, soft label, count) by coordinate descent, with a unit ridge around ``start``."""
+    """Logistic regression on (features, soft label, count) by coordinate descent, with a ridge around ``start``."""
     weights = list(start)
     margins = [sum(map(operator.mul, features, weights)) for features, _, _ in examples]
     users = [[(at, row[0][j], *row[1:]) for at, row in enumerate(examples) if row[0][j]] for j in range(len(start))]

@@ -40,6 +40,7 @@ _IMPERSONAL_WORDS = _one_of(
     "Airport Avenue Bank City College Company Corporation County Foundation General Hospital Inc Institute Lake "
     "License Ltd National New North Park Public River Road Saint San School South Street The United University"
 )
+_CAPITALISED = r"\p{Lu}\p{Ll}++"
 _MAIL_PROVIDERS = _one_of("aol gmail gmx hotmail icloud mail orange outlook proton web yahoo")
 _SHARED_MAILBOXES = _one_of("abuse admin info no-reply noreply postmaster sales support webmaster")
 
@@ -60,6 +61,10 @@ def _is_card(value: Column) -> Column:
     return let(_digits(value), passes_luhn)
 
 
+def _is_phone(value: Column) -> Column:
+    return F.length(_digits(value)).between(9, 15)
+
+
 def _is_ip(value: Column) -> Column:
     return F.forall(F.split(value, r"\."), lambda part: F.coalesce(part.try_cast("int") <= 255, F.lit(False)))
 
@@ -88,11 +93,11 @@ KINDS = (
     ),
     Kind("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", proof=_is_ip),
     Kind("card", r"[0-9](?:[ -]?[0-9])++", min_length=12, proof=_is_card),
-    Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", min_length=8, proof=lambda value: F.length(_digits(value)).between(9, 15)),
+    Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", min_length=8, proof=_is_phone),
     Kind("local_phone", r"(?<![\w+.-])(?<![0-9] )(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![\w-])"),
     Kind("national_id", r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])"),
     Kind("secret", r"(?<![\w-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[\w-]{20,}+"),
-    Kind("name", rf"(?=\p{{Lu}})(?<!\p{{L}})(?!{_LEAD_WORDS} )\p{{Lu}}\p{{Ll}}++(?: \p{{Lu}}\p{{Ll}}++){{1,3}}", clue=" "),
+    Kind("name", rf"(?=\p{{Lu}})(?<!\p{{L}})(?!{_LEAD_WORDS} ){_CAPITALISED}(?: {_CAPITALISED}){{1,3}}", clue=" "),
 )
 
 
@@ -125,8 +130,12 @@ def _placeholder(span: Column) -> Column:
 
 def _listed_start(span: Column) -> Column:
     # Card issuers' first digits, calling codes, and the prefixes that services give their keys.
-    starts = {"card": "(?:4|5[1-5]|3[47]|6011)", "phone": r"\+(?:1|3[34]|4[49]|52)", "secret": "(?:AKIA|gh[pos]_|sk[-_]|xox)"}
-    return vote(yes=_matches(span, "value", name=f"^{_GIVEN_NAMES} ", **{kind: f"^{at}" for kind, at in starts.items()}))
+    starts = {
+        "card": "^(?:4|5[1-5]|3[47]|6011)",
+        "phone": r"^\+(?:1|3[34]|4[49]|52)",
+        "secret": "^(?:AKIA|gh[pos]_|sk[-_]|xox)",
+    }
+    return vote(yes=_matches(span, "value", name=f"^{_GIVEN_NAMES} ", **starts))
 
 
 def _listed_end(span: Column) -> Column:

@@ -129,7 +129,8 @@ class RuleFilter:
         measures = materialize(measure(docs), "text-measures")
         repetitive = 100 * F.col("n_repeat_words") > self.max_repeat_percent * F.col("n_words")
         return (
-            measures.withColumns({"base_failed": (F.col("n_words") < self.min_words) | repetitive, "votes": self._votes()})
+            measures.withColumn("base_failed", (F.col("n_words") < self.min_words) | repetitive)
+            .withColumn("votes", self._votes())
             .withColumn("probability", self.fit(measures).probability(F.col("votes")))
             .withColumn("kept", ~F.col("base_failed") & (F.col("probability") >= self.min_probability))
         )

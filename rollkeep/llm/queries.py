@@ -167,7 +167,7 @@ def url_verdicts(spark: SparkSession, corpus_path: str) -> DataFrame:
     """Allow or block every page by ``URL_RULES``. A page that no rule fits is allowed."""
     records = [dict(zip(("host", "path", "verdict"), rule)) for rule in URL_RULES]
     rules = summary_frame(spark, records, "host string, path string, verdict string")
-    return UrlFilter(rules).judge(read(spark, corpus_path, "pages")).select("page_id", "host", "path", "rule", "verdict")
+    return UrlFilter(rules).judge(read(spark, corpus_path, "pages").select("page_id", "url")).drop("url")
 
 
 def benchmark_overlap(spark: SparkSession, corpus_path: str) -> DataFrame:

@@ -40,7 +40,9 @@ def jump_hash(key: Column, shards: int) -> Column:
     return F.aggregate(F.array_repeat(zero, min(shards, _MAX_JUMPS)), start, jump)["shard"].cast("int")
 
 
-def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id", row_id: str = "doc_id", runs: int = 1024) -> DataFrame:
+def assign_shards(
+    rows: DataFrame, shards: int, key: str = "doc_id", row_id: str = "doc_id", runs: int = 1024
+) -> DataFrame:
     """Add each row's ``shard``, which only ``key`` and ``shards`` decide, and its ``slot`` there, gapless from 0.
 
     Slots follow a hash of ``row_id``, so a shard's order is shuffled but repeatable. Each shard is numbered in
@@ -52,7 +54,8 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id", row_id: str
     shard = jump_hash(stable_key(column(key)), shards)
     placed = rows.withColumn(run, F.struct(shard.alias("shard"), F.pmod(order, F.lit(runs)).alias("number")))
     earlier_runs = Window.partitionBy(F.col(run)["shard"]).orderBy(F.col(run)["number"])
-    offsets = placed.groupBy(run).count().select(run, (F.sum("count").over(earlier_runs) - F.col("count")).alias(before))
+    rows_before = F.sum("count").over(earlier_runs) - F.col("count")
+    offsets = placed.groupBy(run).count().select(run, rows_before.alias(before))
     within_run = F.row_number().over(Window.partitionBy(run).orderBy(order, column(row_id))) - 1
     added = {"shard": F.col(run)["shard"], "slot": F.col(before) + within_run}
     return placed.join(offsets, run, "left").withColumns(added).drop(run, before)

@@ -54,7 +54,8 @@ class SimHash:
             for batch in batches:
                 yield batch.drop_columns("hashes").append_column("fingerprint", _majority_bits(batch["hashes"]))
 
-        hashed = docs.select(*identity(), let(words_of(ascii_lower(whole_text())), self._shingle_hashes).alias("hashes"))
+        hashes = let(words_of(ascii_lower(whole_text())), self._shingle_hashes)
+        hashed = docs.select(*identity(), hashes.alias("hashes"))
         return hashed.mapInArrow(vote, hashed.drop("hashes").schema.add("fingerprint", "long"))
 
     def groups(self, docs: DataFrame) -> DataFrame:

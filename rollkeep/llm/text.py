@@ -63,7 +63,11 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
     def widen(partial: Column, power: Column) -> Column:
         stride = F.pow(F.lit(2), power).cast("int")
-        return F.transform(partial, lambda own, at: F.when(at < stride, own).otherwise(combine(partial[at - stride], own)))
+
+        def widened(own: Column, at: Column) -> Column:
+            return F.when(at < stride, own).otherwise(combine(partial[at - stride], own))
+
+        return F.transform(partial, widened)
 
     def scan(bound: Column) -> Column:
         return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(bound) + 1).cast("int")), bound, widen)

@@ -82,7 +82,9 @@ class UrlFilter:
     def _winner(self, pages: DataFrame) -> Column:
         index, longest, url = self._index, self._longest_host, F.make_valid_utf8("url")
         probe = batch_function(
-            pages.sparkSession, lambda urls: _winning_rules(urls, index, longest), "struct<rule: string, verdict: string>"
+            pages.sparkSession,
+            lambda urls: _winning_rules(urls, index, longest),
+            "struct<rule: string, verdict: string>",
         )
         return probe(F.struct(host_of(url).alias("host"), path_of(url).alias("path")))
 

@@ -17,7 +17,7 @@ CLASHING = (
 def prose(seed: int, n_words: int, vocabulary: int = 300) -> str:
     """Words of a few syllables, the common ones far more frequent."""
     syllables = ["ka", "lo", "mi", "su", "té", "ran", "vo"]
-    lexicon = ["".join(syllables[number // 7**place % 7] for place in range(1 + number % 4)) for number in range(vocabulary)]
+    lexicon = ["".join(syllables[n // 7**place % 7] for place in range(1 + n % 4)) for n in range(vocabulary)]
     return " ".join(random.Random(seed).choices(lexicon, [1 / (rank + 1) for rank in range(vocabulary)], k=n_words))
 
 

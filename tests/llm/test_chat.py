@@ -73,12 +73,13 @@ def test_hostile_and_odd_turns_are_read_back_exactly(spark, template):
     rows = [(at % 60, at * 50, draw.choice(["user", "assistant", hostile()]), hostile()) for at in range(600)]
     rows += [(1, None, "assistant", "last"), (1, -3, None, None), (None, 0, "assistant", "x" * 300_000), *rows[:5]]
     rows += [(70, 0, "user", "b"), (70, 0, "user", "a"), (70, 0, "assistant", "c")]
-    assert_same_rows(queries.chat_read_back(turns(spark, rows), template).drop("formatted_chars", "valid"), digests(rows))
+    read_back = queries.chat_read_back(turns(spark, rows), template)
+    assert_same_rows(read_back.drop("formatted_chars", "valid"), digests(rows))
 
 
 def test_an_endless_conversation_is_cut_into_parts(spark):
     role = F.when(F.col("id") % 2 == 0, "user").otherwise("assistant")
-    rows = spark.range(5000).select(F.lit(1).alias("conv_id"), F.col("id").alias("turn"), role.alias("role"), role.alias("text"))
+    rows = spark.range(5000).select(F.lit(1), "id", role, role).toDF("conv_id", "turn", "role", "text")
     parts = format_conversations(rows).select("part", "n_turns", "valid")
     assert_same_rows(parts, [(0, 1024, True), (1, 1024, True), (2, 1024, True), (3, 1024, True), (4, 904, True)])
 
@@ -89,7 +90,9 @@ def test_sample_and_empty_tables(spark, sample_bucket):
     assert queries.chat_read_back(turns(spark, [])).collect() == []
 
 
-@pytest.mark.parametrize("fault", [{"closer": "###"}, {"closer": "\n"}, {"controls": ("</turn>", "h1")}, {"separator": ""}])
+@pytest.mark.parametrize(
+    "fault", [{"closer": "###"}, {"closer": "\n"}, {"controls": ("</turn>", "h1")}, {"separator": ""}]
+)
 def test_templates_that_could_not_be_read_back_are_refused(fault):
     with pytest.raises(ValueError):
         ChatTemplate(**fault)

@@ -35,7 +35,7 @@ def test_hits_equal_sliding_every_window(spark, max_broadcast_windows):
     draw = random.Random(9)
 
     def text(n_words):
-        return "".join(draw.choice(["a", "B", "b", "É", "é"]) + draw.choice([" ", ", ", "_", "\n"]) for _ in range(n_words))
+        return "".join(draw.choice("aBbÉé") + draw.choice([" ", ", ", "_", "\n"]) for _ in range(n_words))
 
     items = [(number, text(draw.randrange(3, 9))) for number in range(12)]
     items += [(20, None), (21, " ?! "), (None, "ONE"), (22, prose(1, 60)), (22, prose(1, 60)), (23, "école İ σας")]
@@ -54,7 +54,11 @@ def test_a_twentieth_of_the_words_condemns_a_document(spark):
 
 
 def test_spans_are_cut_and_the_rest_keeps_its_spelling(spark):
-    cuts = {"  Só: One, two THREE four! Then one two; one two three": "  Só: Then one two; ", "two three four": "", None: None}
+    cuts = {
+        "  Só: One, two THREE four! Then one two; one two three": "  Só: Then one two; ",
+        "two three four": "",
+        None: None,
+    }
     docs = documents(spark, list(enumerate(cuts)))
     cleaned = Decontaminator(frame(spark, ITEMS, [(1, "one two three four")]), 3).remove_spans(docs)
     assert_columns_kept(cleaned, docs)

@@ -25,7 +25,8 @@ def textbook_model(order):
     counts = Counter(gram for _, text in TRAINING for gram in longest_grams(text, order))
     for length in range(order, 1, -1):
         counts.update([gram[1:] for gram in counts if len(gram) == length])
-    cuts = {n: discounts(Counter(count for gram, count in counts.items() if len(gram) == n)) for n in range(1, order + 1)}
+    tallies = {n: Counter(count for gram, count in counts.items() if len(gram) == n) for n in range(1, order + 1)}
+    cuts = {length: discounts(tally) for length, tally in tallies.items()}
     following = defaultdict(dict)
     for gram, count in counts.items():
         following[gram[:-1]][gram[-1]] = (count, cuts[len(gram)][min(count, 3) - 1])

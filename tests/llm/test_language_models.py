@@ -47,7 +47,9 @@ def test_the_textbook_coder_is_a_distribution():
         assert sum(probability(context, symbol) for symbol in range(256)) == pytest.approx(1)
 
 
-@pytest.mark.parametrize("order, normalize, hot_keys", [(0, False, 10**6), (2, False, 0), (4, True, 200), (6, False, 50)])
+@pytest.mark.parametrize(
+    "order, normalize, hot_keys", [(0, False, 10**6), (2, False, 0), (4, True, 200), (6, False, 50)]
+)
 def test_ppm_equals_the_textbook_coder(spark, odd_docs, order, normalize, hot_keys):
     def read(text):
         return " ".join(words(lower(text))) if normalize else text

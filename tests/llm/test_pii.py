@@ -60,7 +60,7 @@ def model(spark):
 
 def test_proven_spans_equal_the_plain_rules_on_random_text(spark, model):
     draw = random.Random(3)
-    parts = [*"@.+- ()a_é😀\n", "0", "25", "256", "1.2", ".3.4", "a@b.c", "4111111111111111", "0000", "+1", "99999999999"]
+    parts = [*"@.+- ()a_é😀\n", *"0 25 256 1.2 .3.4 a@b.c 4111111111111111 0000 +1 99999999999".split()]
     texts = ["".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(2000)]
     for doc_id, spans in model.find(documents(spark, list(enumerate(texts)))).collect():
         assert [span[:3] for span in spans if span.proven] == plain_spans(texts[doc_id]), texts[doc_id]
@@ -74,7 +74,8 @@ def test_the_classifier_adds_spans_and_spares_look_alikes(spark, model):
 def test_long_runs_and_many_spans_take_no_deep_recursion(spark, model):
     texts = ["7" * 200_000, "1 " * 100_000, "a" * 200_000 + " @", "a@b" + ".c" * 100_000, "é a@b.c " * 20_000]
     redacted = [*texts[:3], "[EMAIL]", "é [EMAIL] " * 20_000]
-    assert_same_rows(model.redact(documents(spark, list(enumerate(texts)))).select("doc_id", "text"), enumerate(redacted))
+    docs = documents(spark, list(enumerate(texts)))
+    assert_same_rows(model.redact(docs).select("doc_id", "text"), enumerate(redacted))
 
 
 def test_odd_documents_without_personal_data_are_unchanged(odd_docs, no_docs):

@@ -13,7 +13,8 @@ from tests.llm.corpus import assert_columns_kept
 
 
 def test_planted_documents_meet_their_fates(spark, sample_bucket, sample_docs, quality_labels, tmp_path):
-    sound = [row for row in sample_docs.collect() if quality_labels.get(row.doc_id) and row.lang == "en" and row.n_chars > 3000]
+    english = sample_docs.where("lang = 'en' AND n_chars > 3000").collect()
+    sound = [row for row in english if quality_labels.get(row.doc_id)]
     fresh = [" ".join(reversed(row.text.split()[:200])) for row in sound[:4]]
     leak = queries.read(spark, sample_bucket, "benchmark").first().text
     # Made up: junk, a copy, a leaked benchmark item, an address, and a clean text.
@@ -30,7 +31,8 @@ def test_planted_documents_meet_their_fates(spark, sample_bucket, sample_docs, q
         (tmp_path / table).symlink_to(Path(sample_bucket) / table)
 
     ids = dict(corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "token_ids").collect())
-    library = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], queries.PIECE_MODEL))
+    model_path = os.path.join(os.environ["TOKENIZER_DIR"], queries.PIECE_MODEL)
+    library = sentencepiece.SentencePieceProcessor(model_file=model_path)
     assert set(planted) & set(ids) == {-4, -5}
     assert library.decode(ids[-4]).endswith(" [EMAIL]") and library.decode(ids[-5]) == fresh[3]
     assert 0.7 < len(ids) / sample_docs.count() < 0.9

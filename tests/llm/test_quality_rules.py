@@ -24,20 +24,23 @@ def count_by_hand(doc_id, text):
 
 def sentences(count):
     draw = random.Random(10)
-    return [f"the {''.join(draw.choices('aeilnst', k=7))} of {''.join(draw.choices('aeilnst', k=7))}." for _ in range(count)]
+    nouns = ["".join(draw.choices("aeilnst", k=7)) for _ in range(2 * count)]
+    return [f"the {first} of {second}." for first, second in zip(nouns[::2], nouns[1::2])]
 
 
 def test_counts_of_odd_and_random_texts(spark, no_docs):
     draw = random.Random(11)
     texts = ["".join(draw.choices(["a ", "A ", "b\n", "# ", "\n"], k=draw.randrange(90))) for _ in range(300)]
     rows = [*ODD_DOCUMENTS, *enumerate(["a a a", "a a a a", "a b", *texts])]
-    assert_same_rows(RuleFilter().classify(documents(spark, rows)).select(*COUNTS), [count_by_hand(*row) for row in rows])
+    judged = RuleFilter().classify(documents(spark, rows))
+    assert_same_rows(judged.select(*COUNTS), [count_by_hand(*row) for row in rows])
     assert RuleFilter().keep(no_docs).collect() == []
 
 
 def test_the_measures_behind_the_other_rules(spark):
     measures = measure(documents(spark, [(1, "the Été, of 42 | LOUD!! 漢字\n\nend.")])).first()
-    assert (measures.n_lines, measures.n_plain_words, measures.n_small_letters, measures.n_function_words) == (2, 5, 12, 2)
+    assert (measures.n_lines, measures.n_plain_words) == (2, 5)
+    assert (measures.n_small_letters, measures.n_function_words) == (12, 2)
 
 
 def test_expectation_maximisation_recovers_known_accuracies():
@@ -63,7 +66,9 @@ def test_one_failed_rule_is_outvoted_and_several_are_not(spark):
 
 def test_the_report_agrees_with_labels_that_it_never_saw(spark, sample_bucket, sample_docs, quality_labels):
     report = queries.rule_verdicts(spark, sample_bucket).collect()
-    assert_same_rows([row[:7] for row in report], [count_by_hand(*row) for row in sample_docs.select("doc_id", "text").collect()])
+    expected = [count_by_hand(*row) for row in sample_docs.select("doc_id", "text").collect()]
+    assert_same_rows([row[:7] for row in report], expected)
     assert not any(row.kept and row.base_failed for row in report)
-    judged = [row.kept == bool(quality_labels[row.doc_id]) for row in report if row.doc_id in quality_labels and not row.base_failed]
+    labelled = [row for row in report if row.doc_id in quality_labels and not row.base_failed]
+    judged = [row.kept == bool(quality_labels[row.doc_id]) for row in labelled]
     assert sum(judged) >= 0.98 * len(judged)

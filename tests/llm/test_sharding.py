@@ -30,7 +30,8 @@ def assert_gapless(rows):
 def test_jump_hash_equals_the_published_function(spark):
     draw, counts = random.Random(7), (1, 2, 24, 1000, 2**31 - 1)
     keys = [0, 1, -1, 2**63 - 1, -(2**63), *(draw.getrandbits(64) - 2**63 for _ in range(500))]
-    placed = frame(spark, "key long", [(key,) for key in keys]).select("key", *(jump_hash(F.col("key"), n) for n in counts))
+    keyed = frame(spark, "key long", [(key,) for key in keys])
+    placed = keyed.select("key", *(jump_hash(F.col("key"), n) for n in counts))
     assert_same_rows(placed.collect(), [(key, *(published_jump_hash(key, n) for n in counts)) for key in keys])
 
 
@@ -55,7 +56,7 @@ def test_odd_rows_each_get_a_slot(odd_docs, no_docs):
 
 
 def test_a_common_key_stays_together_and_slots_ignore_the_partitioning(spark):
-    rows = spark.range(3000).select(F.col("id").alias("doc_id"), F.greatest(F.col("id") % 30, F.lit(10)).alias("source"))
+    rows = spark.range(3000).selectExpr("id AS doc_id", "greatest(id % 30, 10) AS source")
     first, second = (assign_shards(rows.repartition(n), 4, key="source").collect() for n in (2, 7))
     assert_same_rows(first, second)
     assert_gapless(first)

@@ -97,7 +97,8 @@ def test_odd_documents_are_grouped_like_any(odd_docs, no_docs):
 
 def test_exactly_one_row_of_each_group_stays(spark):
     text, other, unnamed = (" ".join(f"{prose(seed, 1)}{seed}-{at}" for at in range(2000)) for seed in (1, 2, 3))
-    rows = [(7, text), (3, text.replace("-5 ", " ")), (None, text), (5, other), (5, other), (None, unnamed), (9, None), (8, "")]
+    rows = [(7, text), (3, text.replace("-5 ", " ")), (None, text), (5, other), (5, other)]
+    rows += [(None, unnamed), (9, None), (8, "")]
     docs = documents(spark, rows)
     kept = SimHash().deduplicate(docs)
     assert_columns_kept(kept, docs)

@@ -39,12 +39,15 @@ def test_verdicts_equal_trying_every_rule(spark, segment_bytes):
         return "".join(draw.choices(["/", "/en", "/EN", "/é/"], k=draw.randrange(3)))
 
     rules = [(host(2), path(), draw.choice(["allow", "block"])) for _ in range(120)]
-    rules += [("org", None, "block"), ("net", "/", "allow"), ("net", "/", "block"), (None, "/", "block"), ("", "", "block")]
+    rules += [("org", None, "block"), ("net", "/", "allow"), ("net", "/", "block")]
+    rules += [(None, "/", "block"), ("", "", "block")]
     urls = [f"https://{host(1)}{path()}{draw.choice(['', 'x', '?u=http://org/', '#/en'])}" for _ in range(1500)]
-    urls += [None, None, "", "a.org/en", "://", "x://org", "http://org.", "http://u@a.org:80/", "http://a.org/\n/x", "http://..org"]
+    urls += [None, None, "", "a.org/en", "://", "x://org", "http://org.", "http://u@a.org:80/"]
+    urls += ["http://a.org/\n/x", "http://..org"]
     urls += ["http://" + "a." * 50_000 + "org/" + "p" * 100_000]
     pages = frame(spark, "url string", [(url,) for url in urls]).withColumns({"host": F.lit(1), "winner": F.lit(2)})
-    url_filter, expected = UrlFilter(frame(spark, RULES, rules), segment_bytes=segment_bytes), [try_every_rule(url, rules) for url in urls]
+    url_filter = UrlFilter(frame(spark, RULES, rules), segment_bytes=segment_bytes)
+    expected = [try_every_rule(url, rules) for url in urls]
     assert_same_rows(url_filter.judge(pages).drop("winner"), expected)
     assert_same_rows(url_filter.keep(pages), [(url, 1, 2) for url, *_, verdict in expected if verdict == "allow"])
     assert url_filter.judge(pages.limit(0)).collect() == []
