@@ -7,31 +7,39 @@ pass from end to end. It is cut into slices of time all the same, in three exact
    anyway. For each such possible anchor, every slice works out the anchor it would hand on.
 2. These hand-overs, usually one or two per slice, are followed along the series.
 3. Every slice is thinned from the anchor it was handed.
+
+No step loops over readings. Each reading points to the one that would be kept after it, and NumPy finds and
+follows all these pointers together, in a number of rounds that is logarithmic in the size of a slice.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from heapq import heappop, heappush
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
-from rollkeep.functions.clock import DAY, Duration, duration, epoch_micros, from_epoch_micros, micros
+from rollkeep.functions.clock import Duration, duration, epoch_micros, event_time, from_epoch_micros, micros
 from rollkeep.functions.values import columns
-from rollkeep.operators.groups import map_groups
+from rollkeep.operators.groups import group_edges, map_groups, whole_groups
 
 # Earlier than any reading. As an anchor's time it stands for "none within one heartbeat".
 _LONG_AGO = -(2**63)
 
-# Positions within a group of rows, each with a note on that row.
-Picks = Iterator[tuple[int, object]]
+
+def _follow(successor: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions on the paths from ``starts``, and where the path from each position ends, pointing to itself."""
+    visited = np.zeros(len(successor), bool)
+    visited[starts] = True
+    while True:
+        visited[successor[visited]] = True
+        twice = successor[successor]
+        if (twice == successor).all():
+            return np.flatnonzero(visited), successor
+        successor = twice
 
 
 @dataclass(frozen=True)
@@ -39,95 +47,89 @@ class _Rule:
     band: float
     heartbeat: int
 
-    def _final_anchors(self, times: list[int], values: list) -> list[int]:
-        """For every reading, the position of the last one kept if thinning went on from it."""
-        next_kept = [bisect_left(times, time + self.heartbeat) for time in times]
-        for sign in (1, -1):
-            waiting = []
-            for position, value in enumerate(values):
-                while waiting and sign * value - waiting[0][0] >= self.band:
-                    _, anchor = heappop(waiting)
-                    next_kept[anchor] = min(next_kept[anchor], position)
-                heappush(waiting, (sign * value, position))
-        final = list(range(len(times)))
-        for position in reversed(range(len(times))):
-            if next_kept[position] < len(times):
-                final[position] = final[next_kept[position]]
-        return final
-
-    def hand_overs(self, slices: list[int], times: list[int], values: list) -> Picks:
-        """A slice's possible final anchors, each noted with the earliest starting anchor that leads to it."""
-        lead_in = bisect_left(times, slices[0])
-        if lead_in == 0:
-            yield max(self.kept(slices, times, values))[0], _LONG_AGO
-        elif lead_in < len(times):
-            final, previous = self._final_anchors(times, values), None
-            for entry, anchor in [(_LONG_AGO, final[lead_in]), *zip(times[:lead_in], final)]:
-                if anchor != previous:
-                    yield anchor, entry
-                previous = anchor
-
-    def kept(self, slices: list[int], times: list[int], values: list) -> Picks:
-        """A slice's kept readings with their reasons. A row from before the slice is its starting anchor."""
-        if times[0] >= slices[0]:
-            yield 0, "first"
-        anchor = 0
-        for position in range(1, len(times)):
-            changed = abs(values[position] - values[anchor]) >= self.band
-            if changed or times[position] - times[anchor] >= self.heartbeat:
-                anchor = position
-                yield position, "change" if changed else "heartbeat"
-
-
-def _follow(slices: list[int], entries: list[int], times: list[int]) -> Picks:
-    """The hand-overs that really happen in a series, each noted with the slice that starts from it."""
-    anchor = handed_on = None
-    for position, entry in enumerate(entries):
-        if entry == _LONG_AGO:
-            anchor, handed_on = handed_on, position
-            if anchor is not None:
-                yield anchor, slices[position]
-        elif anchor is not None and entry <= times[anchor]:
-            handed_on = position
-
-
-def _pick(
-    rows: DataFrame, groups: Sequence[str], inputs: Sequence[str], choose: Callable[..., Picks], note: pa.Field
-) -> DataFrame:
-    """Keep the rows that ``choose`` picks from the ``inputs`` columns of each group, sorted by those."""
-
-    def work(table: pa.Table, edges: np.ndarray) -> pa.Table:
-        lists, positions, notes = [table[name].to_numpy().tolist() for name in inputs], [], []
-        for start, end in pairwise(edges.tolist()):
-            for position, remark in choose(*(values[start:end] for values in lists)):
-                positions.append(start + position)
-                notes.append(remark)
-        return table.take(pa.array(positions, pa.int64())).append_column(note, pa.array(notes, note.type))
-
-    return map_groups(rows, groups, inputs, work, rows.schema.toNullable().add(note.name, from_arrow_type(note.type)))
+    def _moved(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        difference = np.maximum(one, other) - np.minimum(one, other)
+        # The difference of two signed integers may wrap, but always fits the unsigned type.
+        return (difference.view(f"u{one.itemsize}") if one.dtype.kind == "i" else difference) >= self.band
+
+    def _successors(self, slices: pa.Table, edges: np.ndarray) -> np.ndarray:
+        """For each reading, the next one kept in its slice, or itself. It skips quiet blocks of 1, 2, 4, ... whole."""
+        times, values = slices["_micros"].to_numpy(), slices["value"].to_numpy()
+        sizes, blocks = np.diff(edges), [(times, values, values)]
+        for _ in range(int(sizes.max()).bit_length()):
+            pairs = np.arange(0, len(blocks[-1][0]), 2)
+            pools = (np.maximum, np.minimum, np.maximum)
+            blocks.append([pool.reduceat(of, pairs) for pool, of in zip(pools, blocks[-1])])
+        own, end = np.arange(len(times)), np.repeat(edges[1:], sizes)
+        position = own + 1
+        growing, shrinking = [(level, 1 << level) for level in range(len(blocks))], reversed(range(len(blocks)))
+        for level, odd in [*growing, *((level, 0) for level in shrinking)]:
+            at = np.flatnonzero((position < end) & (position & ((1 << level) - 1 | odd) == odd))
+            latest, lowest, highest = (of[position[at] >> level] for of in blocks[level])
+            moved = self._moved(lowest, values[at]) | self._moved(highest, values[at])
+            position[at[~moved & (latest - times[at] < self.heartbeat)]] += 1 << level
+        return np.where(position < end, position, own)
+
+    def hand_overs(self, slices: pa.Table, edges: np.ndarray) -> pa.Table:
+        """Each slice's possible final anchors, with the earliest starting anchor (``_entry``) that leads to each."""
+        times, successor = slices["_micros"].to_numpy(), self._successors(slices, edges)
+        final, leads_in = _follow(successor, edges[:0])[1], times < slices["_slice"].to_numpy()
+        first_own = edges[:-1] + np.add.reduceat(leads_in, edges[:-1], dtype=int)
+        has_own = first_own < edges[1:]
+        outlasts_lead_in = ~leads_in[successor] | (successor == np.arange(len(times)))
+        entries = np.flatnonzero(leads_in & outlasts_lead_in & np.repeat(has_own, np.diff(edges)))
+        entries = entries[np.diff(final[entries], prepend=-1) != 0]
+        entry_times = np.concatenate([np.full(has_own.sum(), _LONG_AGO), times[entries]])
+        return slices.take(final[np.concatenate([first_own[has_own], entries])]).append_column("_entry", [entry_times])
+
+    def kept(self, slices: pa.Table, edges: np.ndarray) -> pa.Table:
+        """Each slice's kept readings with their reasons. A row from before the slice is its starting anchor."""
+        path, _ = _follow(self._successors(slices, edges), edges[:-1])
+        values, rows = slices["value"].to_numpy()[path], slices.take(path)
+        reason = np.where(np.isin(path, edges), 0, np.where(self._moved(values, np.roll(values, 1)), 1, 2))
+        explained = rows.append_column("reason", pa.array(["first", "change", "heartbeat"]).take(reason))
+        return explained.filter(rows["_micros"].to_numpy() >= rows["_slice"].to_numpy())
+
+
+def _starting_anchors(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Of sorted hand-overs, those that really happen, each under the slice that starts from it."""
+    reached = []
+    for arrived in whole_groups(batches, [*keys, "_slice"]):
+        rows = pa.concat_tables([*reached, arrived])
+        series, slices = group_edges(rows, keys), group_edges(rows, [*keys, "_slice"])
+        entries, times = rows["_entry"].to_numpy(), rows["_micros"].to_numpy()
+        # A binary search in the next slice for the last entry at or before each anchor.
+        position, end = (np.repeat(edge, np.diff(slices)) for edge in (slices[1:], np.append(slices[2:], len(rows))))
+        is_last = np.isin(position, series)
+        for level in reversed(range(int(np.diff(slices).max()).bit_length())):
+            further = position + (1 << level)
+            position = np.where((further < end) & (entries.take(further, mode="clip") <= times), further, position)
+        path, _ = _follow(np.where(is_last, np.arange(len(rows)), position), series[:-1])
+        handed_on, reached = path[~is_last[path]], [rows.take(path[-1:])]
+        anchors = rows.take(handed_on).drop_columns(["_slice", "_entry"])
+        yield from anchors.append_column("_slice", rows["_slice"].take(position[handed_on])).to_batches()
 
 
 def deadband(
-    readings: DataFrame, keys: Sequence[str], band: float, heartbeat: Duration = "1h", slice_length: Duration = DAY
+    readings: DataFrame, keys: Sequence[str], band: float, heartbeat: Duration = "1h", slice_length: Duration = "4h"
 ) -> DataFrame:
     """The readings worth keeping, each with its ``reason``.
 
     That is a series' 'first' reading, one that differs from the last kept one by ``band`` or more
     ('change'), or else one that comes at least ``heartbeat`` after it ('heartbeat'). ``readings``
-    holds one ``value`` per series and time. A task holds one slice of a series in memory, so
-    shorten ``slice_length`` for very dense series; it has no effect on the result.
+    holds one ``value`` per series and time. A task holds one slice of a series in memory, and each slice
+    also reads the heartbeat before it. ``slice_length`` trades one against the other, with no effect on the result.
     """
     rule, length = _Rule(band, micros(heartbeat)), micros(max(duration(slice_length), duration(heartbeat)))
-    timed = readings.select(*columns(keys), epoch_micros(F.col("time")).alias("_micros"), "value")
+    timed = readings.select(*columns(keys), epoch_micros(event_time(readings)).alias("_micros"), "value")
     into_slice = F.pmod("_micros", F.lit(length))
     start = F.col("_micros") - into_slice
     led_into = F.when(into_slice >= length - rule.heartbeat, F.array(start, start + length)).otherwise(F.array(start))
-    per_slice, inputs = [*keys, "_slice"], ["_slice", "_micros", "value"]
-
-    with_lead_in = timed.withColumn("_slice", F.explode(led_into))
-    hand_overs = _pick(with_lead_in, per_slice, inputs, rule.hand_overs, pa.field("_entry", pa.int64()))
-    followed = _pick(hand_overs, keys, ["_slice", "_entry", "_micros"], _follow, pa.field("_next", pa.int64()))
-    anchors = followed.drop("_slice", "_entry").withColumnRenamed("_next", "_slice")
-    anchored = timed.withColumn("_slice", start).unionByName(anchors)
-    kept = _pick(anchored, per_slice, inputs, rule.kept, pa.field("reason", pa.string()))
+    sliced, with_lead_in = timed.withColumn("_slice", start), timed.withColumn("_slice", F.explode(led_into))
+    per_slice, plain = [*keys, "_slice"], sliced.schema.toNullable
+
+    hand_overs = map_groups(with_lead_in, per_slice, ["_micros"], rule.hand_overs, plain().add("_entry", "long"))
+    in_order = hand_overs.repartition(*columns(keys)).sortWithinPartitions(*columns(per_slice), "_entry")
+    anchors = in_order.mapInArrow(lambda batches: _starting_anchors(batches, keys), plain())
+    kept = map_groups(sliced.unionByName(anchors), per_slice, ["_micros"], rule.kept, plain().add("reason", "string"))
     return kept.select(*columns(keys), from_epoch_micros(F.col("_micros")).alias("time"), "value", "reason")

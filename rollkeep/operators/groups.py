@@ -17,16 +17,17 @@ from pyspark.sql.types import StructType
 from rollkeep.functions.values import columns
 
 
-def _edges(rows: pa.Table, keys: Sequence[str]) -> np.ndarray:
+def group_edges(rows: pa.Table, keys: Sequence[str]) -> np.ndarray:
     """The position at which each group of sorted rows starts, followed by the number of rows."""
     ends = [pc.run_end_encode(rows[key].combine_chunks()).run_ends.to_numpy() for key in keys]
     return np.unique(np.concatenate([[0, len(rows)], *ends]))
 
 
-def _whole_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.Table]:
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.Table]:
+    """Sorted batches, cut anew so that no group is spread over two."""
     held = []
     for batch in filter(len, batches):
-        last_start = _edges(pa.table(batch), keys)[-2]
+        last_start = group_edges(pa.table(batch), keys)[-2]
         if last_start:
             yield pa.Table.from_batches([*held, batch[:last_start]])
             held = []
@@ -45,8 +46,8 @@ def map_groups(
     """Apply ``work(rows, edges)`` to runs of whole groups, of which the i-th is ``edges[i]:edges[i + 1]``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for groups in _whole_groups(batches, keys):
-            yield from work(groups, _edges(groups, keys)).to_batches()
+        for groups in whole_groups(batches, keys):
+            yield from work(groups, group_edges(groups, keys)).to_batches()
 
     ordered = rows.repartition(*columns(keys)).sortWithinPartitions(*columns(dict.fromkeys([*keys, *order])))
     return ordered.mapInArrow(run, schema.toNullable())

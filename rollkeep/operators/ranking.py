@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rollkeep.functions.clock import whole_quotient
 from rollkeep.functions.values import columns, row_hash, uniform
+from rollkeep.scratch import broadcast_if_small, materialize
 
 
 def top_per_group(rows: DataFrame, groups: Sequence[str], order: Sequence[Column], count: int) -> DataFrame:
@@ -53,13 +54,14 @@ def sample_per_series(rows: DataFrame, keys: Sequence[str], size: int, seed: int
     row and the seed, so they survive retries and any storage order. Copies of a row would all hash
     alike, so they draw together: the gaps between the shortest of n waiting times are exponential
     with rates n, n - 1, and so on (Renyi, 1953), and only the first ``size`` can matter.
+
+    Only keys and hashes are shuffled for the draw. The winning rows are then fetched by their hashes.
     """
     if size < 1:
         raise ValueError("the sample size must be at least 1")
-    distinct = rows.groupBy(*columns(rows.columns)).agg(F.count("*").alias("_copies"))
-    copies = distinct.withColumn("_hash", row_hash(rows.columns, seed)).withColumn(
-        "_copy", F.explode(F.sequence(F.lit(0), F.least("_copies", F.lit(size)) - 1))
-    )
+    hashed, identity = rows.withColumn("_hash", row_hash(rows.columns, seed)), [*keys, "_hash"]
+    distinct = hashed.groupBy(*columns(identity)).agg(F.count("*").alias("_copies"))
+    copies = distinct.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.least("_copies", F.lit(size)) - 1)))
 
     def gap(copy: Column) -> Column:
         return -F.ln(uniform(F.xxhash64("_hash", copy))) / (F.col("_copies") - copy)
@@ -68,4 +70,6 @@ def sample_per_series(rows: DataFrame, keys: Sequence[str], size: int, seed: int
     waiting_time = F.when(F.col("_copy") == 0, gap(F.col("_copy"))).otherwise(gaps_so_far)
     drawn = top_per_group(copies.withColumn("_wait", waiting_time), keys, [F.col("_wait"), F.col("_hash")], size)
     totals = rows.groupBy(*columns(keys)).agg(F.count("*").alias("series_rows"))
-    return drawn.join(totals, list(keys)).select(*columns(rows.columns), "series_rows")
+    winners = materialize(drawn.select(*columns(identity)).join(totals, list(keys)), "drawn-hashes")
+    fetched = hashed.join(broadcast_if_small(winners.select("_hash")), "_hash", "left_semi").dropDuplicates(identity)
+    return winners.join(fetched, identity).select(*columns(rows.columns), "series_rows")

@@ -1,32 +1,36 @@
 """Thinning to the points needed to redraw a gauge by straight lines (Douglas and Peucker, 1973).
 
 A curve is one day of one series. Its ends are kept; then, again and again, the point vertically
-farthest from the line between two kept neighbours is kept if it lies beyond the tolerance. The
-stretches on both sides of a kept point are independent, so a curve that is too long for one task
-is first cut at its kept points with aggregates and joins, and each piece is finished in numpy.
+farthest from the line between two kept neighbours is kept if it lies beyond the tolerance.
+
+No task needs a whole long curve. All points are sorted by curve and time and cut into blocks of bounded size,
+and the curves that lie inside a block are finished there. For a stretch that spans blocks, the farthest point
+is always on a block's convex hull. So a task gets the points of the stretch's two end blocks and only the
+hulls of those between, and splits for as long as the farthest point lies in a block that it has whole. Where
+it doesn't, the stretch waits for the next pass, which opens that block too. Passes thus grow with the blocks
+of the longest curve, never with the kept points.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from contextlib import ExitStack
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollkeep.functions.clock import DAY, bin_start, micros_between
-from rollkeep.functions.values import columns
-from rollkeep.operators.downsample import by_bin, readings
-from rollkeep.operators.groups import map_groups
-from rollkeep.scratch import materialize, materialized
+from rollkeep.functions.clock import DAY, bin_start, epoch_micros, event_time, from_epoch_micros
+from rollkeep.functions.values import any_of, columns
+from rollkeep.operators.downsample import readings
+from rollkeep.operators.groups import group_edges, map_groups
+from rollkeep.scratch import broadcast_if_small, materialize, materialized
 from rollkeep.session import union_all
 
 # Distances this close count as equal, so that floating-point error never decides what is kept.
 _EPSILON = 1e-9
-_BLOCK = 256
-_PIECE = ["series", "_piece"]
+_RUN = 256
 
 
 def _unroll(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -50,117 +54,148 @@ def _farthest(
     """The distance and position of the point farthest from the line of each stretch.
 
     A noisy curve sheds only a few points per split, so measuring them all each time would take
-    quadratic time. A block's lowest and highest point, its ``extremes``, rule most blocks out.
+    quadratic time. The lowest and highest point of each short run, its ``extremes``, rule most runs out.
     """
     slope = (values[right] - values[left]) / (times[right] - times[left])
 
     def line(positions: np.ndarray, stretch: np.ndarray) -> np.ndarray:
         return values[left][stretch] + slope[stretch] * (times[positions] - times[left][stretch])
 
-    blocks, stretch = _unroll((left + 1) // _BLOCK, (right - 1) // _BLOCK)
-    ends = np.clip([blocks * _BLOCK, (blocks + 1) * _BLOCK - 1], left[stretch] + 1, right[stretch] - 1)
-    (lowest, highest), heights = values[extremes[:, blocks]], line(ends, stretch)
+    runs, stretch = _unroll((left + 1) // _RUN, (right - 1) // _RUN)
+    ends = np.clip([runs * _RUN, (runs + 1) * _RUN - 1], left[stretch] + 1, right[stretch] - 1)
+    (lowest, highest), heights = values[extremes[:, runs]], line(ends, stretch)
     at_most = np.maximum(highest - heights.min(axis=0), heights.max(axis=0) - lowest)
-    probes = np.clip(extremes[:, blocks], *ends)
+    probes = np.clip(extremes[:, runs], *ends)
     reached, reached_in = _peaks(np.abs(values[probes] - line(probes, stretch)).max(axis=0), stretch, 0)
-    may_tie = ~(at_most < reached[stretch] - _EPSILON) & (blocks <= blocks[reached_in][stretch])
+    may_tie = ~(at_most < reached[stretch] - _EPSILON) & (runs <= runs[reached_in][stretch])
     searched = (at_most > reached[stretch]) | may_tie
 
-    positions, block = _unroll(*ends[:, searched])
-    stretch = stretch[searched][block]
+    positions, run = _unroll(*ends[:, searched])
+    stretch = stretch[searched][run]
     distance, index = _peaks(np.abs(values[positions] - line(positions, stretch)), stretch, _EPSILON)
     return distance, positions[index]
 
 
-def _needed(times: np.ndarray, values: np.ndarray, edges: np.ndarray, tolerance: float) -> np.ndarray:
-    """Which points to keep of the pieces between ``edges``. All open stretches are split in each step."""
-    in_blocks = np.pad(values, (0, -len(values) % _BLOCK), "edge").reshape(-1, _BLOCK)
-    extremes = np.array([in_blocks.argmin(axis=1), in_blocks.argmax(axis=1)]) + np.arange(0, len(values), _BLOCK)
+def _coordinates(points: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return points["_micros"].to_numpy(), points["value"].to_numpy().astype(float)
+
+
+def _split(points: pa.Table, edges: np.ndarray, whole: np.ndarray, tolerance: float) -> tuple[np.ndarray, np.ndarray]:
+    """Split the stretches between ``edges``, all at once in each step, at points that are marked as ``whole``.
+
+    Returns those points, and the left, right and farthest point of each stretch that has to wait.
+    """
+    times, values = _coordinates(points)
+    in_runs = np.pad(values, (0, -len(values) % _RUN), "edge").reshape(-1, _RUN)
+    extremes = np.array([in_runs.argmin(axis=1), in_runs.argmax(axis=1)]) + np.arange(0, len(values), _RUN)
     left, right = edges[:-1], edges[1:] - 1
-    keep = np.zeros(len(times), bool)
-    keep[left] = keep[right] = True
+    kept, waiting = [edges[:0]], [np.empty((3, 0), int)]
     while (is_open := right > left + 1).any():
         left, right = left[is_open], right[is_open]
         distance, farthest = _farthest(times, values, extremes, left, right)
-        splits = distance > tolerance + _EPSILON
-        pivots = farthest[splits]
-        keep[pivots] = True
+        too_far = distance > tolerance + _EPSILON
+        waiting.append(np.stack([left, right, farthest])[:, too_far & ~whole[farthest]])
+        splits = too_far & whole[farthest]
+        kept.append(pivots := farthest[splits])
         left, right = np.concatenate([left[splits], pivots]), np.concatenate([pivots, right[splits]])
-    return keep
-
-
-def _split_once(points: DataFrame, tolerance: float, scratch: ExitStack) -> DataFrame:
-    """Cut each piece in two at its farthest point, or down to its ends if it is straight enough.
-
-    The cut point opens the later piece, and the earlier piece borrows it as its end.
+    return np.concatenate(kept), np.concatenate(waiting, axis=1)
+
+
+def _on_hull(times: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Which points are corners of the convex hull, by adding the highest above each side until none is left."""
+    corners = np.zeros(len(times), bool)
+    for heights in (values, -values):
+        found, outside = np.unique([0, len(times) - 1]), np.arange(len(times))
+        while len(outside):
+            above = heights[outside] - np.interp(times[outside], times[found], heights[found])
+            outside, above = outside[above > 0], above[above > 0]
+            _, side = np.unique(found.searchsorted(outside), return_inverse=True)
+            found = np.union1d(found, outside[_peaks(above, side, 0)[1]])
+        corners[found] = True
+    return corners
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        while sum(map(len, held)) >= size:
+            points = pa.Table.from_batches(held)
+            yield points[:size]
+            held = points[size:].to_batches()
+    if any(map(len, held)):
+        yield pa.Table.from_batches(held)
+
+
+def _open_block(block: pa.Table, curve: Sequence[str], tolerance: float) -> Iterator[pa.Table]:
+    """The kept points of the curves inside a block, and all points of its first and last, which may go on beyond it.
+
+    The latter have the time at which they start in this block as ``_block``, and tell if they are ``_on_hull``.
     """
-
-    def with_facts(rows: DataFrame, per_piece: DataFrame, how: str = "inner") -> DataFrame:
-        # Once the facts are saved, Spark broadcasts them if they are small, and else splits hot pieces.
-        return rows.join(scratch.enter_context(materialized(per_piece, "piece-facts")), _PIECE, how)
-
-    time, value = F.col("time"), F.col("value").cast("double")
-    ends = points.groupBy(*_PIECE).agg(
-        F.min(time).alias("start"),
-        F.max(time).alias("end"),
-        F.min_by(value, time).alias("start_value"),
-        F.max_by(value, time).alias("end_value"),
-    )
-    share = micros_between(F.col("start"), time) / micros_between(F.col("start"), F.col("end"))
-    line = F.col("start_value") + (F.col("end_value") - F.col("start_value")) * share
-    measured = with_facts(points, ends).withColumn("distance", F.abs(value - line))
-    farthest = measured.groupBy(*_PIECE).agg(F.max("distance").alias("farthest"))
-    pivots = (
-        with_facts(measured, farthest.where(F.col("farthest") > tolerance + _EPSILON))
-        .where(F.col("distance") >= F.col("farthest") - _EPSILON)
-        .groupBy(*_PIECE)
-        .agg(F.min(time).alias("pivot"))
-    )
-    pivot = F.col("pivot")
-    stays = F.struct("_piece", "_borrowed")
-    lent = F.struct("_piece", F.lit(True).alias("_borrowed"))
-    moves = F.struct(pivot.alias("_piece"), "_borrowed")
-    places = (
-        F.when(pivot.isNull(), F.when(time.isin(F.col("start"), F.col("end")), F.array(stays)))
-        .when(time < pivot, F.array(stays))
-        .when(time > pivot, F.array(moves))
-        .otherwise(F.array(lent, moves))
-    )
-    return with_facts(measured, pivots, "left").select("series", "time", "value", F.inline(places))
-
-
-def _cut_to_size(points: DataFrame, keys: Sequence[str], tolerance: float, max_points: int) -> DataFrame:
-    """Split pieces until none has more than ``max_points``."""
-    # A struct of the keys joins as one value, nulls included.
-    remaining, finished = points.withColumn("series", F.struct(*columns(keys))).drop(*keys), []
-    with ExitStack() as scratch:
-        while True:
-            # The last step's working data goes as soon as its result is saved.
-            with scratch.pop_all():
-                remaining = scratch.enter_context(materialized(remaining, "curves"))
-            sizes = scratch.enter_context(materialized(remaining.groupBy(*_PIECE).count(), "piece-facts"))
-            too_long = sizes.where(F.col("count") > max_points)
-            finished.append(materialize(remaining.join(too_long, _PIECE, "left_anti"), "pieces"))
-            if too_long.isEmpty():
-                return union_all(finished).select("series.*", "time", "value", "_piece", "_borrowed")
-            remaining = _split_once(remaining.join(too_long, _PIECE, "left_semi"), tolerance, scratch)
-
-
-def simplify(values: DataFrame, keys: Sequence[str], tolerance: float, max_points: int = 20_000_000) -> DataFrame:
+    edges = group_edges(block, curve)
+    pivots, _ = _split(block, edges[1:-1], np.ones(len(block), bool), tolerance)
+    kept = block.take(np.unique(np.concatenate([pivots, edges[1:-2], edges[2:-1] - 1])))
+    no_block, no_hull = pa.nulls(len(kept), pa.int64()), pa.nulls(len(kept), pa.bool_())
+    yield kept.append_column("_block", no_block).append_column("_on_hull", no_hull)
+    for start, end in {tuple(edges[:2]), tuple(edges[-2:])}:
+        times, values = _coordinates(part := block[start:end])
+        name, hull = np.full(len(part), times[0]), _on_hull(times, values)
+        yield part.append_column("_block", [name]).append_column("_on_hull", [hull])
+
+
+def _resolve(stretches: pa.Table, edges: np.ndarray, tolerance: float, keep_ends: bool) -> pa.Table:
+    """The points that a pass keeps, and for each waiting stretch its first point with its ``_end`` and ``_peak``."""
+    pivots, (left, right, farthest) = _split(stretches, edges, stretches["_whole"].to_numpy(), tolerance)
+    kept = np.unique(np.concatenate([pivots, edges[:-1], edges[1:] - 1])) if keep_ends else pivots
+    rows = stretches.drop_columns(["_start", "_whole"]).take(np.concatenate([kept, left]))
+    is_kept = np.arange(len(rows)) < len(kept)
+    for name, positions in (("_end", right), ("_peak", farthest)):
+        only_waiting = pa.array(np.concatenate([kept, positions]), mask=is_kept)
+        rows = rows.append_column(name, stretches["_micros"].take(only_waiting))
+    return rows
+
+
+def _finish_spanning(points: DataFrame, curve: Sequence[str], tolerance: float) -> Iterator[DataFrame]:
+    """The kept points of the curves that touch the border of a block, pass by pass."""
+    # A struct joins as one value, nulls included.
+    of_curve, own = F.struct(*columns(curve)).alias("_curve"), [*columns(curve), "_micros", "value"]
+    forms = F.when(F.col("_on_hull"), F.lit([True, False])).otherwise(F.lit([True]))
+    offered = points.select(*own, of_curve, "_block", F.explode(forms).alias("_whole"))
+    schema = points.select(*own).schema.toNullable().add("_end", "long").add("_peak", "long")
+    with materialized(points.groupBy(of_curve, "_block").agg(F.max("_micros").alias("_last")), "blocks") as blocks:
+        ends = {"_start": F.min("_block"), "_end": F.max("_last"), "_peak": F.max("_last")}
+        stretches = curves = blocks.groupBy("_curve").agg(*(end.alias(name) for name, end in ends.items()))
+        while stretches is curves or not stretches.isEmpty():
+            spanned = stretches.join(blocks, "_curve").where("_block <= _end AND _last >= _start")
+            whole = any_of(F.col(name).between(F.col("_block"), F.col("_last")) for name in ends)
+            with materialized(spanned.withColumn("_whole", whole), "stretches") as wanted:
+                given = offered.join(broadcast_if_small(wanted), ["_curve", "_block", "_whole"])
+                within = given.where("_micros BETWEEN _start AND _end").select(*own, "_start", "_whole")
+                work = partial(_resolve, tolerance=tolerance, keep_ends=stretches is curves)
+                resolved = materialize(map_groups(within, [*curve, "_start"], ["_micros"], work, schema), "kept-points")
+            yield resolved.where(F.isnull("_end"))
+            waiting = resolved.where(F.isnotnull("_end"))
+            stretches = waiting.select(of_curve, F.col("_micros").alias("_start"), "_end", "_peak")
+
+
+def simplify(values: DataFrame, keys: Sequence[str], tolerance: float, block_points: int = 1_000_000) -> DataFrame:
     """The points of a gauge that redraw each series' day to within ``tolerance``.
 
-    Values at one time give one point, their greatest, and of equally far points the earliest is
-    kept. ``max_points`` bounds what a task holds in memory and has no effect on the result. Set it
-    as high as memory allows: cutting takes a pass per kept point, and a noisy curve needs many.
+    Values at one time give one point, their greatest, and of equally far points the earliest is kept.
+    A task holds at most three blocks of ``block_points`` and the hulls between; the size never changes the result.
     """
-    if max_points < 2:
-        raise ValueError("a task must be able to hold the two ends of a curve")
-
-    def keep_needed(pieces: pa.Table, edges: np.ndarray) -> pa.Table:
-        times, heights = pieces["time"].cast(pa.int64()).to_numpy(), pieces["value"].to_numpy().astype(float)
-        return pieces.filter(_needed(times, heights, edges, tolerance) & ~pieces["_borrowed"].to_numpy())
-
-    points = readings(values, keys).withColumns({"_piece": bin_start(values, DAY), "_borrowed": F.lit(False)})
-    if not by_bin(values, keys, DAY).count().where(F.col("count") > max_points).isEmpty():
-        points = _cut_to_size(points, keys, tolerance, max_points)
-    return map_groups(points, [*keys, "_piece"], ["time"], keep_needed, points.schema).drop("_piece", "_borrowed")
+    if block_points < 1:
+        raise ValueError("a block must hold at least one point")
+    curve, distinct = [*keys, "_day"], readings(values.withColumn("time", event_time(values)), keys)
+    day, time = bin_start(distinct, DAY).alias("_day"), epoch_micros(F.col("time")).alias("_micros")
+    points = distinct.select(*columns(keys), day, time, "value").orderBy(*columns(curve), "_micros")
+
+    def first_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches, block_points):
+            yield from pa.concat_tables(_open_block(block, curve, tolerance)).to_batches()
+
+    schema = points.schema.toNullable().add("_block", "long").add("_on_hull", "boolean")
+    blocked = materialize(points.mapInArrow(first_pass, schema), "curve-blocks")
+    spanning = _finish_spanning(blocked.where(F.isnotnull("_block")), curve, tolerance)
+    kept = union_all([blocked.where(F.isnull("_block")), *spanning])
+    return kept.select(*columns(keys), from_epoch_micros(F.col("_micros")).alias("time"), "value")

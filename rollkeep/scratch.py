@@ -5,21 +5,25 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollkeep.files import Location, WorkFolder
 
 
+@cache
+def _local_root() -> str:
+    return tempfile.mkdtemp(prefix="rollkeep-")
+
+
 def _shared_root(spark: SparkSession) -> Location:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        root = tempfile.mkdtemp(prefix="rollkeep-")
-        context.setCheckpointDir(root)
-    return Location(spark, root)
+    if not root and context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    return Location(spark, root or _local_root())
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -38,6 +42,11 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return _save_and_read(rows, scratch_path(rows.sparkSession, purpose))
 
 
+def broadcast_if_small(stored: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
+    """Narrow, stored rows as the side of a join: broadcast if a count shows that they are few, else shuffled."""
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
+
+
 @contextmanager
 def work_folder(spark: SparkSession, purpose: str) -> Iterator[Location]:
     """A new folder in shared storage that goes when the ``with`` block ends."""

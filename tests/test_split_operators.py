@@ -28,7 +28,7 @@ def as_frame(spark, series, value_type):
     return frame(spark, f"host string, time timestamp_ntz, value {value_type}", rows)
 
 
-@pytest.mark.parametrize(("hours", "slice_length"), [(1, "1day"), (1, "90min"), (7, "1day"), (48, "1day")])
+@pytest.mark.parametrize(("hours", "slice_length"), [(1, "1day"), (1, "1h"), (1, "90min"), (7, "1day"), (48, "1day")])
 def test_deadband_carries_its_anchor_across_slices(spark, hours, slice_length):
     chance, heartbeat = random.Random(1), timedelta(hours=hours)
     series = {
@@ -46,8 +46,8 @@ def test_deadband_carries_its_anchor_across_slices(spark, hours, slice_length):
         assert_same_rows(deadband(kept.drop("reason"), HOST, 64, heartbeat), expected)
 
 
-@pytest.mark.parametrize("max_points", [150, 10_000])
-def test_cutting_long_curves_first_changes_nothing(spark, max_points):
+@pytest.mark.parametrize("block_points", [60, 150, 10_000])
+def test_cutting_long_curves_into_blocks_changes_nothing(spark, block_points):
     chance = random.Random(2)
     series = {
         None: list(zip(times(chance, 400, [1, 30]), accumulate(chance.gauss(0, 3) for _ in range(400)))),
@@ -58,7 +58,26 @@ def test_cutting_long_curves_first_changes_nothing(spark, max_points):
     }
     expected = [(host, *point) for host, points in series.items() for point in simplified(points, 5)]
     with settings(spark, SMALL_BATCHES):
-        assert_same_rows(simplify(as_frame(spark, series, "double"), HOST, 5, max_points), expected)
+        assert_same_rows(simplify(as_frame(spark, series, "double"), HOST, 5, block_points), expected)
+
+
+def test_the_jobs_of_a_zigzag_grow_with_its_blocks_and_not_with_its_kept_points(spark):
+    def jobs(length):
+        points, group = [(at(seconds=step), 20.0 * (step % 2)) for step in range(length)], f"zigzag-{length}"
+        spark.sparkContext.setJobGroup(group, "")
+        kept = simplify(as_frame(spark, {"a": points}, "double"), HOST, 5, length // 4)
+        assert_same_rows(kept.drop("host"), simplified(points, 5))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs(2000) <= jobs(60) + 2
+
+
+def test_a_tie_just_inside_a_hull_goes_to_the_earlier_point(spark):
+    points = [(at(step), {48: 30 - 5e-10, 49: 30 - 9e-10, 50: 30.0}.get(step, 0.0)) for step in range(100)]
+    points[47] = (at(47), 30 - 1.5e-9)
+    kept = simplify(as_frame(spark, {"a": points}, "double"), HOST, 5, 20)
+    assert_same_rows(kept.drop("host"), simplified(points, 5))
 
 
 def test_long_noisy_curves_with_many_ties_equal_brute_force(spark):
