@@ -1,13 +1,16 @@
 """K-means over one profile per series, with the same groups whatever the partitioning.
 
-A single k-means run can end far from the best grouping, and restarts over all rows are costly. So
-the restarts run on a weighted sample of bounded size that favours outliers (a lightweight coreset;
-Bachem et al., 2018), and the best centres found are then refined over all rows in Spark.
+A single k-means run can end far from the best grouping, so many runs advance together. Every step of the
+k-means++ seeding (Arthur and Vassilvitskii, 2007) and of Lloyd's method is one aggregate over all profiles,
+grouped by run. Only centres and costs leave Spark.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -16,11 +19,21 @@ from pyspark.sql import functions as F
 from rollkeep.functions.values import column, row_hash, uniform
 from rollkeep.scratch import materialize
 
-_RESTARTS = 40
 _MAX_STEPS = 50
 # A feature that varies by less than this share of its mean differs by floating-point error only.
 _CONSTANT = 1e-12
 
+Points = list[list[float]]
+
+
+@dataclass(frozen=True)
+class _Run:
+    """Centres that leave no group empty, the means of their groups, and the squared distances from those."""
+
+    centres: Points
+    means: Points
+    cost: float
+
 
 def _standardized(profiles: DataFrame, features: Sequence[str]) -> Column:
     moments = profiles.agg(*(F.array(F.avg(column(name)), F.stddev_pop(column(name))) for name in features)).first()
@@ -36,67 +49,61 @@ def _squared_distance(centre: Column) -> Column:
     return F.aggregate(differences, F.lit(0.0), lambda total, difference: total + difference * difference)
 
 
-def _nearest(centres: np.ndarray) -> Column:
-    ranked = F.transform(
-        F.lit(centres.tolist()), lambda centre, index: F.struct(_squared_distance(centre), index.alias("index"))
-    )
-    return F.array_min(ranked)["index"]
-
-
-def _coreset(points: DataFrame, keys: Sequence[str], dimensions: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """At most ``size`` distinct points with weights that stand for all, by priority sampling."""
-    importance = F.col("copies") * (1 + _squared_distance(F.lit([0.0] * dimensions)) / dimensions)
-    drawn = (
-        points.groupBy("_point")
-        .agg(F.count("*").alias("copies"), F.min(row_hash(keys)).alias("identity"))
-        .withColumns({"importance": importance, "priority": importance / uniform(F.xxhash64("identity"))})
-        .orderBy(F.desc("priority"), "identity")
-        .take(size + 1)
-    )
-    threshold = drawn.pop().priority if len(drawn) > size else 0.0
-    weights = [row.copies * max(1.0, threshold / row.importance) for row in drawn]
-    return np.array([row["_point"] for row in drawn]), np.array(weights)
+def _nearest(centres: Column) -> Column:
+    """The squared distance (``gap``) and ``index`` of the nearest centre; null without any."""
 
+    def ranked(centre: Column, index: Column) -> Column:
+        return F.struct(_squared_distance(centre).alias("gap"), index.alias("index"))
 
-def _best_centres(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """The cheapest of several weighted k-means runs, each from a k-means++ start."""
-    random = np.random.default_rng(seed)
+    return F.array_min(F.transform(centres, ranked))
 
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres[None]) ** 2).sum(axis=2)
 
-    def one_run() -> np.ndarray:
-        chosen, odds = [], weights
-        while len(chosen) < k and odds.any():
-            chosen.append(random.choice(len(points), p=odds / odds.sum()))
-            odds = weights * distances(points[chosen]).min(axis=1)
-        centres = points[chosen]
-        groups = distances(centres).argmin(axis=1)
-        for _ in range(_MAX_STEPS):
-            shares = weights * (groups == np.arange(len(centres))[:, None])
-            moved = shares @ points / shares.sum(axis=1, keepdims=True)
-            regrouped = distances(moved).argmin(axis=1)
-            if len(np.unique(regrouped)) < len(centres) or np.array_equal(moved, centres):
-                break
-            centres, groups = moved, regrouped
-        return centres
+def _in_each_run(points: DataFrame, centres: Sequence[Points]) -> DataFrame:
+    """Every profile once per ``run``, with its ``nearest`` centre there."""
+    # One JSON literal spares a call into the JVM for every coordinate.
+    runs = F.from_json(F.lit(json.dumps(centres)), "array<array<array<double>>>")
+    paired = points.select("*", F.posexplode(runs).alias("run", "centres"))
+    return paired.withColumn("nearest", _nearest(F.col("centres")))
 
-    return min((one_run() for _ in range(_RESTARTS)), key=lambda centres: weights @ distances(centres).min(axis=1))
 
+def _seeds(points: DataFrame, k: int, restarts: int) -> list[Points]:
+    """Draw each run's centres one by one, a profile's chance being its squared distance from those so far."""
+    seeds = [[] for _ in range(restarts)]
+    for step in range(k):
+        odds = F.coalesce("nearest.gap", F.lit(1.0))
+        waiting_time = -F.ln(uniform(F.xxhash64("identity", "run", F.lit(step)))) / odds
+        drawn = _in_each_run(points, seeds).where(odds > 0).groupBy("run").agg(F.min_by("_point", waiting_time))
+        for run, point in drawn.collect():
+            seeds[run].append(point)
+    return seeds
 
-def _refine(points: DataFrame, centres: np.ndarray, tolerance: float) -> tuple[np.ndarray, np.ndarray]:
-    """Lloyd's steps over all rows. Returns centres that leave no group empty, and their groups' means."""
-    coordinates = F.array(*(F.avg(F.col("_point")[axis]) for axis in range(centres.shape[1])))
 
-    def group_means(around: np.ndarray) -> np.ndarray:
-        return np.array([mean for _, mean in sorted(points.groupBy(_nearest(around)).agg(coordinates).collect())])
+def _step(points: DataFrame, centres: Sequence[Points]) -> list[_Run]:
+    """One of Lloyd's steps for every run. A run whose centres leave a group empty drops out."""
+    axes = [F.col("_point")[axis] for axis in range(len(centres[0][0]))]
+    groups = _in_each_run(points, centres).groupBy("run", "nearest.index")
+    cost = F.count("*") * sum(map(F.var_pop, axes))
+    found = groups.agg(F.array(*map(F.avg, axes)).alias("mean"), cost.alias("cost"))
+    by_run = {run: list(rows) for run, rows in groupby(sorted(found.collect()), lambda row: row.run)}
+    return [
+        _Run(centres[run], [row.mean for row in rows], sum(row.cost for row in rows))
+        for run, rows in by_run.items()
+        if len(rows) == len(centres[run])
+    ]
+
 
-    means = group_means(centres)
+def _best_run(points: DataFrame, seeds: list[Points], tolerance: float) -> _Run:
+    """Step all runs, dropping the costlier third each time, until the best one has stopped improving."""
+    centres, best = seeds, None
     for _ in range(_MAX_STEPS):
-        if np.abs(means - centres).max() <= tolerance or len(following := group_means(means)) < len(means):
+        # Rounding keeps the order of summation from deciding between runs that are equally good.
+        runs = sorted(_step(points, centres), key=lambda run: float(f"{run.cost:.9e}"))
+        if runs and (best is None or runs[0].cost < (1 - tolerance) * best.cost):
+            best = runs[0]
+        elif len(runs) <= len(seeds) // 4 + 2:
             break
-        centres, means = means, following
-    return centres, means
+        centres = [run.means for run in runs[: len(runs) - len(runs) // 3]]
+    return best
 
 
 def cluster_profiles(
@@ -105,8 +112,8 @@ def cluster_profiles(
     features: Sequence[str],
     k: int,
     seed: int = 0,
-    coreset_size: int = 2000,
-    tolerance: float = 1e-2,
+    restarts: int = 40,
+    tolerance: float = 1e-3,
 ) -> DataFrame:
     """Add each profile's ``cluster_id`` and its ``distance`` from the mean of its cluster.
 
@@ -114,17 +121,17 @@ def cluster_profiles(
     clusters unless there are fewer distinct profiles, numbered by their mean of the first feature.
     """
     profiles = materialize(profiles, "profiles")
-    points = profiles.withColumn("_point", _standardized(profiles, features))
-    sample, weights = _coreset(points, keys, len(features), max(coreset_size, k))
-    if not len(sample):
+    if profiles.isEmpty():
         return profiles.withColumns({"cluster_id": F.lit(0), "distance": F.lit(0.0)})
-    centres, means = _refine(points, _best_centres(sample, weights, k, seed), tolerance)
-    numbers = np.argsort(np.lexsort(means.T[::-1]))
+    located = profiles.withColumn("_point", _standardized(profiles, features))
+    points = located.select("_point", row_hash(keys, seed).alias("identity"))
+    best = _best_run(points, _seeds(points, k, restarts), tolerance)
+    numbers = np.argsort(np.lexsort(np.transpose(best.means)[::-1]))
     nearest = F.col("_nearest")
-    placed = points.withColumn("_nearest", _nearest(centres)).withColumns(
+    placed = located.withColumn("_nearest", _nearest(F.lit(best.centres))["index"]).withColumns(
         {
             "cluster_id": F.lit(numbers.tolist())[nearest],
-            "distance": F.sqrt(_squared_distance(F.lit(means.tolist())[nearest])),
+            "distance": F.sqrt(_squared_distance(F.lit(best.means)[nearest])),
         }
     )
     return placed.drop("_point", "_nearest")

@@ -1,4 +1,4 @@
-"""Estimates of a missing field from the fields beside it, by linear regression."""
+"""Estimates of a missing field from the fields beside it, by robust linear regression."""
 
 from __future__ import annotations
 
@@ -9,10 +9,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollkeep.functions.values import all_of, column
+from rollkeep.functions.values import column
 
 MAX_PREDICTORS = 6
-_ROWS_PER_WEIGHT = 5
+_REWEIGHTINGS = 2
+# A row's weight starts to fall at about this many typical deviations, and a perfect fit counts as this close.
+_TOLERATED, _LEAST_ERROR = 10.0, 1e-7
 
 
 def _known(predictors: Sequence[str]) -> Column:
@@ -24,11 +26,9 @@ def _terms(predictors: Sequence[str]) -> list[Column]:
     return [F.lit(1.0), *(F.zeroifnull(column(name)) for name in predictors)]
 
 
-def _without_outliers(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The rows whose values all lie within their column's central 99%. One wild value would tilt a fit."""
-    fences = rows.agg(*(F.percentile_approx(column(name), [0.005, 0.995]) for name in names)).first()
-    inside = (column(name).between(*fence) | F.isnull(column(name)) for name, fence in zip(names, fences) if fence)
-    return rows.where(all_of(inside))
+def _trust(deviations: Column) -> Column:
+    """A weight near 1 for ordinary rows that falls fast enough to make even a wild value harmless."""
+    return F.pow(1 + F.pow(deviations / _TOLERATED, 2), -2)
 
 
 @dataclass(frozen=True)
@@ -38,46 +38,78 @@ class Imputer:
     predictors: Sequence[str]
     weights: list[list[float]]
     bounds: tuple[float, float]
+    training_mean: float
 
-    def estimate(self) -> Column:
+    def unbounded(self) -> Column:
         weights = F.lit(self.weights)[_known(self.predictors)]
-        value = sum(weights[position] * term for position, term in enumerate(_terms(self.predictors)))
+        return sum(weights[position] * term for position, term in enumerate(_terms(self.predictors)))
+
+    def estimate(self) -> Column:
         low, high = self.bounds
-        return F.least(F.greatest(value, F.lit(float(low))), F.lit(float(high)))
+        return F.least(F.greatest(self.unbounded(), F.lit(float(low))), F.lit(float(high)))
 
 
-def fit_imputer(training: DataFrame, field: str, predictors: Sequence[str], bounds: tuple[float, float]) -> Imputer:
-    """Fit on rows in which a missing value is null.
+def _regressions(
+    rows: DataFrame, field: str, predictors: Sequence[str], trust: Column, ridge: np.ndarray
+) -> list[list[float]]:
+    """Weighted ridge regressions on every subset of the predictors.
 
-    Spark sums the normal equations per pattern of known predictors. Each subset's regression then
-    learns from all patterns that include it, and is the plain mean if those have too few rows.
+    Spark sums the normal equations per pattern of known predictors, and a subset learns from all that include it.
     """
-    if len(predictors) > MAX_PREDICTORS:
-        raise ValueError(f"there is a regression per subset of the predictors, so give at most {MAX_PREDICTORS}")
-    terms = _terms(predictors)
-    products = F.array(*(F.array(*(F.sum(left * right) for right in [*terms, column(field)])) for left in terms))
-    labelled = _without_outliers(training.where(F.isnotnull(column(field))), [field, *predictors])
-    moments = {known: np.array(sums) for known, sums in labelled.groupBy(_known(predictors)).agg(products).collect()}
+    terms, weighted = _terms(predictors), rows.withColumn("_trust", trust)
+    with_field = [*terms, column(field)]
+    products = [F.array(*(F.sum(F.col("_trust") * left * right) for right in with_field)) for left in terms]
+    moments = dict(weighted.groupBy(_known(predictors)).agg(F.array(*products)).collect())
 
     def regression(subset: int) -> list[float]:
-        covering = (sums for known, sums in moments.items() if known & subset == subset)
-        sums = sum(covering, np.zeros((len(terms), len(terms) + 1)))
+        covering = (np.array(sums) for known, sums in moments.items() if known & subset == subset)
+        sums = np.nan_to_num(sum(covering, np.zeros((len(terms), len(terms) + 1))))
         used = [0, *(bit + 1 for bit in range(len(predictors)) if subset >> bit & 1)]
-        if subset and (sums[0, 0] < _ROWS_PER_WEIGHT * len(used) or not np.isfinite(sums).all()):
-            return regression(0)
         weights = np.zeros(len(terms))
-        weights[used] = np.linalg.lstsq(sums[np.ix_(used, used)], sums[used, -1])[0]
+        weights[used] = np.linalg.lstsq(sums[np.ix_(used, used)] + np.diag(ridge[used]), sums[used, -1])[0]
         return weights.tolist()
 
-    return Imputer(predictors, [regression(subset) for subset in range(2 ** len(predictors))], bounds)
+    return [regression(subset) for subset in range(2 ** len(predictors))]
+
+
+def fit_imputer(training: DataFrame, field: str, predictors: Sequence[str], bounds: tuple[float, float]) -> Imputer:
+    """Fit on all rows that have the field; a missing value is null.
+
+    Of two first fits, one distrusts rows with extreme values, and the one that explains more rows is taken.
+    Later fits distrust only the rows that the last one misses by far, so a busy but consistent bin counts in
+    full. The ridge grows with the typical miss, and shrinks slopes that too few rows tell from noise.
+    """
+    if len(predictors) > MAX_PREDICTORS:
+        raise ValueError(f"there is a regression per subset of the predictors, so give at most {MAX_PREDICTORS}")
+    labelled, names = training.where(F.isnotnull(column(field))), [field, *predictors]
+    quantiles = (F.percentile_approx(column(name), [0.1, 0.5, 0.9]) for name in names)
+    mean, *found = labelled.agg(F.avg(column(field)), *quantiles).first()
+    low, middle, high = np.transpose([each or [0.0] * 3 for each in found])
+    spread = np.where(high > low, (high - low) / 2, 1.0)
+
+    def fit(deviations: Column, miss: float) -> Imputer:
+        ridge = np.concatenate([[0.0], (miss / spread[1:]) ** 2])
+        weights = _regressions(labelled, field, predictors, _trust(deviations), ridge)
+        return Imputer(predictors, weights, bounds, mean or 0.0)
+
+    extremes = (F.abs(column(name) - centre) / unit for name, centre, unit in zip(names, middle, spread))
+    least_miss = _LEAST_ERROR * spread[0].item()
+    fits = [fit(F.greatest(F.lit(0.0), *extremes), least_miss), fit(F.lit(0.0), least_miss)]
+    for _ in range(_REWEIGHTINGS):
+        errors = [F.abs(column(field) - each.unbounded()) for each in fits]
+        misses = labelled.agg(*(F.zeroifnull(F.percentile_approx(error, 0.8)) for error in errors)).first()
+        miss = max(min(misses), least_miss)
+        trusted = labelled.agg(*(F.zeroifnull(F.sum(_trust(error / miss))) for error in errors)).first()
+        fits = [fit(errors[np.argmax(np.nan_to_num(trusted))] / miss, miss)]
+    return fits[0]
 
 
 def holdout_error(held_out: DataFrame, field: str, imputer: Imputer) -> dict[str, float | None]:
     """The mean absolute error on held-out rows, beside that of always guessing the training mean."""
-    actual, training_mean = column(field), imputer.weights[0][0]
+    actual = column(field)
     errors = held_out.agg(
         F.count(actual).alias("held_out_rows"),
         F.avg(F.abs(actual - imputer.estimate())).alias("model_error"),
-        F.avg(F.abs(actual - training_mean)).alias("guessing_error"),
+        F.avg(F.abs(actual - imputer.training_mean)).alias("guessing_error"),
     )
     return errors.first().asDict()

@@ -6,6 +6,8 @@ from collections import defaultdict, deque
 from datetime import timedelta
 from decimal import Decimal
 
+import numpy as np
+
 
 def grouped(rows, key):
     groups = defaultdict(list)
@@ -49,6 +51,18 @@ def deadbanded(points, band, heartbeat=timedelta(hours=1)):
     return kept
 
 
+def best_cost_found(points, k, tries=300):
+    chance, costs = np.random.default_rng(7), []
+    for _ in range(tries):
+        centres = chance.choice(points, k, replace=False)
+        for _ in range(20):
+            distances = ((points[:, None] - centres) ** 2).sum(axis=2)
+            groups = distances.argmin(axis=1)
+            centres = np.array([points[groups == group].mean(axis=0) for group in np.unique(groups)])
+        costs.append(distances.min(axis=1).sum())
+    return min(costs)
+
+
 def _read_until(letters, ends, escapes=""):
     """Take letters up to an unescaped end; returns them and that end, which is "" at the end of the line."""
     taken = []

@@ -1,10 +1,12 @@
 import random
 
+import numpy as np
 import pytest
 
 from rollkeep.models.clustering import cluster_profiles
 from rollkeep.models.imputation import fit_imputer, holdout_error
 from rollkeep.models.trend import depletion_forecast
+from tests.brute_force import best_cost_found
 from tests.helpers import assert_same_rows, at, frame, rows_of
 
 PROFILES = "host string, x double, y double"
@@ -14,7 +16,7 @@ def clusters(profiles, **options):
     return dict(rows_of(cluster_profiles(profiles, ["host"], ["x", "y"], 4, **options).select("host", "cluster_id")))
 
 
-def test_a_small_coreset_still_finds_tiny_distant_groups(spark):
+def test_tiny_distant_groups_are_found_among_thousands(spark):
     chance = random.Random(1)
     groups = [((0, 0), 3000), ((10, 0), 2000), ((40, 300), 3), ((90, -200), 1)]
     rows = [
@@ -23,9 +25,16 @@ def test_a_small_coreset_still_finds_tiny_distant_groups(spark):
         for member in range(size)
     ]
     profiles = frame(spark, PROFILES, rows)
-    found = clusters(profiles, coreset_size=60)
+    found = clusters(profiles)
     assert found == {host: int(host[0]) for host, *_ in rows}
-    assert clusters(profiles.repartition(5), coreset_size=60) == found
+    assert clusters(profiles.repartition(5)) == found
+
+
+def test_thousands_of_overlapping_profiles_are_grouped_as_tightly_as_many_restarts_find(spark):
+    points = np.random.default_rng(2).lognormal(size=(3000, 2))
+    profiles = frame(spark, PROFILES, [(str(number), *point) for number, point in enumerate(points.tolist())])
+    distances = np.array(rows_of(cluster_profiles(profiles, ["host"], ["x", "y"], 4).select("distance")))
+    assert np.square(distances).sum() <= 1.05 * best_cost_found(points / points.std(axis=0), 4, tries=60)
 
 
 def test_there_are_no_more_clusters_than_distinct_profiles(spark):
@@ -51,6 +60,14 @@ def test_one_wild_training_row_does_not_tilt_the_estimates(spark):
     assert_same_rows(frame(spark, "a double", [(7.0,)]).select(imputer.estimate()), [(14.0,)])
 
 
+def test_the_busiest_rows_and_very_few_rows_still_train_the_model(spark):
+    ddl, chance = "a double, y double", random.Random(3)
+    idle = [(chance.gauss(1, 0.01), chance.gauss(0.5, 0.1)) for _ in range(2000)]
+    for rows in ([*idle, (80.0, 40.0), (90.0, 45.0)], [(2.0, 1.0), (4.0, 2.0), (8.0, 4.0)]):
+        imputer = fit_imputer(frame(spark, ddl, rows), "y", ["a"], bounds=(0, 100))
+        assert frame(spark, "a double", [(70.0,)]).select(imputer.estimate()).first()[0] == pytest.approx(35, abs=1)
+
+
 def test_only_a_falling_line_runs_out(spark):
     lines = {"falling": (100.0, 90.0), "gone": (5.0, -5.0), "rising": (100.0, 101.0)}
     rows = [(name, at(days=day), value) for name, values in lines.items() for day, value in enumerate(values)]
