@@ -14,9 +14,10 @@ from pyspark.sql import SparkSession
 
 from rollkeep.operators.downsample import AGGREGATIONS, DROP_RULES
 from rollkeep.operators.quality import compare_with_backup
-from rollkeep.operators.retention import cutoff
+from rollkeep.operators.retention import HORIZON, cutoff
 from rollkeep.plans.bucket_run import adopt_rollups, back_up_bucket, run_bucket
-from rollkeep.plans.maintenance import backfill
+from rollkeep.plans.erasure import erase_tagged
+from rollkeep.plans.maintenance import backfill, purge_expired
 from rollkeep.plans.measurement_run import target_of
 from rollkeep.plans.policy import Policy
 from rollkeep.queries import all_queries
@@ -25,6 +26,7 @@ from rollkeep.sinks.backup import read_backup
 from rollkeep.sinks.export import to_points, write_lines
 from rollkeep.sinks.outputs import Outputs
 from rollkeep.sinks.snapshot import write_snapshot
+from rollkeep.sinks.table import Table
 from rollkeep.sources.bucket import EXCLUDED, Bucket
 
 
@@ -33,7 +35,7 @@ def _print(**record: object) -> None:
 
 
 def _outputs(spark: SparkSession, args: argparse.Namespace) -> Outputs:
-    outputs = Outputs.under(spark, args.bucket, args.output)
+    outputs = Outputs.under(spark, args.bucket, args.output, args.write_back and Bucket(spark, args.write_back))
     return replace(outputs, backups=args.backups or outputs.backups)
 
 
@@ -83,11 +85,30 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def _purge(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Take the expired rows out of a table that this library keeps."""
+    table = Table.open(spark, args.table)
+    if table is None:
+        raise FileNotFoundError(f"there is no managed table at {args.table}")
+    _print(table=args.table, left_to_delete=purge_expired(table, args.now, args.horizon, args.overwrite))
+    return 0
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Erase the series that only ever had one value of a tag from the managed tables, backups and targets."""
+    source, outputs = Bucket(spark, args.source), _outputs(spark, args)
+    for erasure in erase_tagged(source, outputs, args.measurement, args.tag, args.value, args.policy.keys):
+        _print(**asdict(erasure))
+    return 0
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run a ready-made job on a bucket of Windows telemetry, and save its result as Parquet."""
     query = all_queries()[args.name]
-    clock = {"now": args.now} if "now" in inspect.signature(query).parameters else {}
-    result = write_snapshot(query(spark, args.source, **clock), args.to)
+    options = {name: getattr(args, name) for name in ("now", "output") if name in inspect.signature(query).parameters}
+    if args.output and "output" not in options:
+        raise ValueError(f"{args.name} keeps and reads no lasting output")
+    result = write_snapshot(query(spark, args.source, **options), args.to)
     _print(query=args.name, rows=result.rows, folder=result.folder.path)
     return 0
 
@@ -105,6 +126,7 @@ def _run_options() -> argparse.ArgumentParser:
     options.add_argument("--bucket", required=True, help="the bucket's name")
     options.add_argument("--output", required=True, help="the folder for targets, backups and reports")
     options.add_argument("--backups", help="keep the backups in this folder instead")
+    options.add_argument("--write-back", metavar="BUCKET", help="keep the targets as tables of this bucket's folder")
     options.add_argument("--keys", nargs="+", help="the tags that name a series (host)")
     options.add_argument("--grain", help="keep the latest samples per grain (%(default)s)")
     options.add_argument("--width", help="the width of a bin (%(default)s)")
@@ -140,7 +162,14 @@ def _parser() -> argparse.ArgumentParser:
     command("verify", _verify, source, measurement, to, _run_options())
     command("backfill", _backfill, measurement, _run_options())
     command("export", _export, measurement, to, _run_options())
+    purge = command("purge", _purge, _option("--table", required=True, help="the table's folder"))
+    purge.add_argument("--horizon", default=HORIZON, help="how far back rows stay (%(default)s)")
+    purge.add_argument("--overwrite", action="store_true", help="empty the expired periods instead of marking them")
+    erase = command("erase", _erase, source, measurement, _run_options())
+    erase.add_argument("--tag", required=True, help="the measurement's tag that tells the series, such as site")
+    erase.add_argument("--value", required=True, help="the tag's value, exactly")
     query = command("query", _query, source, to)
+    query.add_argument("--output", help="the folder in which jobs keep their tables from one start to the next")
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
     return parser
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import re
 import uuid
 from dataclasses import dataclass
 from functools import cached_property
+from urllib.parse import quote, unquote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 # Separators, glob characters, control characters, and the first characters that hide a file.
@@ -20,6 +23,13 @@ def safe_name(name: str) -> str:
     return _UNSAFE_IN_NAME.sub(lambda match: f"%{ord(match[0]):02X}", name)
 
 
+def open_in_task(path: str) -> tuple[FileSystem, str]:
+    """Arrow's file system for a path, and the path within it. Without a scheme it is the machine's own disk."""
+    if ":/" not in path:
+        return FileSystem.from_uri(os.path.abspath(path))
+    return FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe="/:@"))
+
+
 @dataclass(frozen=True)
 class Location:
     """A path that is resolved with the session's Hadoop settings. Append to it with ``/``."""
@@ -27,6 +37,10 @@ class Location:
     spark: SparkSession
     path: str
 
+    @classmethod
+    def of_uri(cls, spark: SparkSession, uri: str) -> Location:
+        return cls(spark, unquote(uri))
+
     def __truediv__(self, child: str) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{child}")
 
@@ -48,6 +62,9 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._fs.getFileStatus(self._path).isFile()
+
     def names(self) -> list[str]:
         """The names directly inside this folder, or none if it doesn't exist."""
         if not self.exists():
@@ -58,6 +75,12 @@ class Location:
         """The bytes of all files under this path."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def parquet_annotations(self) -> dict[str, str]:
+        """The logical type of each column of this Parquet file, as Parquet spells it."""
+        reader = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        fields = reader.readFooter(self._fs.getConf(), self._path).getFileMetaData().getSchema().getFields()
+        return {field.getName(): str(field.getLogicalTypeAnnotation()) for field in fields}
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

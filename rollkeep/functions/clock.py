@@ -12,7 +12,7 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DataType, LongType, TimestampNTZType, TimestampType
 
 Duration = str | timedelta
 
@@ -103,9 +103,9 @@ def from_epoch_micros(count: Column) -> Column:
     return timestamp(EPOCH) + interval(MICROSECOND) * count
 
 
-def event_time(rows: DataFrame) -> Column:
-    """The ``time`` column as a timestamp without zone, cut down to microseconds."""
-    time, stored_as = F.col("time"), rows.schema["time"].dataType
+def event_time(rows: DataFrame, name: str = "time") -> Column:
+    """A time column as a timestamp without zone, cut down to microseconds."""
+    time, stored_as = F.col(name), rows.schema[name].dataType
     if isinstance(stored_as, LongType):
         return from_epoch_micros(whole_quotient(time - F.pmod(time, F.lit(1000)), 1000))
     if isinstance(stored_as, TimestampType):
@@ -113,6 +113,20 @@ def event_time(rows: DataFrame) -> Column:
     return time
 
 
+def with_event_time(rows: DataFrame) -> DataFrame:
+    """The rows with their ``event_time`` as ``time``, for results and for arithmetic on times."""
+    return rows.withColumn("time", event_time(rows))
+
+
+def time_as(rows: DataFrame, wanted: DataType) -> Column:
+    """The ``event_time`` in one of the ``TIME_TYPES``."""
+    if isinstance(wanted, LongType):
+        return epoch_nanos(event_time(rows)).cast("bigint")
+    if isinstance(wanted, TimestampType):
+        return F.timestamp_micros(epoch_micros(event_time(rows)))
+    return event_time(rows)
+
+
 def time_literal(rows: DataFrame, moment: datetime) -> Column:
     """The moment in the type of the ``time`` column, so that comparing with it reaches the scan."""
     stored_as = rows.schema["time"].dataType
@@ -133,6 +147,6 @@ def bin_start(rows: DataFrame, width: Duration) -> Column:
     return F.window(event_time(rows), f"{micros(width)} microseconds").getField("start")
 
 
-def day_of(rows: DataFrame) -> Column:
+def day_of(rows: DataFrame, name: str = "time") -> Column:
     """The calendar day of each row's time."""
-    return event_time(rows).cast("date")
+    return event_time(rows, name).cast("date")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,9 +27,15 @@ def _name(text: Column) -> Column:
     return _escape(text, r"\\, =")
 
 
+def spellable(rows: DataFrame, field: str) -> Column:
+    """The field, or null where the format can't spell it: NaN, infinities, and unsigned values out of range."""
+    value = finite(rows, field)
+    return F.when(value.between(0, Decimal(2**64 - 1)), value) if rows.schema[field].dataType == UNSIGNED else value
+
+
 def _field_value(rows: DataFrame, field: str) -> Column:
     kind = rows.schema[field].dataType
-    text = finite(rows, field).cast("string")
+    text = spellable(rows, field).cast("string")
     if kind == UNSIGNED:
         return F.concat(text, F.lit("u"))
     if isinstance(kind, IntegralType):
@@ -48,7 +55,7 @@ def series_text(measurement: str, tags: Sequence[str]) -> Column:
 
 
 def fields_text(rows: DataFrame, fields: Sequence[str]) -> Column:
-    """The fields by name, each spelled for its type. Null, NaN and infinite values are left out."""
+    """The fields by name, each spelled for its type. Values that aren't ``spellable`` are left out."""
     pairs = [F.concat(_name(F.lit(field)), F.lit("="), _field_value(rows, field)) for field in sorted(fields)]
     return F.concat_ws(",", *pairs)
 

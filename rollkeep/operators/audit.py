@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollkeep.functions.clock import Duration, bin_start, day_of
+from rollkeep.functions.clock import Duration, bin_start, day_of, with_event_time
 from rollkeep.functions.values import all_set, column, columns, finite, quoted
 from rollkeep.operators.downsample import WIDTH, by_bin, downsample
 from rollkeep.operators.retention import HORIZON, is_retained, is_since
@@ -103,7 +103,7 @@ def planned_changes(
     ``action`` is 'insert', 'update' or 'same' for a new key. A key that is only stored is 'history'
     before the given time, and from then on an 'orphan' that no current sample backs.
     """
-    key = [*keys, "time"]
+    key, stored = [*keys, "time"], with_event_time(stored)
     changed = F.lit(0)
     for field in aggregated_fields(new.schema, keys):
         was = F.col(f"stored.{quoted(field)}") if field in stored.columns else F.lit(None)

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from rollkeep.functions.clock import Duration, bin_start, bin_width
+from rollkeep.functions.clock import Duration, bin_start, bin_width, event_time
 from rollkeep.functions.values import all_set, any_of, column, columns, finite, present
 from rollkeep.operators.schema import BY_HOST, aggregated_fields
 
@@ -64,8 +64,9 @@ def downsample(
 
 
 def gauge(rows: DataFrame, field: str, keys: Sequence[str] = BY_HOST) -> DataFrame:
-    """One field as ``keys``, ``time`` and ``value``, without its null, NaN and infinite values."""
-    return rows.where(finite(rows, field).isNotNull()).select(*columns(keys), "time", column(field).alias("value"))
+    """One field as ``keys``, ``time`` (a timestamp) and ``value``, without its null, NaN and infinite values."""
+    time, value = event_time(rows).alias("time"), column(field).alias("value")
+    return rows.where(finite(rows, field).isNotNull()).select(*columns(keys), time, value)
 
 
 def readings(values: DataFrame, keys: Sequence[str] = BY_HOST) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rollkeep.functions.clock import Duration, bin_width, duration, interval, whole_quotient
+from rollkeep.functions.clock import Duration, bin_width, duration, event_time, interval, whole_quotient
 from rollkeep.functions.values import all_set, columns
 from rollkeep.operators.downsample import WIDTH, by_bin, downsample
 from rollkeep.operators.schema import BY_HOST, aggregated_fields
@@ -58,8 +58,9 @@ def rollup_gaps(samples: DataFrame, keys: Sequence[str] = BY_HOST, width: Durati
 
 def activity(rows: DataFrame, keys: Sequence[str] = BY_HOST, max_pause: Duration = WIDTH) -> DataFrame:
     """When and how often each series reported, in bins too short to hold a pause over ``max_pause``."""
+    time = event_time(rows)
     return by_bin(rows.where(all_set(keys)), keys, max_pause).agg(
-        F.min("time").alias("first_time"), F.max("time").alias("last_time"), F.count("*").alias("samples")
+        F.min(time).alias("first_time"), F.max(time).alias("last_time"), F.count("*").alias("samples")
     )
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollkeep.functions.clock import Duration, micros, micros_between
+from rollkeep.functions.clock import Duration, micros, micros_between, with_event_time
 from rollkeep.functions.values import all_set, column, columns
 from rollkeep.operators.downsample import WIDTH, by_bin
 from rollkeep.operators.schema import BY_HOST
@@ -43,7 +43,7 @@ def sampling_cadence(
     of silence don't count. Of equally common intervals the shorter wins.
     """
     series = [*keys, *tags]
-    instants = rows.where(all_set(keys)).select(*columns(series), "time").distinct()
+    instants = with_event_time(rows).where(all_set(keys)).select(*columns(series), "time").distinct()
     bins = by_bin(instants, series, width).agg(
         micros_between(F.min("time"), F.max("time")).alias("span"), (F.count("*") - 1).alias("pauses")
     )

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollkeep.functions.clock import day_of
+from rollkeep.functions.clock import day_of, event_time
 from rollkeep.functions.values import all_of, any_of, column, columns, present, quoted
 from rollkeep.operators.retention import is_after
 from rollkeep.operators.schema import BY_HOST, numeric_fields
@@ -51,7 +51,7 @@ def profile_fields(rows: DataFrame) -> DataFrame:
     profiles = []
     for field in numeric_fields(rows.schema):
         value = present(rows, field)
-        time_with_value = F.when(value.isNotNull(), F.col("time"))
+        time_with_value = F.when(value.isNotNull(), event_time(rows))
         profiles.append(
             F.struct(
                 F.lit(field).alias("field"),

@@ -12,13 +12,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rollkeep.functions.clock import Duration, bin_start, bin_width, interval, micros, micros_between, whole_quotient
+from rollkeep.functions.clock import (
+    Duration,
+    bin_start,
+    bin_width,
+    interval,
+    micros,
+    micros_between,
+    whole_quotient,
+    with_event_time,
+)
 from rollkeep.functions.values import columns
 from rollkeep.operators.downsample import WIDTH
 
 
 def _in_bins(readings: DataFrame, keys: Sequence[str], width: Duration) -> tuple[DataFrame, WindowSpec]:
     """The readings with their ``_bin``, and the window that orders them within it."""
+    readings = with_event_time(readings)
     binned = readings.withColumn("_bin", bin_start(readings, bin_width(width)))
     return binned, Window.partitionBy("_bin", *columns(keys)).orderBy("time")
 

@@ -63,13 +63,20 @@ def run_bucket(
     """Discover a bucket's measurements and run each, all with the same ``now``.
 
     It is always safe to run again after a stop. With a ``run_id``, a restart under the same id does
-    only the measurements that hadn't finished.
+    only the measurements that hadn't finished. Outputs that are written back into a bucket go on from
+    the rollups that it holds, and are listed in its catalog.
     """
+    since = None if policy.backup else policy.cutoff(now)
 
     def run(measurement: str) -> Outcome:
-        return run_measurement(source.read(measurement), measurement, outputs, now, policy)
+        return run_measurement(source.read(measurement, since), measurement, outputs, now, policy)
 
-    return run_each(run, measurement_names(source.catalog(), exclude), outputs, run_id)
+    if outputs.write_back:
+        adopt_rollups(outputs.write_back, outputs, policy)
+    outcomes = run_each(run, measurement_names(source.catalog(), exclude), outputs, run_id)
+    if outputs.write_back:
+        outputs.write_back.register(outputs.target_names())
+    return outcomes
 
 
 def adopt_rollups(source: Bucket, outputs: Outputs, policy: Policy = Policy()) -> None:
@@ -80,7 +87,9 @@ def adopt_rollups(source: Bucket, outputs: Outputs, policy: Policy = Policy()) -
     keep_stored = partial(insert_missing, on=[*policy.keys, "time"])
 
     def adopt(name: str) -> None:
-        outputs.target(name, policy.keys).merge(source.read(name), keep_stored, label="adopted")
+        target = outputs.target(name, policy.keys)
+        if target.path != source.location(name).path:
+            target.merge(source.read(name), keep_stored, label="adopted")
 
     side_by_side(source.spark, adopt, [name for name in source.stored_tables() if name.endswith(policy.suffix)])
 

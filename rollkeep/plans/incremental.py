@@ -7,17 +7,19 @@ again. The result never depends on how the samples were split into loads.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollkeep.files import Location, safe_name
-from rollkeep.functions.clock import bin_width, timestamp
-from rollkeep.functions.values import all_of, all_set, column
+from rollkeep.functions.clock import bin_width, day_of, time_literal, timestamp
+from rollkeep.functions.values import all_set, column, row_hash
 from rollkeep.operators.downsample import drop_incomplete
 from rollkeep.operators.merge import without_keys
 from rollkeep.operators.schema import check_measurement
@@ -25,19 +27,49 @@ from rollkeep.operators.totals import add_totals, instant_totals, latest_totals,
 from rollkeep.plans.policy import Policy
 from rollkeep.session import union_all
 from rollkeep.sinks.backup import BACKUP_CODEC
+from rollkeep.sinks.ledger import Ledger
 from rollkeep.sinks.outputs import ROLLUP_SPAN_DAYS
-from rollkeep.sinks.table import Table, as_load
+from rollkeep.sinks.table import Load, Table, as_load
+from rollkeep.store_types import typed_like
 
 
-def split_into_loads(rows: DataFrame, by: str, boundaries: Sequence[datetime]) -> dict[str, DataFrame]:
-    """Cut a table into loads at these values of a timestamp column, each labelled by its range."""
-    loads = {}
-    for start, end in pairwise([None, *boundaries, None]):
-        bounds = [column(by) >= timestamp(start)] if start else []
-        bounds += [column(by) < timestamp(end)] if end else []
-        label = "-to-".join(edge.isoformat() if edge else "open" for edge in (start, end))
-        loads[label] = rows.where(all_of(bounds))
-    return loads
+@contextmanager
+def _changed_days(rows: DataFrame, time: str, identity: Sequence[str], seen: Location) -> Iterator[DataFrame | None]:
+    """The rows of the days whose count or digest is new, or None. They count as seen once the block has succeeded.
+
+    Rows come late, so no range of time is ever finished. Telling what has changed takes a scan of a few columns.
+    """
+    dated = rows.select(column(time).alias("time"), row_hash([time, *identity]).cast("decimal(38,0)").alias("digest"))
+    days = dated.groupBy(day_of(dated)).agg(F.count("*"), F.sum("digest")).collect()
+    known = set(seen.names())
+    marks = {day: name for day, count, digest in days if (name := f"{day}_{count}_{digest}") not in known}
+    if marks:
+        since_first = column(time) >= time_literal(dated, datetime.fromordinal(min(marks).toordinal()))
+        yield rows.where(since_first & day_of(rows, time).isin(list(marks)))
+    else:
+        yield None
+    for name in marks.values():
+        (seen / name).touch()
+
+
+def split_into_loads(
+    log: DataFrame, notes: Location, boundaries: Sequence[datetime] = ()
+) -> Iterator[tuple[DataFrame, str]]:
+    """The writes of a growing log that no earlier call gave out, with labels, cut at these values of ``received_at``.
+
+    A load is defined by the ids that are kept for it in the folder ``notes``, so neither ties, late records, nor other
+    boundaries lose or double a write. It is done when the next is asked for, and else the next call offers it again.
+    """
+    ledger, pending = Ledger(notes.spark, (notes / "ids").path), notes / "pending"
+    if label := pending.exists() and pending.read_text():
+        yield ledger.recorded_as(log, label), label
+    for so_far in [*(log.where(F.col("received_at") < timestamp(edge)) for edge in sorted(boundaries)), log]:
+        with _changed_days(so_far, "received_at", ["write_id"], notes / "days") as writes:
+            if writes is not None:
+                pending.write_text(label := uuid.uuid4().hex)
+                ledger.record(load := ledger.first_deliveries(writes, label), label)
+                yield load, label
+    pending.write_text("")
 
 
 @dataclass(frozen=True)
@@ -52,11 +84,40 @@ class IncrementalArchive:
     def table(self) -> Table:
         return Table(self.spark, self.path, sort_by=(*self.policy.keys, "time"), compression=BACKUP_CODEC)
 
-    def add(self, load: DataFrame, label: str) -> None:
+    def reduce(self, samples: DataFrame) -> DataFrame:
+        """What ``add_saved`` needs of new samples."""
+        check_measurement(samples.schema, self.policy.keys)
+        return samples.where(all_set(self.policy.keys))
+
+    def add(self, samples: DataFrame, label: str) -> None:
         """A later sample displaces what was archived for its grain, and one of equal time joins it."""
-        check_measurement(load.schema, self.policy.keys)
-        keyed = load.where(all_set(self.policy.keys))
-        self.table.merge_saved(keyed, lambda stored, new: self.policy.thin(union_all([stored, new])), label)
+        self.table.merge_saved(self.reduce(samples), self._thin_together, label)
+
+    def add_saved(self, load: Load, label: str) -> None:
+        self.table.merge_saved(load.rows, self._thin_together, label, load.days)
+
+    def read_with(self, rows: DataFrame | None) -> DataFrame:
+        return self.table.read_merged(rows, self._thin_together)
+
+    def catch_up(self, source: DataFrame) -> None:
+        """Take in what is new in a table that holds all samples so far, or all that haven't expired.
+
+        Only the days that have changed are read whole and merged. A row is archived as often as the source or
+        the archive has it, so offering it again changes nothing.
+        """
+        source, seen = self.reduce(source), Location(self.spark, self.path) / "_days"
+        with _changed_days(source, "time", self.policy.keys, seen) as rows:
+            if rows is not None:
+                self.table.merge(self.policy.thin(rows), self._thin_without_doubling)
+            elif not self.table.exists():
+                self.table.create(source.limit(0))
+
+    def _thin_together(self, stored: DataFrame, new: DataFrame) -> DataFrame:
+        return self.policy.thin(union_all([stored, new]))
+
+    def _thin_without_doubling(self, stored: DataFrame, new: DataFrame) -> DataFrame:
+        stored, new = union_all([stored, new.limit(0)]), union_all([stored.limit(0), new])
+        return self._thin_together(stored, new.exceptAll(stored))
 
 
 @dataclass(frozen=True)
@@ -88,17 +149,49 @@ class IncrementalRollup:
         order = (*policy.keys, "time")
         return cls(Table(spark, f"{target}_totals"), Table(spark, target, ROLLUP_SPAN_DAYS, order), policy, count_as)
 
-    def add(self, load: DataFrame, label: str) -> None:
-        """Upsert the bins that the load touches, and remove those that it makes incomplete."""
-        if self.target.has_applied(label):
-            return
-        keys, grain, width = self.policy.keys, self.policy.grain, self.policy.width
-        check_measurement(load.schema, keys)
-        with as_load(latest_totals(instant_totals(load, keys), keys, grain)) as arrived:
-            self.totals.merge_saved(arrived.rows, partial(add_totals, keys=keys, grain=grain), label, arrived.days)
-            totals = self.totals.read(arrived.days)
-            means = means_of_touched_bins(totals, arrived.rows, keys, width, self.count_as)
-            self.target.merge_saved(means, partial(self._upsert_complete, totalled_fields(totals)), label, arrived.days)
+    @property
+    def table(self) -> Table:
+        return self.totals
+
+    def reduce(self, samples: DataFrame) -> DataFrame:
+        """What ``add_saved`` needs of new samples."""
+        check_measurement(samples.schema, self.policy.keys)
+        return latest_totals(instant_totals(samples, self.policy.keys), self.policy.keys, self.policy.grain)
+
+    def add(self, samples: DataFrame, label: str) -> None:
+        """Upsert the bins that the samples touch, and remove those that they make incomplete."""
+        if not self.target.has_applied(label):
+            with as_load(self.reduce(samples)) as load:
+                self.add_saved(load, label)
+
+    def add_saved(self, load: Load, label: str) -> None:
+        self.totals.merge_saved(load.rows, self._add_totals, label, load.days)
+        totals = self.totals.read(load.days)
+        upsert = partial(self._upsert_complete, totalled_fields(totals))
+        self.target.merge_saved(self._means(totals, load.rows), upsert, label, load.days)
+
+    def read_with(self, rows: DataFrame | None) -> DataFrame:
+        if rows is None:
+            return self.target.read()
+        totals = self.totals.read_merged(rows, self._add_totals)
+        upsert = partial(self._upsert_complete, totalled_fields(totals))
+        return self.target.read_merged(self._means(totals, rows), upsert)
+
+    def catch_up(
+        self, log: DataFrame, to_samples: Callable[[DataFrame], DataFrame], boundaries: Sequence[datetime] = ()
+    ) -> None:
+        """Add the writes that a log has received since the last call. No others are parsed."""
+        for load, label in split_into_loads(log, Location(log.sparkSession, f"{self.target.path}_loads"), boundaries):
+            self.add(to_samples(load), label)
+        if not self.target.exists():
+            self.add(to_samples(log.limit(0)), "no-records")
+
+    def _add_totals(self, stored: DataFrame, new: DataFrame) -> DataFrame:
+        return add_totals(stored, new, self.policy.keys, self.policy.grain)
+
+    def _means(self, totals: DataFrame, touched_by: DataFrame) -> DataFrame:
+        touched_by = typed_like(touched_by, totals.schema)
+        return means_of_touched_bins(totals, touched_by, self.policy.keys, self.policy.width, self.count_as)
 
     def _upsert_complete(self, fields: Sequence[str], stored: DataFrame, new: DataFrame) -> DataFrame:
         untouched = without_keys(stored, new, [*self.policy.keys, "time"])

@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollkeep.files import Location
 from rollkeep.functions.values import all_set, columns
 from rollkeep.operators.downsample import AGGREGATIONS, by_bin
+from rollkeep.operators.merge import replace_rows
 from rollkeep.operators.points import numeric_values, with_outcome
 from rollkeep.plans.policy import Policy
-from rollkeep.scratch import materialized
+from rollkeep.scratch import materialized, work_folder
+from rollkeep.session import side_by_side
+from rollkeep.sinks.outputs import ROLLUP_SPAN_DAYS
 from rollkeep.sinks.point_store import PointStore, folder_name, write_into_folders
+from rollkeep.sinks.table import Table
 from rollkeep.sources.bucket import EXCLUDED, is_processed
 from rollkeep.sources.write_log import parse_writes, read_points, tag
 
@@ -23,14 +30,30 @@ def ingest(log: DataFrame, store: PointStore, label: str) -> None:
     store.add(with_outcome(parse_writes(log)), label)
 
 
+def _upsert_targets(rollups: DataFrame, root: Location, key: Sequence[str]) -> None:
+    """Sort rollups into a folder per target in one job, and merge each folder into its table."""
+    spark = root.spark
+    folders = {"bucket_folder": folder_name(F.col("bucket_name")), "table_folder": folder_name(F.col("target"))}
+    with work_folder(spark, "rollups") as sorted_out:
+        write_into_folders(rollups.withColumns(folders), sorted_out.path, list(folders))
+
+        def upsert(place: str) -> None:
+            new = spark.read.schema(rollups.schema).parquet((sorted_out / place).path)
+            Table(spark, (root / place).path, ROLLUP_SPAN_DAYS, key).merge_saved(new, partial(replace_rows, on=key))
+
+        buckets = [name for name in sorted_out.names() if name.startswith("bucket_folder=")]
+        places = [f"{bucket}/{table}" for bucket in buckets for table in (sorted_out / bucket).names()]
+        side_by_side(spark, upsert, places)
+
+
 def downsample_log(
     log: DataFrame, path: str, now: datetime, policy: Policy = Policy(), exclude: str | None = EXCLUDED
 ) -> DataFrame:
-    """Thin and downsample all buckets and measurements of a log in one job; return what was written.
+    """Thin and downsample all buckets and measurements of a log in one job; return what the targets then hold.
 
     Rollups are in long form, one row per field, so the plan is the same however many measurements
-    there are, and a missing field drops nothing else. Each target goes to a folder under its
-    bucket's, and replaces what was there.
+    there are, and a missing field drops nothing else. Each target is a table in a folder under its
+    bucket's. Rollups are upserted by series, time and field, so those of expired points stay.
     """
     by_table = replace(policy, keys=("bucket_name", "target", *policy.keys))
     points = (
@@ -49,7 +72,7 @@ def downsample_log(
         rollups = by_bin(values, [*by_table.keys, "field"], policy.width).agg(
             F.count("*").alias("samples"), AGGREGATIONS[policy.agg](F.col("value")).alias(policy.agg)
         )
-        folders = {"bucket_folder": folder_name(F.col("bucket_name")), "table_folder": folder_name(F.col("target"))}
-        write_into_folders(rollups.withColumns(folders), path, list(folders))
-    written = log.sparkSession.read.schema(rollups.schema).parquet(path)
+        root = Location(log.sparkSession, path)
+        _upsert_targets(rollups, root, (*policy.keys, "time", "field"))
+    written = log.sparkSession.read.schema(rollups.schema).parquet(*([path] if root.exists() else []))
     return written.select(*columns(by_table.keys), "time", "field", "samples", policy.agg)

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollkeep.functions.clock import Duration, bin_width, previous_edge
+from rollkeep.functions.clock import Duration, bin_width, previous_edge, with_event_time
 from rollkeep.operators.downsample import by_bin, pool_summaries, summarize
 from rollkeep.operators.merge import insert_missing, replace_rows, without_keys
 from rollkeep.operators.quality import Limits, compact, rejection_reason
@@ -19,20 +19,25 @@ from rollkeep.scratch import materialize, materialized
 from rollkeep.session import at_once, side_by_side
 from rollkeep.sinks.outputs import Outputs
 from rollkeep.sinks.snapshot import Snapshot, in_order, write_snapshot
-from rollkeep.sinks.table import Table, days_of
+from rollkeep.sinks.table import Table
+from rollkeep.store_types import typed_like
 
 
-def purge_expired(table: Table, now: datetime, horizon: Duration = HORIZON) -> list[str]:
-    """Take the rows at or before the cutoff out of a table. Later periods are neither read nor rewritten.
+def purge_expired(table: Table, now: datetime, horizon: Duration = HORIZON, overwrite: bool = False) -> list[str]:
+    """Take the rows at or before the cutoff out of a table. Only the period that the cutoff splits is read.
 
-    Returns the folders of wholly expired periods from earlier runs. They are no longer read, and
-    deleting them is up to their owner.
+    Earlier periods are told by their names. With ``overwrite`` they are written again without rows, so that
+    no Parquet reader finds an expired row. Without, they are only marked, and returned for their owner to delete.
     """
-    old = table.read([period for period in table.periods() if period <= cutoff(now, horizon).date()])
-    stays = is_retained(old, now, horizon)
-    expiring, staying = ({table.period_of(day) for day in days_of(old.where(rows))} for rows in (~stays, stays))
-    table.rewrite(expiring & staying, lambda stored: retain(stored, now, horizon))
-    return table.retire(expiring - staying)
+    split = table.period_of(cutoff(now, horizon).date())
+    expired, rows = [period for period in table.periods() if period < split], table.read([split])
+    stays = is_retained(rows, now, horizon)
+    expiring, staying = rows.agg(F.count_if(~stays), F.count_if(stays)).first()
+    if expiring and staying:
+        table.rewrite([split], lambda stored: retain(stored, now, horizon))
+    elif expiring:
+        expired.append(split)
+    return table.retire(expired, overwrite)
 
 
 def backfill(backup: DataFrame, target: Table, until: datetime, policy: Policy = Policy()) -> DataFrame:
@@ -45,9 +50,9 @@ def backfill(backup: DataFrame, target: Table, until: datetime, policy: Policy =
     rollups = policy.downsample(history)
     if target.exists():
         stored, _ = split_at(target.read(), until)
-        rollups = without_keys(rollups, stored, key)
+        rollups = without_keys(rollups, with_event_time(stored), key)
     inserted = materialize(rollups, "backfill")
-    target.merge(inserted, lambda stored, new: insert_missing(stored, new, key))
+    target.merge_saved(typed_like(inserted, backup.schema), lambda stored, new: insert_missing(stored, new, key))
     return inserted
 
 

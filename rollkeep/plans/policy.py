@@ -61,6 +61,10 @@ class Policy:
     def target_name(self, measurement: str) -> str:
         return measurement + self.suffix
 
+    def cutoff(self, now: datetime) -> datetime | None:
+        """The latest time that has expired, or None if nothing does."""
+        return None if self.horizon is None else cutoff(now, self.horizon)
+
     def retains(self, rows: DataFrame, now: datetime) -> Column:
         """True for the rows that are recent enough to downsample."""
         if self.horizon is None:

@@ -1,6 +1,7 @@
 """Ready-made jobs over a bucket of Windows host telemetry, each a function of ``(spark, bucket_path)``.
 
 None changes the bucket: whatever a job writes goes to a new folder under ``spark.checkpoint.dir``.
+Jobs whose tables are meant to last take an ``output`` folder instead, and go on from what they find there.
 Unless a docstring says otherwise, "thinned" means each host's latest samples of every minute,
 "recent" means within 29 days before ``now``, and bins are 10 minutes wide.
 

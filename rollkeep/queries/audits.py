@@ -16,13 +16,13 @@ from rollkeep.operators.schema import numeric_fields
 from rollkeep.operators.sketches import heavy_values, series_cardinality
 from rollkeep.plans.policy import Policy
 from rollkeep.queries.telemetry import (
-    CPU_ROLLUPS,
     HOST_MEASUREMENTS,
     NOW,
     RAW_MEASUREMENTS,
     USER_TIME,
     read,
     read_recent,
+    stored_cpu_rollups,
 )
 from rollkeep.session import union_all
 from rollkeep.sources.bucket import Bucket
@@ -45,10 +45,10 @@ def field_profile(spark: SparkSession, bucket_path: str) -> DataFrame:
     return _by_measurement({name: profile_fields(rows) for name, rows in tables.items() if numeric_fields(rows.schema)})
 
 
-def rollup_dry_run(spark: SparkSession, bucket_path: str, now: datetime = NOW) -> DataFrame:
+def rollup_dry_run(spark: SparkSession, bucket_path: str, now: datetime = NOW, output: str | None = None) -> DataFrame:
     """What a run would insert, update or leave alone in the processor rollups, without writing."""
     new = Policy().rollups(read(spark, bucket_path, "win_cpu"), now)
-    return planned_changes(read(spark, bucket_path, CPU_ROLLUPS), new, history_before=cutoff(now))
+    return planned_changes(stored_cpu_rollups(spark, bucket_path, output), new, history_before=cutoff(now))
 
 
 def dropped_bin_causes(spark: SparkSession, bucket_path: str, now: datetime = NOW) -> DataFrame:

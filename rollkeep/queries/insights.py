@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollkeep.functions.clock import DAY, bin_start, day_of
+from rollkeep.functions.clock import DAY, bin_start, day_of, with_event_time
 from rollkeep.functions.values import all_set, finite
 from rollkeep.models.anomaly import anomaly_scores, usual_levels
 from rollkeep.models.clustering import cluster_profiles
 from rollkeep.models.imputation import fit_imputer, holdout_error
 from rollkeep.models.trend import depletion_forecast
+from rollkeep.operators.alerts import alert_episodes
+from rollkeep.operators.context import latest_reading, trailing_summary
 from rollkeep.operators.downsample import bin_means, by_bin, gauge
 from rollkeep.operators.fleet import align_fields, daily_load, latest_tag, roll_up_by_tag, stitch_history
 from rollkeep.operators.ranking import exact_percentile, top_per_group
@@ -23,20 +24,20 @@ from rollkeep.operators.thinning import thin
 from rollkeep.queries.telemetry import (
     BY_INSTANCE,
     CPU_FIELDS,
-    CPU_ROLLUPS,
     NOW,
     USER_TIME,
-    empty_outputs,
+    file_report,
+    is_error,
+    job_folder,
     of_user_time,
     raw_user_time,
     read,
     read_hosted,
     read_recent,
     recent_user_means,
+    stored_cpu_rollups,
 )
-from rollkeep.scratch import materialize
-
-log = logging.getLogger(__name__)
+from rollkeep.scratch import materialize, materialized
 
 
 def _finite_cpu_means(cpu: DataFrame) -> list[Column]:
@@ -61,9 +62,11 @@ def site_daily_rollup(spark: SparkSession, bucket_path: str, now: datetime = NOW
     return of_user_time(totals).withColumnRenamed("series", "hosts")
 
 
-def stitched_history(spark: SparkSession, bucket_path: str, now: datetime = NOW) -> DataFrame:
+def stitched_history(
+    spark: SparkSession, bucket_path: str, now: datetime = NOW, output: str | None = None
+) -> DataFrame:
     """Daily user time over all history: from stored rollups before the cutoff, and raw samples after."""
-    stored, raw = read(spark, bucket_path, CPU_ROLLUPS), read(spark, bucket_path, "win_cpu")
+    stored, raw = stored_cpu_rollups(spark, bucket_path, output), read(spark, bucket_path, "win_cpu")
     means = stitch_history(stored, raw, USER_TIME, cutoff(now))
     return of_user_time(daily_load(means, ("host", "origin")).select("host", "day", "origin", "bins", "mean", "peak"))
 
@@ -84,13 +87,30 @@ def disk_full_forecast(spark: SparkSession, bucket_path: str, now: datetime = NO
     return forecast.withColumnsRenamed({"per_day": "mb_per_day", "level_now": "free_mb_now"})
 
 
-def cpu_anomaly_scores(spark: SparkSession, bucket_path: str, now: datetime = NOW) -> DataFrame:
+def cpu_anomaly_scores(
+    spark: SparkSession, bucket_path: str, now: datetime = NOW, output: str | None = None
+) -> DataFrame:
     """The recent user-time means, scored against each host's rollups from before the cutoff."""
-    history, _ = split_at(read(spark, bucket_path, CPU_ROLLUPS), cutoff(now))
+    history, _ = split_at(stored_cpu_rollups(spark, bucket_path, output), cutoff(now))
     scores = anomaly_scores(recent_user_means(spark, bucket_path, now), usual_levels(gauge(history, USER_TIME)))
     return scores.withColumnRenamed("value", "mean_user")
 
 
+def error_event_context(spark: SparkSession, bucket_path: str) -> DataFrame:
+    """Each host's logged errors by time, with its user time in the 10 minutes before and its last known free memory."""
+    entries = with_event_time(read_hosted(spark, bucket_path, "win_eventlog").where(is_error()).distinct())
+    errors = entries.groupBy("host", "time").agg(F.count("*").alias("errors"))
+    with_load = of_user_time(trailing_summary(errors, raw_user_time(spark, bucket_path)))
+    with_memory = latest_reading(with_load, gauge(read_hosted(spark, bucket_path, "win_mem"), "Available_Bytes"))
+    names = {"samples": "cpu_samples", "reading_time": "mem_time", "value": "mem_available"}
+    return with_memory.withColumnsRenamed(names)
+
+
+def load_alert_episodes(spark: SparkSession, bucket_path: str, now: datetime = NOW) -> DataFrame:
+    """The alerts on each host's recent user-time means, which open above 60 percent and hold while above 50."""
+    return of_user_time(alert_episodes(recent_user_means(spark, bucket_path, now), opens_above=60, holds_above=50))
+
+
 def host_load_clusters(spark: SparkSession, bucket_path: str, kinds: int = 4) -> DataFrame:
     """Hosts grouped by their mean processor fields, so that downsampling can be tuned per kind."""
     cpu = read_hosted(spark, bucket_path, "win_cpu")
@@ -99,22 +119,18 @@ def host_load_clusters(spark: SparkSession, bucket_path: str, kinds: int = 4) ->
     return clustered.select("host", F.col(USER_TIME).alias("mean_user"), "cluster_id", "distance")
 
 
-def missing_field_imputation(spark: SparkSession, bucket_path: str) -> DataFrame:
+def missing_field_imputation(spark: SparkSession, bucket_path: str, output: str | None = None) -> DataFrame:
     """Estimates of privileged time for the bins that lack it, and for those held out to check the model.
 
     Bins that start at half past the hour are held out. The error on them is logged and filed as a report.
     """
     field = "Percent_Privileged_Time"
     samples = thin(read(spark, bucket_path, "win_cpu"))
-    bins = materialize(by_bin(samples).agg(*_finite_cpu_means(samples)).where(F.isnotnull(USER_TIME)), "bins")
-    held_out = F.minute("time") == 30
-    predictors = [name for name in CPU_FIELDS if name != field]
-    imputer = fit_imputer(bins.where(~held_out), field, predictors, bounds=(0, 100))
-
-    errors = holdout_error(bins.where(held_out), field, imputer)
-    log.info("Held-out error of the estimates of %s: %s", field, errors)
-    report = f"# Held-out error of {field}\n\n" + "".join(f"- {name}: {value}\n" for name, value in errors.items())
-    empty_outputs(spark).report("win-cpu-imputation-error").write_text(report)
-
-    wanted = bins.where(held_out | F.isnull(field))
-    return wanted.select("host", "time", F.col(field).alias("actual"), imputer.estimate().alias("estimate"))
+    held_out, predictors = F.minute("time") == 30, [name for name in CPU_FIELDS if name != field]
+    with materialized(by_bin(samples).agg(*_finite_cpu_means(samples)).where(F.isnotnull(USER_TIME)), "bins") as bins:
+        imputer = fit_imputer(bins.where(~held_out), field, predictors, bounds=(0, 100))
+        errors = holdout_error(bins.where(held_out), field, imputer)
+        file_report(job_folder(spark, output, "missing_field_imputation"), f"Held-out error of {field}", errors)
+        wanted = bins.where(held_out | F.isnull(field))
+        estimates = wanted.select("host", "time", F.col(field).alias("actual"), imputer.estimate().alias("estimate"))
+        return materialize(estimates, "estimates")

@@ -25,6 +25,7 @@ from rollkeep.queries.telemetry import (
     USER_TIME,
     as_cpu_peaks,
     empty_outputs,
+    is_error,
     of_user_time,
     raw_user_time,
     read,
@@ -80,7 +81,7 @@ def event_count_downsample(spark: SparkSession, bucket_path: str, now: datetime
     entries = retain(read_hosted(spark, bucket_path, "win_eventlog"), now).distinct()
     return by_bin(entries).agg(
         F.count("*").alias("entries"),
-        F.count_if(F.col("severity").rlike(r"(?i)\A *(error|critical) *\z")).alias("errors"),
+        F.count_if(is_error()).alias("errors"),
         F.count_if(F.col("severity").rlike(r"(?i)\A *warning *\z")).alias("warnings"),
         F.count_distinct("provider").alias("providers"),
     )

@@ -8,6 +8,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollkeep.files import Location
+from rollkeep.functions.clock import with_event_time
 from rollkeep.operators.retention import is_after, retain
 from rollkeep.plans.bucket_run import back_up_bucket, outcome_table, report_table, run_bucket
 from rollkeep.plans.measurement_run import Outcome, back_up, run_measurement, target_of, to_write
@@ -33,7 +35,7 @@ def _stored_means(outputs: Outputs, outcomes: Sequence[Outcome]) -> DataFrame:
     for outcome in outcomes:
         if outcome.status == "written":
             name = Policy().target_name(outcome.measurement)
-            means = outputs.target(name).read().unpivot(["host", "time"], None, "field", "mean")
+            means = with_event_time(outputs.target(name).read()).unpivot(["host", "time"], None, "field", "mean")
             stacked.append(means.withColumn("target", F.lit(name)))
     return union_all(stacked)
 
@@ -41,7 +43,7 @@ def _stored_means(outputs: Outputs, outcomes: Sequence[Outcome]) -> DataFrame:
 def _target_after_run(rows: DataFrame, measurement: str, outputs: Outputs, now: datetime, policy: Policy) -> DataFrame:
     run_measurement(rows, measurement, outputs, now, policy)
     target = target_of(measurement, outputs, policy)
-    return target.read() if target.exists() else to_write(rows.limit(0), policy)
+    return with_event_time(target.read() if target.exists() else to_write(rows.limit(0), policy))
 
 
 def bucket_run(spark: SparkSession, bucket_path: str, now: datetime = NOW) -> DataFrame:
@@ -69,7 +71,8 @@ def bucket_backup_report(spark: SparkSession, bucket_path: str) -> DataFrame:
 
 def remote_bucket_sync(spark: SparkSession, bucket_path: str, now: datetime = NOW) -> DataFrame:
     """Run the bucket through a store client, pulling time ranges and pushing points; one status row each."""
-    store = FolderStore(bucket_path, scratch_path(spark, "inbox"))
+    export, inbox = (Location(spark, path).qualified() for path in (bucket_path, scratch_path(spark, "inbox")))
+    store = FolderStore(export.path, inbox.path)
     return outcome_table(spark, sync_bucket(store, empty_outputs(spark), now))
 
 
@@ -82,7 +85,7 @@ def cpu_archive_and_downsample(spark: SparkSession, bucket_path: str, now: datet
 def extract_and_archive(spark: SparkSession, bucket_path: str, now: datetime = NOW) -> DataFrame:
     """Back up all thinned disk samples with a report, and return the recent ones from the backup."""
     _, backup = back_up(read(spark, bucket_path, "win_disk"), "win_disk", empty_outputs(spark))
-    return retain(backup.read(), now)
+    return with_event_time(retain(backup.read(), now))
 
 
 def scheduled_reruns(spark: SparkSession, bucket_path: str, now: datetime = MID_BIN_NOW) -> DataFrame:

@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollkeep.functions.clock import with_event_time
 from rollkeep.operators.deadband import deadband
 from rollkeep.operators.downsample import gauge, readings
 from rollkeep.operators.ranking import sample_per_series
@@ -35,28 +36,28 @@ def measurement_columns(spark: SparkSession, bucket_path: str) -> DataFrame:
 
 def capped_scan(spark: SparkSession, bucket_path: str, max_rows: int = 100_000) -> DataFrame:
     """Any ``max_rows`` raw processor samples, for a first look."""
-    return read(spark, bucket_path, "win_cpu").limit(max_rows)
+    return with_event_time(read(spark, bucket_path, "win_cpu")).limit(max_rows)
 
 
 def preview_earliest_rows(spark: SparkSession, bucket_path: str, count: int = 7, now: datetime = NOW) -> DataFrame:
     """The earliest processor samples that a run would downsample."""
-    return earliest_thinned(retain(read(spark, bucket_path, "win_cpu"), now), count)
+    return with_event_time(earliest_thinned(retain(read(spark, bucket_path, "win_cpu"), now), count))
 
 
 def support_sample(spark: SparkSession, bucket_path: str, size: int = 20, seed: int = 0) -> DataFrame:
     """A random sample of the same size from every host, so that busy hosts don't crowd out quiet ones."""
     sample = sample_per_series(read_hosted(spark, bucket_path, "win_cpu"), BY_HOST, size, seed)
-    return sample.withColumnRenamed("series_rows", "host_rows")
+    return with_event_time(sample).withColumnRenamed("series_rows", "host_rows")
 
 
 def latest_time_per_minute(spark: SparkSession, bucket_path: str) -> DataFrame:
     """Each host's latest processor timestamp of every minute; null hosts count as one."""
-    return latest_times(read(spark, bucket_path, "win_cpu"))
+    return with_event_time(latest_times(read(spark, bucket_path, "win_cpu")))
 
 
 def last_sample_per_minute(spark: SparkSession, bucket_path: str) -> DataFrame:
     """The thinned processor samples over all history: whole rows, with all ties and repeats."""
-    return thin(read(spark, bucket_path, "win_cpu"))
+    return with_event_time(thin(read(spark, bucket_path, "win_cpu")))
 
 
 def deadband_thinning(spark: SparkSession, bucket_path: str) -> DataFrame:

@@ -10,8 +10,8 @@ parts AS (
             ',interface=' || regexp_replace(nullif(interface, ''), '([\\, =])', '\\\1', 'g')
         ) AS series,
         concat_ws(',',
-            'bytes_recv=' || bytes_recv || 'u',
-            'bytes_sent=' || bytes_sent || 'u',
+            'bytes_recv=' || if(bytes_recv BETWEEN 0 AND 18446744073709551615, bytes_recv, NULL) || 'u',
+            'bytes_sent=' || if(bytes_sent BETWEEN 0 AND 18446744073709551615, bytes_sent, NULL) || 'u',
             'queue_length=' || queue_length || 'i'
         ) AS fields
     FROM thinned

@@ -7,13 +7,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollkeep.functions.clock import day_of, epoch_nanos
+from rollkeep.files import Location
+from rollkeep.functions.clock import day_of, epoch_nanos, with_event_time
 from rollkeep.functions.line_format import series_text
 from rollkeep.operators.downsample import by_bin
-from rollkeep.operators.retention import HORIZON, cutoff
+from rollkeep.operators.retention import HORIZON, cutoff, is_since
 from rollkeep.operators.schema import BY_HOST
 from rollkeep.operators.thinning import GRAIN
-from rollkeep.plans.incremental import IncrementalArchive, split_into_loads
+from rollkeep.plans.incremental import IncrementalArchive
 from rollkeep.plans.inspection import compare_layouts
 from rollkeep.plans.maintenance import backfill, compact_measurement, purge_expired, validate_measurement
 from rollkeep.plans.measurement_run import back_up, target_of
@@ -25,29 +26,37 @@ from rollkeep.queries.telemetry import (
     HOST_MEASUREMENTS,
     NOW,
     empty_outputs,
+    file_report,
+    job_folder,
     outputs_with_history,
     read,
     read_recent,
 )
 from rollkeep.scratch import materialize, scratch_path
-from rollkeep.sinks.export import to_points, write_lines
+from rollkeep.sinks.export import to_points, values_out_of_range, write_lines
 from rollkeep.sinks.table import Table
 from rollkeep.sources.bucket import Bucket
 
 
-def _exported(points: DataFrame) -> DataFrame:
-    write_lines(points, scratch_path(points.sparkSession, "export"))
-    return points
+def _exported(points: DataFrame, folder: Location) -> DataFrame:
+    """Export points, computing them once. The saved copy is the job's result."""
+    saved = materialize(points, "points")
+    write_lines(saved, folder.path)
+    return with_event_time(saved)
 
 
 def backup_incremental(
-    spark: SparkSession, bucket_path: str, second_load_from: datetime = datetime(2024, 1, 16, 9, 7, 15)
+    spark: SparkSession,
+    bucket_path: str,
+    second_load_from: datetime = datetime(2024, 1, 16, 9, 7, 15),
+    output: str | None = None,
 ) -> DataFrame:
     """Archive the processor samples in two loads, and return what the archive holds per host and day."""
-    archive = IncrementalArchive(spark, scratch_path(spark, "archive"))
-    for label, load in split_into_loads(read(spark, bucket_path, "win_cpu"), "time", [second_load_from]).items():
-        archive.add(load, label)
-    stored = archive.table.read()
+    archive = IncrementalArchive(spark, job_folder(spark, output, "backup_incremental").path)
+    cpu = read(spark, bucket_path, "win_cpu")
+    for so_far in (cpu.where(~is_since(cpu, second_load_from)), cpu):
+        archive.catch_up(so_far)
+    stored = with_event_time(archive.table.read())
     minutes = by_bin(stored, width=GRAIN).agg(
         F.count("*").alias("rows"), F.min("time").alias("first_time"), F.max("time").alias("last_time")
     )
@@ -73,30 +82,37 @@ def rollup_backfill(spark: SparkSession, bucket_path: str, now: datetime = NOW)
 
 def retention_purge(spark: SparkSession, bucket_path: str, now: datetime = NOW, horizon: str = HORIZON) -> DataFrame:
     """What is left of a stored copy of the memory samples once the expired ones are purged."""
-    table = Table(spark, scratch_path(spark, "win_mem"))
-    table.create(read(spark, bucket_path, "win_mem"))
-    purge_expired(table, now, horizon)
-    return table.read()
+    path = scratch_path(spark, "win_mem")
+    Table(spark, path).create(read(spark, bucket_path, "win_mem"))
+    purge_expired(Table.open(spark, path), now, horizon, overwrite=True)
+    return with_event_time(Table.open(spark, path).read())
 
 
-def measurement_compaction(spark: SparkSession, bucket_path: str) -> DataFrame:
+def measurement_compaction(spark: SparkSession, bucket_path: str, output: str | None = None) -> DataFrame:
     """The processor samples written without repeats, with the points that have conflicting values marked."""
-    cpu = read(spark, bucket_path, "win_cpu")
-    return compact_measurement(cpu, scratch_path(spark, "compacted"), BY_INSTANCE).read()
+    path = job_folder(spark, output, "measurement_compaction").path
+    return with_event_time(compact_measurement(read(spark, bucket_path, "win_cpu"), path, BY_INSTANCE).read())
 
 
-def measurement_validation(spark: SparkSession, bucket_path: str, now: datetime = NOW) -> DataFrame:
+def measurement_validation(
+    spark: SparkSession, bucket_path: str, now: datetime = NOW, output: str | None = None
+) -> DataFrame:
     """Split the processor samples into a clean table and a quarantine, and return the quarantine."""
-    paths = scratch_path(spark, "clean"), scratch_path(spark, "quarantine")
-    percentages = dict.fromkeys(CPU_FIELDS, (0, 100))
+    folder, percentages = job_folder(spark, output, "measurement_validation"), dict.fromkeys(CPU_FIELDS, (0, 100))
+    paths = (folder / "clean").path, (folder / "quarantine").path
     _, quarantine = validate_measurement(read(spark, bucket_path, "win_cpu"), *paths, now, percentages)
-    return quarantine.read()
+    return with_event_time(quarantine.read())
 
 
-def rollup_point_export(spark: SparkSession, bucket_path: str, now: datetime = NOW) -> DataFrame:
-    """Export the recent processor rollups as line protocol, and return each line with its series and time."""
-    rollups = materialize(Policy().rollups(read(spark, bucket_path, "win_cpu"), now), "rollups")
-    return _exported(to_points(rollups, CPU_ROLLUPS)).select(
+def rollup_point_export(
+    spark: SparkSession, bucket_path: str, now: datetime = NOW, output: str | None = None
+) -> DataFrame:
+    """Export the recent processor rollups as line protocol, and return each line with its series and time.
+
+    A bin that holds both infinities has no mean for that field, and is dropped like any incomplete one.
+    """
+    rollups = Policy().rollups(read(spark, bucket_path, "win_cpu"), now).dropna()
+    return _exported(to_points(rollups, CPU_ROLLUPS), job_folder(spark, output, "rollup_point_export")).select(
         "host",
         epoch_nanos(F.col("time")).try_cast("bigint").alias("time_ns"),
         series_text(CPU_ROLLUPS, BY_HOST).alias("series"),
@@ -104,13 +120,22 @@ def rollup_point_export(spark: SparkSession, bucket_path: str, now: datetime = N
     )
 
 
-def text_point_export(spark: SparkSession, bucket_path: str, now: datetime = NOW) -> DataFrame:
+def text_point_export(
+    spark: SparkSession, bucket_path: str, now: datetime = NOW, output: str | None = None
+) -> DataFrame:
     """Export the thinned, recent log entries as line protocol, with their text escaped."""
-    entries = materialize(read_recent(spark, bucket_path, "win_eventlog", now), "entries")
-    return _exported(to_points(entries, Policy().target_name("win_eventlog")))
+    points = to_points(read_recent(spark, bucket_path, "win_eventlog", now), Policy().target_name("win_eventlog"))
+    return _exported(points, job_folder(spark, output, "text_point_export"))
+
 
+def backup_replay_points(spark: SparkSession, bucket_path: str, output: str | None = None) -> DataFrame:
+    """Back up the network counters, and restore them from the backup as points with their tags and types.
 
-def backup_replay_points(spark: SparkSession, bucket_path: str) -> DataFrame:
-    """Back up the network counters, and restore them from the backup as points with their tags and types."""
+    Counters outside the unsigned range stay in the backup but can't be restored. Their number is reported.
+    """
+    folder = job_folder(spark, output, "backup_replay_points")
     _, backup = back_up(read(spark, bucket_path, "win_net"), "win_net", empty_outputs(spark))
-    return _exported(to_points(backup.read(), "win_net", tags=("host", "interface"))).drop("interface")
+    points = to_points(backup.read(), "win_net", tags=("host", "interface"))
+    write_lines(points, folder.path)
+    file_report(folder, "Values out of the unsigned range, not restored", values_out_of_range(backup.read()))
+    return with_event_time(points).drop("interface")

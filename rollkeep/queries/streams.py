@@ -1,4 +1,7 @@
-"""The streaming jobs, each fed a stored table in several batches until all of it is read."""
+"""The streaming jobs, each fed a stored table in several batches until all of it is read.
+
+Given an ``output`` folder, a job keeps its table and its progress there, and a second start resumes.
+"""
 
 from __future__ import annotations
 
@@ -7,68 +10,78 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollkeep.files import Location
+from rollkeep.functions.clock import with_event_time
 from rollkeep.operators.gaps import reporting_spells
 from rollkeep.operators.retention import retain
 from rollkeep.plans.incremental import IncrementalArchive, IncrementalRollup
-from rollkeep.queries.telemetry import BY_INSTANCE, NOW, as_cpu_peaks
-from rollkeep.scratch import scratch_path
+from rollkeep.queries.telemetry import BY_INSTANCE, NOW, as_cpu_peaks, job_folder
+from rollkeep.sinks.ledger import Ledger
 from rollkeep.sinks.outputs import ROLLUP_SPAN_DAYS
 from rollkeep.sinks.point_store import PointStore, opens_write
 from rollkeep.sinks.table import Table
 from rollkeep.sources.bucket import Bucket
-from rollkeep.streaming.ingest import Ledger, keep_ingesting
+from rollkeep.streaming.ingest import keep_ingesting
 from rollkeep.streaming.runner import StreamRun, replay
 from rollkeep.streaming.samples import keep_activity, keep_archive, keep_last_values, keep_means, keep_peaks
 
 
-def _replayed(spark: SparkSession, bucket_path: str, table: str) -> DataFrame:
-    return replay(Bucket(spark, bucket_path), table)
+def _replayed(job: Location, bucket_path: str, table: str) -> DataFrame:
+    return replay(Bucket(job.spark, bucket_path), table, copy_to=(job / "replay").path)
 
 
-def _new_run(spark: SparkSession) -> StreamRun:
-    return StreamRun(scratch_path(spark, "checkpoint"))
+def _run(job: Location) -> StreamRun:
+    return StreamRun((job / "checkpoint").path)
 
 
-def stream_thinned_archive(spark: SparkSession, bucket_path: str) -> DataFrame:
+def stream_thinned_archive(spark: SparkSession, bucket_path: str, output: str | None = None) -> DataFrame:
     """The archive of thinned memory samples, kept as they stream in."""
-    archive = IncrementalArchive(spark, scratch_path(spark, "archive"))
-    keep_archive(_replayed(spark, bucket_path, "win_mem"), archive, _new_run(spark)).awaitTermination()
-    return archive.table.read()
+    job = job_folder(spark, output, "stream_thinned_archive")
+    archive = IncrementalArchive(spark, (job / "archive").path)
+    keep_archive(_replayed(job, bucket_path, "win_mem"), archive, _run(job)).awaitTermination()
+    return with_event_time(archive.table.read())
 
 
-def stream_mean_rollup(spark: SparkSession, bucket_path: str, now: datetime = NOW) -> DataFrame:
+def stream_mean_rollup(
+    spark: SparkSession, bucket_path: str, now: datetime = NOW, output: str | None = None
+) -> DataFrame:
     """The recent processor rollups, upserted and corrected as samples stream in."""
-    rollup = IncrementalRollup.under(spark, scratch_path(spark, "rollup"), "win_cpu")
-    keep_means(retain(_replayed(spark, bucket_path, "win_cpu"), now), rollup, _new_run(spark)).awaitTermination()
+    job = job_folder(spark, output, "stream_mean_rollup")
+    rollup = IncrementalRollup.under(spark, job.path, "win_cpu")
+    keep_means(retain(_replayed(job, bucket_path, "win_cpu"), now), rollup, _run(job)).awaitTermination()
     return rollup.target.read()
 
 
-def stream_minute_peaks(spark: SparkSession, bucket_path: str) -> DataFrame:
+def stream_minute_peaks(spark: SparkSession, bucket_path: str, output: str | None = None) -> DataFrame:
     """Each host's one-minute processor peaks, kept as samples stream in; null hosts count as one."""
-    table = Table(spark, scratch_path(spark, "peaks"))
-    keep_peaks(_replayed(spark, bucket_path, "win_cpu"), table, _new_run(spark)).awaitTermination()
+    job = job_folder(spark, output, "stream_minute_peaks")
+    table = Table(spark, (job / "peaks").path)
+    keep_peaks(_replayed(job, bucket_path, "win_cpu"), table, _run(job)).awaitTermination()
     return as_cpu_peaks(table.read())
 
 
-def stream_reporting_spells(spark: SparkSession, bucket_path: str) -> DataFrame:
+def stream_reporting_spells(spark: SparkSession, bucket_path: str, output: str | None = None) -> DataFrame:
     """The spells in which each host reported without a pause over 10 minutes, tracked from a stream."""
-    table = Table(spark, scratch_path(spark, "activity"), ROLLUP_SPAN_DAYS)
-    keep_activity(_replayed(spark, bucket_path, "win_cpu"), table, _new_run(spark)).awaitTermination()
+    job = job_folder(spark, output, "stream_reporting_spells")
+    table = Table(spark, (job / "activity").path, ROLLUP_SPAN_DAYS)
+    keep_activity(_replayed(job, bucket_path, "win_cpu"), table, _run(job)).awaitTermination()
     return reporting_spells(table.read())
 
 
-def stream_last_values(spark: SparkSession, bucket_path: str) -> DataFrame:
+def stream_last_values(spark: SparkSession, bucket_path: str, output: str | None = None) -> DataFrame:
     """The latest known value of every field of every volume, kept from a stream."""
-    table = Table(spark, scratch_path(spark, "last-values"), span_days=None)
-    samples = _replayed(spark, bucket_path, "win_disk").where(F.isnotnull("host"))
-    keep_last_values(samples, table, _new_run(spark), BY_INSTANCE).awaitTermination()
+    job = job_folder(spark, output, "stream_last_values")
+    table = Table(spark, (job / "last_values").path, span_days=None)
+    samples = _replayed(job, bucket_path, "win_disk").where(F.isnotnull("host"))
+    keep_last_values(samples, table, _run(job), BY_INSTANCE).awaitTermination()
     return table.read()
 
 
-def stream_point_ingest(spark: SparkSession, bucket_path: str) -> DataFrame:
+def stream_point_ingest(spark: SparkSession, bucket_path: str, output: str | None = None) -> DataFrame:
     """Ingest the write log as a stream, and count what was stored and quarantined."""
-    store, ledger = PointStore(spark, scratch_path(spark, "points")), Ledger(spark, scratch_path(spark, "ledger"))
-    keep_ingesting(_replayed(spark, bucket_path, "write_log"), store, ledger, _new_run(spark)).awaitTermination()
+    job = job_folder(spark, output, "stream_point_ingest")
+    store, ledger = PointStore(spark, (job / "points").path), Ledger(spark, (job / "ledger").path)
+    keep_ingesting(_replayed(job, bucket_path, "write_log"), store, ledger, _run(job)).awaitTermination()
     return store.records().groupBy("bucket_name", "measurement", "outcome").agg(
         F.count_if(opens_write()).alias("writes"),
         F.count("position").alias("field_values"),

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rollkeep.files import Location
 from rollkeep.operators.downsample import bin_means, gauge
 from rollkeep.plans.bucket_run import adopt_rollups
 from rollkeep.plans.policy import Policy
@@ -13,6 +17,8 @@ from rollkeep.scratch import scratch_path
 from rollkeep.sinks.outputs import Outputs
 from rollkeep.sources.bucket import Bucket
 
+log = logging.getLogger(__name__)
+
 BUCKET_NAME = "Windows"
 # The time that a job runs as of, unless it is given another.
 NOW = datetime(2024, 1, 31)
@@ -56,6 +62,17 @@ def read_recent(spark: SparkSession, bucket_path: str, table: str, now: datetime
     return Policy().recent_samples(read(spark, bucket_path, table), now)
 
 
+def stored_cpu_rollups(spark: SparkSession, bucket_path: str, output: str | None) -> DataFrame:
+    """The processor rollups as the runs into ``output`` left them, or else as the bucket holds them."""
+    target = Outputs.under(spark, BUCKET_NAME, output).target(CPU_ROLLUPS) if output else None
+    return target.read() if target and target.exists() else read(spark, bucket_path, CPU_ROLLUPS)
+
+
+def is_error() -> Column:
+    """True for the log entries of severity 'error' or 'critical', in any case and between any spaces."""
+    return F.col("severity").rlike(r"(?i)\A *(error|critical) *\z")
+
+
 def raw_user_time(spark: SparkSession, bucket_path: str) -> DataFrame:
     """Every finite user-time sample that has a host, as a gauge."""
     return gauge(read_hosted(spark, bucket_path, "win_cpu"), USER_TIME)
@@ -75,6 +92,18 @@ def as_cpu_peaks(peaks: DataFrame) -> DataFrame:
     return peaks.select("time", "host", *CPU_FIELDS).withColumnsRenamed(CPU_PEAK_NAMES)
 
 
+def job_folder(spark: SparkSession, output: str | None, job: str) -> Location:
+    """Where a job keeps what it writes: its own folder under ``output``, or else a new one in working storage."""
+    return Location(spark, output) / job if output else Location(spark, scratch_path(spark, job))
+
+
+def file_report(folder: Location, title: str, figures: Mapping[str, object]) -> None:
+    """Log a job's figures, and keep them in its folder as Markdown."""
+    log.info("%s: %s", title, figures)
+    items = "".join(f"- {name}: {value}\n" for name, value in figures.items())
+    (folder / "_report.md").write_text(f"# {title}\n\n{items}")
+
+
 def empty_outputs(spark: SparkSession) -> Outputs:
     return Outputs.under(spark, BUCKET_NAME, scratch_path(spark, "outputs"))
 

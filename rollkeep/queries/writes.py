@@ -13,25 +13,27 @@ from rollkeep.operators.thinning import thin
 from rollkeep.plans.incremental import IncrementalRollup, split_into_loads
 from rollkeep.plans.ingest import downsample_log, ingest
 from rollkeep.plans.policy import Policy
-from rollkeep.queries.telemetry import NOW, read
-from rollkeep.scratch import materialize, scratch_path
+from rollkeep.queries.telemetry import NOW, job_folder, read
+from rollkeep.scratch import materialize, materialized
 from rollkeep.sinks.point_store import PointStore
 from rollkeep.sinks.snapshot import write_snapshot
 from rollkeep.sources.write_log import read_points, tag, tag_pairs
 
 
-def point_ingest(spark: SparkSession, bucket_path: str) -> DataFrame:
+def point_ingest(spark: SparkSession, bucket_path: str, output: str | None = None) -> DataFrame:
     """Load the log into a table per bucket and measurement, and return one typed row per stored field."""
-    store = PointStore(spark, scratch_path(spark, "points"))
-    ingest(read(spark, bucket_path, "write_log"), store, label="whole-log")
+    folder = job_folder(spark, output, "point_ingest")
+    store = PointStore(spark, (folder / "points").path)
+    for load, label in split_into_loads(read(spark, bucket_path, "write_log"), folder / "loads"):
+        ingest(load, store, label)
     return store.points().drop("received_at", "position").withColumn("tags", tag_pairs())
 
 
-def point_merge_wide(spark: SparkSession, bucket_path: str) -> DataFrame:
+def point_merge_wide(spark: SparkSession, bucket_path: str, output: str | None = None) -> DataFrame:
     """Build the wide 'cpu' table from its writes: partial writes combine, and a field's last write wins."""
     points = read_points(read(spark, bucket_path, "write_log"), "cpu")
     merged = merge_writes(points, tags=("host", "cpu"), fields=("usage_user", "usage_system"))
-    return write_snapshot(merged, scratch_path(spark, "cpu")).read()
+    return write_snapshot(merged, job_folder(spark, output, "point_merge_wide").path).read()
 
 
 def point_schema_discovery(spark: SparkSession, bucket_path: str) -> DataFrame:
@@ -43,13 +45,17 @@ def nanosecond_thinning(spark: SparkSession, bucket_path: str) -> DataFrame:
     """The writes that thinning keeps at full precision, where points 1 ns apart don't tie."""
     points = read_points(read(spark, bucket_path, "write_log")).withColumnRenamed("time_ns", "time")
     stamps = points.select("write_id", "bucket_name", "measurement", tag("host").alias("host"), "time")
-    kept = thin(materialize(stamps, "stamps"), keys=("bucket_name", "measurement", "host"))
-    return kept.withColumnRenamed("time", "time_ns")
+    with materialized(stamps, "stamps") as parsed:
+        kept = thin(parsed, keys=("bucket_name", "measurement", "host"))
+        return materialize(kept.withColumnRenamed("time", "time_ns"), "kept-writes")
 
 
-def multi_bucket_downsample(spark: SparkSession, bucket_path: str, now: datetime = NOW) -> DataFrame:
+def multi_bucket_downsample(
+    spark: SparkSession, bucket_path: str, now: datetime = NOW, output: str | None = None
+) -> DataFrame:
     """The recent means of every bucket, measurement and field of the log, from one job."""
-    return downsample_log(read(spark, bucket_path, "write_log"), scratch_path(spark, "targets"), now)
+    targets = job_folder(spark, output, "multi_bucket_downsample")
+    return downsample_log(read(spark, bucket_path, "write_log"), targets.path, now)
 
 
 def late_arrival_report(spark: SparkSession, bucket_path: str) -> DataFrame:
@@ -61,11 +67,15 @@ def late_points_incremental_rollup(
     spark: SparkSession,
     bucket_path: str,
     loads_from: Sequence[datetime] = (datetime(2024, 1, 8), datetime(2024, 1, 20)),
+    output: str | None = None,
 ) -> DataFrame:
     """The 'cpu' user-time means, kept current over three loads in order of arrival."""
-    policy = Policy(keys=("bucket_name", "host"))
-    rollup = IncrementalRollup.under(spark, scratch_path(spark, "rollup"), "cpu", policy, count_as="samples")
-    points = as_columns(read_points(read(spark, bucket_path, "write_log"), "cpu"), tags=["host"], fields=["usage_user"])
-    for label, load in split_into_loads(points, "received_at", loads_from).items():
-        rollup.add(load.select(*policy.keys, F.col("time_ns").alias("time"), "usage_user"), label)
+    policy, folder = Policy(keys=("bucket_name", "host")), job_folder(spark, output, "late_points_incremental_rollup")
+    rollup = IncrementalRollup.under(spark, folder.path, "cpu", policy, count_as="samples")
+
+    def user_time(writes: DataFrame) -> DataFrame:
+        points = as_columns(read_points(writes, "cpu"), tags=["host"], fields=["usage_user"])
+        return points.select(*policy.keys, F.col("time_ns").alias("time"), "usage_user")
+
+    rollup.catch_up(read(spark, bucket_path, "write_log"), user_time, loads_from)
     return rollup.target.read()

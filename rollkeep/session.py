@@ -16,11 +16,12 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# What it takes to read a store's own exports: names that differ only in case, and nanosecond timestamps (as bigint).
+STORE_SETTINGS = {"spark.sql.caseSensitive": "true", "spark.sql.legacy.parquet.nanosAsLong": "true"}
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Read nanosecond timestamps as bigint instead of refusing the file.
-    "spark.sql.legacy.parquet.nanosAsLong": "true",
+    **STORE_SETTINGS,
     # Split a hot join key even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting when every partition of one side measures less than this.
@@ -40,6 +41,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def store_session(spark: SparkSession) -> SparkSession:
+    """A sibling of any session that also has the ``STORE_SETTINGS``, so that the caller's own stay as they are."""
+    sibling = spark.newSession()
+    for key, value in {**spark.conf.getAll, **STORE_SETTINGS}.items():
+        if sibling.conf.isModifiable(key):
+            sibling.conf.set(key, value)
+    return sibling
+
+
 def side_by_side(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], threads: int = 8
 ) -> list[Result]:

@@ -7,7 +7,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from rollkeep.functions.values import columns
 from rollkeep.operators.schema import BY_HOST
 from rollkeep.sinks.snapshot import Snapshot, in_order, read_snapshot, write_snapshot
 
@@ -44,11 +43,8 @@ class BackupReport:
 
 
 def write_backup(rows: DataFrame, path: str, keys: Sequence[str] = BY_HOST, **metrics: Column) -> Snapshot:
-    """Replace a backup: GZIP Parquet with all columns, ordered by series and time."""
-    order = [*keys, "time"]
-    # A sort reads its input twice, first to sample it. After a shuffle, that doesn't repeat the thinning.
-    shuffled = rows.hint("rebalance", *columns(order))
-    return write_snapshot(in_order(shuffled, order), path, compression=BACKUP_CODEC, **metrics)
+    """Replace a backup: GZIP Parquet with all columns in the store's own types, ordered by series and time."""
+    return write_snapshot(in_order(rows, [*keys, "time"]), path, compression=BACKUP_CODEC, **metrics)
 
 
 def read_backup(spark: SparkSession, path: str) -> DataFrame:

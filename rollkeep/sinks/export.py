@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollkeep.functions.line_format import fields_text, series_text, time_text
-from rollkeep.functions.values import any_of, columns, finite
+from rollkeep.functions.line_format import UNSIGNED, fields_text, series_text, spellable, time_text
+from rollkeep.functions.values import any_of, column, columns
 from rollkeep.operators.schema import BY_HOST
 from rollkeep.sinks.snapshot import Snapshot, write_snapshot
 
@@ -20,10 +20,17 @@ def to_points(rows: DataFrame, measurement: str, tags: Sequence[str] = BY_HOST)
     """
     fields = [name for name in rows.columns if name != "time" and name not in tags]
     line = F.concat_ws(" ", series_text(measurement, tags), fields_text(rows, fields), time_text(rows))
-    with_a_value = rows.where(any_of(finite(rows, field).isNotNull() for field in fields))
+    with_a_value = rows.where(any_of(spellable(rows, field).isNotNull() for field in fields))
     return with_a_value.select(*columns(tags), "time", line.alias("line"))
 
 
+def values_out_of_range(rows: DataFrame) -> dict[str, int]:
+    """For each unsigned field, how many values ``to_points`` leaves out because they are negative or too large."""
+    unsigned = [field.name for field in rows.schema if field.dataType == UNSIGNED]
+    lost = [F.count(column(name)) - F.count(spellable(rows, name)) for name in unsigned]
+    return dict(zip(unsigned, rows.agg(*lost).first())) if unsigned else {}
+
+
 def write_lines(points: DataFrame, path: str, compression: str = "none") -> Snapshot:
     """Replace an export: UTF-8 text files with one point per line."""
     return write_snapshot(points.select("line"), path, "text", compression)

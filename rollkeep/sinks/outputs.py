@@ -10,7 +10,9 @@ from pyspark.sql import SparkSession
 
 from rollkeep.files import Location, safe_name
 from rollkeep.operators.schema import BY_HOST
+from rollkeep.sinks.snapshot import has_snapshot
 from rollkeep.sinks.table import Table
+from rollkeep.sources.bucket import EARLIER_OUTPUTS, Bucket
 
 # Rollups are dozens of times smaller than raw samples, so a week of them makes one partition.
 ROLLUP_SPAN_DAYS = 7
@@ -18,29 +20,41 @@ ROLLUP_SPAN_DAYS = 7
 
 @dataclass(frozen=True)
 class Outputs:
-    """Three root folders that buckets may share; each bucket gets its own folder under each."""
+    """Three root folders that buckets may share; each bucket gets its own folder under each.
+
+    With ``write_back``, the targets are instead tables of that bucket, where its readers find them by name.
+    """
 
     spark: SparkSession
     bucket_name: str
     targets: str
     backups: str
     reports: str
+    write_back: Bucket | None = None
 
     @classmethod
-    def under(cls, spark: SparkSession, bucket_name: str, root: str) -> Outputs:
+    def under(cls, spark: SparkSession, bucket_name: str, root: str, write_back: Bucket | None = None) -> Outputs:
         """Outputs in the folders ``targets``, ``backups`` and ``reports`` of one root."""
-        folder = Location(spark, root)
-        return cls(spark, bucket_name, *((folder / name).path for name in ("targets", "backups", "reports")))
+        folders = [(Location(spark, root) / name).path for name in ("targets", "backups", "reports")]
+        return cls(spark, bucket_name, *folders, write_back)
 
     def _own(self, root: str) -> Location:
         return Location(self.spark, root) / safe_name(self.bucket_name)
 
     def target(self, name: str, keys: Sequence[str] = BY_HOST) -> Table:
-        path = (self._own(self.targets) / safe_name(name)).path
-        return Table(self.spark, path, ROLLUP_SPAN_DAYS, sort_by=(*keys, "time"))
+        folder = self.write_back.writable(name) if self.write_back else self._own(self.targets) / safe_name(name)
+        return Table(self.spark, folder.path, ROLLUP_SPAN_DAYS, sort_by=(*keys, "time"))
 
     def target_names(self) -> list[str]:
-        return [name for name in map(unquote, self._own(self.targets).names()) if self.target(name).exists()]
+        if self.write_back:
+            names = [name for name in self.write_back.stored_tables() if EARLIER_OUTPUTS in name]
+        else:
+            names = map(unquote, self._own(self.targets).names())
+        return [name for name in names if self.target(name).exists()]
+
+    def backup_names(self) -> list[str]:
+        names = map(unquote, self._own(self.backups).names())
+        return [name for name in names if has_snapshot(self.spark, self.backup_path(name))]
 
     def backup_path(self, measurement: str) -> str:
         return (self._own(self.backups) / safe_name(measurement)).path

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollkeep.files import Location
 from rollkeep.functions.line_parse import bool_value, float_value, text_value, value_kind, whole_value
 
 _SCHEMA = """
@@ -92,5 +93,6 @@ class PointStore:
         return records.select("write_id", "received_at", "bucket_name", "outcome", "line")
 
     def _read(self, wanted: Column) -> DataFrame:
-        records = self.spark.read.schema(_SCHEMA).parquet(self.path)
+        paths = [self.path] if Location(self.spark, self.path).exists() else []
+        records = self.spark.read.schema(_SCHEMA).parquet(*paths)
         return records.where(wanted).drop("area", "bucket_folder", "table_folder", "load")

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from rollkeep.files import Location
 from rollkeep.functions.values import columns
+from rollkeep.store_types import note_file_types, restore_store_types
 
 _PARTITION = "stored_copy"
 
@@ -51,19 +52,33 @@ def in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def write_snapshot(
-    rows: DataFrame, path: str, file_format: str = "parquet", compression: str = "snappy", **metrics: Column
+    rows: DataFrame,
+    path: str,
+    file_format: str = "parquet",
+    compression: str = "snappy",
+    rows_per_file: int | None = None,
+    **metrics: Column,
 ) -> Snapshot:
     """Replace the snapshot, counting its rows and any other ``metrics`` in the tasks that write it."""
     written = Observation()
     counts = [value.alias(name) for name, value in {"rows": F.count("*"), **metrics}.items()]
     writer = rows.observe(written, *counts).withColumn(_PARTITION, F.lit("current")).write
+    if rows_per_file:
+        writer = writer.option("maxRecordsPerFile", rows_per_file)
     writer.save(path, file_format, "overwrite", _PARTITION, compression=compression, partitionOverwriteMode="dynamic")
     snapshot = Snapshot(_folder(rows.sparkSession, path), file_format, rows.schema, written.get)
     if not snapshot.rows:
         # Without rows there was no partition to replace the earlier one with.
         rows.limit(0).write.save(snapshot.folder.path, file_format, "overwrite", compression=compression)
+    if file_format == "parquet":
+        restore_store_types(rows.sparkSession, [snapshot.folder.path], rows.schema, compression)
     return snapshot
 
 
 def read_snapshot(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    return spark.read.load(_folder(spark, path).path, file_format)
+    rows = spark.read.load(_folder(spark, path).path, file_format)
+    return note_file_types(rows) if file_format == "parquet" else rows
+
+
+def has_snapshot(spark: SparkSession, path: str) -> bool:
+    return _folder(spark, path).exists()

@@ -29,8 +29,9 @@ from pyspark.sql.types import StructType
 from rollkeep.files import Location, WorkFolder, safe_name
 from rollkeep.functions.clock import DAY, EPOCH, bin_start, day_of
 from rollkeep.functions.values import columns
-from rollkeep.scratch import materialized
+from rollkeep.scratch import work_folder
 from rollkeep.session import side_by_side
+from rollkeep.store_types import restore_store_types, store_types, typed_like, with_store_types
 
 log = logging.getLogger(__name__)
 
@@ -70,12 +71,23 @@ class Load:
     days: list[date]
 
 
+def save_load(rows: DataFrame, path: str) -> Load:
+    """Compute rows into a folder that doesn't exist yet."""
+    census = _Census(rows)
+    census.rows.write.parquet(path)
+    return Load(rows.sparkSession.read.schema(rows.schema).parquet(path), census.count(), census.days())
+
+
 @contextmanager
 def as_load(rows: DataFrame) -> Iterator[Load]:
     """Compute rows once, for the length of a ``with`` block."""
-    census = _Census(rows)
-    with materialized(census.rows, "load") as saved:
-        yield Load(saved, census.count(), census.days())
+    with work_folder(rows.sparkSession, "load") as folder:
+        yield save_load(rows, folder.path)
+
+
+def _combined(stored: DataFrame, rows: DataFrame, combine: Combine) -> DataFrame:
+    """Combine new rows with stored ones, whichever type each has for its time. The stored type stays."""
+    return with_store_types(combine(stored, typed_like(rows, stored.schema)), store_types(rows.schema))
 
 
 @dataclass(frozen=True)
@@ -88,6 +100,8 @@ class _Change:
     columns_after: dict
     periods: list[str] = field(default_factory=list)
     copied_to: str | None = None
+    sort_by: Sequence[str] = ()
+    compression: str = "snappy"
 
 
 @dataclass(frozen=True)
@@ -103,7 +117,20 @@ class Table:
     span_days: int | None = 1
     sort_by: Sequence[str] = ()
     compression: str = "snappy"
-    _written_here: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Table | None:
+        """The table in a folder with the layout that it was last written in, or None if there is none."""
+        note = cls(spark, path)._note
+        if not note.exists():
+            return None
+        change = _Change(**json.loads(note.read_text()))
+        table = cls(spark, path, change.span_days, tuple(change.sort_by), change.compression)
+        return table if table.exists() else None
+
+    def is_foreign(self) -> bool:
+        """Whether the path holds data that isn't this kind of table."""
+        return any(not name.startswith(("_", ".")) for name in self._root.names()) and not self._note.exists()
 
     def exists(self) -> bool:
         change = self._last_change()
@@ -122,6 +149,16 @@ class Table:
         prefix = f"{PERIOD}="
         return [date.fromisoformat(name[len(prefix) :]) for name in self._root.names() if name.startswith(prefix)]
 
+    def size(self, days: Collection[date]) -> int:
+        """The bytes of the periods that hold these days."""
+        return sum(Location(self.spark, folder).size() for folder in self._folders(self._periods_of(days)))
+
+    def leftovers(self) -> list[str]:
+        """The folders that are no longer read: retired periods, and the copies that stopped writes left."""
+        periods = [self._root / f"{PERIOD}={period}" for period in self.periods()]
+        copies = [self._root / "_undo" / name for name in (self._root / "_undo").names()]
+        return [folder.path for folder in periods if (folder / _RETIRED).exists()] + [copy.path for copy in copies]
+
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """All rows, or those of the periods that hold these days. Valid until the table next changes."""
         self._require_table()
@@ -133,11 +170,17 @@ class Table:
         rows = untouched.unionByName(self._earlier_rows(change))
         return (rows if periods is None else rows.where(F.col(PERIOD).isin(periods))).drop(PERIOD)
 
+    def read_merged(self, rows: DataFrame | None, combine: Combine) -> DataFrame:
+        """All rows as they would be after merging these, if any, without writing."""
+        if rows is None:
+            return self.read()
+        return _combined(self.read() if self.exists() else rows.limit(0), rows, combine)
+
     def create(self, rows: DataFrame, label: str | None = None) -> int:
         """Start the table with these rows, and return their number. It exists once all are written."""
         if self.exists():
             raise FileExistsError(f"there is already a table at {self.path}")
-        if not self._note.exists() and any(not name.startswith(("_", ".")) for name in self._root.names()):
+        if self.is_foreign():
             raise FileExistsError(f"{self.path} holds other data, and a table needs a folder of its own")
         leftovers = [period.isoformat() for period in self.periods()]
         change = _Change(label or uuid.uuid4().hex, self.span_days, None, rows.schema.jsonValue(), leftovers)
@@ -152,7 +195,7 @@ class Table:
         if self._is_done(label):
             return 0
         if not self.exists():
-            return self.create(combine(rows.limit(0), rows), label)
+            return self.create(_combined(rows.limit(0), rows, combine), label)
         with as_load(rows) as load:
             self.merge_saved(load.rows, combine, label, load.days)
         return load.count
@@ -162,9 +205,10 @@ class Table:
     ) -> None:
         """Like ``merge``, for rows that are cheap to read more than once, or whose ``days`` are known."""
         if not self.exists():
-            self.create(combine(rows.limit(0), rows), label)
+            self.create(_combined(rows.limit(0), rows, combine), label)
         elif not self._is_done(label):
-            self.rewrite(days_of(rows) if days is None else days, lambda stored: combine(stored, rows), label)
+            days = days_of(rows) if days is None else days
+            self.rewrite(days, lambda stored: _combined(stored, rows, combine), label)
 
     def rewrite(
         self, days: Collection[date], revise: Callable[[DataFrame], DataFrame], label: str | None = None
@@ -180,7 +224,7 @@ class Table:
         if folders:
             self._scan(before, folders, self.path).write.parquet(undo.location.path)
         stored = self._earlier_rows(change).drop(PERIOD)
-        content = revise(stored)
+        content = with_store_types(revise(stored), store_types(StructType.fromJson(before)))
         # The periods that stay are read with the new columns, so those may only grow.
         if altered := sorted(name for name, _ in set(stored.dtypes) - set(content.dtypes)):
             undo.discard()
@@ -192,16 +236,22 @@ class Table:
         self._apply(change, self._with_period(content).withColumn(PERIOD, checked))
         undo.discard()
 
-    def retire(self, days: Collection[date]) -> list[str]:
-        """Take the periods that hold these days out of the table, and return the folders left to delete.
+    def retire(self, days: Collection[date], overwrite: bool = False) -> list[str]:
+        """Take the periods that hold these days out of the table unread, and return the folders left to delete.
 
-        Periods that this very object wrote are cleared. The files of earlier runs are never removed
-        here: their folders are marked, so that reads skip them, and are left to their owner.
+        They are marked, so that reads skip them, and are left to their owner. With ``overwrite`` they are
+        instead written again without rows, as a merge that empties a period does, and none is left.
         """
         self._undo_stopped_change()
-        periods = set(self._periods_of(days))
-        self._write_no_rows(self.read([]), periods & self._written_here)
-        left = self._folders(sorted(periods - self._written_here))
+        periods = self._periods_of(days)
+        if overwrite:
+            # Asking only for the partition column reads the files' footers, not their rows.
+            stored = self._scan(self._last_change().columns_after, self._folders(periods), self.path)
+            filled = [period.isoformat() for (period,) in stored.select(PERIOD).distinct().collect()]
+            self._write_no_rows(stored.drop(PERIOD), filled)
+            restore_store_types(self.spark, self._folders(filled), stored.schema, self.compression)
+            return []
+        left = self._folders(periods)
         for folder in left:
             (Location(self.spark, folder) / _RETIRED).touch()
         return left
@@ -235,7 +285,7 @@ class Table:
         return [folder.path for folder in folders if folder.exists() and not (folder / _RETIRED).exists()]
 
     def _record(self, change: _Change) -> None:
-        self._note.write_text(json.dumps(asdict(change)))
+        self._note.write_text(json.dumps(asdict(replace(change, sort_by=self.sort_by, compression=self.compression))))
 
     def _last_change(self) -> _Change | None:
         note = self._note
@@ -279,9 +329,10 @@ class Table:
         written = _Census(content.hint("rebalance", PERIOD) if self.span_days else content.hint("rebalance"))
         self._overwrite(written.rows.sortWithinPartitions(PERIOD, *columns(self.sort_by)), self.path, PERIOD)
         filled = set(self._periods_of(written.days()))
-        self._written_here.update(filled)
         # A dynamic overwrite never reaches a period whose new content is empty.
         self._write_no_rows(content.drop(PERIOD), set(periods) - filled)
+        if store_types(content.schema):
+            restore_store_types(self.spark, self._folders(filled | set(periods)), content.schema, self.compression)
         return written.count()
 
     def _write_no_rows(self, like: DataFrame, periods: Collection[str]) -> None:

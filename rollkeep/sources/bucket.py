@@ -4,14 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from rollkeep.files import Location, safe_name
+from rollkeep.functions.clock import DAY
+from rollkeep.functions.values import all_of, column
+from rollkeep.operators.merge import insert_missing
 from rollkeep.operators.schema import NotAMeasurement
 from rollkeep.session import side_by_side, summary_frame
+from rollkeep.sinks.table import Table
+from rollkeep.store_types import note_file_types
 
 # The catalog schema that marks user tables, the name pattern of earlier outputs, and the pattern
 # that a run leaves out by default: those outputs and the per-process tables.
@@ -21,6 +29,18 @@ EXCLUDED = "downsampled|win_proc"
 
 CATALOG_TABLE = "bucket_catalog"
 _SUFFIX = ".parquet"
+_SUCCESSORS = "_current"
+# Partition folders that only repeat a part of the time, and the calendar values that each may be pruned by.
+_MONTH_OR_DAY = r"(19|20)\d\d-?(0[1-9]|1[0-2])(-?[0-3]\d)?"
+_TIME_FOLDERS = {
+    "year": r"\d{4}",
+    "month": _MONTH_OR_DAY,
+    "week": None,
+    "day": _MONTH_OR_DAY,
+    "date": _MONTH_OR_DAY,
+    "dt": _MONTH_OR_DAY,
+    "hour": None,
+}
 
 
 def table_file(table: str) -> str:
@@ -52,29 +72,76 @@ def measurement_names(catalog: DataFrame, exclude: str | None = EXCLUDED) -> lis
     return sorted(row.Measurement for row in discover(catalog, exclude).collect())
 
 
+def _folder_columns(scan: DataFrame, table: str) -> list[str]:
+    """The columns that Spark made of the names of a table's partition folders."""
+    files = scan._jdf.inputFiles()
+    below_table = unquote(files[0]).rpartition(f"/{table_file(table)}/")[2] if len(files) else ""
+    folders = [] if ":/" in below_table else below_table.split("/")[:-1]
+    return [name for name in (unquote(folder.partition("=")[0]) for folder in folders) if name in scan.columns]
+
+
+def _may_reach(folder: str, since: datetime) -> Column:
+    """False for the folders whose year, month or day ends before ``since``, with a day to spare for time zones."""
+    digits = F.replace(column(folder), F.lit("-"))
+    too_early = digits < F.left(F.lit(f"{since - DAY:%Y%m%d}"), F.length(digits))
+    return ~(column(folder).rlike(f"^{_TIME_FOLDERS[folder.lower()]}$") & too_early).eqNullSafe(True)
+
+
 @dataclass(frozen=True)
 class Bucket:
-    """A folder that holds each table as a file or folder named ``<table>.parquet``."""
+    """A folder that holds each table as a file or folder named ``<table>.parquet``.
+
+    A table is plain Parquet, which is only ever read, or a managed ``Table``. When a run has to add to a plain
+    one, a managed successor of the same name in the folder ``_current`` takes its place for all readers here.
+    """
 
     spark: SparkSession
     path: str
 
-    def location(self, table: str) -> Location:
-        return Location(self.spark, self.path) / table_file(table)
+    def _places(self, table: str) -> list[Location]:
+        root = Location(self.spark, self.path)
+        return [root / _SUCCESSORS / table_file(table), root / table_file(table)]
+
+    def managed(self, table: str) -> Table | None:
+        """The managed table of this name, if there is one."""
+        return next(filter(None, (Table.open(self.spark, place.path) for place in self._places(table))), None)
 
-    def read(self, table: str) -> DataFrame:
-        """All history of a table, with every column that any of its files has, matched by name."""
-        location = self.location(table)
+    def location(self, table: str) -> Location:
+        successor, own = self._places(table)
+        return successor if Table.open(self.spark, successor.path) else own
+
+    def writable(self, table: str) -> Location:
+        """Where the managed table of this name is, or would be created."""
+        successor, own = self._places(table)
+        return successor if successor.exists() or Table(self.spark, own.path).is_foreign() else own
+
+    def read(self, table: str, since: datetime | None = None) -> DataFrame:
+        """All history of a table, with every column that any of its files has, matched by name.
+
+        A folder's name is never a field: folders of dates add no column, and others add a tag. With ``since``,
+        folders of earlier dates are skipped, though earlier rows may still come from the rest.
+        """
+        if managed := self.managed(table):
+            return managed.read()
+        location = self._places(table)[-1]
         if not location.exists():
             raise NotAMeasurement(f"table {table!r} is absent from {self.path}")
-        return self.spark.read.option("mergeSchema", True).parquet(location.path)
+        rows = self.spark.read.option("mergeSchema", True).parquet(location.path)
+        if folders := _folder_columns(rows, table):
+            kinds = dict(rows.dtypes)
+            dates = [name for name in folders if name.lower() in _TIME_FOLDERS or kinds[name] == "date"]
+            as_text = [StructField(name, StringType()) if name in folders else rows.schema[name] for name in kinds]
+            recent = all_of(_may_reach(name, since) for name in dates if since and _TIME_FOLDERS.get(name.lower()))
+            rows = self.spark.read.schema(StructType(as_text)).parquet(location.path).where(recent).drop(*dates)
+        return note_file_types(rows)
 
     def read_all(self, tables: Sequence[str]) -> dict[str, DataFrame]:
         return dict(zip(tables, side_by_side(self.spark, self.read, tables)))
 
     def stored_tables(self) -> list[str]:
-        names = Location(self.spark, self.path).names()
-        return [unquote(name.removesuffix(_SUFFIX)) for name in names if name.endswith(_SUFFIX)]
+        root = Location(self.spark, self.path)
+        files = {*root.names(), *(root / _SUCCESSORS).names()}
+        return [unquote(name.removesuffix(_SUFFIX)) for name in sorted(files) if name.endswith(_SUFFIX)]
 
     def catalog(self) -> DataFrame:
         """The store's own list of tables if the bucket has one, or else the tables in its folder."""
@@ -84,3 +151,15 @@ class Bucket:
             raise FileNotFoundError(f"there is no bucket at {self.path}")
         tables = [{"db_schema_name": USER_SCHEMA, "table_name": name} for name in self.stored_tables()]
         return summary_frame(self.spark, tables, "db_schema_name string, table_name string")
+
+    def register(self, tables: Sequence[str]) -> None:
+        """List these tables as user tables, each once. A bucket without a catalog lists its folder anyway."""
+        if not self.location(CATALOG_TABLE).exists():
+            return
+        catalog, key = self.catalog(), ["db_schema_name", "table_name"]
+        listed = {name for (name,) in user_tables(catalog).where(F.col("table_name").isin(*tables)).collect()}
+        entry = {"db_schema_name": USER_SCHEMA, "table_type": "BASE TABLE"}
+        if entries := [{**entry, "table_name": name} for name in tables if name not in listed]:
+            new = summary_frame(self.spark, entries, "db_schema_name string, table_name string, table_type string")
+            table = Table(self.spark, self.writable(CATALOG_TABLE).path, span_days=None)
+            table.merge(new if table.exists() else insert_missing(catalog, new, key), partial(insert_missing, on=key))

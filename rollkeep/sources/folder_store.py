@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import hashlib
-import os
 import uuid
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -12,26 +12,30 @@ from datetime import datetime
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.dataset as ds
-from pyarrow.fs import FileSystem
 
+from rollkeep.files import open_in_task
 from rollkeep.operators.schema import NotAMeasurement
 from rollkeep.sources.bucket import CATALOG_TABLE, table_file
-from rollkeep.sources.remote import Extent
+from rollkeep.sources.remote import Range
 
 
-def _open(path: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(path.replace("s3a://", "s3://", 1) if ":/" in path else os.path.abspath(path))
+def _in_range(schema: pa.Schema, start: datetime, end: datetime) -> pc.Expression:
+    time, as_stored = pc.field("time"), pa.timestamp("us", schema.field("time").type.tz)
+    return (time >= pa.scalar(start, as_stored)) & (time < pa.scalar(end, as_stored))
 
 
 @dataclass(frozen=True)
 class FolderStore:
-    """Reads the Parquet tables that a store exports, and leaves writes in an inbox for it to load."""
+    """Reads the Parquet tables that a store exports, and leaves writes in an inbox for it to load.
+
+    Executors open both folders themselves, so on a cluster give them with their schemes (``Location.qualified``).
+    """
 
     export_path: str
     inbox_path: str
 
     def _dataset(self, table: str, schema: pa.Schema | None = None) -> ds.Dataset:
-        filesystem, folder = _open(self.export_path)
+        filesystem, folder = open_in_task(self.export_path)
         return ds.dataset(f"{folder}/{table_file(table)}", schema, filesystem=filesystem, format="parquet")
 
     def catalog(self) -> pa.Table:
@@ -43,25 +47,20 @@ class FolderStore:
         except FileNotFoundError as error:
             raise NotAMeasurement(f"table {measurement!r} is absent from {self.export_path}") from error
 
-    def extent(self, measurement: str) -> Extent:
-        """Taken from the files' statistics; only a row group without any is read."""
-        files, edges = self._dataset(measurement), []
-        for file in files.get_fragments():
-            for part in file.split_by_row_group():
-                bounds = (part.row_groups[0].statistics or {}).get("time")
-                edges += (bounds or pc.min_max(part.to_table(columns=["time"])["time"]).as_py()).values()
-        overall = pc.min_max(pa.array(edges, files.schema.field("time").type))
-        return Extent(overall["min"], overall["max"], files.count_rows())
+    def hourly_counts(self, measurement: str, within: Range | None = None) -> dict[datetime, int]:
+        files, counts = self._dataset(measurement), Counter()
+        for batch in files.to_batches(columns=["time"], filter=within and _in_range(files.schema, *within)):
+            hours = pc.value_counts(pc.floor_temporal(batch[0].cast(pa.timestamp(batch[0].type.unit)), unit="hour"))
+            counts.update(dict(zip(hours.field(0).cast(pa.timestamp("us")).to_pylist(), hours.field(1).to_pylist())))
+        return counts
 
     def read(self, measurement: str, schema: pa.Schema, start: datetime, end: datetime) -> Iterator[pa.RecordBatch]:
-        time, as_stored = pc.field("time"), pa.timestamp("us", schema.field("time").type.tz)
-        in_range = (time >= pa.scalar(start, as_stored)) & (time < pa.scalar(end, as_stored))
-        return self._dataset(measurement, schema).to_batches(filter=in_range)
+        return self._dataset(measurement, schema).to_batches(filter=_in_range(schema, start, end))
 
     def write(self, lines: Sequence[str]) -> None:
         """One file per batch, named by its content, so a batch that is sent again leaves one file."""
         content = "".join(f"{line}\n" for line in lines).encode()
-        filesystem, folder = _open(self.inbox_path)
+        filesystem, folder = open_in_task(self.inbox_path)
         filesystem.create_dir(folder)
         draft = f"{folder}/_{uuid.uuid4().hex}.draft"
         with filesystem.open_output_stream(draft) as stream:

@@ -1,7 +1,7 @@
 """Reading from and writing to a live store from the executors, in small requests that are retried.
 
 One request for a whole large measurement is what breaks a store's connection, so a measurement is
-fetched as many short time ranges, side by side.
+fetched side by side as many ranges of time, cut so that each holds a bounded number of rows.
 """
 
 from __future__ import annotations
@@ -9,30 +9,26 @@ from __future__ import annotations
 import logging
 import math
 import time
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import datetime
-from itertools import chain
-from typing import NamedTuple, Protocol, TypeVar
+from datetime import datetime, timedelta
+from itertools import chain, islice, pairwise
+from typing import Protocol, TypeVar
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rollkeep.functions.clock import MICROSECOND
 from rollkeep.operators.schema import check_measurement
+from rollkeep.scratch import materialize
+from rollkeep.store_types import arrow_store_types, with_store_types
 
 Result = TypeVar("Result")
+Range = tuple[datetime, datetime]
 
-
-class Extent(NamedTuple):
-    """A measurement's earliest and latest time, and roughly how many rows it has."""
-
-    first: pa.TimestampScalar
-    last: pa.TimestampScalar
-    rows: int
+_HOUR = timedelta(hours=1)
 
 
 class StoreClient(Protocol):
@@ -48,8 +44,8 @@ class StoreClient(Protocol):
     def schema(self, measurement: str) -> pa.Schema:
         """All columns of the measurement, of which ``time`` is a timestamp."""
 
-    def extent(self, measurement: str) -> Extent:
-        """Where the measurement's rows lie."""
+    def hourly_counts(self, measurement: str, within: Range | None = None) -> dict[datetime, int]:
+        """The number of rows, of all or of those in a range, by the start of each hour that has any."""
 
     def read(self, measurement: str, schema: pa.Schema, start: datetime, end: datetime) -> Iterable[pa.RecordBatch]:
         """The rows with ``start <= time < end`` in exactly this schema, even if fields were added since."""
@@ -63,7 +59,7 @@ class Transfer:
     """How hard a job may press the store.
 
     Attributes:
-        rows_per_read: How many rows the time range of one read should hold on average.
+        rows_per_read: The most rows in one read, unless more than that share one microsecond.
         connections: The most tasks that talk to the store at once, per measurement.
         batch_lines: The most points in one write.
         attempts: How often a request is tried before its task fails, and Spark retries the task.
@@ -87,12 +83,21 @@ class Transfer:
 
 
 def _for_spark(field: pa.Field) -> pa.Field:
-    """Nanosecond timestamps become bigints, as they do when Spark reads them from Parquet."""
-    return field.with_type(pa.int64()) if pa.types.is_timestamp(field.type) and field.type.unit == "ns" else field
+    """Nanosecond timestamps and unsigned integers become what Spark makes of them in Parquet."""
+    if pa.types.is_timestamp(field.type) and field.type.unit == "ns":
+        return field.with_type(pa.int64())
+    return field.with_type(pa.decimal128(20, 0)) if field.type == pa.uint64() else field
 
 
-def _to_microsecond(moment: pa.TimestampScalar) -> datetime:
-    return pc.floor_temporal(moment, unit="microsecond").cast(pa.timestamp("us")).as_py()
+def _plan(hours: Mapping[datetime, int], rows_per_read: int) -> Iterator[Range]:
+    """Ranges of about ``rows_per_read`` rows: quiet hours packed together, and busy ones cut into equal parts."""
+    packs = []
+    for hour, rows in sorted(hours.items()):
+        start, _, packed = packs.pop() if packs and packs[-1][2] + rows <= rows_per_read else (hour, hour, 0)
+        packs.append((start, hour + _HOUR, packed + rows))
+    for start, end, rows in packs:
+        parts = math.ceil(rows / rows_per_read)
+        yield from pairwise(start + (end - start) * part // parts for part in range(parts + 1))
 
 
 def pull(spark: SparkSession, store: StoreClient, measurement: str, transfer: Transfer = Transfer()) -> DataFrame:
@@ -101,32 +106,36 @@ def pull(spark: SparkSession, store: StoreClient, measurement: str, transfer: Tr
     for_spark = pa.schema(map(_for_spark, in_store))
     schema = from_arrow_schema(for_spark, prefer_timestamp_ntz=True)
     check_measurement(schema, keys=())
-    extent = transfer.call(store.extent, measurement)
-    if not extent.rows:
-        return spark.createDataFrame([], schema)
-    first, last = _to_microsecond(extent.first), _to_microsecond(extent.last)
-    ranges = math.ceil(extent.rows / transfer.rows_per_read)
-    step, tasks = (last - first) // ranges + MICROSECOND, min(ranges, transfer.connections)
-
-    def read_range(start: datetime) -> Iterable[pa.RecordBatch]:
-        """Hold rows back until the range is complete, so that reading it again doubles none.
-
-        A range with far more rows than its share streams on instead, and a failure then costs the task.
-        """
-        batches = (batch.cast(for_spark) for batch in store.read(measurement, in_store, start, start + step))
-        held, room = [], 10 * transfer.rows_per_read
-        while room > 0 and (batch := next(batches, None)) is not None:
-            held.append(batch)
-            room -= len(batch)
-        return chain(held, batches)
-
-    def fetch(task_ids: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Tasks take turns along the time axis, so they share a busy day.
+    hours = transfer.call(store.hourly_counts, measurement)
+    tasks = len(list(islice(_plan(hours, transfer.rows_per_read), transfer.connections))) or 1
+
+    def small_enough(start: datetime, end: datetime) -> Iterator[Range]:
+        """A range halved until every part fits, since rows may come in bursts."""
+        rows = sum(transfer.call(store.hourly_counts, measurement, (start, end)).values())
+        if rows > transfer.rows_per_read and end - start > MICROSECOND:
+            middle = start + (end - start) // 2
+            yield from chain(small_enough(start, middle), small_enough(middle, end))
+        elif rows:
+            yield start, end
+
+    def read_whole(start: datetime, end: datetime) -> list[pa.RecordBatch]:
+        """Rows are held back until the range is complete, so that reading it again doubles none."""
+        return [batch.cast(for_spark) for batch in store.read(measurement, in_store, start, end)]
+
+    def cut(task_ids: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for task in chain.from_iterable(batch["id"].to_pylist() for batch in task_ids):
-            for number in range(task, ranges, tasks):
-                yield from transfer.call(read_range, first + number * step)
-
-    return spark.range(tasks, numPartitions=tasks).mapInArrow(fetch, schema)
+            planned = islice(_plan(hours, transfer.rows_per_read), task, None, tasks)
+            ranges = [{"start": start, "end": end} for each in planned for start, end in small_enough(*each)]
+            yield pa.RecordBatch.from_pylist(ranges, pa.schema(dict.fromkeys(("start", "end"), pa.timestamp("us"))))
+
+    def fetch(ranges: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for each in chain.from_iterable(batch.to_pylist() for batch in ranges):
+            yield from transfer.call(read_whole, each["start"], each["end"])
+
+    # The ranges are saved, so that a retried task reads the same ones, and dealt out anew, so that tasks share a burst.
+    cuts = spark.range(tasks, numPartitions=tasks).mapInArrow(cut, "start timestamp_ntz, end timestamp_ntz")
+    pulled = materialize(cuts, "ranges").repartitionByRange(tasks, "start").mapInArrow(fetch, schema)
+    return with_store_types(pulled, arrow_store_types(in_store))
 
 
 def push(points: DataFrame, store: StoreClient, transfer: Transfer = Transfer()) -> int:

@@ -14,13 +14,17 @@ from typing import Any
 
 import pyarrow as pa
 
-from rollkeep.sources.remote import Extent
+from rollkeep.sources.remote import Range
 
 
 def _identifier(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
 
+def _in_range(start: datetime, end: datetime) -> str:
+    return f""""time" >= TIMESTAMP '{start.isoformat()}' AND "time" < TIMESTAMP '{end.isoformat()}'"""
+
+
 @dataclass(frozen=True)
 class SqlStore:
     """Reads through any DB-API connection whose cursors can return Arrow, as those of ADBC and DuckDB do.
@@ -59,14 +63,14 @@ class SqlStore:
     def schema(self, measurement: str) -> pa.Schema:
         return self._fetch(f"SELECT * FROM {_identifier(measurement)} LIMIT 0").schema
 
-    def extent(self, measurement: str) -> Extent:
-        first, last, rows = self._fetch(f'SELECT min("time"), max("time"), count(*) FROM {_identifier(measurement)}')
-        return Extent(first[0], last[0], rows[0].as_py())
+    def hourly_counts(self, measurement: str, within: Range | None = None) -> dict[datetime, int]:
+        rows = f"{_identifier(measurement)} WHERE {_in_range(*within) if within else 'TRUE'}"
+        hours, counts = self._fetch(f"""SELECT date_trunc('hour', "time"), count(*) FROM {rows} GROUP BY 1""")
+        return dict(zip(hours.cast(pa.timestamp("us")).to_pylist(), counts.to_pylist()))
 
     def read(self, measurement: str, schema: pa.Schema, start: datetime, end: datetime) -> Iterator[pa.RecordBatch]:
         names = ", ".join(map(_identifier, schema.names))
-        in_range = f""""time" >= TIMESTAMP '{start.isoformat()}' AND "time" < TIMESTAMP '{end.isoformat()}'"""
-        with self._result(f"SELECT {names} FROM {_identifier(measurement)} WHERE {in_range}") as batches:
+        with self._result(f"SELECT {names} FROM {_identifier(measurement)} WHERE {_in_range(start, end)}") as batches:
             yield from batches
 
     def write(self, lines: Sequence[str]) -> None:

@@ -2,5 +2,5 @@
 
 Samples can be weeks late and agent clocks can run ahead, so any watermark would lose rows, and
 without one the state store would grow with all history. Jobs that are keyed by time therefore keep
-their state in partitioned tables and merge each micro-batch into just the days it touches.
+their state in partitioned tables. Micro-batches are saved as they come, and merged several at a time.
 """

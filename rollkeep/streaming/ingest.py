@@ -2,51 +2,21 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from rollkeep.files import Location
 from rollkeep.functions.clock import Duration
 from rollkeep.operators.points import with_outcome
 from rollkeep.operators.retention import HORIZON
 from rollkeep.session import at_once
-from rollkeep.sinks.point_store import PointStore, write_into_folders
-from rollkeep.sinks.table import days_of
+from rollkeep.sinks.ledger import Ledger
+from rollkeep.sinks.point_store import PointStore
 from rollkeep.sources.write_log import parse_writes
 from rollkeep.streaming.runner import StreamRun
 
 
-@dataclass(frozen=True)
-class Ledger:
-    """The ids of the writes that each batch delivered, by the day they were first received.
-
-    A write may be delivered again at any time, so no id can be forgotten. But it keeps its
-    ``received_at``, so a batch need only be checked against the ids of its own days.
-    """
-
-    spark: SparkSession
-    path: str
-
-    def record(self, batch: DataFrame, label: str) -> None:
-        ids = batch.select("write_id", F.col("received_at").cast("date").alias("day"), F.lit(label).alias("batch"))
-        write_into_folders(ids, self.path, ["day", "batch"])
-
-    def first_deliveries(self, batch: DataFrame, label: str) -> DataFrame:
-        """The batch without the writes of other batches, so that a retry of it gets the same rows."""
-        days = days_of(batch.select(F.col("received_at").alias("time")))
-        folders = [Location(self.spark, self.path) / f"day={day}" for day in days]
-        paths = [folder.path for folder in folders if folder.exists()]
-        if not paths:
-            return batch
-        reader = batch.sparkSession.read.schema("write_id bigint, day date, batch string")
-        others = reader.option("basePath", self.path).parquet(*paths).where(F.col("batch") != label)
-        return batch.join(others.select("write_id"), "write_id", "left_anti")
-
-
 def keep_ingesting(
     log: DataFrame, store: PointStore, ledger: Ledger, run: StreamRun, horizon: Duration = HORIZON
 ) -> StreamingQuery:

@@ -12,8 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from rollkeep.files import Location
+from rollkeep.functions.values import columns
 from rollkeep.scratch import scratch_path
+from rollkeep.sinks.snapshot import has_snapshot, write_snapshot
 from rollkeep.sources.bucket import Bucket
+from rollkeep.streaming.backlog import Backlog, Upkeep
 
 
 def watch_folder(spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int = 1000) -> DataFrame:
@@ -21,18 +24,43 @@ def watch_folder(spark: SparkSession, path: str, schema: StructType | str, files
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-def replay(bucket: Bucket, table: str, batches: int = 3) -> DataFrame:
-    """A stored table as a stream of about this many batches, for starting a streaming job on its history.
+def replay(bucket: Bucket, table: str, batches: int = 3, copy_to: str | None = None) -> DataFrame:
+    """A stored table as a stream of about this many batches. Files that are added to its folder are read too.
 
-    A batch is made of whole files, so a table with too few is first copied into smaller ones.
+    A batch is made of whole files, so a table that is a single file is first copied into smaller ones. A stream
+    that is to be resumed must see the same files again, so give it a lasting ``copy_to``, which is written once.
     """
-    rows, path = bucket.read(table), bucket.location(table).path
-    files = len(rows.inputFiles())
-    if files < max(batches, 2):
-        path = scratch_path(bucket.spark, "replay")
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / (2 * batches))).parquet(path)
-        files = len(bucket.spark.read.schema(rows.schema).parquet(path).inputFiles())
-    return watch_folder(bucket.spark, path, rows.schema, math.ceil(files / batches))
+    spark, rows, source = bucket.spark, bucket.read(table), bucket.location(table)
+    if source.is_file():
+        source = Location(spark, copy_to or scratch_path(spark, "replay"))
+        if not has_snapshot(spark, source.path):
+            write_snapshot(rows, source.path, rows_per_file=math.ceil(rows.count() / (2 * batches)))
+    files = len(spark.read.schema(rows.schema).parquet(source.path).inputFiles())
+    stream = watch_folder(spark, source.path, rows.schema, max(1, math.ceil(files / batches)))
+    return stream.select(*columns(rows.columns))
+
+
+@dataclass(frozen=True)
+class KeptStream:
+    """A ``StreamingQuery`` that keeps a table. Its waiting batches are merged when it ends or is stopped."""
+
+    query: StreamingQuery
+    backlog: Backlog
+
+    def __getattr__(self, name: str):
+        return getattr(self.query, name)
+
+    def read(self) -> DataFrame:
+        """The result over everything read so far, merged or not."""
+        return self.backlog.read()
+
+    def awaitTermination(self) -> None:
+        self.query.awaitTermination()
+        self.backlog.merge()
+
+    def stop(self) -> None:
+        self.query.stop()
+        self.backlog.merge()
 
 
 @dataclass(frozen=True)
@@ -41,10 +69,23 @@ class StreamRun:
 
     With ``every``, such as '15 minutes', the stream runs until it is stopped. Without, it reads
     what is there and ends. Starting again with the same checkpoint goes on where it left off.
+
+    Batches for a table wait until merging them rewrites at most ``max_rewrite`` times their own bytes, but
+    no more than ``max_waiting`` of them do. That is how far the table's files can lag behind the stream.
     """
 
     checkpoint: str
     every: str | None = None
+    max_rewrite: float = 3.0
+    max_waiting: int = 100
+
+    def keep(
+        self, stream: DataFrame, upkeep: Upkeep, reduce: Callable[[DataFrame], DataFrame], mode: str = "append"
+    ) -> KeptStream:
+        """Keep a table up to date with ``reduce(batch)`` of every batch."""
+        folder = Location(stream.sparkSession, self.checkpoint) / "backlog"
+        backlog = Backlog(folder, upkeep, self.max_rewrite, self.max_waiting)
+        return KeptStream(self.start(stream, lambda batch, label: backlog.add(reduce(batch), label), mode), backlog)
 
     def start(self, stream: DataFrame, add: Callable[[DataFrame, str], object], mode: str = "append") -> StreamingQuery:
         """Call ``add(rows, label)`` for each batch, and again with the same label if a stop interrupted it.

@@ -5,11 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from rollkeep.functions.clock import Duration
+from rollkeep.functions.clock import Duration, event_time
 from rollkeep.functions.values import columns, present
 from rollkeep.operators.downsample import WIDTH, downsample
 from rollkeep.operators.gaps import activity, pool_activity
@@ -18,34 +17,31 @@ from rollkeep.operators.schema import BY_HOST
 from rollkeep.plans.incremental import IncrementalArchive, IncrementalRollup
 from rollkeep.session import union_all
 from rollkeep.sinks.table import Table
-from rollkeep.streaming.runner import StreamRun
+from rollkeep.streaming.backlog import Combined
+from rollkeep.streaming.runner import KeptStream, StreamRun
 
 
-def keep_archive(samples: DataFrame, archive: IncrementalArchive, run: StreamRun) -> StreamingQuery:
+def keep_archive(samples: DataFrame, archive: IncrementalArchive, run: StreamRun) -> KeptStream:
     """Keep the archive equal to the thinning of everything read so far."""
-    return run.start(samples, archive.add)
+    return run.keep(samples, archive, archive.reduce)
 
 
-def keep_means(samples: DataFrame, rollup: IncrementalRollup, run: StreamRun) -> StreamingQuery:
+def keep_means(samples: DataFrame, rollup: IncrementalRollup, run: StreamRun) -> KeptStream:
     """Keep the rollup's target equal to the thinned means of everything read so far."""
-    return run.start(samples, rollup.add)
+    return run.keep(samples, rollup, rollup.reduce)
 
 
 def keep_peaks(
     samples: DataFrame, table: Table, run: StreamRun, keys: Sequence[str] = BY_HOST, width: Duration = "1min"
-) -> StreamingQuery:
+) -> KeptStream:
     """Keep one row per series and bin with the greatest value of every numeric field."""
     peaks = partial(downsample, keys=keys, width=width, agg="max", drop="never")
-
-    def add(batch: DataFrame, label: str) -> None:
-        table.merge(peaks(batch), lambda stored, new: peaks(union_all([stored, new])), label)
-
-    return run.start(samples, add)
+    return run.keep(samples, Combined(table, lambda stored, new: peaks(union_all([stored, new]))), peaks)
 
 
 def keep_activity(
     samples: DataFrame, table: Table, run: StreamRun, keys: Sequence[str] = BY_HOST, max_pause: Duration = WIDTH
-) -> StreamingQuery:
+) -> KeptStream:
     """Keep when each series reported, from which ``reporting_spells`` gives the spells so far.
 
     Storing bins rather than spells lets a late sample unite two spells without rewriting either.
@@ -54,22 +50,27 @@ def keep_activity(
     def pool(stored: DataFrame, new: DataFrame) -> DataFrame:
         return pool_activity(stored.unionByName(new).groupBy(*columns(keys), "time"))
 
-    return run.start(samples, lambda batch, label: table.merge(activity(batch, keys, max_pause), pool, label))
+    return run.keep(samples, Combined(table, pool), partial(activity, keys=keys, max_pause=max_pause))
 
 
-def last_values(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
+def last_values(samples: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
     """Each series' ``last_time``, and every field's latest value; of simultaneous ones, the greatest."""
     latest = []
     for field in (name for name in samples.columns if name != "time" and name not in keys):
         value = present(samples, field)
         latest.append(F.max(F.when(value.isNotNull(), F.struct("time", value.alias("value"))))["value"].alias(field))
-    return samples.groupBy(*columns(keys)).agg(F.max("time").alias("last_time"), *latest)
+    return samples.groupBy(*columns(keys)).agg(F.max(event_time(samples)).alias("last_time"), *latest, *extra)
 
 
-def keep_last_values(samples: DataFrame, table: Table, run: StreamRun, keys: Sequence[str]) -> StreamingQuery:
+def keep_last_values(samples: DataFrame, table: Table, run: StreamRun, keys: Sequence[str]) -> KeptStream:
     """Keep one row of ``last_values`` per series, in a table without periods.
 
     The state is one row per series however long the stream runs, so it lives in Spark's state store.
     """
-    upsert = partial(replace_rows, on=keys)
-    return run.start(last_values(samples, keys), lambda changed, _: table.merge(changed, upsert), mode="update")
+    versions = last_values(samples, keys, F.count("*").alias("_version"))
+
+    def upsert(stored: DataFrame, changed: DataFrame) -> DataFrame:
+        newest = changed.groupBy(*columns(keys)).agg(F.max_by(F.struct("*"), "_version").alias("_row"))
+        return replace_rows(stored, newest.select("_row.*"), keys).drop("_version")
+
+    return run.keep(versions, Combined(table, upsert), lambda changed: changed, mode="update")

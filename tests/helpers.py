@@ -28,6 +28,16 @@ def frame(spark, ddl: str, rows) -> DataFrame:
     return summary_frame(spark, [dict(zip(names, row, strict=True)) for row in rows], ddl)
 
 
+def nanos(time: datetime) -> int:
+    return (time - datetime(1970, 1, 1)) // timedelta(microseconds=1) * 1000
+
+
+def write_log(spark, writes) -> DataFrame:
+    """A log of made-up lines, each given with the time it was received."""
+    rows = [(number, received_at, "lab", line) for number, (received_at, line) in enumerate(writes)]
+    return frame(spark, "write_id bigint, received_at timestamp_ntz, bucket_name string, line string", rows)
+
+
 def run_sql(bucket_path: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLES:

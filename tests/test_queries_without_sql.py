@@ -13,7 +13,7 @@ import pytest
 
 from rollkeep.queries import audits, expected_sql, insights, rollups, runs, samples, storage
 from rollkeep.queries.telemetry import CPU_FIELDS, HOST_MEASUREMENTS, RAW_MEASUREMENTS
-from tests.brute_force import grouped, simplified, thinned
+from tests.brute_force import best_cost_found, grouped, simplified, thinned
 from tests.helpers import assert_same_rows, rows_of, run_sql
 
 CUTOFF = datetime(2024, 1, 2)
@@ -169,6 +169,8 @@ def test_compaction_counts_copies_and_versions(spark, bucket_path):
 def test_exported_rollups_read_back_as_the_means(spark, bucket_path):
     expected = []
     for host, time, *means in rows_of(run_sql(bucket_path, expected_sql()["stream_mean_rollup"])):
+        if any(map(math.isnan, means)):
+            continue
         escaped = "".join("\\" * (letter in "\\, =") + letter for letter in host)
         escaped = escaped.replace("\n", r"\n").replace("\r", r"\r")
         series = "win_cpu_mean_downsampled" + (f",host={escaped}" if host else "")
@@ -223,18 +225,6 @@ def test_approximate_percentiles_are_real_values_near_their_rank(spark, bucket_p
             assert any(abs(position - quantile * count) <= 0.005 * count + 1 for position in positions)
 
 
-def best_cost_found(points, k, tries=300):
-    chance, costs = np.random.default_rng(7), []
-    for _ in range(tries):
-        centres = chance.choice(points, k, replace=False)
-        for _ in range(20):
-            distances = ((points[:, None] - centres) ** 2).sum(axis=2)
-            groups = distances.argmin(axis=1)
-            centres = np.array([points[groups == group].mean(axis=0) for group in np.unique(groups)])
-        costs.append(distances.min(axis=1).sum())
-    return min(costs)
-
-
 def test_host_clusters_are_as_tight_as_many_restarts_find(spark, bucket_path):
     hosts = grouped((row for row in raw(bucket_path, "win_cpu") if row[1] is not None), lambda row: row[1])
     profiles = {host: [finite_mean(column) for column in list(zip(*rows))[3:]] for host, rows in hosts.items()}

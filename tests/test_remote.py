@@ -1,6 +1,7 @@
 import gzip
 import hashlib
 from dataclasses import dataclass
+from datetime import datetime
 from pathlib import Path
 from unittest import mock
 from urllib.error import HTTPError, URLError
@@ -9,7 +10,9 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from rollkeep.files import Location
 from rollkeep.plans.remote_sync import sync_bucket
 from rollkeep.sources.folder_store import FolderStore
 from rollkeep.sources.remote import Transfer, pull
@@ -51,6 +54,39 @@ def test_a_range_far_above_its_share_still_arrives_whole(spark, export):
     assert_same_rows(pull(spark, FolderStore(str(export), "unused"), "burst", HASTY), burst)
 
 
+def test_a_row_from_1970_and_a_burst_leave_requests_small_and_tasks_even(spark, export):
+    @dataclass(frozen=True)
+    class FrailStore(FolderStore):
+        def read(self, *request):
+            batches = list(super().read(*request))
+            assert sum(map(len, batches)) <= 200
+            return batches
+
+    times = [datetime(1970, 1, 1), *map(at, range(4000)), *(at(7, step / 100) for step in range(500))]
+    pq.write_table(pa.table({"time": times}), export / "uneven.parquet")
+    pulled = pull(spark, FrailStore(str(export), "unused"), "uneven", Transfer(rows_per_read=200, connections=4))
+    sizes = [size for _, size in pulled.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == len(times) and max(sizes) < 0.35 * len(times)
+
+
+def test_a_read_that_cannot_be_split_is_still_tried_again(spark, export):
+    @dataclass(frozen=True)
+    class BreakingStore(FolderStore):
+        tries: list
+
+        def read(self, *request):
+            yield from super().read(*request)
+            self.tries.append(request)
+            if len(self.tries) == 1:
+                raise ConnectionResetError
+
+    instant = pa.table({"time": [at()] * 500, "v": range(500)})
+    pq.write_table(instant, export / "instant.parquet", row_group_size=8)
+    store = BreakingStore(Location(spark, str(export)).qualified().path, "unused", [])
+    assert store.export_path.startswith("file:/")
+    assert_same_rows(pull(spark, store, "instant", HASTY), instant)
+
+
 def test_exported_files_may_differ_in_their_columns_and_nulls(spark, export):
     (export / "mem.parquet").mkdir()
     strict = pa.schema([("time", pa.timestamp("us")), pa.field("host", pa.string(), nullable=False)])
@@ -106,7 +142,8 @@ def test_a_sync_gets_through_when_every_request_fails_once(export, outputs, tmp_
     assert results == [("written", 11), ("failed", None), ("empty", 0)]
     batches = [file.read_text().splitlines() for file in data_files(tmp_path / "inbox")]
     assert max(map(len, batches)) == HASTY.batch_lines
-    assert len(list(export.glob("*.failed"))) == 11 + len(batches)
+    # The first hour is read in six parts. Of the second's five, one is empty and two are halved.
+    assert len(list(export.glob("*.failed"))) == 12 + len(batches)
     means = sorted(float(line.split()[1].removeprefix("v=")) for lines in batches for line in lines)
     assert means == [start + 2.5 for start in range(0, 100, 10)] + [100]
 

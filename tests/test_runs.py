@@ -95,7 +95,7 @@ def test_nanoseconds_zones_unsigned_counters_and_odd_names(source, outputs):
     store(folder, "Odd name.v2.parquet", **{"a.b": [1.0, 2.0], "c `d`": [3, 4]})
     for _ in range(2):
         run_bucket(source, outputs, NOW, exclude="cpu")
-        assert rows_of(target_of("nanos", outputs).read()) == [("a", at(), float(2**64))]
+        assert rows_of(target_of("nanos", outputs).read()) == [("a", NANOS, float(2**64))]
         assert rows_of(target_of("zoned", outputs).read()) == [("a", at(), 1.5)]
         odd = target_of("Odd name.v2", outputs).read()
         assert (odd.columns, rows_of(odd)) == (["host", "time", "a.b", "c `d`"], [("a", at(), 1.5, 3.5)])

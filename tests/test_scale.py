@@ -48,7 +48,9 @@ def test_retention_and_the_choice_of_columns_reach_the_scans(spark, sample_bucke
     [
         audits.rollup_dry_run,
         audits.run_row_accounting,
+        insights.error_event_context,
         insights.host_overview,
+        insights.load_alert_episodes,
         insights.site_daily_rollup,
         rollups.adaptive_width_downsample,
         rollups.counter_increase_downsample,
@@ -64,6 +66,12 @@ def test_work_stays_in_the_jvm_and_in_many_tasks(spark, sample_bucket, capsys, q
     assert not re.search("Python|InArrow|InPandas|SinglePartition|Cartesian|NestedLoop", plan)
 
 
+def test_a_sample_shuffles_no_whole_rows_but_the_winners(spark, sample_bucket, capsys):
+    with settings(spark, AS_IF_LARGE):
+        plan = plan_of(samples.support_sample(spark, sample_bucket), capsys)
+    assert re.search(r"BroadcastHashJoin LeftSemi.*\n(.*(Project|Filter).*\n)*.*Scan parquet", plan)
+
+
 def test_filters_on_points_do_not_parse_a_line_again(spark, sample_bucket, capsys):
     points = read_points(Bucket(spark, sample_bucket).read("write_log"), "cpu")
     plan = plan_of(points.where(tag("host").isNotNull() & (F.col("time_ns") > 0)), capsys)

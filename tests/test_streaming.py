@@ -2,6 +2,7 @@
 
 import random
 from math import nan
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,8 +10,9 @@ from pyspark.errors import StreamingQueryException
 from rollkeep import Bucket, Policy, Table, downsample, thin
 from rollkeep.operators.gaps import activity, reporting_spells
 from rollkeep.plans.incremental import IncrementalArchive, IncrementalRollup
+from rollkeep.sinks.ledger import Ledger
 from rollkeep.sinks.point_store import PointStore
-from rollkeep.streaming.ingest import Ledger, keep_ingesting
+from rollkeep.streaming.ingest import keep_ingesting
 from rollkeep.streaming.runner import StreamRun, replay, watch_folder
 from rollkeep.streaming.samples import (
     keep_activity,
@@ -20,7 +22,7 @@ from rollkeep.streaming.samples import (
     keep_peaks,
     last_values,
 )
-from tests.helpers import assert_same_rows, at, data_files, frame, rows_of, stopping
+from tests.helpers import Stopped, assert_same_rows, at, data_files, frame, rows_of, stopping
 
 GAUGE = "time timestamp_ntz, host string, v double"
 LOG = "write_id bigint, received_at timestamp_ntz, bucket_name string, line string"
@@ -66,8 +68,10 @@ def last_values_job(spark, path):
 
 
 @pytest.mark.parametrize("job", [archive_job, means_job, peaks_job, activity_job, last_values_job])
-def test_a_stream_that_is_stopped_twice_loses_and_doubles_nothing(spark, tmp_path, job):
+@pytest.mark.parametrize("merges_in_batch", [True, False])
+def test_a_stream_that_is_stopped_twice_loses_and_doubles_nothing(spark, tmp_path, job, merges_in_batch):
     chance, inbox = random.Random(1), Inbox(spark, tmp_path, GAUGE)
+    inbox.run = StreamRun(inbox.run.checkpoint, max_rewrite=1e9 if merges_in_batch else 0)
     table, start, in_one_batch = job(spark, str(tmp_path / "table"))
 
     def sample():
@@ -79,12 +83,45 @@ def test_a_stream_that_is_stopped_twice_loses_and_doubles_nothing(spark, tmp_pat
     # First in the middle of a write, then after a write but before the stream has noted it.
     for step in ("_overwrite", "_apply"):
         inbox.deliver([sample() for _ in range(100)])
-        with stopping(Table, step, after=True), pytest.raises(StreamingQueryException, match="Stopped"):
+        with stopping(Table, step, after=True), pytest.raises((StreamingQueryException, Stopped)) as stop:
             start(inbox.stream(), inbox.run).awaitTermination()
+        assert "Stopped" in stop.exconly()
     start(inbox.stream(), inbox.run).awaitTermination()
     assert_same_rows(table.read(), in_one_batch(spark.read.parquet(inbox.path)))
 
 
+@pytest.mark.parametrize("job", [archive_job, means_job, peaks_job, activity_job, last_values_job])
+def test_small_batches_write_their_own_rows_and_not_the_stored_day(spark, tmp_path, job):
+    chance, inbox = random.Random(2), Inbox(spark, tmp_path, GAUGE)
+    table, start, in_one_batch = job(spark, str(tmp_path / "table"))
+    inbox.deliver([(at(chance.randrange(1440)), str(chance.randrange(9000)), chance.random()) for _ in range(30_000)])
+    start(inbox.stream(), inbox.run).awaitTermination()
+    stored = data_files(tmp_path / "table")
+    for second, value in ((10, 5.0), (20, 3.0), (20, 4.0)):
+        inbox.deliver([(at(0, second), "new", value), (at(1439, 59), "7", value)])
+
+    # The process dies after the last batch, before it can merge what is waiting.
+    stream = start(inbox.stream(), inbox.run)
+    stream.query.awaitTermination()
+    written = sum(file.stat().st_size for file in Path(inbox.run.checkpoint).rglob("*.parquet"))
+    assert data_files(tmp_path / "table") == stored and written < 15_000
+    expected = rows_of(in_one_batch(spark.read.parquet(inbox.path)))
+    assert_same_rows(stream.read(), expected)
+    start(inbox.stream(), inbox.run).awaitTermination()
+    assert_same_rows(table.read(), expected)
+
+
+def test_no_more_batches_wait_than_are_allowed(spark, tmp_path):
+    inbox, table = Inbox(spark, tmp_path, GAUGE), Table(spark, str(tmp_path / "table"))
+    for value in (1.0, 2.0, 3.0, 4.0):
+        inbox.deliver([(at(), "a", value)])
+    stream = keep_peaks(inbox.stream(), table, StreamRun(inbox.run.checkpoint, max_rewrite=0, max_waiting=2))
+    stream.query.awaitTermination()
+    assert rows_of(table.read()) == [("a", at(), 3.0)]
+    stream.stop()
+    assert rows_of(table.read()) == [("a", at(), 4.0)] and not list(Path(inbox.run.checkpoint).rglob("*.parquet"))
+
+
 def test_a_late_sample_can_make_a_written_bin_incomplete_and_whole_again(spark, tmp_path):
     rollup = IncrementalRollup.under(spark, str(tmp_path), "cpu")
     steps = [((at(0, 10), "a", 1.0), [1.0]), ((at(0, 20), "a", None), []), ((at(0, 20), "a", 5.0), [5.0])]

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollkeep import Table
+from rollkeep.cli import main
 from rollkeep.operators.merge import insert_missing, merge_fields, replace_rows
 from rollkeep.plans.maintenance import purge_expired
 from tests.helpers import Stopped, assert_same_rows, at, data_files, frame, stopping
@@ -134,18 +135,18 @@ def test_a_table_cannot_be_opened_with_another_span(spark, table):
         Table(spark, table.path, span_days=7).read()
 
 
-def test_a_purge_clears_the_expired_rows_of_a_fresh_copy_and_then_has_nothing_to_do(spark, table):
+def test_a_purge_clears_the_expired_rows_of_a_reopened_table_and_then_has_nothing_to_do(spark, table):
     late_on_the_cutoff_day = [("a", at(0, 1e-6, days=1), 3.0)]
     table.merge(rows(spark, late_on_the_cutoff_day), append)
     newest = data_files(table.path)[-1]
-    purge_expired(table, now=at(days=3), horizon="2day")
+    assert purge_expired(Table.open(spark, table.path), now=at(days=3), horizon="2day", overwrite=True) == []
     assert_same_rows(spark.read.parquet(table.path).drop("stored_period"), [STORED[2], *late_on_the_cutoff_day])
     files = data_files(table.path)
-    purge_expired(table, now=at(days=3), horizon="2day")
+    main(["purge", "--table", table.path, "--now", at(days=3).isoformat(), "--horizon", "2day", "--overwrite"])
     assert data_files(table.path) == files and newest in files
 
 
-def test_a_purge_retires_but_keeps_the_folders_of_earlier_runs(spark, table):
+def test_a_purge_only_marks_whole_periods_unless_told_to_overwrite(spark, table):
     files, reopened = data_files(table.path), Table(spark, table.path)
     left = purge_expired(reopened, now=at(days=3), horizon="2day")
     assert [Path(folder).name for folder in left] == ["stored_period=2024-01-10", "stored_period=2024-01-11"]
