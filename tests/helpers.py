@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from rollkeep.session import summary_frame
-from tests.awkward import TABLES
 
 NOW = datetime(2024, 1, 31)
 
@@ -40,8 +39,8 @@ def write_log(spark, writes) -> DataFrame:
 
 def run_sql(bucket_path: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in TABLES:
-            connection.read_parquet(f"{bucket_path}/{name}.parquet").create_view(name)
+        for table in Path(bucket_path).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         return connection.sql(sql).to_arrow_table()
 
 
