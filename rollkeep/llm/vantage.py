@@ -9,11 +9,14 @@ Such overlap compounds with depth, and is kept thin by growing two trees. Finger
 within d // 2 on one of their halves, and each tree measures on one half. For 3 bits, each level then adds
 about 14% of copies instead of 30%. Where a half can't tell a node's points apart, all 64 bits are used.
 
-Spark grows the upper levels until the nodes are shards that fit a task. Each task grows its shard's subtree.
+The trees grow in three steps. Scattered points have binomial distances from any vantage point, so the upper
+levels are cut at that known median, and each point descends them all at once. Nodes that clusters leave too large
+are then cut at their measured medians, level by level, until all are shards that fit a task. Each task grows the rest.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 
@@ -37,14 +40,33 @@ _NODE = ["half", "vantage"]
 Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
 
 
-def _distance() -> Column:
-    return F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("vantage")).bitwiseAND(F.col("mask")))
+def _distance(vantage: Column, mask: Column) -> Column:
+    return F.bit_count(F.col("fingerprint").bitwiseXOR(vantage).bitwiseAND(mask))
+
+
+def _upper_levels(fingerprints: DataFrame, count: int, max_distance: int, shard_size: int) -> DataFrame:
+    """Each point in every node that it reaches at the depth where scattered points would fill half a shard."""
+    reach = max_distance // 2
+    radius = (32 - reach) // 2
+    share = sum(math.comb(32, distance) for distance in range(radius + reach + 1)) / 2**32
+    depth = math.ceil(math.log(min(shard_size / 2 / max(count, 1), 1), share)) if share <= _PROGRESS else 0
+
+    def children(vantage: Column) -> Column:
+        beyond = _distance(vantage, F.col("half")) - radius
+        sides = {False: beyond <= reach, True: beyond > 0}
+        return F.array(*(F.when(taken, F.xxhash64(vantage, F.lit(outer))) for outer, taken in sides.items()))
+
+    def next_level(nodes: Column, _: Column) -> Column:
+        return F.array_compact(F.flatten(F.transform(nodes, children)))
+
+    reached = F.aggregate(F.array_repeat(F.lit(0), depth), F.array(F.xxhash64("half")), next_level)
+    return fingerprints.withColumn("half", F.explode(F.lit(list(_HALVES)))).withColumn("vantage", F.explode(reached))
 
 
 def _best_cuts(points: DataFrame, max_distance: int, shard_size: int) -> DataFrame:
     """For each node that is too large, the ``mask``, ``reach`` and ``radius`` that make its larger child smallest."""
     measured = points.withColumn("mask", F.explode(F.array("half", F.lit(_ALL_BITS))))
-    rings = measured.groupBy(*_NODE, "mask", _distance().alias("radius")).count()
+    rings = measured.groupBy(*_NODE, "mask", _distance(F.col("vantage"), F.col("mask")).alias("radius")).count()
     node = Window.partitionBy(*_NODE, "mask")
 
     def within(extra: int) -> Column:
@@ -62,18 +84,18 @@ def _best_cuts(points: DataFrame, max_distance: int, shard_size: int) -> DataFra
 def _descend(points: DataFrame, cuts: DataFrame) -> DataFrame:
     """Move the points of the nodes that are cut to the inner child, the outer child, or both."""
     sides = points.join(cuts, _NODE).withColumn("outer", F.explode(F.lit([False, True])))
-    beyond = _distance() - F.col("radius")
+    beyond = _distance(F.col("vantage"), F.col("mask")) - F.col("radius")
     placed = sides.where(F.when(F.col("outer"), beyond > 0).otherwise(beyond <= F.col("reach")))
     return placed.select("fingerprint", "half", F.xxhash64("vantage", "outer").alias("vantage"))
 
 
 @contextmanager
 def shards(fingerprints: DataFrame, max_distance: int, shard_size: int = SHARD_SIZE) -> Iterator[DataFrame]:
-    """The distinct values of ``fingerprint``, dealt to shards (``half``, ``vantage``) so that each close pair shares one."""
-    distinct = fingerprints.select("fingerprint").dropna().distinct()
-    points = distinct.withColumn("half", F.explode(F.lit(list(_HALVES)))).withColumn("vantage", F.xxhash64("half"))
+    """The distinct fingerprints, dealt to shards (``half``, ``vantage``) so that each close pair shares one."""
     finished = []
     with ExitStack() as stack:
+        distinct = stack.enter_context(materialized(fingerprints.select("fingerprint").dropna().distinct(), "points"))
+        points = _upper_levels(distinct, distinct.count(), max_distance, shard_size)
         while True:
             points = stack.enter_context(materialized(points, "tree-level"))
             cuts = stack.enter_context(materialized(_best_cuts(points, max_distance, shard_size), "tree-cuts"))
@@ -138,7 +160,7 @@ def _search(dealt: DataFrame, max_distance: int, condense: Callable[[Pairs, int]
 
 
 def close_pairs(fingerprints: DataFrame, max_distance: int, shard_size: int = SHARD_SIZE) -> DataFrame:
-    """Every pair of distinct fingerprints that differ in at most ``max_distance`` bits, once, as ``high`` and ``low``."""
+    """Every pair of distinct fingerprints within ``max_distance`` bits, once, as ``high`` and ``low``."""
     with shards(fingerprints, max_distance, shard_size) as dealt:
         return materialize(_search(dealt, max_distance, lambda pairs, _: pairs).distinct(), "close-pairs")
 
