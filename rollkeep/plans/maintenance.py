@@ -20,7 +20,7 @@ from rollkeep.session import at_once, side_by_side
 from rollkeep.sinks.outputs import Outputs
 from rollkeep.sinks.snapshot import Snapshot, in_order, write_snapshot
 from rollkeep.sinks.table import Table
-from rollkeep.store_types import typed_like
+from rollkeep.store_types import in_store_types
 
 
 def purge_expired(table: Table, now: datetime, horizon: Duration = HORIZON, overwrite: bool = False) -> list[str]:
@@ -52,7 +52,7 @@ def backfill(backup: DataFrame, target: Table, until: datetime, policy: Policy =
         stored, _ = split_at(target.read(), until)
         rollups = without_keys(rollups, with_event_time(stored), key)
     inserted = materialize(rollups, "backfill")
-    target.merge_saved(typed_like(inserted, backup.schema), lambda stored, new: insert_missing(stored, new, key))
+    target.merge_saved(in_store_types(inserted, backup.schema), lambda stored, new: insert_missing(stored, new, key))
     return inserted
 
 

@@ -20,7 +20,7 @@ from rollkeep.sinks.backup import BackupReport, write_backup
 from rollkeep.sinks.outputs import Outputs
 from rollkeep.sinks.snapshot import Snapshot
 from rollkeep.sinks.table import Table
-from rollkeep.store_types import typed_like
+from rollkeep.store_types import in_store_types
 
 log = logging.getLogger(__name__)
 
@@ -84,7 +84,7 @@ def run_measurement(
 ) -> Outcome:
     """Thin, back up, apply retention, downsample, and upsert by series and time.
 
-    A new target gets the measurement's type of time. Running again changes no stored row. ``send``, if
+    A new target keeps a measurement's nanosecond times. Running again changes no stored row. ``send``, if
     given, takes the place of the upsert and returns how many rows it wrote.
     """
     check_measurement(rows.schema, policy.keys)
@@ -109,5 +109,5 @@ def run_measurement(
     else:
         return replace(outcome, status="skipped")
     upsert = partial(target_of(measurement, outputs, policy).merge, combine=partial(rule, on=[*policy.keys, "time"]))
-    written_rows = (send or upsert)(typed_like(to_write(samples, policy), rows.schema))
+    written_rows = (send or upsert)(in_store_types(to_write(samples, policy), rows.schema))
     return replace(outcome, status=status, written_rows=written_rows)

@@ -55,6 +55,11 @@ def typed_like(rows: DataFrame, model: StructType) -> DataFrame:
     return with_store_types(rows, store_types(model))
 
 
+def in_store_types(rollups: DataFrame, samples: StructType) -> DataFrame:
+    """Rollups with the noted types of the samples that they were made of, their time included."""
+    return typed_like(rollups, StructType([field for field in samples if _STORED_AS in field.metadata]))
+
+
 def note_file_types(scan: DataFrame) -> DataFrame:
     """Note the types that a scan's files give its columns. Footers are read only until all in doubt are seen."""
     doubtful = {name for name, kind in scan.dtypes if kind == "decimal(20,0)" or (name, kind) == ("time", "bigint")}

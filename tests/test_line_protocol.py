@@ -106,5 +106,6 @@ def test_equal_measurements_of_two_buckets_are_downsampled_apart(spark, tmp_path
     means = downsample_log(log, str(tmp_path), NOW).select("bucket_name", "field", "mean")
     assert_same_rows(means, [("east", "v", 1.0), ("west", "v", 3.0)])
     assert [str(file.parent.relative_to(tmp_path)) for file in data_files(tmp_path)] == [
-        f"bucket_folder={bucket}/table_folder=cpu_mean_downsampled" for bucket in ("east", "west")
+        f"bucket_folder={bucket}/table_folder=cpu_mean_downsampled/stored_period=2024-01-04"
+        for bucket in ("east", "west")
     ]
