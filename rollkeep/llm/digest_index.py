@@ -13,8 +13,9 @@ import xxhash
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from rollkeep.files import Location
+from rollkeep.files import Location, open_in_task
 from rollkeep.llm.batches import offsets_of
 from rollkeep.scratch import materialized, scratch_path
 
@@ -30,39 +31,49 @@ class DigestIndex:
     Only the bits of ``mask`` count in a digest. Fewer bits mean more collisions, which cost time but no accuracy.
     """
 
-    segments: tuple[str, ...]
+    segments: tuple[str | None, ...]
+    schema: pa.Schema
     mask: int
 
     @classmethod
     def build(cls, rows: DataFrame, segment_bytes: int = SEGMENT_BYTES, mask: int = -1) -> DigestIndex:
         """Index rows by their string column ``key``.
 
-        Spark digests the keys and deals them to segments of about ``segment_bytes``. Each segment in turn is
-        sorted into an Arrow file, so a table of any size is never in memory at once.
+        Spark digests the keys and deals them to segments of about ``segment_bytes``. A task sorts each into an
+        Arrow file in shared storage, so a table of any size is never in one place. An empty segment has no file.
         """
-        spark, names = rows.sparkSession, []
-        folder = Location(spark, scratch_path(spark, "digest-index")).qualified()
+        spark = rows.sparkSession
+        folder = Location(spark, scratch_path(spark, "digest-index")).qualified().path
         with materialized(rows.withColumn("digest", F.xxhash64("key").bitwiseAND(mask)), "digests") as digested:
+            schema = to_arrow_schema(digested.schema)
+
+            def write_segment(segment: pa.Table) -> pa.Table:
+                # Each attempt has a name of its own, and only that of a finished one is ever used.
+                (filesystem, path), name = open_in_task(folder), f"digests-{uuid.uuid4().hex}.arrow"
+                filesystem.create_dir(path)
+                with filesystem.open_output_stream(f"{path}/{name}") as file, pa.ipc.new_file(file, schema) as writer:
+                    writer.write_table(segment.drop_columns("_segment").cast(schema).sort_by("digest").combine_chunks())
+                return pa.table({"number": segment["_segment"][:1], "name": [name]})
+
             size = digested.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 1
             count = math.ceil(size / segment_bytes)
-            for number in range(count):
-                segment = digested.where(F.pmod("digest", F.lit(count)) == number).toArrow().sort_by("digest")
-                content = pa.BufferOutputStream()
-                with pa.ipc.new_file(content, segment.schema) as writer:
-                    writer.write_table(segment.combine_chunks())
-                names.append(f"digests-{uuid.uuid4().hex}.arrow")
-                (folder / names[-1]).write_bytes(content.getvalue().to_pybytes())
-                spark.sparkContext.addFile((folder / names[-1]).path)
-        return cls(tuple(names), mask)
+            dealt = digested.withColumn("_segment", F.pmod("digest", F.lit(count))).groupBy("_segment")
+            names = dict(dealt.applyInArrow(write_segment, "number long, name string").collect())
+        for name in names.values():
+            spark.sparkContext.addFile(f"{folder}/{name}")
+        return cls(tuple(map(names.get, range(count))), schema, mask)
 
     def probe(self, keys: pa.Array) -> pa.Table:
         """In a task: the stored rows of these keys, with the ``position`` of the key that found each."""
         spelled = keys.cast(pa.binary()).to_pylist()
         unsigned = np.array([xxhash.xxh64_intdigest(key, _SEED) for key in spelled], np.uint64)
         digests = unsigned.view(np.int64) & self.mask
-        homes, found = digests % len(self.segments), []
+        homes = digests % len(self.segments)
+        found = [self.schema.append(pa.field("position", pa.int64())).empty_table()]
         for number, name in enumerate(self.segments):
             asked = np.flatnonzero(homes == number)
+            if name is None or not len(asked):
+                continue
             with pa.memory_map(SparkFiles.get(name)) as mapped:
                 segment = pa.ipc.open_file(mapped).read_all()
                 stored = segment["digest"].to_numpy()
