@@ -4,26 +4,28 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollkeep.functions.values import uniform
 from rollkeep.llm.kneser_ney import KneserNeyModel
 from rollkeep.llm.text import IDENTITY, join_report
-from rollkeep.scratch import materialize, materialized
+from rollkeep.operators.ranking import top_per_group
+from rollkeep.scratch import broadcast_if_small, materialize, materialized
 
-_BROADCAST_ROWS = 1_000_000
 
-
-def _broadcast_if_small(stored: DataFrame) -> DataFrame:
-    return F.broadcast(stored) if stored.count() <= _BROADCAST_ROWS else stored
+def _with_language_facts(rows: DataFrame, facts: DataFrame) -> DataFrame:
+    """Join stored facts by ``lang``. One language may hold most rows, so the facts should travel and not the rows."""
+    small = broadcast_if_small(facts.withColumnRenamed("lang", "of"))
+    return rows.join(small, F.col("lang").eqNullSafe(F.col("of")), "left").drop("of")
 
 
 @dataclass(frozen=True)
 class FluencyFilter:
     """Trains a Kneser-Ney model on some trusted documents, and sets each language's limit from all the others.
 
-    ``training_documents`` bounds the training sample of each language, which is also never more than half
-    of its trusted documents. The limit is the ``quantile`` of the perplexities of the held-out ones, so
+    ``training_documents`` bounds the training sample of each language, which also leaves out about half
+    or more of its trusted documents. The limit is the ``quantile`` of the perplexities of the held-out ones, so
     that share of clean text passes however much junk the corpus has. A quantile of few documents is
     unsure, so with n of them the limit is raised by ``slack / sqrt(n)`` powers of ten.
     """
@@ -34,9 +36,11 @@ class FluencyFilter:
     slack: float = 1.5
 
     def _sample(self, trusted: DataFrame) -> DataFrame:
-        shuffled = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-        drawn = trusted.withColumn("draw", F.row_number().over(shuffled))
-        return drawn.where(F.col("draw") <= 2 * self.training_documents).where("draw % 2 = 0").select("doc_id")
+        """A hash draws each language's share first, so that no task ranks all of a common language."""
+        draw, share = uniform(F.xxhash64("doc_id")), F.least(self.training_documents / F.count("*"), F.lit(0.5))
+        shares = materialize(trusted.groupBy("lang").agg(share.alias("share")), "training-shares")
+        drawn = _with_language_facts(trusted, shares).where(draw <= F.col("share"))
+        return top_per_group(drawn, ["lang"], [draw], self.training_documents).select("doc_id")
 
     def limits(self, scores: DataFrame) -> DataFrame:
         """Each ``lang`` of these scores with its ``max_perplexity``."""
@@ -55,11 +59,11 @@ class FluencyFilter:
         trusted_ids = trusted_ids.select("doc_id")
         trusted = docs.select("doc_id", "lang").join(trusted_ids, "doc_id", "left_semi").distinct()
         with materialized(self._sample(trusted), "training-ids") as sample:
-            training = docs.select("doc_id", "text").join(_broadcast_if_small(sample), "doc_id", "left_semi")
+            training = docs.select("doc_id", "text").join(broadcast_if_small(sample), "doc_id", "left_semi")
             scores = materialize(KneserNeyModel.train(training, self.order).score(docs), "perplexities")
             held_out = scores.join(trusted_ids, "doc_id", "left_semi").join(sample, "doc_id", "left_anti")
-            limits = materialize(self.limits(held_out).withColumnRenamed("lang", "of"), "perplexity-limits")
-        judged = scores.join(_broadcast_if_small(limits), F.col("lang").eqNullSafe(F.col("of")), "left").drop("of")
+            limits = materialize(self.limits(held_out), "perplexity-limits")
+        judged = _with_language_facts(scores, limits)
         fluent = F.coalesce(F.col("perplexity") <= F.col("max_perplexity"), F.lit(True))
         return judged.withColumn("kept", fluent & (F.col("n_tokens") > 1))
 

@@ -48,18 +48,25 @@ def _longest_grams(docs: DataFrame, order: int) -> DataFrame:
     return ends.select(gram.alias("gram"), length.alias("length"))
 
 
-def _interpolate(grams: DataFrame, length: int, shorter: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The probabilities of the n-grams of one length, given those a word shorter, and their contexts' back-offs."""
+def _interpolate(grams: DataFrame, length: int, shorter: DataFrame | float) -> tuple[DataFrame, DataFrame]:
+    """The probabilities of the n-grams of one length, and the back-offs of their contexts.
+
+    ``shorter`` has the probabilities of the n-grams a word shorter. For single words it is the uniform one.
+    """
     cuts = discounts(dict(grams.where("n <= 4").groupBy("n").count().collect()))
     grams = grams.withColumn("discount", F.element_at(F.lit(cuts), F.least("n", F.lit(3)).cast("int")))
     context, suffix = (F.substring_index("gram", " ", side * (length - 1)) for side in (1, -1))
     contexts = grams.groupBy(context.alias("context")).agg(
         F.sum("n").alias("total"), (F.sum("discount") / F.sum("n")).alias("backoff")
     )
-    suffixes = shorter.select(F.col("gram").alias("suffix"), F.col("probability").alias("lower"))
+    if length == 1:
+        total, backoff = contexts.select("total", "backoff").first() or (1, 1.0)
+        joined = grams.withColumns({"total": F.lit(total), "backoff": F.lit(backoff), "lower": F.lit(shorter)})
+    else:
+        suffixes = shorter.select(F.col("gram").alias("suffix"), F.col("probability").alias("lower"))
+        joined = grams.join(contexts, context == F.col("context")).join(suffixes, suffix == F.col("suffix"))
     backed_off = F.col("backoff") * F.col("lower")
     probability = (F.col("n") - F.col("discount")) / F.col("total") + backed_off
-    joined = grams.join(contexts, context == F.col("context")).join(suffixes, suffix == F.col("suffix"))
     gain = F.log10(probability / backed_off)
     return joined.select("gram", "n", probability.alias("probability"), gain.alias("weight")), contexts
 
@@ -121,9 +128,8 @@ class KneserNeyModel:
                 continued = counts[length + 1].groupBy(suffix).agg(F.count("*").alias("n"))
                 counts[length] = stack.enter_context(materialized(counts[length].unionByName(continued), "n-grams"))
 
-            uniform = 1 / (counts[1].count() + 1)
-            grams = docs.sparkSession.range(1).select(F.lit("").alias("gram"), F.lit(uniform).alias("probability"))
-            parts, unknown = [], uniform
+            grams = unknown = 1 / (counts[1].count() + 1)
+            parts = []
             for length in range(1, order + 1):
                 grams, contexts = _interpolate(counts[length], length, grams)
                 # Of two n-grams seen equally often, the shorter is the likelier to come again.
