@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -27,13 +28,28 @@ HOT_KEYS = 500_000
 _HOT_KEY_BYTES = 32
 
 
+def _tally(keys: pa.Array) -> list[pa.Array]:
+    """The distinct keys and their counts. Sorting numbers is three times as fast as hashing them."""
+    if pa.types.is_integer(keys.type):
+        return list(map(pa.array, np.unique(keys.to_numpy(), return_counts=True)))
+    return pc.value_counts(keys).flatten()
+
+
+def _positions(keys: pa.Array, index: pd.Index) -> np.ndarray:
+    """Where the index has each key, or -1. Only distinct strings become Python objects."""
+    if pa.types.is_integer(keys.type):
+        return index.get_indexer(keys.to_numpy())
+    distinct = keys.dictionary_encode()
+    return index.get_indexer(distinct.dictionary.to_numpy(zero_copy_only=False))[distinct.indices.to_numpy()]
+
+
 def count_keys(docs: DataFrame, keys_of: KeysOf, key_type: str) -> DataFrame:
     """Every ``key`` of these documents with its ``frequency``. Each batch and task adds up its own first."""
     use_small_batches(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch(pc.value_counts(keys_of(batch[0]).flatten()).flatten(), ["key", "frequency"])
+            yield pa.record_batch(_tally(keys_of(batch[0]).flatten()), ["key", "frequency"])
 
     partial = docs.select(whole_text()).mapInArrow(count, f"key {key_type}, frequency long")
     return partial.groupBy("key").agg(F.sum("frequency").alias("frequency"))
@@ -50,18 +66,18 @@ def _is_hot(table: DataFrame, limit: int) -> Column:
     return hot
 
 
-def _look_up_hot(owners: pa.Table, key_lists: pa.ListArray, hot: pa.Table) -> pa.Table:
+def _look_up_hot(owners: pa.Table, key_lists: pa.ListArray, hot: pd.DataFrame) -> pa.Table:
     """One row per document with its sums over the hot keys, and one for each occurrence of another key."""
     lengths, keys = list_lengths(key_lists), key_lists.flatten()
     owner = np.repeat(np.arange(len(lengths)), lengths)
     if keys.null_count:
         owner, keys = owner[keys.is_valid().to_numpy(zero_copy_only=False)], keys.drop_null()
-    slot = pc.index_in(keys, value_set=hot["key"]).fill_null(len(hot)).to_numpy()
+    slot = _positions(keys, hot.index)
     sums = owners.append_column("n_keys", pa.array(lengths, pa.int64()))
-    for name in hot.column_names[1:]:
+    for name in hot.columns:
         weights = np.append(hot[name].to_numpy(), 0.0)[slot]
         sums = sums.append_column(name, pa.array(np.bincount(owner, weights, len(lengths)), pa.float64()))
-    rest = np.flatnonzero(slot == len(hot))
+    rest = np.flatnonzero(slot < 0)
     requests = owners.take(owner[rest]).append_column("key", keys.take(rest))
     return pa.concat_tables([sums, requests], promote_options="default")
 
@@ -88,12 +104,13 @@ def sum_weights(docs: DataFrame, keys_of: KeysOf, table: DataFrame, hot_keys: in
     arrow_schema = to_arrow_schema(schema)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        by_key = hot.value.to_pandas().set_index("key")
         for batch in batches:
-            found = _look_up_hot(pa.table(batch.drop_columns("text")), keys_of(batch["text"]), hot.value)
+            found = _look_up_hot(pa.table(batch.drop_columns("text")), keys_of(batch["text"]), by_key)
             yield from found.cast(arrow_schema).to_batches()
 
     # The rows of sums have no key. A made-up one spreads them over the shards, and what it meets is ignored.
-    shard_key = F.coalesce("key", F.xxhash64("doc_id").cast(schema["key"].dataType))
+    shard_key = F.coalesce("key", F.xxhash64("doc_id").cast("string").cast(schema["key"].dataType))
     joined = texts.mapInArrow(look_up, schema).join(cold, shard_key == F.col("cold_key"), "left")
     repeats = F.count("n_keys")
     return joined.groupBy(*IDENTITY, *carried).agg(

@@ -16,7 +16,7 @@ from rollkeep.scratch import materialize
 
 
 def _tokens(texts: pa.Array) -> pa.ListArray:
-    return words_and_end(pc.ascii_lower(texts))
+    return words_and_end(pc.ascii_lower(texts)).cast(pa.list_(pa.binary()))
 
 
 def unigram_scores(docs: DataFrame, training: DataFrame, added: float = 0.5, hot_keys: int = HOT_KEYS) -> DataFrame:
@@ -26,7 +26,7 @@ def unigram_scores(docs: DataFrame, training: DataFrame, added: float = 0.5, hot
     text has. Returns one row per document, repeats once: its ``IDENTITY``, ``n_tokens``, ``n_known``
     (tokens seen in training), ``train_tokens`` and ``base_score``, a log10 probability.
     """
-    counts = materialize(count_keys(training, _tokens, "string"), "word-counts")
+    counts = materialize(count_keys(training, _tokens, "binary"), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("frequency"), F.lit(0)), F.count("*")).first()
     unknown = math.log10(added / (total + added * (distinct + 1)))
     table = counts.withColumns({"known": F.lit(1.0), "gain": F.log10(F.col("frequency") / added + 1)})
