@@ -57,7 +57,8 @@ def count_keys(docs: DataFrame, keys_of: KeysOf, key_type: str) -> DataFrame:
 
 def _is_hot(table: DataFrame, limit: int) -> Column:
     """A condition that picks at most ``limit`` short keys, the most frequent first."""
-    band = F.floor(4 * F.log2("frequency"))
+    # A hash breaks ties, since half of all keys may share the lowest frequency.
+    band = 16 * F.floor(4 * F.log2("frequency")) + F.pmod(F.hash("key"), F.lit(16))
     hot = F.octet_length(F.col("key").cast("string")) <= _HOT_KEY_BYTES
     for level, size in sorted(table.where(hot).groupBy(band).count().collect(), reverse=True):
         limit -= size

@@ -15,6 +15,7 @@ from rollkeep.llm.text import (
     unused_name,
     whole_text,
     window_starts,
+    without,
 )
 from rollkeep.scratch import materialize
 
@@ -112,7 +113,7 @@ class Decontaminator:
 
     def drop_documents(self, docs: DataFrame) -> DataFrame:
         """The rows that aren't contaminated, unchanged and with their repeats."""
-        return join_report(docs, self.report(docs).where("contaminated").select(*IDENTITY), "left_anti")
+        return without(docs, self.report(docs).where("contaminated"))
 
     def remove_spans(self, docs: DataFrame) -> DataFrame:
         """Every row, with all covered words cut from its text. The rest keeps its spelling, and null stays null."""

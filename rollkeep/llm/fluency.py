@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rollkeep.functions.values import uniform
 from rollkeep.llm.kneser_ney import KneserNeyModel
-from rollkeep.llm.text import IDENTITY, join_report
+from rollkeep.llm.text import without
 from rollkeep.operators.ranking import top_per_group
 from rollkeep.scratch import broadcast_if_small, materialize, materialized
 
@@ -69,4 +69,4 @@ class FluencyFilter:
 
     def keep(self, docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
         """The rows of the documents that ``classify`` keeps, unchanged and with their repeats."""
-        return join_report(docs, self.classify(docs, trusted_ids).where("NOT kept").select(*IDENTITY), "left_anti")
+        return without(docs, self.classify(docs, trusted_ids).where("NOT kept"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rollkeep.functions.values import all_of
 from rollkeep.llm.label_model import LabelModel, vote
-from rollkeep.llm.text import IDENTITY, identity, join_report, let, whole_text, words_of
+from rollkeep.llm.text import identity, let, whole_text, without, words_of
 from rollkeep.scratch import materialize
 
 # The commonest function words of English, German, French and Spanish.
@@ -137,4 +137,4 @@ class RuleFilter:
 
     def keep(self, docs: DataFrame) -> DataFrame:
         """The rows that ``classify`` keeps, unchanged."""
-        return join_report(docs, self.classify(docs).where("NOT kept").select(*IDENTITY).distinct(), "left_anti")
+        return without(docs, self.classify(docs).where("NOT kept"))

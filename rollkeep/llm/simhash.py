@@ -11,9 +11,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollkeep.llm.batches import list_lengths, offsets_of, use_small_batches
-from rollkeep.llm.text import IDENTITY, ascii_lower, identity, join_report, let, whole_text, window_starts, words_of
+from rollkeep.llm.text import (
+    IDENTITY,
+    ascii_lower,
+    identity,
+    join_report,
+    let,
+    whole_text,
+    window_starts,
+    without,
+    words_of,
+)
 from rollkeep.llm.vantage import SHARD_SIZE, close_groups
-from rollkeep.scratch import materialize
+from rollkeep.scratch import broadcast_if_small, materialize
 
 
 def _majority_bits(hash_lists: pa.Array) -> pa.Array:
@@ -78,5 +88,7 @@ class SimHash:
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """Exactly one unchanged row of each group: that with the smallest id, and only one of its repeats."""
-        firsts = self.groups(docs).where("is_first").select(*IDENTITY).distinct()
-        return join_report(docs, firsts, "left_semi", drop_repeats=True)
+        documents = self.groups(docs).groupBy(*IDENTITY, "is_first").count()
+        surplus = materialize(documents.where("NOT is_first OR count > 1"), "duplicates")
+        repeated = join_report(docs, broadcast_if_small(surplus.where("is_first").select(*IDENTITY)), "left_semi")
+        return without(docs, surplus).union(repeated.dropDuplicates(["doc_id", "text"]))

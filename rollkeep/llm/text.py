@@ -8,6 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollkeep.scratch import broadcast_if_small, materialize
+
 # What tells documents apart in a report, even if their ids are null or used twice.
 IDENTITY = ("doc_id", "text_hash")
 
@@ -29,14 +31,19 @@ def unused_name(rows: DataFrame, wanted: str) -> str:
     return wanted
 
 
-def join_report(docs: DataFrame, report: DataFrame, how: str, drop_repeats: bool = False) -> DataFrame:
+def join_report(docs: DataFrame, report: DataFrame, how: str) -> DataFrame:
     """Join documents with a report on them by ``IDENTITY``. Null ids match, being inside a struct."""
     key = unused_name(docs, "identity")
     keyed = docs.withColumn(key, F.struct(*identity()))
-    keyed = keyed.dropDuplicates([key]) if drop_repeats else keyed
     return keyed.join(report.withColumn(key, F.struct(*IDENTITY)).drop(*IDENTITY), key, how).drop(key)
 
 
+def without(docs: DataFrame, report: DataFrame) -> DataFrame:
+    """The rows of the documents that a report doesn't list. If a count shows that it lists few, no text is shuffled."""
+    listed = materialize(report.select(*IDENTITY).distinct(), "rejected")
+    return join_report(docs, broadcast_if_small(listed), "left_anti")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, computing the value once. Otherwise Spark may inline it into a loop over an array."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -60,7 +60,9 @@ def _upper_levels(fingerprints: DataFrame, count: int, max_distance: int, shard_
         return F.array_compact(F.flatten(F.transform(nodes, children)))
 
     reached = F.aggregate(F.array_repeat(F.lit(0), depth), F.array(F.xxhash64("half")), next_level)
-    return fingerprints.withColumn("half", F.explode(F.lit(list(_HALVES)))).withColumn("vantage", F.explode(reached))
+    # Each point is about to be copied many times, so a scan's share would be too much for a task.
+    spread = fingerprints.repartition(int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return spread.withColumn("half", F.explode(F.lit(list(_HALVES)))).withColumn("vantage", F.explode(reached))
 
 
 def _best_cuts(points: DataFrame, max_distance: int, shard_size: int) -> DataFrame:
