@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollkeep.functions.values import column
+from rollkeep.functions.values import column, columns
 from rollkeep.llm.text import unused_name
 
 # The paper's 64-bit linear congruential generator. Decimals keep its products exact where longs would overflow.
@@ -40,23 +40,21 @@ def jump_hash(key: Column, shards: int) -> Column:
     return F.aggregate(F.array_repeat(zero, min(shards, _MAX_JUMPS)), start, jump)["shard"].cast("int")
 
 
-def assign_shards(
-    rows: DataFrame, shards: int, key: str = "doc_id", row_id: str = "doc_id", runs: int = 1024
-) -> DataFrame:
+def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id", runs: int = 1024) -> DataFrame:
     """Add each row's ``shard``, which only ``key`` and ``shards`` decide, and its ``slot`` there, gapless from 0.
 
-    Slots follow a hash of ``row_id``, so a shard's order is shuffled but repeatable. Each shard is numbered in
-    ``runs`` separate runs, so neither a shard nor a common key goes through one task. Rows with equal or null
-    ids get neighbouring slots. Input columns named ``shard`` or ``slot`` are replaced.
+    Slots follow a hash of the whole row, so a shard's order is shuffled but repeatable. Each shard is numbered in
+    ``runs`` separate runs, so neither a shard nor a common or null key goes through one task. Rows that are equal
+    in every column get neighbouring slots. Input columns named ``shard`` or ``slot`` are ignored and replaced.
     """
     run, before = unused_name(rows, "run"), unused_name(rows, "before")
-    order = F.xxhash64(stable_key(column(row_id)))
+    order = F.xxhash64(*map(stable_key, columns(rows.drop("shard", "slot").columns)))
     shard = jump_hash(stable_key(column(key)), shards)
     placed = rows.withColumn(run, F.struct(shard.alias("shard"), F.pmod(order, F.lit(runs)).alias("number")))
     earlier_runs = Window.partitionBy(F.col(run)["shard"]).orderBy(F.col(run)["number"])
     rows_before = F.sum("count").over(earlier_runs) - F.col("count")
     offsets = placed.groupBy(run).count().select(run, rows_before.alias(before))
-    within_run = F.row_number().over(Window.partitionBy(run).orderBy(order, column(row_id))) - 1
+    within_run = F.row_number().over(Window.partitionBy(run).orderBy(order)) - 1
     added = {"shard": F.col(run)["shard"], "slot": F.col(before) + within_run}
     return placed.join(offsets, run, "left").withColumns(added).drop(run, before)
 

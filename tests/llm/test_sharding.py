@@ -63,6 +63,18 @@ def test_a_common_key_stays_together_and_slots_ignore_the_partitioning(spark):
     assert len({(row.source, row.shard) for row in first}) == 20
 
 
+def test_rows_that_share_an_id_are_spread_over_their_shard(spark):
+    rows = spark.range(3000).selectExpr("if(id % 3 = 0, NULL, id) AS doc_id", "map('n', id) AS facts")
+    first, second = (assign_shards(rows.repartition(n), 1).select("facts.n", "slot").collect() for n in (2, 7))
+    assert_same_rows(first, second)
+    assert {row.slot // 100 for row in first if row.n % 3 == 0} == set(range(30))
+
+
+def test_assigning_again_changes_nothing(spark):
+    assigned = assign_shards(spark.range(200).toDF("doc_id"), 3)
+    assert_same_rows(assign_shards(assigned, 3), assigned)
+
+
 def test_written_shards_are_sorted_by_slot(spark, tmp_path):
     assigned = assign_shards(spark.range(500).toDF("doc_id"), 3)
     write_shards(assigned, str(tmp_path / "shards"), rows_per_file=100)
