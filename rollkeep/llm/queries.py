@@ -46,8 +46,10 @@ def read(spark: SparkSession, corpus_path: str, table: str) -> DataFrame:
 
 
 def trusted_ids(spark: SparkSession, corpus_path: str) -> DataFrame:
-    """The documents that are labelled as of good quality."""
-    return read(spark, corpus_path, "labels").where("quality = 1").select("doc_id")
+    """The documents that are labelled as of good quality, and that no label calls poor or toxic."""
+    verdicts = F.min("quality").alias("quality"), F.max("toxic").alias("toxic")
+    worst = read(spark, corpus_path, "labels").groupBy("doc_id").agg(*verdicts)
+    return worst.where("quality = 1 AND toxic IS DISTINCT FROM 1").select("doc_id")
 
 
 def _digest(parts: Column, separator: str) -> Column:

@@ -72,6 +72,12 @@ def test_each_language_has_its_own_quantile(spark):
     assert_same_rows(limits, [("en", 10 ** (4 + 2 / 5**0.5)), (None, 100.0)])
 
 
+def test_one_bad_label_ends_the_trust_in_a_document(spark, tmp_path):
+    labels = [(1, 1, 0), (1, 1, 0), (2, 1, None), (3, 1, 1), (4, 1, 0), (4, 0, 0), (5, None, 0)]
+    frame(spark, "doc_id long, quality int, toxic int", labels).write.parquet(str(tmp_path / "labels.parquet"))
+    assert_same_rows(queries.trusted_ids(spark, str(tmp_path)), [(1,), (2,)])
+
+
 def test_unlabelled_good_documents_stay_and_most_junk_goes(spark, sample_bucket, sample_docs, quality_labels):
     trusted = queries.trusted_ids(spark, sample_bucket).where(F.col("doc_id") % 3 != 0)
     kept = dict(FluencyFilter().classify(sample_docs, trusted).select("doc_id", "kept").collect())
