@@ -116,7 +116,7 @@ def format_conversations(turns: DataFrame, template: ChatTemplate | None = None,
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
 
     A conversation comes back as one row for each ``part`` of ``part_turns`` turn numbers, so an endless one is
-    spread over tasks and an ordinary one is a single row. Columns: ``conv_id``, ``part``, ``n_turns``,
+    spread over tasks and an ordinary one is a single row. Columns: ``conv_id``, ``part``, ``n_parts``, ``n_turns``,
     ``segments`` (``text`` and ``loss``), ``text`` (the segments joined), ``violations`` (turns out of order) and
     ``valid`` (none is, and the last part ends properly). Invalid conversations are formatted all the same.
 
@@ -131,13 +131,15 @@ def format_conversations(turns: DataFrame, template: ChatTemplate | None = None,
         *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
     )
     # Only the state in which each part ends, not its text, is lined up per conversation.
-    in_order = Window.partitionBy("place.conv_id").orderBy("place.part")
+    conversation = Window.partitionBy("place.conv_id")
+    in_order = conversation.orderBy("place.part")
     exits = rows.groupBy("place").agg(F.max(F.struct("turn", "role"))["role"].alias("exit"))
     before, after = F.lag("exit").over(in_order), F.lead("exit").over(in_order)
-    links = exits.withColumns({"entry": before, "is_last": after.isNull()})
+    links = exits.withColumns({"entry": before, "is_last": after.isNull(), "n_parts": F.count("*").over(conversation)})
     parts = rows.groupBy("place").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
     emitted = parts.join(links, "place").select(
         "place.*",
+        "n_parts",
         F.size("turns").cast("long").alias("n_turns"),
         F.flatten(F.transform("turns", lambda turn: template.emit(turn["role"], turn["text"]))).alias("segments"),
         _run_machine(template, F.col("turns.role"), F.col("entry")).alias("violations"),

@@ -118,6 +118,21 @@ def near_duplicate_groups(spark: SparkSession, corpus_path: str) -> DataFrame:
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def _whole_conversations(parts: DataFrame) -> DataFrame:
+    """Join the parts of each conversation. Nearly all have only one, and so are not shuffled again."""
+
+    def in_order(name: str) -> Column:
+        return F.array_join(F.sort_array(F.collect_list(F.struct("part", name)))[name], "").alias(name)
+
+    several = parts.where("n_parts > 1").groupBy("conv_id")
+    joined = several.agg(
+        *(F.sum(name).alias(name) for name in ("n_turns", "formatted_chars")),
+        *map(in_order, ("spoken", "trained")),
+        F.bool_and("valid").alias("valid"),
+    )
+    return joined.unionByName(parts.where("n_parts = 1").drop("part", "n_parts"))
+
+
 def chat_read_back(turns: DataFrame, template: ChatTemplate | None = None) -> DataFrame:
     """Format conversations, then digest the turns and the trained text that can be read back from the result.
 
@@ -127,19 +142,19 @@ def chat_read_back(turns: DataFrame, template: ChatTemplate | None = None) -> Da
     parsed = format_conversations(turns, template).withColumn("turns", template.parse(F.col("text")))
     spoken = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     trained = F.transform(F.filter("segments", lambda each: each["loss"]), lambda each: template.unescape(each["text"]))
-    read_back = F.struct("part", F.array_join(spoken, "").alias("spoken"), F.array_join(trained, "").alias("trained"))
-    whole = parsed.groupBy("conv_id").agg(
-        F.sum(F.size("turns")).alias("n_turns"),
-        F.sort_array(F.collect_list(read_back)).alias("parts"),
-        F.sum(F.length("text")).alias("formatted_chars"),
-        F.bool_and("valid").alias("valid"),
+    parts = parsed.select(
+        *("conv_id", "part", "n_parts", "valid"),
+        F.size("turns").cast("long").alias("n_turns"),
+        F.array_join(spoken, "").alias("spoken"),
+        F.array_join(trained, "").alias("trained"),
+        F.length("text").cast("long").alias("formatted_chars"),
     )
-    return whole.select(
+    return _whole_conversations(parts).select(
         "conv_id",
         "n_turns",
-        _digest(F.col("parts.spoken"), "").alias("turns_sha256"),
-        F.length(F.array_join("parts.trained", "")).cast("long").alias("loss_chars"),
-        _digest(F.col("parts.trained"), "").alias("loss_sha256"),
+        F.sha2("spoken", 256).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
         "formatted_chars",
         "valid",
     )

@@ -80,8 +80,9 @@ def test_hostile_and_odd_turns_are_read_back_exactly(spark, template):
 def test_an_endless_conversation_is_cut_into_parts(spark):
     role = F.when(F.col("id") % 2 == 0, "user").otherwise("assistant")
     rows = spark.range(5000).select(F.lit(1), "id", role, role).toDF("conv_id", "turn", "role", "text")
-    parts = format_conversations(rows).select("part", "n_turns", "valid")
-    assert_same_rows(parts, [(0, 1024, True), (1, 1024, True), (2, 1024, True), (3, 1024, True), (4, 904, True)])
+    parts = format_conversations(rows).select("part", "n_parts", "n_turns", "valid")
+    assert_same_rows(parts, [(part, 5, size, True) for part, size in enumerate([1024, 1024, 1024, 1024, 904])])
+    assert_same_rows(queries.chat_read_back(rows).drop("formatted_chars", "valid"), digests(rows.collect()))
 
 
 def test_sample_and_empty_tables(spark, sample_bucket):
