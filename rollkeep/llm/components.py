@@ -10,21 +10,22 @@ from pyspark.sql import functions as F
 from rollkeep.scratch import materialize, materialized
 
 
-def _smallest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy(F.col("high").alias("of")).agg(F.min("low").alias("smallest"))
+def _with_smallest_neighbour(edges: DataFrame, end: str, stack: ExitStack) -> DataFrame:
+    """Add the ``smallest`` neighbour of one end of each edge, or null if that node has no smaller one."""
+    neighbours = edges.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("smallest"))
+    # Spark splits a hot key only if no aggregate stands between a join and its shuffles, so this one is stored.
+    return edges.join(stack.enter_context(materialized(neighbours, "neighbours")), end, "left")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, stack: ExitStack) -> DataFrame:
     """Link each node's larger neighbours to its smallest one."""
-    joined = edges.join(_smallest_neighbours(edges), F.col("low") == F.col("of"), "left")
-    return joined.select("high", F.coalesce("smallest", "low").alias("low"))
+    return _with_smallest_neighbour(edges, "low", stack).select("high", F.coalesce("smallest", "low").alias("low"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, stack: ExitStack) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    joined = edges.join(_smallest_neighbours(edges), F.col("high") == F.col("of"))
     moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-    return joined.select(moved.alias("high"), F.col("smallest").alias("low")).distinct()
+    return _with_smallest_neighbour(edges, "high", stack).select(moved.alias("high"), F.col("smallest").alias("low"))
 
 
 def _all_stars(edges: DataFrame) -> bool:
@@ -42,5 +43,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     with ExitStack() as stack:
         edges = stack.enter_context(materialized(edges.select("high", "low").distinct(), "links"))
         while not _all_stars(edges):
-            edges = stack.enter_context(materialized(_small_star(_large_star(edges)), "links"))
+            for step in (_large_star, _small_star):
+                edges = stack.enter_context(materialized(step(edges, stack).distinct(), "links"))
         return materialize(edges.toDF("node", "root"), "components")

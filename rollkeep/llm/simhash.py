@@ -23,7 +23,7 @@ from rollkeep.llm.text import (
     words_of,
 )
 from rollkeep.llm.vantage import SHARD_SIZE, close_groups
-from rollkeep.scratch import broadcast_if_small, materialize
+from rollkeep.scratch import broadcast_if_small, materialize, materialized
 
 
 def _majority_bits(hash_lists: pa.Array) -> pa.Array:
@@ -78,8 +78,10 @@ class SimHash:
         rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), *IDENTITY)
         distinct = marked.groupBy("fingerprint").agg(F.min(rank).alias("first"))
         rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-        firsts = rooted.drop("first").join(rooted.groupBy("root").agg(F.min("first").alias("first")), "root")
-        return marked.join(materialize(firsts.drop("root"), "group-firsts"), "fingerprint").select(
+        # Both joins read stored tables, which lets Spark split a group that holds much of the corpus.
+        with materialized(rooted.groupBy("root").agg(F.min("first").alias("first")), "root-firsts") as by_root:
+            firsts = materialize(rooted.drop("first").join(by_root, "root").drop("root"), "group-firsts")
+        return marked.join(firsts, "fingerprint").select(
             *IDENTITY,
             "fingerprint",
             F.col("first.doc_id").alias("component_id"),
