@@ -27,7 +27,7 @@ class FluencyFilter:
     ``training_documents`` bounds the training sample of each language, which also leaves out about half
     or more of its trusted documents. The limit is the ``quantile`` of the perplexities of the held-out ones, so
     that share of clean text passes however much junk the corpus has. A quantile of few documents is
-    unsure, so with n of them the limit is raised by ``slack / sqrt(n)`` powers of ten.
+    unsure, so with n of them the limit is raised by ``slack / sqrt(n)`` powers of ten. Copies of a text train once.
     """
 
     order: int = 3
@@ -57,10 +57,11 @@ class FluencyFilter:
         is. A null language is a language of its own. One without trusted documents has no limit.
         """
         trusted_ids = trusted_ids.select("doc_id")
-        trusted = docs.select("doc_id", "lang").join(trusted_ids, "doc_id", "left_semi").distinct()
+        trusted = docs.select("doc_id", "lang").distinct().join(trusted_ids, "doc_id", "left_semi")
         with materialized(self._sample(trusted), "training-ids") as sample:
-            training = docs.select("doc_id", "text").join(broadcast_if_small(sample), "doc_id", "left_semi")
-            scores = materialize(KneserNeyModel.train(training, self.order).score(docs), "perplexities")
+            drawn = docs.select("doc_id", "text").join(broadcast_if_small(sample), "doc_id", "left_semi")
+            model = KneserNeyModel.train(drawn.select("text").distinct(), self.order)
+            scores = materialize(model.score(docs), "perplexities")
             held_out = scores.join(trusted_ids, "doc_id", "left_semi").join(sample, "doc_id", "left_anti")
             limits = materialize(self.limits(held_out), "perplexity-limits")
         judged = _with_language_facts(scores, limits)
