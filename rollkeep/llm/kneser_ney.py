@@ -8,14 +8,14 @@ of the next word. A text's score is then a plain sum over its n-grams, which one
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
-from contextlib import ExitStack
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollkeep.llm.batches import as_lists, list_lengths, offsets_of, words_and_end
@@ -30,6 +30,18 @@ _START, _END = "\t", "\n"
 _SEED, _ROTATION = 42, 7
 # A Bloom filter of 8 MB: a key's low bits pick a 64-bit word, and three fields at these offsets pick its bits.
 _FILTER_WORDS, _FILTER_FIELDS = 2**20, (20, 26, 32)
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def _prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each step's shuffle files once its result is stored, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def discounts(grams_by_count: Mapping[int, int]) -> list[float]:
@@ -118,7 +130,7 @@ class KneserNeyModel:
         """Learn from every row of ``docs``. A model of no rows gives every text the perplexity 1."""
         if order < 1:
             raise ValueError("order must be at least 1")
-        with ExitStack() as stack:
+        with _prompt_shuffle_cleanup(docs.sparkSession), ExitStack() as stack:
             occurrences = _longest_grams(docs, order).groupBy("length", "gram").agg(F.count("*").alias("n"))
             seen = stack.enter_context(materialized(occurrences, "n-grams"))
             counts = {length: seen.where(F.col("length") == length).drop("length") for length in range(1, order + 1)}
