@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rollkeep.functions.values import uniform
 from rollkeep.llm.kneser_ney import KneserNeyModel
-from rollkeep.llm.text import without
+from rollkeep.llm.text import IDENTITY, identity, join_report, whole_text, without
 from rollkeep.operators.ranking import top_per_group
 from rollkeep.scratch import broadcast_if_small, materialize, materialized
 
@@ -20,27 +20,41 @@ def _with_language_facts(rows: DataFrame, facts: DataFrame) -> DataFrame:
     return rows.join(small, F.col("lang").eqNullSafe(F.col("of")), "left").drop("of")
 
 
+def _trusted_texts(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
+    """One row for each trusted text of a language: the ``IDENTITY`` of its first copy, ``lang`` and ``n_bytes``."""
+    described = docs.select(*identity(), "lang", F.octet_length(whole_text()).alias("n_bytes"))
+    copies = described.join(trusted_ids, "doc_id", "left_semi").groupBy("text_hash", "lang", "n_bytes")
+    return copies.agg(F.min("doc_id").alias("doc_id"))
+
+
 @dataclass(frozen=True)
 class FluencyFilter:
-    """Trains a Kneser-Ney model on some trusted documents, and sets each language's limit from all the others.
+    """Trains a Kneser-Ney model on some trusted texts, and sets each language's limit from all the others.
+
+    The training sample of a language has at most ``training_documents`` texts of at most ``training_text_bytes``
+    each, and leaves out about half or more of its trusted texts. The limit is the ``quantile`` of the perplexities
+    of those left out, so that share of clean text passes however much junk the corpus has. Copies count as one
+    text: a large group can't pull the limit towards itself, and no text both trains and sets the limit.
 
-    ``training_documents`` bounds the training sample of each language, which also leaves out about half
-    or more of its trusted documents. The limit is the ``quantile`` of the perplexities of the held-out ones, so
-    that share of clean text passes however much junk the corpus has. A quantile of few documents is
-    unsure, so with n of them the limit is raised by ``slack / sqrt(n)`` powers of ten. Copies of a text train once.
+    Estimates from little data are unsure. With n texts to go by, the limit is raised by ``slack / sqrt(n)`` powers
+    of ten. A document of n tokens is allowed ``length_slack / sqrt(n)`` more, so that a few rare words don't
+    condemn a short text, and the scatter of short texts doesn't loosen the limit for long ones.
     """
 
     order: int = 3
     training_documents: int = 500
     quantile: float = 0.995
     slack: float = 1.5
+    length_slack: float = 3.0
+    training_text_bytes: int = 100_000
 
     def _sample(self, trusted: DataFrame) -> DataFrame:
         """A hash draws each language's share first, so that no task ranks all of a common language."""
-        draw, share = uniform(F.xxhash64("doc_id")), F.least(self.training_documents / F.count("*"), F.lit(0.5))
-        shares = materialize(trusted.groupBy("lang").agg(share.alias("share")), "training-shares")
-        drawn = _with_language_facts(trusted, shares).where(draw <= F.col("share"))
-        return top_per_group(drawn, ["lang"], [draw], self.training_documents).select("doc_id")
+        eligible = trusted.where(F.col("n_bytes") <= self.training_text_bytes)
+        draw, share = uniform(F.xxhash64("text_hash")), F.least(self.training_documents / F.count("*"), F.lit(0.5))
+        shares = materialize(eligible.groupBy("lang").agg(share.alias("share")), "training-shares")
+        drawn = _with_language_facts(eligible, shares).where(draw <= F.col("share"))
+        return top_per_group(drawn, ["lang"], [draw, F.col("doc_id")], self.training_documents).select(*IDENTITY)
 
     def limits(self, scores: DataFrame) -> DataFrame:
         """Each ``lang`` of these scores with its ``max_perplexity``."""
@@ -53,18 +67,23 @@ class FluencyFilter:
         """Judge documents with a ``lang``. ``trusted_ids`` has the ``doc_id`` of those known to be good.
 
         Returns one row per document, repeats once: its ``IDENTITY``, ``lang``, ``n_tokens``, ``perplexity``,
-        ``max_perplexity`` and ``kept``. A document exactly at the limit is kept, and one without words never
-        is. A null language is a language of its own. One without trusted documents has no limit.
+        ``max_perplexity`` (the limit for its language and length) and ``kept``. A document exactly at the limit is
+        kept, and one without words never is. A null language is a language of its own. One without trusted
+        documents has no limit.
         """
         trusted_ids = trusted_ids.select("doc_id")
-        trusted = docs.select("doc_id", "lang").distinct().join(trusted_ids, "doc_id", "left_semi")
-        with materialized(self._sample(trusted), "training-ids") as sample:
-            drawn = docs.select("doc_id", "text").join(broadcast_if_small(sample), "doc_id", "left_semi")
+        allowance = F.pow(F.lit(10), self.length_slack / F.sqrt("n_tokens"))
+        with (
+            materialized(_trusted_texts(docs, trusted_ids), "trusted-texts") as trusted,
+            materialized(self._sample(trusted), "training-texts") as sample,
+        ):
+            drawn = join_report(docs.select("doc_id", "text"), broadcast_if_small(sample), "left_semi")
             model = KneserNeyModel.train(drawn.select("text").distinct(), self.order)
             scores = materialize(model.score(docs), "perplexities")
-            held_out = scores.join(trusted_ids, "doc_id", "left_semi").join(sample, "doc_id", "left_anti")
-            limits = materialize(self.limits(held_out), "perplexity-limits")
-        judged = _with_language_facts(scores, limits)
+            held_out = scores.join(trusted_ids, "doc_id", "left_semi").groupBy("text_hash", "lang", "n_tokens")
+            once = held_out.agg((F.min("perplexity") / allowance).alias("perplexity"))
+            limits = materialize(self.limits(once.join(sample, "text_hash", "left_anti")), "perplexity-limits")
+        judged = _with_language_facts(scores, limits).withColumn("max_perplexity", F.col("max_perplexity") * allowance)
         fluent = F.coalesce(F.col("perplexity") <= F.col("max_perplexity"), F.lit(True))
         return judged.withColumn("kept", fluent & (F.col("n_tokens") > 1))
 

@@ -72,6 +72,30 @@ def test_each_language_has_its_own_quantile(spark):
     assert_same_rows(limits, [("en", 10 ** (4 + 2 / 5**0.5)), (None, 100.0)])
 
 
+def judge(spark, trusted, others=(), **choices):
+    """The verdicts by id on texts of one language, from a model of single words."""
+    docs = documents(spark, [*trusted, *others]).withColumn("lang", F.lit("en"))
+    verdicts = FluencyFilter(order=1, **choices).classify(docs, documents(spark, trusted))
+    return {row.doc_id: row for row in verdicts.collect()}
+
+
+def test_copies_move_no_limit_and_short_texts_get_more_room(spark):
+    trusted = [(number, prose(number, 200)) for number in range(40)]
+    copies = [(100 + number, trusted[number % 4][1]) for number in range(200)]
+    # Made up: words that no trusted text has, once and at length.
+    strange = [(-1, "quux frob"), (-2, " ".join(f"quux{number}" for number in range(400)))]
+    alone, copied = (judge(spark, rows, strange, quantile=0.5) for rows in (trusted, trusted + copies))
+    assert all(copied[doc_id].max_perplexity == pytest.approx(row.max_perplexity) for doc_id, row in alone.items())
+    assert alone[-1].max_perplexity / alone[-2].max_perplexity == pytest.approx(10 ** (3 / 3**0.5 - 3 / 401**0.5))
+    assert alone[-1].perplexity > alone[-2].max_perplexity
+    assert alone[-1].kept and not alone[-2].kept
+
+
+def test_texts_beyond_the_training_bound_are_judged_but_not_learned(spark):
+    verdicts = judge(spark, [(number, prose(number, 200)) for number in range(10)], training_text_bytes=100)
+    assert [(row.n_tokens, row.perplexity, row.kept) for row in verdicts.values()] == [(201, 1.0, True)] * 10
+
+
 def test_one_bad_label_ends_the_trust_in_a_document(spark, tmp_path):
     labels = [(1, 1, 0), (1, 1, 0), (2, 1, None), (3, 1, 1), (4, 1, 0), (4, 0, 0), (5, None, 0)]
     frame(spark, "doc_id long, quality int, toxic int", labels).write.parquet(str(tmp_path / "labels.parquet"))
