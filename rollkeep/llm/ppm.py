@@ -7,6 +7,8 @@ escaped are excluded from the shorter ones, and below the root all remaining byt
 
 An *event* is a byte with its full context, packed into a long with the latest byte lowest. Its code
 length depends on nothing else, so each distinct event walks the trie once, however often it occurs.
+
+That holds for a pretrained model. ``adaptive_scores`` instead grows a new trie while it reads each text.
 """
 
 from __future__ import annotations
@@ -21,9 +23,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollkeep.llm.batches import as_lists, bytes_of
+from rollkeep.llm.batches import as_lists, batch_function, bytes_of
 from rollkeep.llm.count_tables import HOT_KEYS, count_keys, sum_weights
-from rollkeep.llm.text import IDENTITY
+from rollkeep.llm.text import IDENTITY, identity, whole_text
 from rollkeep.scratch import materialize, materialized
 
 _SYMBOLS = 256
@@ -131,5 +133,50 @@ class PpmModel:
             *IDENTITY,
             F.col("n_keys").alias("n_symbols"),
             "score",
-            (-math.log2(10) * F.col("score") / F.col("n_keys")).alias("bits_per_symbol"),
+            _bits_per(F.col("n_keys")),
         )
+
+
+def _bits_per(n_symbols: Column) -> Column:
+    return (-math.log2(10) * F.col("score") / n_symbols).alias("bits_per_symbol")
+
+
+def _adaptive_score(text: bytes, order: int) -> float:
+    """The log10 probability of a text and its end. Each byte is counted in the contexts that took part in coding it."""
+    data, trie, score = _BOUNDARY * order + text + _BOUNDARY, {}, 0.0
+    for at in range(order, len(data)):
+        symbol, chance, excluded = data[at], 1.0, ()
+        for start in range(at - order, at + 1):
+            counts = trie.setdefault(data[start:at], {})
+            seen = counts.get(symbol, 0)
+            if counts:
+                total = len(counts) + sum(counts.values()) - sum(map(counts.get, excluded))
+                chance *= (seen or len(counts)) / total
+                # A context has all the symbols of the longer ones, so its own are all that is excluded next.
+                excluded = tuple(counts)
+            counts[symbol] = seen + 1
+            if seen:
+                break
+        else:
+            chance /= _SYMBOLS - len(excluded)
+        score += math.log10(chance)
+    return score
+
+
+def adaptive_scores(docs: DataFrame, order: int = 4) -> DataFrame:
+    """The code length of each whole text under a trie that starts empty and learns from that text alone.
+
+    It needs no training and no shuffle, and is short for a text that repeats itself. Bytes are coded one by one,
+    so it is slower than a ``PpmModel``, and a task holds the contexts of one text. Returns the columns of
+    ``PpmModel.score`` for each row, repeats too. An empty or null text has only its end, which takes 8 bits.
+    """
+    if order < 0:
+        raise ValueError("order must not be negative")
+
+    def code(texts: pa.Array) -> pa.Array:
+        return pa.array([_adaptive_score(text, order) for text in texts.cast(pa.binary()).to_pylist()], pa.float64())
+
+    n_symbols = F.octet_length(whole_text()).cast("long") + 1
+    score = batch_function(docs.sparkSession, code, "double")(whole_text())
+    scored = docs.select(*identity(), n_symbols.alias("n_symbols"), score.alias("score"))
+    return scored.select("*", _bits_per(F.col("n_symbols")))

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from rollkeep.llm import queries
-from rollkeep.llm.ppm import PpmModel
+from rollkeep.llm.ppm import PpmModel, adaptive_scores
 from rollkeep.llm.unigram import unigram_scores
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import ODD_DOCUMENTS, documents, lower, prose, words
@@ -18,15 +18,19 @@ def coded_symbols(text, order):
     return [(data[at - order : at], data[at]) for at in range(order, len(data))]
 
 
-def textbook_ppm(training, order):
+def learn(trie, context, symbol):
+    for skipped in range(len(context) + 1):
+        trie[context[skipped:]][symbol] += 1
+        if trie[context[skipped:]][symbol] > 1:
+            break
+
+
+def textbook_ppm(training, order, trie=None):
     """A coder that takes one byte at a time, with update exclusion and a set of excluded symbols."""
-    trie = defaultdict(Counter)
+    trie = defaultdict(Counter) if trie is None else trie
     for text in training:
-        for context, symbol in coded_symbols(text, order):
-            for skipped in range(order + 1):
-                trie[context[skipped:]][symbol] += 1
-                if trie[context[skipped:]][symbol] > 1:
-                    break
+        for event in coded_symbols(text, order):
+            learn(trie, *event)
 
     def probability(context, symbol):
         chance, excluded = 1.0, set()
@@ -70,6 +74,29 @@ def test_an_untrained_model_spends_eight_bits_on_each_symbol(spark, no_docs):
     assert model.score(no_docs).collect() == []
 
 
+@pytest.mark.parametrize("order", [0, 3])
+def test_adaptive_ppm_equals_the_textbook_coder_that_learns_as_it_goes(odd_docs, order):
+    def coded(text):
+        trie, events, score = defaultdict(Counter), coded_symbols(text, order), 0.0
+        probability = textbook_ppm([], order, trie)
+        for event in events:
+            score += math.log10(probability(*event))
+            learn(trie, *event)
+        return len(events), score
+
+    expected = [(doc_id, *coded(text)) for doc_id, text in ODD_DOCUMENTS]
+    assert_same_rows(adaptive_scores(odd_docs, order).select("doc_id", "n_symbols", "score"), expected)
+
+
+def test_adaptive_code_lengths_tell_a_loop_from_prose(spark, no_docs):
+    docs = documents(spark, [(1, None), (2, "aa"), (3, "over and " * 300), (4, prose(5, 400))])
+    bits = dict(adaptive_scores(docs).select("doc_id", "bits_per_symbol").collect())
+    # The first letter is one of 256 and the second one of two. The end escapes twice and is one of 255.
+    assert [bits[1], 3 * bits[2]] == pytest.approx([8, 8 + 1 + 1 + 0 + math.log2(255)])
+    assert bits[3] < 0.2 < 1 < bits[4]
+    assert adaptive_scores(no_docs).collect() == []
+
+
 def word_frequency_scores(rows, training):
     counts = Counter(token for _, text in training for token in [*words(lower(text)), None])
     total = counts.total()
