@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollkeep.functions.values import uniform
@@ -56,10 +56,18 @@ class FluencyFilter:
         drawn = _with_language_facts(eligible, shares).where(draw <= F.col("share"))
         return top_per_group(drawn, ["lang"], [draw, F.col("doc_id")], self.training_documents).select(*IDENTITY)
 
-    def limits(self, scores: DataFrame) -> DataFrame:
-        """Each ``lang`` of these scores with its ``max_perplexity``."""
-        # Rounding up to a grid leaves a few thousand distinct values, so the exact quantile needs little memory.
-        level = F.percentile(F.ceil(1000 * F.log10("perplexity")), self.quantile) / 1000
+    def limits(self, scores: DataFrame, allowance: Column | float = 1.0) -> DataFrame:
+        """Each ``lang`` of these scores with its ``max_perplexity``, after each score's ``allowance`` is taken off.
+
+        Allowances never take it below the plain median, as they would if all the texts were short.
+        """
+
+        def level_at(perplexity: Column, quantile: float) -> Column:
+            # Rounding up to a grid leaves a few thousand distinct values, so the exact quantile needs little memory.
+            return F.percentile(F.ceil(1000 * F.log10(perplexity)), quantile) / 1000
+
+        plain = F.col("perplexity")
+        level = F.greatest(level_at(plain / allowance, self.quantile), level_at(plain, min(self.quantile, 0.5)))
         limit = F.pow(F.lit(10), level + self.slack / F.sqrt(F.count("*")))
         return scores.groupBy("lang").agg(limit.alias("max_perplexity"))
 
@@ -81,8 +89,8 @@ class FluencyFilter:
             model = KneserNeyModel.train(drawn.select("text").distinct(), self.order)
             scores = materialize(model.score(docs), "perplexities")
             held_out = scores.join(trusted_ids, "doc_id", "left_semi").groupBy("text_hash", "lang", "n_tokens")
-            once = held_out.agg((F.min("perplexity") / allowance).alias("perplexity"))
-            limits = materialize(self.limits(once.join(sample, "text_hash", "left_anti")), "perplexity-limits")
+            once = held_out.agg(F.min("perplexity").alias("perplexity")).join(sample, "text_hash", "left_anti")
+            limits = materialize(self.limits(once, allowance), "perplexity-limits")
         judged = _with_language_facts(scores, limits).withColumn("max_perplexity", F.col("max_perplexity") * allowance)
         fluent = F.coalesce(F.col("perplexity") <= F.col("max_perplexity"), F.lit(True))
         return judged.withColumn("kept", fluent & (F.col("n_tokens") > 1))

@@ -72,6 +72,11 @@ def test_each_language_has_its_own_quantile(spark):
     assert_same_rows(limits, [("en", 10 ** (4 + 2 / 5**0.5)), (None, 100.0)])
 
 
+def test_short_trusted_texts_leave_the_limit_at_their_median(spark):
+    scores = frame(spark, "lang string, perplexity double", [("en", 10.0), ("en", 100.0), ("en", 1000.0)])
+    assert_same_rows(FluencyFilter(slack=0).limits(scores, allowance=50.0), [("en", 100.0)])
+
+
 def judge(spark, trusted, others=(), **choices):
     """The verdicts by id on texts of one language, from a model of single words."""
     docs = documents(spark, [*trusted, *others]).withColumn("lang", F.lit("en"))
