@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollkeep.functions.values import uniform
-from rollkeep.llm.kneser_ney import KneserNeyModel
-from rollkeep.llm.text import IDENTITY, identity, join_report, whole_text, without
-from rollkeep.operators.ranking import top_per_group
+from rollkeep.llm.kneser_ney import KneserNeyModel, prompt_shuffle_cleanup
+from rollkeep.llm.text import IDENTITY, identity, whole_text, without
 from rollkeep.scratch import broadcast_if_small, materialize, materialized
+from rollkeep.session import union_all
 
 
 def _with_language_facts(rows: DataFrame, facts: DataFrame) -> DataFrame:
@@ -20,21 +20,20 @@ def _with_language_facts(rows: DataFrame, facts: DataFrame) -> DataFrame:
     return rows.join(small, F.col("lang").eqNullSafe(F.col("of")), "left").drop("of")
 
 
-def _trusted_texts(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
-    """One row for each trusted text of a language: the ``IDENTITY`` of its first copy, ``lang`` and ``n_bytes``."""
-    described = docs.select(*identity(), "lang", F.octet_length(whole_text()).alias("n_bytes"))
-    copies = described.join(trusted_ids, "doc_id", "left_semi").groupBy("text_hash", "lang", "n_bytes")
-    return copies.agg(F.min("doc_id").alias("doc_id"))
+def _fold() -> Column:
+    """Which of two folds a text falls in. Copies fall together."""
+    return F.pmod(F.xxhash64(whole_text()), F.lit(2))
 
 
 @dataclass(frozen=True)
 class FluencyFilter:
-    """Trains a Kneser-Ney model on some trusted texts, and sets each language's limit from all the others.
+    """Learns Kneser-Ney models from all trusted texts, and sets each language's limit from all of them too.
 
-    The training sample of a language has at most ``training_documents`` texts of at most ``training_text_bytes``
-    each, and leaves out about half or more of its trusted texts. The limit is the ``quantile`` of the perplexities
-    of those left out, so that share of clean text passes however much junk the corpus has. Copies count as one
-    text: a large group can't pull the limit towards itself, and no text both trains and sets the limit.
+    A model finds its own training texts too fluent, so it is cross-fitted: the trusted texts are dealt into two
+    folds, and each fold trains a model. A trusted text is scored by the model of the other fold, and any other
+    text by the geometric mean of both. The limit is the ``quantile`` of the trusted texts' perplexities, so that
+    share of clean text passes however much junk the corpus has. Copies count as one text: a large group can't
+    pull the limit towards itself. Texts of any length are learned, unless ``training_text_bytes`` is given.
 
     Estimates from little data are unsure. With n texts to go by, the limit is raised by ``slack / sqrt(n)`` powers
     of ten. A document of n tokens is allowed ``length_slack / sqrt(n)`` more, so that a few rare words don't
@@ -42,19 +41,38 @@ class FluencyFilter:
     """
 
     order: int = 3
-    training_documents: int = 500
     quantile: float = 0.995
     slack: float = 1.5
     length_slack: float = 3.0
-    training_text_bytes: int = 100_000
-
-    def _sample(self, trusted: DataFrame) -> DataFrame:
-        """A hash draws each language's share first, so that no task ranks all of a common language."""
-        eligible = trusted.where(F.col("n_bytes") <= self.training_text_bytes)
-        draw, share = uniform(F.xxhash64("text_hash")), F.least(self.training_documents / F.count("*"), F.lit(0.5))
-        shares = materialize(eligible.groupBy("lang").agg(share.alias("share")), "training-shares")
-        drawn = _with_language_facts(eligible, shares).where(draw <= F.col("share"))
-        return top_per_group(drawn, ["lang"], [draw, F.col("doc_id")], self.training_documents).select(*IDENTITY)
+    training_text_bytes: int | None = None
+
+    def _train_and_score(self, training: DataFrame, docs: DataFrame, lifetime: ExitStack) -> DataFrame:
+        """The scores of ``docs``, stored for ``lifetime``. The far larger model goes as soon as they are known."""
+        with prompt_shuffle_cleanup(docs.sparkSession), ExitStack() as stack:
+            texts = training.select("text").distinct()
+            model = KneserNeyModel.train(texts, self.order, lambda *table: stack.enter_context(materialized(*table)))
+            return lifetime.enter_context(materialized(model.score(docs), "fold-perplexities"))
+
+    def _cross_fit(self, docs: DataFrame, trusted: DataFrame) -> DataFrame:
+        """Each document's score, and whether it is ``held_out``: all are, unless only one fold has any text."""
+        if self.training_text_bytes is not None:
+            trusted = trusted.where(F.octet_length(whole_text()) <= self.training_text_bytes)
+        digest = F.xxhash64(whole_text())
+        with ExitStack() as stack:
+            dealt = trusted.select(digest.alias("digest"), _fold().alias("fold")).distinct()
+            learned = stack.enter_context(materialized(dealt, "trusted-texts"))
+            if learned.select("fold").distinct().count() < 2:
+                own = trusted.select(*identity()).select("text_hash", F.lit(False).alias("held_out")).distinct()
+                scores = self._train_and_score(trusted, docs, stack).join(own, "text_hash", "left")
+                return materialize(scores.fillna({"held_out": True}), "perplexities")
+            by_fold = []
+            for fold in (0, 1):
+                own = broadcast_if_small(learned.where(F.col("fold") == fold))
+                others = docs.join(own, digest == F.col("digest"), "left_anti")
+                by_fold.append(self._train_and_score(trusted.where(_fold() == fold), others, stack))
+            mean = F.exp(F.avg(F.ln("perplexity"))).alias("perplexity")
+            scores = union_all(by_fold).groupBy(*IDENTITY, "lang", "n_tokens").agg(mean)
+            return materialize(scores.withColumn("held_out", F.lit(True)), "perplexities")
 
     def limits(self, scores: DataFrame, allowance: Column | float = 1.0) -> DataFrame:
         """Each ``lang`` of these scores with its ``max_perplexity``, after each score's ``allowance`` is taken off.
@@ -79,18 +97,15 @@ class FluencyFilter:
         kept, and one without words never is. A null language is a language of its own. One without trusted
         documents has no limit.
         """
-        trusted_ids = trusted_ids.select("doc_id")
+        docs = docs.select("doc_id", "lang", "text")
         allowance = F.pow(F.lit(10), self.length_slack / F.sqrt("n_tokens"))
-        with (
-            materialized(_trusted_texts(docs, trusted_ids), "trusted-texts") as trusted,
-            materialized(self._sample(trusted), "training-texts") as sample,
-        ):
-            drawn = join_report(docs.select("doc_id", "text"), broadcast_if_small(sample), "left_semi")
-            model = KneserNeyModel.train(drawn.select("text").distinct(), self.order)
-            scores = materialize(model.score(docs), "perplexities")
-            held_out = scores.join(trusted_ids, "doc_id", "left_semi").groupBy("text_hash", "lang", "n_tokens")
-            once = held_out.agg(F.min("perplexity").alias("perplexity")).join(sample, "text_hash", "left_anti")
+        with materialized(trusted_ids.select("doc_id"), "trusted-ids") as stored_ids:
+            ids = broadcast_if_small(stored_ids)
+            scores = self._cross_fit(docs, docs.join(ids, "doc_id", "left_semi"))
+            held_out = scores.where("held_out").join(ids, "doc_id", "left_semi")
+            once = held_out.groupBy("text_hash", "lang", "n_tokens").agg(F.min("perplexity").alias("perplexity"))
             limits = materialize(self.limits(once, allowance), "perplexity-limits")
+        scores = scores.select(*IDENTITY, "lang", "n_tokens", "perplexity")
         judged = _with_language_facts(scores, limits).withColumn("max_perplexity", F.col("max_perplexity") * allowance)
         fluent = F.coalesce(F.col("perplexity") <= F.col("max_perplexity"), F.lit(True))
         return judged.withColumn("kept", fluent & (F.col("n_tokens") > 1))

@@ -8,9 +8,10 @@ of the next word. A text's score is then a plain sum over its n-grams, which one
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,13 +29,16 @@ from rollkeep.session import union_all
 _START, _END = "\t", "\n"
 # An n-gram's key is that of its context, rotated, XOR the hash of its last word under Spark's seed.
 _SEED, _ROTATION = 42, 7
-# A Bloom filter of 8 MB: a key's low bits pick a 64-bit word, and three fields at these offsets pick its bits.
-_FILTER_WORDS, _FILTER_FIELDS = 2**20, (20, 26, 32)
+# A Bloom filter: a key's low bits pick a 64-bit word, and three fields at these offsets pick its bits. It only
+# spares lookups, so it may fill up. It has at most 32 MB, and is fetched 8 MB at a time.
+_FILTER_WORDS, _FILTER_SLICE, _FILTER_FIELDS = 2**22, 2**20, (22, 28, 34)
+# The longest n-grams are weighed in this many jobs, so that only one job's shuffle files are on disk at a time.
+_WAVES = 4
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @contextmanager
-def _prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
     """Have Spark free each step's shuffle files once its result is stored, not at some later garbage collection."""
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
@@ -51,51 +55,68 @@ def discounts(grams_by_count: Mapping[int, int]) -> list[float]:
     return [estimates[k] if 0 < estimates.get(k, 0) < k else k / 2 for k in (1, 2, 3)]
 
 
+def _words(length: int) -> list[str]:
+    """The columns that hold the hashes of an n-gram's words, in order. Each is named by its distance from the last."""
+    return [f"word_{back}" for back in reversed(range(length))]
+
+
 def _longest_grams(docs: DataFrame, order: int) -> DataFrame:
-    """For every word and end, the n-gram that ends there. Only at the start of a text is it shorter than ``order``."""
+    """For every word and end, the n-gram that ends there. Words that would lie before the text's start are null."""
     marked = F.concat(F.array(F.lit(_START)), words_of(whole_text()), F.array(F.lit(_END)))
-    ends = docs.select(marked.alias("words")).withColumn("end", F.explode(F.sequence(F.lit(2), F.size("words"))))
-    length = F.least("end", F.lit(order))
-    gram = F.array_join(F.slice("words", F.col("end") - length + 1, length), " ")
-    return ends.select(gram.alias("gram"), length.alias("length"))
+    hashed = docs.select(F.transform(marked, lambda word: F.xxhash64(word)).alias("words"))
+    ends = hashed.withColumn("end", F.explode(F.sequence(F.lit(1), F.size("words") - 1)))
+    names = reversed(_words(order))
+    return ends.select(*(F.get("words", F.col("end") - back).alias(name) for back, name in enumerate(names)))
+
+
+def _discounted(grams: DataFrame) -> DataFrame:
+    cuts = discounts(dict(grams.where("n <= 4").groupBy("n").count().collect()))
+    return grams.withColumn("discount", F.element_at(F.lit(cuts), F.least("n", F.lit(3)).cast("int")))
+
 
+def _contexts(grams: DataFrame, length: int) -> DataFrame:
+    """The ``total`` count and the ``backoff`` of each context of these discounted n-grams."""
+    backoff = F.sum("discount") / F.sum("n")
+    return grams.groupBy(*_words(length)[:-1]).agg(F.sum("n").alias("total"), backoff.alias("backoff"))
 
-def _interpolate(grams: DataFrame, length: int, shorter: DataFrame | float) -> tuple[DataFrame, DataFrame]:
-    """The probabilities of the n-grams of one length, and the back-offs of their contexts.
+
+def _interpolate(grams: DataFrame, contexts: DataFrame, length: int, shorter: DataFrame | float) -> DataFrame:
+    """The probabilities and weights of the discounted n-grams of one length.
 
     ``shorter`` has the probabilities of the n-grams a word shorter. For single words it is the uniform one.
     """
-    cuts = discounts(dict(grams.where("n <= 4").groupBy("n").count().collect()))
-    grams = grams.withColumn("discount", F.element_at(F.lit(cuts), F.least("n", F.lit(3)).cast("int")))
-    context, suffix = (F.substring_index("gram", " ", side * (length - 1)) for side in (1, -1))
-    contexts = grams.groupBy(context.alias("context")).agg(
-        F.sum("n").alias("total"), (F.sum("discount") / F.sum("n")).alias("backoff")
-    )
+    words = _words(length)
     if length == 1:
-        total, backoff = contexts.select("total", "backoff").first() or (1, 1.0)
-        joined = grams.withColumns({"total": F.lit(total), "backoff": F.lit(backoff), "lower": F.lit(shorter)})
+        joined = grams.crossJoin(F.broadcast(contexts)).withColumn("lower", F.lit(shorter))
     else:
-        suffixes = shorter.select(F.col("gram").alias("suffix"), F.col("probability").alias("lower"))
-        joined = grams.join(contexts, context == F.col("context")).join(suffixes, suffix == F.col("suffix"))
+        suffixes = shorter.select(*words[1:], F.col("probability").alias("lower"))
+        joined = grams.join(suffixes, words[1:]).join(contexts, words[:-1])
     backed_off = F.col("backoff") * F.col("lower")
     probability = (F.col("n") - F.col("discount")) / F.col("total") + backed_off
     gain = F.log10(probability / backed_off)
-    return joined.select("gram", "n", probability.alias("probability"), gain.alias("weight")), contexts
+    return joined.select(*words, "n", probability.alias("probability"), gain.alias("weight"))
 
 
-def _key(gram: Column) -> Column:
+def _key(words: Sequence[str]) -> Column:
     def extend(key: Column, word: Column) -> Column:
-        rotated = F.shiftleft(key, _ROTATION).bitwiseOR(F.shiftrightunsigned(key, 64 - _ROTATION))
-        return rotated.bitwiseXOR(F.xxhash64(word))
+        return F.shiftleft(key, _ROTATION).bitwiseOR(F.shiftrightunsigned(key, 64 - _ROTATION)).bitwiseXOR(word)
+
+    return reduce(extend, map(F.col, words)).alias("key")
 
-    return F.aggregate(F.split(gram, " "), F.lit(0).cast("long"), extend)
+
+def _by_key(grams: DataFrame, length: int) -> DataFrame:
+    # Of two n-grams seen equally often, the shorter is the likelier to come again.
+    return grams.select(_key(_words(length)), "weight", (F.col("n") / length).alias("frequency"))
 
 
 def _bloom_filter(table: DataFrame) -> np.ndarray:
     bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {offset}) & 63))" for offset in _FILTER_FIELDS)
-    filled = table.groupBy(F.pmod("key", F.lit(_FILTER_WORDS))).agg(F.bit_or(F.expr(bits))).toArrow()
-    words = np.zeros(_FILTER_WORDS, np.int64)
-    words[filled[0].to_numpy()] = filled[1].to_numpy()
+    words = np.zeros(np.clip(2 ** (table.count() // 6).bit_length(), _FILTER_SLICE, _FILTER_WORDS), np.int64)
+    place = F.pmod("key", F.lit(len(words)))
+    for start in range(0, len(words), _FILTER_SLICE):
+        in_slice = table.where(place.between(start, start + _FILTER_SLICE - 1))
+        filled = in_slice.groupBy(place).agg(F.bit_or(F.expr(bits))).toArrow()
+        words[filled[0].to_numpy()] = filled[1].to_numpy()
     return words
 
 
@@ -111,7 +132,7 @@ def _keys(texts: pa.Array, order: int, bloom: np.ndarray) -> pa.ListArray:
         context = np.roll(grams[-1], 1)
         grams.append((context << _ROTATION | context >> (64 - _ROTATION)) ^ grams[0])
     keys = np.stack(grams, axis=1).ravel().view(np.int64)
-    word, possible = bloom[keys & (_FILTER_WORDS - 1)], np.ones(len(keys), np.int64)
+    word, possible = bloom[keys & (len(bloom) - 1)], np.ones(len(keys), np.int64)
     for offset in _FILTER_FIELDS:
         possible &= word >> (keys >> offset & 63)
     return as_lists(pa.array(keys, mask=possible == 0), (lengths + 1) * order)
@@ -126,33 +147,47 @@ class KneserNeyModel:
     unknown: float
 
     @classmethod
-    def train(cls, docs: DataFrame, order: int = 3) -> KneserNeyModel:
-        """Learn from every row of ``docs``. A model of no rows gives every text the perplexity 1."""
+    def train(
+        cls, docs: DataFrame, order: int = 3, store: Callable[[DataFrame, str], DataFrame] = materialize
+    ) -> KneserNeyModel:
+        """Learn from every row of ``docs``, and ``store`` the weights. A model of no rows gives the perplexity 1."""
         if order < 1:
             raise ValueError("order must be at least 1")
-        with _prompt_shuffle_cleanup(docs.sparkSession), ExitStack() as stack:
-            occurrences = _longest_grams(docs, order).groupBy("length", "gram").agg(F.count("*").alias("n"))
-            seen = stack.enter_context(materialized(occurrences, "n-grams"))
-            counts = {length: seen.where(F.col("length") == length).drop("length") for length in range(1, order + 1)}
+        with prompt_shuffle_cleanup(docs.sparkSession), ExitStack() as stack:
+
+            def step(rows: DataFrame) -> DataFrame:
+                return stack.enter_context(materialized(rows, "n-grams"))
+
+            seen = step(_longest_grams(docs, order).groupBy(*_words(order)).agg(F.count("*").alias("n")))
+            counts = {order: seen.dropna()}
             for length in range(order - 1, 0, -1):
                 # Below the top order, an n-gram counts once for each distinct word that precedes it.
-                suffix = F.substring_index("gram", " ", -length).alias("gram")
-                continued = counts[length + 1].groupBy(suffix).agg(F.count("*").alias("n"))
-                counts[length] = stack.enter_context(materialized(counts[length].unionByName(continued), "n-grams"))
+                before, *words = _words(length + 1)
+                opening = seen.where(F.isnull(before)).select(*words, "n").dropna()
+                continued = counts[length + 1].groupBy(*words).agg(F.count("*").alias("n"))
+                counts[length] = step(opening.unionByName(continued))
 
             grams = unknown = 1 / (counts[1].count() + 1)
             parts = []
             for length in range(1, order + 1):
-                grams, contexts = _interpolate(counts[length], length, grams)
-                # Of two n-grams seen equally often, the shorter is the likelier to come again.
-                parts.append(grams.select("gram", "weight", (F.col("n") / length).alias("frequency")))
+                words, discounted = _words(length), _discounted(counts[length])
+                contexts = step(_contexts(discounted, length))
+                grams = _interpolate(discounted, contexts, length, grams)
                 if length > 1:
-                    parts.append(contexts.select(F.col("context").alias("gram"), F.log10("backoff").alias("weight")))
-                elif root := contexts.first():
-                    unknown *= root.backoff
-            by_key = union_all(parts).groupBy(_key(F.col("gram")).alias("key"))
-            weights = by_key.agg(*(F.sum(name).alias(name) for name in ("weight", "frequency")))
-            return cls(materialize(weights.fillna({"frequency": 1.0}), "n-gram-weights"), order, math.log10(unknown))
+                    parts.append(contexts.select(_key(words[:-1]), F.log10("backoff").alias("weight")))
+                elif backoff := contexts.first().backoff:
+                    unknown *= backoff
+                if length < order:
+                    grams = step(grams)
+                    parts.append(_by_key(grams, length))
+            sums = [F.sum("weight").alias("weight"), F.coalesce(F.sum("frequency"), F.lit(1.0)).alias("frequency")]
+            tables = [union_all(parts).groupBy("key").agg(*sums)] if parts else []
+            # The longest n-grams are no contexts, so they have nothing to add up. Both of their joins are on
+            # the last word but one, so a filter on that reaches all sides.
+            waves = _WAVES if order > 1 else 1
+            wave = F.pmod(words[-2:][0], F.lit(waves))
+            tables += [_by_key(grams.where(wave == number), order) for number in range(waves)]
+            return cls(union_all(store(table, "n-gram-weights") for table in tables), order, math.log10(unknown))
 
     def score(self, docs: DataFrame, hot_keys: int = HOT_KEYS) -> DataFrame:
         """The perplexity of each whole text per token. Tokens are its words and its end, so there is always one.
