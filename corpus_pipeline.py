@@ -25,7 +25,10 @@ from rollkeep.scratch import materialize, materialized
 
 
 def keep_fluent(spark: SparkSession, docs: DataFrame, corpus_path: str) -> DataFrame:
-    """Drop documents without words, and those far more perplexing than the ones labelled good. Repeats stay."""
+    """Drop documents without words, and those far more perplexing than the ones labelled good. Repeats stay.
+
+    The models and the limits come from all the documents labelled good, whatever their number and length.
+    """
     return FluencyFilter().keep(docs, trusted_ids(spark, corpus_path))
 
 

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from rollkeep.llm import queries
+from rollkeep.llm.kneser_ney import KneserNeyModel
 from rollkeep.scratch import materialize
 from tests.helpers import frame, settings
-from tests.llm.corpus import assert_columns_kept
+from tests.llm.corpus import assert_columns_kept, prose
 
 
 def test_planted_documents_meet_their_fates(spark, sample_bucket, sample_docs, quality_labels, tmp_path):
@@ -38,6 +39,23 @@ def test_planted_documents_meet_their_fates(spark, sample_bucket, sample_docs, q
     assert 0.7 < len(ids) / sample_docs.count() < 0.9
 
 
+def test_the_quality_stage_learns_every_text_labelled_good_once(spark, tmp_path, monkeypatch):
+    # Made up: many short good texts, a very long one, and one without a label.
+    good = [f"{prose(number, 8)} own{number}" for number in range(1200)] + [prose(0, 30_000)]
+    docs = frame(spark, "doc_id long, text string", enumerate([*good, "unlabelled"])).withColumn("lang", F.lit("en"))
+    labels = spark.range(len(good)).selectExpr("id AS doc_id", "1 AS quality", "0 AS toxic")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    learned, train = [], KneserNeyModel.train
+
+    def noting(texts, *choices):
+        learned.extend(row.text for row in texts.collect())
+        return train(texts, *choices)
+
+    monkeypatch.setattr(KneserNeyModel, "train", noting)
+    corpus_pipeline.keep_fluent(spark, docs, str(tmp_path))
+    assert sorted(learned) == sorted(good)
+
+
 @pytest.mark.parametrize("source, survivors", [("odd_docs", 11), ("no_docs", 0)])
 def test_every_stage_takes_odd_and_empty_tables(spark, sample_bucket, request, source, survivors):
     docs = given = request.getfixturevalue(source)
