@@ -147,6 +147,12 @@ def bin_start(rows: DataFrame, width: Duration) -> Column:
     return F.window(event_time(rows), f"{micros(width)} microseconds").getField("start")
 
 
+def bin_number(rows: DataFrame, width: Duration) -> Column:
+    """Which bin since 1970 each row lies in. Unlike ``bin_start``, it can be partitioned by and drops no row."""
+    time = epoch_micros(event_time(rows))
+    return whole_quotient(time - F.pmod(time, F.lit(micros(width))), micros(width))
+
+
 def day_of(rows: DataFrame, name: str = "time") -> Column:
     """The calendar day of each row's time."""
     return event_time(rows, name).cast("date")

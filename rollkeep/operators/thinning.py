@@ -10,15 +10,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollkeep.functions.clock import Duration, bin_start, bin_width
+from rollkeep.functions.clock import Duration, bin_number, bin_start, bin_width
 from rollkeep.functions.values import all_set, columns
 from rollkeep.operators.schema import BY_HOST
 
 # The span of time of which a series keeps only its latest samples, unless a job says otherwise.
 GRAIN = "1min"
+# Grains are counted in this many slots, by their hash. A slot is crowded at so many rows over twice the mean.
+_SLOTS, _CROWD = 2**14, 50_000
 
 
 def latest_times(rows: DataFrame, keys: Sequence[str] = BY_HOST, grain: Duration = GRAIN) -> DataFrame:
@@ -42,6 +44,27 @@ def thin(rows: DataFrame, keys: Sequence[str] = BY_HOST, grain: Duration = GRAIN
     return _at_times(rows, latest_times(rows, keys, grain), keys)
 
 
+def thin_in_order(rows: DataFrame, keys: Sequence[str] = BY_HOST, grain: Duration = GRAIN) -> DataFrame:
+    """The rows that ``thin`` keeps, sorted by series and time across all tasks, for the price of one shuffle.
+
+    Sorting brings each grain together, so it is thinned where it lands. A count first finds the grains that may
+    be too crowded for one task. Only those go through ``thin``, and their ties are split by where they came from.
+    """
+    keyed, number = rows.where(all_set([*keys, "time"])), bin_number(rows, bin_width(grain))
+    slot = F.pmod(F.xxhash64(*columns(keys), number), F.lit(_SLOTS))
+    counts = dict(keyed.groupBy(slot).count().toArrow().to_pandas().itertuples(index=False))
+    limit = _CROWD + 2 * sum(counts.values()) / _SLOTS
+    order = [*columns(keys), number]
+    if crowded := [int(found) for found, count in counts.items() if count > limit]:
+        ties = thin(keyed.where(slot.isin(crowded)), keys, grain).withColumn("_origin", F.spark_partition_id())
+        keyed = keyed.where(~slot.isin(crowded)).withColumn("_origin", F.lit(0)).union(ties)
+        order.append(F.col("_origin"))
+    group = columns([*keys, "_grain", "_origin"][: len(order)])
+    dealt = keyed.repartitionByRange(*order).withColumn("_grain", number)
+    marked = dealt.withColumn("_latest", F.max("time").over(Window.partitionBy(*group)))
+    return marked.where(F.col("time") == F.col("_latest")).sortWithinPartitions(*group).select(*columns(rows.columns))
+
+
 def mark_kept(rows: DataFrame, keys: Sequence[str] = BY_HOST, grain: Duration = GRAIN) -> DataFrame:
     """Every row, with ``kept`` telling whether thinning keeps it."""
     latest = latest_times(rows, keys, grain).withColumn("kept", F.lit(True))

@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from rollkeep.files import Location
 from rollkeep.functions.clock import event_time
 from rollkeep.functions.values import columns, quoted
 from rollkeep.operators.schema import BY_HOST, aggregated_fields, column_role, is_measurement
+from rollkeep.operators.thinning import thin_in_order
 from rollkeep.plans.policy import Policy
-from rollkeep.scratch import materialized, work_folder
-from rollkeep.session import side_by_side, summary_frame, union_all
+from rollkeep.scratch import work_folder
+from rollkeep.session import at_once, file_by_file, side_by_side, summary_frame, union_all
 from rollkeep.sinks.outputs import Outputs
 from rollkeep.sinks.snapshot import in_order
 from rollkeep.sources.bucket import EXCLUDED, Bucket, is_processed, user_tables
@@ -89,27 +91,46 @@ def _row_orders(rows: DataFrame, keys: Sequence[str]) -> dict[str, list[str]]:
     return {", ".join(order): order for order in orders}
 
 
+def _sorted_within_series(stored: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Files that are cut by series, with each series' rows in another order. Only those that span files move."""
+    files = stored.select(*columns(keys), F.spark_partition_id().alias("_file")).distinct()
+    # At most one series lies across each border between two files.
+    spanning = files.groupBy(*columns(keys)).agg(F.count("*").alias("_files")).where("_files > 1").drop("_files")
+    inside, across = (stored.join(F.broadcast(spanning), list(keys), how) for how in ("left_anti", "left_semi"))
+    return inside.sortWithinPartitions(*columns(order)).union(in_order(across, order)).select(*columns(stored.columns))
+
+
 def compare_layouts(
     spark: SparkSession, tables: Mapping[str, DataFrame], codecs: Sequence[str] = CODECS, policy: Policy = Policy()
 ) -> DataFrame:
     """The size of each measurement's whole backup under every codec and row order, with the smallest marked.
 
-    A measurement is thinned once and sorted once per order. Trial copies go as soon as they are measured.
+    A measurement is thinned on the way into the backup's own order, and the other orders start from that copy.
+    Trial copies go as soon as they are no longer needed.
     """
+    (first, *others), reader = codecs, file_by_file(spark)
+
+    def write_first(ordered: DataFrame, folder: Location) -> DataFrame:
+        ordered.write.parquet((folder / first).path, compression=first)
+        return reader.read.schema(ordered.schema).parquet((folder / first).path)
 
-    def sizes_in(rows: DataFrame, order: Sequence[str]) -> list[int]:
+    def sizes_of(stored: DataFrame, folder: Location) -> list[int]:
+        for codec in others:
+            stored.write.parquet((folder / codec).path, compression=codec)
+        return [(folder / codec).size() for codec in codecs]
+
+    def sizes_in(thinned: DataFrame, order: list[str]) -> list[int]:
+        by_series = policy.keys and order[0] != "time"
+        ordered = _sorted_within_series(thinned, policy.keys, order) if by_series else in_order(thinned, order)
         with work_folder(spark, "layouts") as folder:
-            first, *others = codecs
-            in_order(rows, order).write.parquet((folder / first).path, compression=first)
-            ordered = spark.read.schema(rows.schema).parquet((folder / first).path)
-            for codec in others:
-                ordered.write.parquet((folder / codec).path, compression=codec)
-            return [(folder / codec).size() for codec in codecs]
+            return sizes_of(write_first(ordered, folder), folder)
 
     def study(measurement: str) -> list[dict[str, object]]:
-        with materialized(policy.thin(tables[measurement]), "thinned") as thinned:
+        with work_folder(spark, "layouts") as folder:
+            thinned = write_first(thin_in_order(tables[measurement], policy.keys, policy.grain), folder)
             orders, row_count = _row_orders(thinned, policy.keys), thinned.count()
-            sizes = list(chain(*side_by_side(spark, partial(sizes_in, thinned), orders.values())))
+            further = [partial(sizes_in, thinned, order) for order in list(orders.values())[1:]]
+            sizes = list(chain(*at_once(spark, partial(sizes_of, thinned, folder), *further)))
         return [
             {
                 "measurement": measurement,

@@ -43,15 +43,24 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def store_session(spark: SparkSession) -> SparkSession:
-    """A sibling of any session that also has the ``STORE_SETTINGS``, so that the caller's own stay as they are."""
+def _sibling(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     sibling = spark.newSession()
-    for key, value in {**spark.conf.getAll, **STORE_SETTINGS}.items():
+    for key, value in {**spark.conf.getAll, **settings}.items():
         if sibling.conf.isModifiable(key):
             sibling.conf.set(key, value)
     return sibling
 
 
+def store_session(spark: SparkSession) -> SparkSession:
+    """A sibling of any session that also has the ``STORE_SETTINGS``, so that the caller's own stay as they are."""
+    return _sibling(spark, STORE_SETTINGS)
+
+
+def file_by_file(spark: SparkSession) -> SparkSession:
+    """A sibling session that never packs several files into one task, so that a copy is cut like its original."""
+    return _sibling(spark, {"spark.sql.files.openCostInBytes": spark.conf.get("spark.sql.files.maxPartitionBytes")})
+
+
 def side_by_side(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], threads: int = 8
 ) -> list[Result]:
