@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rollkeep.functions.clock import Duration, bin_start, bin_width, event_time
 from rollkeep.functions.values import all_set, any_of, column, columns, finite, present
 from rollkeep.operators.schema import BY_HOST, aggregated_fields
+from rollkeep.operators.spreading import by_instant
 
 # The width of a rollup bin, unless a job says otherwise.
 WIDTH = "10min"
@@ -71,7 +72,7 @@ def gauge(rows: DataFrame, field: str, keys: Sequence[str] = BY_HOST) -> DataFra
 
 def readings(values: DataFrame, keys: Sequence[str] = BY_HOST) -> DataFrame:
     """A gauge with one ``value`` per series and time, the greatest, so that time orders a series."""
-    return values.groupBy(*columns(keys), "time").agg(F.max("value").alias("value"))
+    return by_instant(values, keys, WIDTH).agg(F.max("value").alias("value")).drop("_bin")
 
 
 def bin_means(values: DataFrame, keys: Sequence[str] = BY_HOST, width: Duration = WIDTH) -> DataFrame:
