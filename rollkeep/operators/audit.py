@@ -8,11 +8,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollkeep.functions.clock import Duration, bin_start, day_of, with_event_time
+from rollkeep.functions.clock import Duration, day_of, with_event_time
 from rollkeep.functions.values import all_set, column, columns, finite, quoted
 from rollkeep.operators.downsample import WIDTH, by_bin, downsample
 from rollkeep.operators.retention import HORIZON, is_retained, is_since
 from rollkeep.operators.schema import BY_HOST, aggregated_fields
+from rollkeep.operators.spreading import by_instant
 from rollkeep.operators.thinning import GRAIN, latest_times, mark_kept
 
 
@@ -28,9 +29,9 @@ def account_for_rows(
 
     ``within`` names columns whose values are thinned and counted apart, such as a measurement's name.
     """
-    series = columns([*within, *keys])
-    instants = rows.groupBy(*series, "time").agg(F.count("*").alias("rows"))
-    grains = instants.groupBy(*series, bin_start(instants, grain)).agg(
+    series = [*within, *keys]
+    instants = by_instant(rows.where(all_set(["time"])), series, grain).agg(F.count("*").alias("rows"))
+    grains = instants.groupBy(*columns(series), "_bin").agg(
         F.sum("rows").alias("all_rows"), F.max_by("rows", "time").alias("latest_rows"), F.max("time").alias("time")
     )
     keyed, retained = all_set(keys), is_retained(grains, now, horizon)
