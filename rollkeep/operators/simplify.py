@@ -3,12 +3,12 @@
 A curve is one day of one series. Its ends are kept; then, again and again, the point vertically
 farthest from the line between two kept neighbours is kept if it lies beyond the tolerance.
 
-No task needs a whole long curve. All points are sorted by curve and time and cut into blocks of bounded size,
-and the curves that lie inside a block are finished there. For a stretch that spans blocks, the farthest point
-is always on a block's convex hull. So a task gets the points of the stretch's two end blocks and only the
-hulls of those between, and splits for as long as the farthest point lies in a block that it has whole. Where
-it doesn't, the stretch waits for the next pass, which opens that block too. Passes thus grow with the blocks
-of the longest curve, never with the kept points.
+No task needs a whole long curve. All points are sorted by curve and time and stream through the tasks, which
+finish each short curve as soon as it is complete. Long curves, and those at a task's border, are cut into blocks
+of bounded size. For a stretch that spans blocks, the farthest point is always on a block's convex hull. So a task
+gets the points of the stretch's two end blocks and only the hulls of those between, and splits for as long as the
+farthest point lies in a block that it has whole. Where it doesn't, the stretch waits for the next pass, which
+opens that block too. Passes thus grow with the blocks of the longest curve, never with the kept points.
 """
 
 from __future__ import annotations
@@ -31,6 +31,8 @@ from rollkeep.session import union_all
 # Distances this close count as equal, so that floating-point error never decides what is kept.
 _EPSILON = 1e-9
 _RUN = 256
+# How many points a task takes in before it finishes the curves that are complete.
+_INTAKE = 2**16
 
 
 def _unroll(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -127,22 +129,44 @@ def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _open_block(block: pa.Table, curve: Sequence[str], tolerance: float) -> Iterator[pa.Table]:
-    """The kept points of the curves inside a block, and all points of its first and last, which may go on beyond it.
-
-    The latter have the time at which they start in this block as ``_block``, and tell if they are ``_on_hull``.
-    """
-    edges = group_edges(block, curve)
-    pivots, _ = _split(block, edges[1:-1], np.ones(len(block), bool), tolerance)
-    kept = block.take(np.unique(np.concatenate([pivots, edges[1:-2], edges[2:-1] - 1])))
+def _finished(points: pa.Table, edges: np.ndarray, tolerance: float) -> pa.Table:
+    """The kept points of the whole curves between ``edges``."""
+    pivots, _ = _split(points, edges, np.ones(len(points), bool), tolerance)
+    kept = points.take(np.unique(np.concatenate([pivots, edges[:-1], edges[1:] - 1])))
     no_block, no_hull = pa.nulls(len(kept), pa.int64()), pa.nulls(len(kept), pa.bool_())
-    yield kept.append_column("_block", no_block).append_column("_on_hull", no_hull)
-    for start, end in {tuple(edges[:2]), tuple(edges[-2:])}:
-        times, values = _coordinates(part := block[start:end])
+    return kept.append_column("_block", no_block).append_column("_on_hull", no_hull)
+
+
+def _deferred(points: pa.Table, size: int) -> Iterator[pa.Table]:
+    """Part of one curve in blocks. Its points have their block's first time as ``_block``, and tell if ``_on_hull``."""
+    for start in range(0, len(points), size):
+        times, values = _coordinates(part := points[start : start + size])
         name, hull = np.full(len(part), times[0]), _on_hull(times, values)
         yield part.append_column("_block", [name]).append_column("_on_hull", [hull])
 
 
+def _first_pass(
+    batches: Iterator[pa.RecordBatch], curve: Sequence[str], tolerance: float, block_points: int
+) -> Iterator[pa.Table]:
+    """Finish a task's short curves as they arrive. Defer long ones, and its first and last, which may go on."""
+    held, begun_earlier = [], True
+    for intake in _blocks(batches, min(_INTAKE, block_points)):
+        points = pa.concat_tables([*held, intake])
+        starts = group_edges(points, curve)[:-1]
+        if begun_earlier and len(starts) > 1:
+            starts, begun_earlier = starts[1:], False
+            yield from _deferred(points[: starts[0]], block_points)
+        if len(starts) > 1:
+            yield _finished(points, starts, tolerance)
+        last = points[starts[-1] :]
+        if len(last) > block_points:
+            yield from _deferred(last[:block_points], block_points)
+            last, begun_earlier = last[block_points:], True
+        held = [last]
+    for last in held:
+        yield from _deferred(last, block_points)
+
+
 def _resolve(stretches: pa.Table, edges: np.ndarray, tolerance: float, keep_ends: bool) -> pa.Table:
     """The points that a pass keeps, and for each waiting stretch its first point with its ``_end`` and ``_peak``."""
     pivots, (left, right, farthest) = _split(stretches, edges, stretches["_whole"].to_numpy(), tolerance)
@@ -191,8 +215,8 @@ def simplify(values: DataFrame, keys: Sequence[str], tolerance: float, block_poi
     points = distinct.select(*columns(keys), day, time, "value").orderBy(*columns(curve), "_micros")
 
     def first_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches, block_points):
-            yield from pa.concat_tables(_open_block(block, curve, tolerance)).to_batches()
+        for part in _first_pass(batches, curve, tolerance, block_points):
+            yield from part.to_batches()
 
     schema = points.schema.toNullable().add("_block", "long").add("_on_hull", "boolean")
     blocked = materialize(points.mapInArrow(first_pass, schema), "curve-blocks")

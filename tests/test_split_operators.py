@@ -5,12 +5,13 @@ from collections import Counter
 from datetime import timedelta
 from itertools import accumulate, groupby, pairwise
 
+import pyarrow as pa
 import pytest
 
 from rollkeep.operators.deadband import deadband
 from rollkeep.operators.ranking import exact_percentile, sample_per_series
 from rollkeep.operators.sequences import time_weighted_mean, unchanged_runs
-from rollkeep.operators.simplify import simplify
+from rollkeep.operators.simplify import _first_pass, simplify
 from rollkeep.operators.sketches import heavy_values, series_cardinality
 from tests.brute_force import deadbanded, simplified
 from tests.helpers import assert_same_rows, at, frame, rows_of, settings
@@ -61,6 +62,21 @@ def test_cutting_long_curves_into_blocks_changes_nothing(spark, block_points):
         assert_same_rows(simplify(as_frame(spark, series, "double"), HOST, 5, block_points), expected)
 
 
+def test_short_curves_are_finished_without_waiting_for_a_whole_block():
+    taken = []
+
+    def curves():
+        for host in range(300):
+            taken.append(host)
+            yield pa.record_batch({"host": [host] * 1000, "_micros": range(1000), "value": [0.0] * 1000})
+
+    passed_on = Counter()
+    for part in _first_pass(curves(), HOST, 5, block_points=1_000_000):
+        assert len(taken) - len(passed_on) < 70
+        passed_on.update(part["host"].to_pylist())
+    assert passed_on == {host: 1000 if host in (0, 299) else 2 for host in range(300)}
+
+
 def test_the_jobs_of_a_zigzag_grow_with_its_blocks_and_not_with_its_kept_points(spark):
     def jobs(length):
         points, group = [(at(seconds=step), 20.0 * (step % 2)) for step in range(length)], f"zigzag-{length}"
