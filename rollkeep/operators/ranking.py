@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 
 from rollkeep.functions.clock import whole_quotient
 from rollkeep.functions.values import columns, row_hash, uniform
-from rollkeep.scratch import broadcast_if_small, materialize
+from rollkeep.operators.spreading import spread
+from rollkeep.scratch import broadcast_if_small, materialize, materialized
+
+# A long series is drawn from in pieces of about this many rows, of which a task takes several.
+_PIECE_ROWS = 20_000
 
 
 def top_per_group(rows: DataFrame, groups: Sequence[str], order: Sequence[Column], count: int) -> DataFrame:
@@ -55,21 +59,26 @@ def sample_per_series(rows: DataFrame, keys: Sequence[str], size: int, seed: int
     alike, so they draw together: the gaps between the shortest of n waiting times are exponential
     with rates n, n - 1, and so on (Renyi, 1953), and only the first ``size`` can matter.
 
-    Only keys and hashes are shuffled for the draw. The winning rows are then fetched by their hashes.
+    Only keys and hashes are shuffled for the draw, to tasks of bounded size that pass on ``size`` of each
+    series. The winning rows are then fetched by their hashes.
     """
     if size < 1:
         raise ValueError("the sample size must be at least 1")
     hashed, identity = rows.withColumn("_hash", row_hash(rows.columns, seed)), [*keys, "_hash"]
-    distinct = hashed.groupBy(*columns(identity)).agg(F.count("*").alias("_copies"))
-    copies = distinct.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.least("_copies", F.lit(size)) - 1)))
 
     def gap(copy: Column) -> Column:
         return -F.ln(uniform(F.xxhash64("_hash", copy))) / (F.col("_copies") - copy)
 
     gaps_so_far = F.aggregate(F.sequence(F.lit(0), "_copy"), F.lit(0.0), lambda total, copy: total + gap(copy))
     waiting_time = F.when(F.col("_copy") == 0, gap(F.col("_copy"))).otherwise(gaps_so_far)
-    drawn = top_per_group(copies.withColumn("_wait", waiting_time), keys, [F.col("_wait"), F.col("_hash")], size)
-    totals = rows.groupBy(*columns(keys)).agg(F.count("*").alias("series_rows"))
-    winners = materialize(drawn.select(*columns(identity)).join(totals, list(keys)), "drawn-hashes")
+    copy_numbers = F.explode(F.sequence(F.lit(0), F.least("_copies", F.lit(size)) - 1))
+    piece = F.pmod("_hash", F.ceil(F.col("series_rows") / _PIECE_ROWS)).alias("_piece")
+    with materialized(rows.groupBy(*columns(keys)).agg(F.count("*").alias("series_rows")), "series-rows") as totals:
+        count, sizes = totals.agg(F.sum("series_rows")).first()[0] or 0, broadcast_if_small(totals)
+        pieces = hashed.join(sizes, list(keys)).select(*columns(identity), piece)
+        distinct = spread(pieces, columns([*keys, "_piece"]), count).groupBy(*columns(identity), "_piece")
+        copies = distinct.agg(F.count("*").alias("_copies")).withColumn("_copy", copy_numbers)
+        drawn = top_per_group(copies.withColumn("_wait", waiting_time), keys, [F.col("_wait"), F.col("_hash")], size)
+        winners = materialize(drawn.select(*columns(identity)).join(sizes, list(keys)), "drawn-hashes")
     fetched = hashed.join(broadcast_if_small(winners.select("_hash")), "_hash", "left_semi").dropDuplicates(identity)
     return winners.join(fetched, identity).select(*columns(rows.columns), "series_rows")
