@@ -2,7 +2,11 @@
 
 Words keep their case and punctuation. Each n-gram's ``weight`` is what its presence adds to the log10
 probability of a text: the gain over backing off to its suffix, plus its own back-off as the context
-of the next word. A text's score is then a plain sum over its n-grams, which one sharded join finds.
+of the next word. A text's score is then a plain sum over its n-grams, which a sharded join finds.
+
+N-grams are counted from the longest down and weighed from the shortest up, and are shuffled in ``blocks``. Their
+wave is that of their last word but one, which they share with their suffix and with all others of their context.
+Only distinct n-grams meet by context or by suffix, so no such group is larger than the vocabulary.
 """
 
 from __future__ import annotations
@@ -11,29 +15,44 @@ import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollkeep.llm.batches import as_lists, list_lengths, offsets_of, words_and_end
-from rollkeep.llm.count_tables import HOT_KEYS, sum_weights
-from rollkeep.llm.text import IDENTITY, whole_text, words_of
+from rollkeep.llm import blocks
+from rollkeep.llm.batches import bytes_of, offsets_of, use_small_batches
+from rollkeep.llm.blocks import BLOCKS, Batches, Wave, as_records, pack, run_starts, unpack
+from rollkeep.llm.count_tables import HOT_KEYS
+from rollkeep.llm.hashed_weights import sum_hashed_weights
+from rollkeep.llm.text import IDENTITY, whole_text
 from rollkeep.scratch import materialize, materialized
 from rollkeep.session import union_all
 
-# The marks around a text are white space, so that no word can be mistaken for them.
-_START, _END = "\t", "\n"
-# An n-gram's key is that of its context, rotated, XOR the hash of its last word under Spark's seed.
-_SEED, _ROTATION = 42, 7
-# A Bloom filter: a key's low bits pick a 64-bit word, and three fields at these offsets pick its bits. It only
-# spares lookups, so it may fill up. It has at most 32 MB, and is fetched 8 MB at a time.
-_FILTER_WORDS, _FILTER_SLICE, _FILTER_FIELDS = 2**22, 2**20, (22, 28, 34)
-# The longest n-grams are weighed in this many jobs, so that only one job's shuffle files are on disk at a time.
-_WAVES = 4
+# Gives the ``_counted`` n-grams of one length that a batch of rows adds to a wave. Single words have no wave.
+GramsOf = Callable[[pa.RecordBatch, Wave | None], np.ndarray]
+
+# UTF-8 never uses these bytes, so no word can be mistaken for the marks around a text.
+_START, _END = b"\xfe", b"\xff"
+# Stands for the hash of a word that would lie before a text's start.
+_ABSENT = 0
+# An n-gram's key is that of its context, rotated, XOR the hash of its last word.
+_ROTATION = 7
+_SALT = 0x2545F4914F6CDD1D
+# A guess that only sets the number of shards. Words of one letter make them three times as large.
+_BYTES_PER_WORD = 6
+_PROBABILITY = np.dtype([("key", "i8"), ("probability", "f8")])
+# An n-gram's probability is its ``share``, plus its context's ``backoff`` times the probability of its suffix.
+_DISCOUNTED = np.dtype(
+    [("key", "i8"), ("suffix", "i8"), ("share", "f8"), ("backoff", "f8"), ("weight", "f8"), ("n", "i8")]
+)
+_BLOCK_FILES = {"compression": "zstd", "parquet.enable.dictionary": "false"}
+# The second version of Parquet keeps only the differences between sorted keys.
+_WEIGHT_FILES = {"compression": "zstd", "parquet.writer.version": "v2"}
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -55,87 +74,191 @@ def discounts(grams_by_count: Mapping[int, int]) -> list[float]:
     return [estimates[k] if 0 < estimates.get(k, 0) < k else k / 2 for k in (1, 2, 3)]
 
 
-def _words(length: int) -> list[str]:
-    """The columns that hold the hashes of an n-gram's words, in order. Each is named by its distance from the last."""
-    return [f"word_{back}" for back in reversed(range(length))]
+def _mixed(values: np.ndarray) -> np.ndarray:
+    return pd.util.hash_array(values).view(np.int64)
 
 
-def _longest_grams(docs: DataFrame, order: int) -> DataFrame:
-    """For every word and end, the n-gram that ends there. Words that would lie before the text's start are null."""
-    marked = F.concat(F.array(F.lit(_START)), words_of(whole_text()), F.array(F.lit(_END)))
-    hashed = docs.select(F.transform(marked, lambda word: F.xxhash64(word)).alias("words"))
-    ends = hashed.withColumn("end", F.explode(F.sequence(F.lit(1), F.size("words") - 1)))
-    names = reversed(_words(order))
-    return ends.select(*(F.get("words", F.col("end") - back).alias(name) for back, name in enumerate(names)))
+def _hash_slices(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each slice of these bytes, read eight at a time. Seven bytes must follow the last slice."""
+    eights = np.ndarray(len(data) - 7, "<i8", data, strides=(1,))
 
+    def piece(at: np.ndarray, left: np.ndarray) -> np.ndarray:
+        return _mixed((eights[at] << np.maximum(64 - 8 * left, 0)) + left * _SALT)
 
-def _discounted(grams: DataFrame) -> DataFrame:
-    cuts = discounts(dict(grams.where("n <= 4").groupBy("n").count().collect()))
-    return grams.withColumn("discount", F.element_at(F.lit(cuts), F.least("n", F.lit(3)).cast("int")))
+    hashes, long = piece(starts, sizes), np.flatnonzero(sizes > 8)
+    more = (sizes[long] - 1) // 8
+    firsts, owner = offsets_of(more)[:-1], np.repeat(long, more)
+    skipped = 8 * (np.arange(1, len(owner) + 1) - np.repeat(firsts, more))
+    tails = np.add.reduceat(piece(starts[owner] + skipped, sizes[owner] - skipped), firsts)
+    hashes[long] = _mixed(hashes[long] + tails)
+    return hashes
 
 
-def _contexts(grams: DataFrame, length: int) -> DataFrame:
-    """The ``total`` count and the ``backoff`` of each context of these discounted n-grams."""
-    backoff = F.sum("discount") / F.sum("n")
-    return grams.groupBy(*_words(length)[:-1]).agg(F.sum("n").alias("total"), backoff.alias("backoff"))
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of each text's start, words and end, laid end to end, and their ``offsets_of``."""
+    data, offsets = bytes_of(pc.binary_join_element_wise(_START, texts.cast(pa.binary()), _END + b" " * 7, b" "))
+    in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+    starts, ends = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T
+    return _hash_slices(data, starts, ends - starts), np.searchsorted(starts, offsets)
 
 
-def _interpolate(grams: DataFrame, contexts: DataFrame, length: int, shorter: DataFrame | float) -> DataFrame:
-    """The probabilities and weights of the discounted n-grams of one length.
+def _extend(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
+    unsigned = keys.view(np.uint64)
+    extended = unsigned << _ROTATION
+    extended |= unsigned >> (64 - _ROTATION)
+    extended ^= words.view(np.uint64)
+    return extended.view(np.int64)
 
-    ``shorter`` has the probabilities of the n-grams a word shorter. For single words it is the uniform one.
-    """
-    words = _words(length)
-    if length == 1:
-        joined = grams.crossJoin(F.broadcast(contexts)).withColumn("lower", F.lit(shorter))
-    else:
-        suffixes = shorter.select(*words[1:], F.col("probability").alias("lower"))
-        joined = grams.join(suffixes, words[1:]).join(contexts, words[:-1])
-    backed_off = F.col("backoff") * F.col("lower")
-    probability = (F.col("n") - F.col("discount")) / F.col("total") + backed_off
-    gain = F.log10(probability / backed_off)
-    return joined.select(*words, "n", probability.alias("probability"), gain.alias("weight"))
 
+def _key(words: np.ndarray) -> np.ndarray:
+    return reduce(_extend, words.T)
 
-def _key(words: Sequence[str]) -> Column:
-    def extend(key: Column, word: Column) -> Column:
-        return F.shiftleft(key, _ROTATION).bitwiseOR(F.shiftrightunsigned(key, 64 - _ROTATION)).bitwiseXOR(word)
 
-    return reduce(extend, map(F.col, words)).alias("key")
+def _keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each word and both marks, the keys of the n-grams that end there, and how many that makes for each text."""
+    tokens, offsets = _tokens(texts)
+    keys = [tokens]
+    while len(keys) < order:
+        # N-grams that reach back into another text are in no model, so they do no harm.
+        keys.append(_extend(np.roll(keys[-1], 1), tokens))
+    return np.stack(keys, axis=1).ravel(), np.diff(offsets) * order
 
 
-def _by_key(grams: DataFrame, length: int) -> DataFrame:
-    # Of two n-grams seen equally often, the shorter is the likelier to come again.
-    return grams.select(_key(_words(length)), "weight", (F.col("n") / length).alias("frequency"))
+def _counted(length: int) -> np.dtype:
+    """An n-gram's word hashes, its count, and the log10 of its back-off if it is a context."""
+    return np.dtype([("words", "i8", (length,)), ("n", "i8"), ("weight", "f8")])
 
 
-def _bloom_filter(table: DataFrame) -> np.ndarray:
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {offset}) & 63))" for offset in _FILTER_FIELDS)
-    words = np.zeros(np.clip(2 ** (table.count() // 6).bit_length(), _FILTER_SLICE, _FILTER_WORDS), np.int64)
-    place = F.pmod("key", F.lit(len(words)))
-    for start in range(0, len(words), _FILTER_SLICE):
-        in_slice = table.where(place.between(start, start + _FILTER_SLICE - 1))
-        filled = in_slice.groupBy(place).agg(F.bit_or(F.expr(bits))).toArrow()
-        words[filled[0].to_numpy()] = filled[1].to_numpy()
-    return words
+def _is_whole(grams: np.ndarray) -> np.ndarray:
+    """Those that reach back before a text's start only hand their counts down to shorter ones."""
+    return grams["words"][:, 0] != _ABSENT
 
 
-def _keys(texts: pa.Array, order: int, bloom: np.ndarray) -> pa.ListArray:
-    """For each word and both marks, the keys of the n-grams that end there; null for those the filter rules out."""
-    tokens = words_and_end(texts)
-    lengths, distinct = list_lengths(tokens), tokens.flatten().dictionary_encode()
-    spellings = [*distinct.dictionary.cast(pa.binary()).to_pylist(), _START.encode()]
-    hashes = np.array([xxhash.xxh64_intdigest(word or _END.encode(), _SEED) for word in spellings], np.uint64)
-    grams = [np.insert(hashes[distinct.indices.to_numpy()], offsets_of(lengths)[:-1], hashes[-1])]
-    while len(grams) < order:
-        # N-grams that reach back into another text are in no model, so they do no harm.
-        context = np.roll(grams[-1], 1)
-        grams.append((context << _ROTATION | context >> (64 - _ROTATION)) ^ grams[0])
-    keys = np.stack(grams, axis=1).ravel().view(np.int64)
-    word, possible = bloom[keys & (len(bloom) - 1)], np.ones(len(keys), np.int64)
-    for offset in _FILTER_FIELDS:
-        possible &= word >> (keys >> offset & 63)
-    return as_lists(pa.array(keys, mask=possible == 0), (lengths + 1) * order)
+def _in_wave(words: np.ndarray, wave: Wave | None) -> np.ndarray:
+    return blocks.in_wave(words[:, -2], wave) if wave else np.arange(len(words))
+
+
+def _longest_grams(batch: pa.RecordBatch, wave: Wave | None, order: int) -> np.ndarray:
+    """For every word and end of these texts, the n-gram that ends there."""
+    tokens, offsets = _tokens(batch["text"])
+    spaced = np.insert(tokens, np.repeat(offsets[:-1], order - 1), _ABSENT)
+    firsts = np.arange(len(tokens)) + (order - 1) * np.repeat(np.arange(len(batch)), np.diff(offsets))
+    words = np.lib.stride_tricks.sliding_window_view(spaced, order)[np.delete(firsts, offsets[:-1])]
+    return as_records(_counted(order), words.take(_in_wave(words, wave), axis=0), 1, 0.0)
+
+
+def _contexts(grams: np.ndarray, cuts: Sequence[float]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each context starts among n-grams that are sorted by it, its total count, and its back-off."""
+    starts = run_starts(_key(grams["words"][:, :-1]))
+    totals = np.add.reduceat(grams["n"], starts)
+    return starts, totals, np.add.reduceat(np.take(cuts, grams["n"] - 1, mode="clip"), starts) / totals
+
+
+def _shorter_grams(batch: pa.RecordBatch, wave: Wave | None, length: int, cuts: Sequence[float]) -> np.ndarray:
+    """What counted n-grams give those a word shorter: counts for their suffixes, and weights for their contexts."""
+    grams, kind = unpack([batch["block"]], _counted(length)), _counted(length - 1)
+    ending, starting = (grams.take(_in_wave(words, wave)) for words in (grams["words"][:, 1:], grams["words"][:, :-1]))
+    whole = starting.compress(_is_whole(starting))
+    starts, _, backoffs = _contexts(whole, cuts)
+    # Below the top order, an n-gram counts once for each distinct word that precedes it.
+    suffixes = as_records(kind, ending["words"][:, 1:], np.where(_is_whole(ending), 1, ending["n"]), 0.0)
+    contexts = as_records(kind, whole.take(starts)["words"][:, :-1], 0, np.log10(backoffs))
+    return np.concatenate([suffixes, contexts])
+
+
+def _tally(grams: np.ndarray) -> np.ndarray:
+    """Add up the records of each n-gram."""
+    keys = _key(grams["words"])
+    in_order = np.argsort(keys)
+    grams, starts = grams.take(in_order), run_starts(keys[in_order])
+    distinct = grams.take(starts)
+    for name in ("n", "weight"):
+        distinct[name] = np.add.reduceat(grams[name], starts)
+    return distinct
+
+
+def _count(source: DataFrame, grams_of: GramsOf, length: int, wave: Wave, shards: int) -> DataFrame:
+    """A wave's distinct n-grams. Each ``block`` has whole contexts, and says how many n-grams it has ``by_count``."""
+
+    def deal(batches: Batches) -> Batches:
+        for batch in batches:
+            grams = _tally(grams_of(batch, wave))
+            yield pack(grams, _key(grams["words"]), shards)
+
+    def add_up(batches: Batches) -> Batches:
+        grams = _tally(unpack((batch["block"] for batch in batches), _counted(length)))
+        yield pack(grams, _key(grams["words"][:, :-1]), shards)
+
+    def arrange(batches: Batches) -> Batches:
+        grams = unpack((batch["block"] for batch in batches), _counted(length))
+        grams = grams.take(np.argsort(_key(grams["words"][:, :-1])))
+        by_count = np.bincount(np.minimum(grams["n"][_is_whole(grams)], 5))
+        yield pa.record_batch({"block": [grams.tobytes()], "by_count": [by_count]})
+
+    counted = blocks.by_shard(source.mapInArrow(deal, BLOCKS), shards).mapInArrow(add_up, BLOCKS)
+    return blocks.by_shard(counted, shards).mapInArrow(arrange, "block binary, by_count array<long>")
+
+
+def _count_words(source: DataFrame, grams_of: GramsOf) -> DataFrame:
+    """Single words all have the same context, so they are kept as rows, of ``key``, ``n`` and ``weight``."""
+
+    def count(batches: Batches) -> Batches:
+        for batch in batches:
+            grams = _tally(grams_of(batch, None))
+            yield pa.record_batch({"key": _key(grams["words"]), "n": grams["n"], "weight": grams["weight"]})
+
+    counted = source.mapInArrow(count, "key long, n long, weight double")
+    return counted.groupBy("key").agg(F.sum("n").alias("n"), F.sum("weight").alias("weight"))
+
+
+def _weigh_words(words: DataFrame) -> tuple[DataFrame, float]:
+    """The probabilities and weights of counted words, and the probability of an unseen one."""
+    tally = words.where("n > 0").groupBy(F.least("n", F.lit(5))).agg(F.count("*"), F.sum("n")).collect()
+    by_count, total = {n: size for n, size, _ in sorted(tally)}, sum(row[2] for row in tally) or 1
+    cuts = [0.0, *discounts(by_count)]
+    backoff = sum(cuts[min(n, 3)] * size for n, size in by_count.items()) / total or 1.0
+    unknown = backoff / (sum(by_count.values()) + 1)
+    probability = (F.col("n") - F.lit(cuts)[F.least("n", F.lit(3)).cast("int")]) / total + unknown
+    # Only the start mark has no count. Every text looks it up.
+    frequency = F.when(F.col("n") > 0, F.col("n")).otherwise(total).cast("double")
+    weight = F.col("weight") + F.log10(probability / unknown)
+    return words.withColumns({"probability": probability, "weight": weight, "frequency": frequency}), unknown
+
+
+def _weigh(
+    counts: DataFrame, shorter: DataFrame, length: int, cuts: Sequence[float], shards: int
+) -> tuple[DataFrame, DataFrame]:
+    """The weights of counted n-grams, and blocks of their probabilities, from such blocks of the ``shorter`` ones."""
+
+    def discount(batches: Batches) -> Batches:
+        for batch in batches:
+            grams = unpack([batch["block"]], _counted(length))
+            grams = grams.compress(_is_whole(grams))
+            starts, totals, backoffs = _contexts(grams, cuts)
+            words, n, sizes = grams["words"], grams["n"], np.diff(starts, append=len(grams))
+            shares = (n - np.take(cuts, n - 1, mode="clip")) / np.repeat(totals, sizes)
+            suffixes = _key(words[:, 1:])
+            fields = _key(words), suffixes, shares, np.repeat(backoffs, sizes), grams["weight"], n
+            yield pack(as_records(_DISCOUNTED, *fields), suffixes, shards)
+
+    def back_off(batches: Batches) -> tuple[np.ndarray, np.ndarray]:
+        lower, batches = blocks.read_table(batches, _PROBABILITY)
+        grams = unpack((batch["block"] for batch in batches), _DISCOUNTED)
+        grams = grams.take(np.argsort(grams["key"]))
+        return grams, grams["backoff"] * lower["probability"][pd.Index(lower["key"]).get_indexer(grams["suffix"])]
+
+    def weights(batches: Batches) -> Batches:
+        grams, backed_off = back_off(batches)
+        weight = grams["weight"] + np.log10((grams["share"] + backed_off) / backed_off)
+        # Of two n-grams seen equally often, the shorter is the likelier to come again.
+        yield pa.record_batch({"key": grams["key"], "weight": weight, "frequency": grams["n"] / length})
+
+    def probabilities(batches: Batches) -> Batches:
+        grams, backed_off = back_off(batches)
+        yield pack(as_records(_PROBABILITY, grams["key"], grams["share"] + backed_off), grams["key"], shards)
+
+    met = blocks.with_table(counts.mapInArrow(discount, BLOCKS), shorter, shards)
+    return met.mapInArrow(weights, "key long, weight double, frequency double"), met.mapInArrow(probabilities, BLOCKS)
 
 
 @dataclass(frozen=True)
@@ -147,56 +270,53 @@ class KneserNeyModel:
     unknown: float
 
     @classmethod
-    def train(
-        cls, docs: DataFrame, order: int = 3, store: Callable[[DataFrame, str], DataFrame] = materialize
-    ) -> KneserNeyModel:
-        """Learn from every row of ``docs``, and ``store`` the weights. A model of no rows gives the perplexity 1."""
+    def train(cls, docs: DataFrame, order: int = 3, store: Callable[..., DataFrame] = materialize) -> KneserNeyModel:
+        """Learn from every row of ``docs``. A model of no rows gives the perplexity 1.
+
+        ``store`` keeps the weights, and takes the arguments of ``materialize``.
+        """
         if order < 1:
             raise ValueError("order must be at least 1")
+        use_small_batches(docs.sparkSession)
         with prompt_shuffle_cleanup(docs.sparkSession), ExitStack() as stack:
-
-            def step(rows: DataFrame) -> DataFrame:
-                return stack.enter_context(materialized(rows, "n-grams"))
-
-            seen = step(_longest_grams(docs, order).groupBy(*_words(order)).agg(F.count("*").alias("n")))
-            counts = {order: seen.dropna()}
-            for length in range(order - 1, 0, -1):
-                # Below the top order, an n-gram counts once for each distinct word that precedes it.
-                before, *words = _words(length + 1)
-                opening = seen.where(F.isnull(before)).select(*words, "n").dropna()
-                continued = counts[length + 1].groupBy(*words).agg(F.count("*").alias("n"))
-                counts[length] = step(opening.unionByName(continued))
-
-            grams = unknown = 1 / (counts[1].count() + 1)
-            parts = []
-            for length in range(1, order + 1):
-                words, discounted = _words(length), _discounted(counts[length])
-                contexts = step(_contexts(discounted, length))
-                grams = _interpolate(discounted, contexts, length, grams)
-                if length > 1:
-                    parts.append(contexts.select(_key(words[:-1]), F.log10("backoff").alias("weight")))
-                elif backoff := contexts.first().backoff:
-                    unknown *= backoff
-                if length < order:
-                    grams = step(grams)
-                    parts.append(_by_key(grams, length))
-            sums = [F.sum("weight").alias("weight"), F.coalesce(F.sum("frequency"), F.lit(1.0)).alias("frequency")]
-            tables = [union_all(parts).groupBy("key").agg(*sums)] if parts else []
-            # The longest n-grams are no contexts, so they have nothing to add up. Both of their joins are on
-            # the last word but one, so a filter on that reaches all sides.
-            waves = _WAVES if order > 1 else 1
-            wave = F.pmod(words[-2:][0], F.lit(waves))
-            tables += [_by_key(grams.where(wave == number), order) for number in range(waves)]
-            return cls(union_all(store(table, "n-gram-weights") for table in tables), order, math.log10(unknown))
+            reading = stack.enter_context(ExitStack())
+            source = reading.enter_context(materialized(docs.select(whole_text().alias("text")), "training-texts"))
+            n_tokens = source.agg(F.sum(F.octet_length("text") / _BYTES_PER_WORD + 1)).first()[0]
+            waves, shards = blocks.waves_and_shards(int(n_tokens or 0))
+            lifetimes = {wave: stack.enter_context(ExitStack()) for wave in waves}
+
+            grams_of, counts, cuts = partial(_longest_grams, order=order), {}, {}
+            for length in range(order, 1, -1):
+                for wave in waves:
+                    counted = materialized(_count(source, grams_of, length, wave, shards), "n-grams", _BLOCK_FILES)
+                    counts[length, wave] = lifetimes[wave].enter_context(counted)
+                reading.close()
+                source = union_all(counts[length, wave] for wave in waves)
+                by_count = source.select(F.posexplode("by_count")).groupBy("pos").sum("col")
+                cuts[length] = discounts(dict(by_count.collect()))
+                grams_of = partial(_shorter_grams, length=length, cuts=cuts[length])
+
+            words, unknown = _weigh_words(stack.enter_context(materialized(_count_words(source, grams_of), "words")))
+            tables = []
+            for wave in waves if order > 1 else []:
+                shorter, parts = blocks.packed(words, _PROBABILITY, shards), []
+                for length in range(2, order + 1):
+                    weights, shorter = _weigh(counts[length, wave], shorter, length, cuts[length], shards)
+                    parts.append(weights)
+                tables.append(store(union_all(parts), "n-gram-weights", _WEIGHT_FILES))
+                lifetimes[wave].close()
+            tables.append(store(words.select("key", "weight", "frequency"), "n-gram-weights", _WEIGHT_FILES))
+            return cls(union_all(tables), order, math.log10(unknown))
 
     def score(self, docs: DataFrame, hot_keys: int = HOT_KEYS) -> DataFrame:
         """The perplexity of each whole text per token. Tokens are its words and its end, so there is always one.
 
         Returns one row per document and ``lang``, repeats once: ``IDENTITY``, ``lang``, ``n_tokens``, ``perplexity``.
         """
-        order, bloom = self.order, docs.sparkSession.sparkContext.broadcast(_bloom_filter(self.weights))
-        texts = docs.select("doc_id", "lang", "text")
-        sums = sum_weights(texts, lambda batch: _keys(batch, order, bloom.value), self.weights, hot_keys)
-        n_tokens = (F.col("n_keys") / order - 1).cast("long")
+        use_small_batches(docs.sparkSession)
+        with prompt_shuffle_cleanup(docs.sparkSession):
+            texts = docs.select("doc_id", "lang", "text")
+            sums = sum_hashed_weights(texts, partial(_keys, order=self.order), self.weights, hot_keys)
+        n_tokens = (F.col("n_keys") / self.order - 1).cast("long")
         perplexity = F.pow(F.lit(10), -F.col("weight") / n_tokens - self.unknown)
         return sums.select(*IDENTITY, "lang", n_tokens.alias("n_tokens"), perplexity.alias("perplexity"))

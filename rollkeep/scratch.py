@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import cache
 
@@ -31,15 +31,18 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return WorkFolder(_shared_root(spark), purpose).location.path
 
 
-def _save_and_read(rows: DataFrame, path: str) -> DataFrame:
+def _save_and_read(rows: DataFrame, path: str, options: Mapping[str, str] | None) -> DataFrame:
     """Write rows to a folder that doesn't exist yet, and return them as read from there."""
-    rows.write.parquet(path)
+    rows.write.options(**(options or {})).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute rows once into shared storage, where they outlive any executor and this call."""
-    return _save_and_read(rows, scratch_path(rows.sparkSession, purpose))
+def materialize(rows: DataFrame, purpose: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Compute rows once into shared storage, where they outlive any executor and this call.
+
+    ``options`` go to the Parquet writer.
+    """
+    return _save_and_read(rows, scratch_path(rows.sparkSession, purpose), options)
 
 
 def broadcast_if_small(stored: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
@@ -58,7 +61,7 @@ def work_folder(spark: SparkSession, purpose: str) -> Iterator[Location]:
 
 
 @contextmanager
-def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+def materialized(rows: DataFrame, purpose: str, options: Mapping[str, str] | None = None) -> Iterator[DataFrame]:
     """Like ``materialize``, for rows that only a ``with`` block needs."""
     with work_folder(rows.sparkSession, purpose) as folder:
-        yield _save_and_read(rows, folder.path)
+        yield _save_and_read(rows, folder.path, options)
