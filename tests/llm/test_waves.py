@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from rollkeep import scratch
 from rollkeep.llm import blocks, kneser_ney
 from rollkeep.llm.kneser_ney import KneserNeyModel
@@ -82,3 +83,18 @@ def test_words_hash_alike_only_if_they_are_equal():
     first, empty, second = (list(text) for text in np.split(tokens, offsets[1:-1]))
     assert len(set(first)) == len(spellings) + 2
     assert first == second and empty == [first[0], first[-1]]
+
+
+def test_the_quality_stage_never_shuffles_a_whole_model_at_once(spark, tmp_path, monkeypatch, shuffled_by_step):
+    # Made up: good texts of random words, and a text of words that none of them has.
+    chance = random.Random(1)
+    good = [(number, " ".join(f"w{chance.randrange(500)}" for _ in range(1000))) for number in range(40)]
+    docs = documents(spark, [*good, (-1, " ".join(f"quux{number}" for number in range(1000)))]).coalesce(2)
+    labels = spark.range(len(good)).selectExpr("id AS doc_id", "1 AS quality", "0 AS toxic")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    monkeypatch.setattr(blocks, "SHARD_RECORDS", 4000)
+    monkeypatch.setattr(blocks, "_WAVE_SHARDS", 1)
+    kept = corpus_pipeline.keep_fluent(spark, docs, str(tmp_path))
+    assert_same_rows(kept.select("doc_id", "text"), good)
+    # A fold has half the words, and its model two keys a word. A key and its weight take 16 bytes.
+    assert 0 < max(shuffled_by_step) < 12 * sum(len(words(text)) for _, text in good)
