@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,17 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
 
 
+def spans(sizes: np.ndarray, size: int) -> Iterator[slice]:
+    """Cut items of these sizes into consecutive spans. Without its last item, a span is smaller than ``size``."""
+    firsts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // size, prepend=-1))
+    return (slice(*ends) for ends in pairwise([*firsts.tolist(), len(sizes)]))
+
+
+def sliced(batch: pa.RecordBatch, column: str, size: int) -> Iterator[pa.RecordBatch]:
+    """A batch in slices of whole rows, each with about ``size`` bytes of this column."""
+    return (batch[span] for span in spans(pc.binary_length(batch[column]).fill_null(0).to_numpy(), size))
+
+
 def as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     """Cut values into consecutive lists of these lengths."""
     return pa.ListArray.from_arrays(offsets_of(lengths), values)

@@ -1,8 +1,11 @@
 """Shuffle many small records with hashed keys as a few binary rows.
 
-Spark's time in a shuffle goes by rows, and a corpus has several n-grams for each word. So a task packs all that a
-batch has for one shard into one *block*, the bytes of a NumPy record array. Large work is also cut into *waves*,
-ranges of keys that are done in one job each, so that only one wave's shuffle files are on disk at a time.
+Spark's time in a shuffle goes by rows, and a corpus has several n-grams for each word. So a task packs what it has
+for one shard into *blocks*, the bytes of NumPy record arrays. Large work is also cut into *waves*, ranges of keys
+that are done in one job each, so that only one wave's shuffle files are on disk at a time.
+
+Blocks and their batches stay small. An executor copies each several times, into buffers outside its heap that grow
+to fit the largest and are then kept.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollkeep.llm.batches import bytes_of, offsets_of
+from rollkeep.llm.batches import bytes_of, offsets_of, sliced
 from rollkeep.session import union_all
 
 Batches = Iterator[pa.RecordBatch]
@@ -25,6 +28,9 @@ Wave = tuple[int, int]
 
 BLOCKS = "shard int, block binary"
 SHARD_RECORDS = 500_000
+BLOCK_BYTES = 2**18
+# How many blocks' worth of bytes a task hands to Spark at once, and how many it gathers before it deals them.
+_BATCH_BLOCKS, _GATHERED_BLOCKS = 4, 32
 # Each wave reads the input again, so there are only a few, and only as many as can fill several shards.
 _WAVES, _WAVE_SHARDS = 4, 4
 
@@ -62,13 +68,19 @@ def as_records(kind: np.dtype, *fields: np.ndarray | float) -> np.ndarray:
 
 def pack(records: np.ndarray, keys: np.ndarray, shards: int) -> pa.RecordBatch:
     """``BLOCKS`` for the shards that these keys, one per record, fall in. Records keep their order in a block."""
-    shard = slot_of(keys, shards)
-    sizes = np.bincount(shard)
-    filled = np.flatnonzero(sizes)
-    dealt = records.take(np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable"))
-    buffers = [None, pa.py_buffer(offsets_of(sizes[filled] * records.itemsize)), pa.py_buffer(dealt.view(np.uint8))]
-    blocks = pa.Array.from_buffers(pa.binary(), len(filled), buffers)
-    return pa.record_batch({"shard": filled.astype(np.int32), "block": blocks})
+    shard = slot_of(keys, shards).astype(np.min_scalar_type(shards))
+    in_order = np.argsort(shard, kind="stable")
+    dealt, shard = records.take(in_order), shard.take(in_order)
+    starts = np.union1d(run_starts(shard), np.arange(0, len(shard), BLOCK_BYTES // records.itemsize))
+    offsets = offsets_of(np.diff(starts, append=len(shard)) * records.itemsize)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(dealt.view(np.uint8))]
+    blocks = pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+    return pa.record_batch({"shard": shard[starts].astype(np.int32), "block": blocks})
+
+
+def send(records: np.ndarray, keys: np.ndarray, shards: int) -> Batches:
+    """The blocks of ``pack``, a few at a time."""
+    return sliced(pack(records, keys, shards), "block", _BATCH_BLOCKS * BLOCK_BYTES)
 
 
 def unpack(columns: Iterable[pa.Array], kind: np.dtype) -> np.ndarray:
@@ -81,24 +93,31 @@ def packed(rows: DataFrame, kind: np.dtype, shards: int) -> DataFrame:
     """``BLOCKS`` by ``key`` of the columns that ``kind`` names. The rows should be stored."""
 
     def deal(batches: Batches) -> Batches:
-        for arrived in _gathered(batches):
-            records = as_records(kind, *(column.to_numpy() for column in arrived.columns))
-            yield pack(records, records["key"], shards)
+        arrived = (as_records(kind, *(column.to_numpy() for column in batch.columns)) for batch in batches)
+        for records in gathered(arrived):
+            yield from send(records, records["key"], shards)
 
     return rows.select(*kind.names).coalesce(shards).mapInArrow(deal, BLOCKS)
 
 
-def _gathered(batches: Batches) -> Iterator[pa.Table]:
-    """Tables of about a shard's size. One batch of narrow rows would give tiny blocks."""
-    waiting, n_rows = [], 0
-    for batch in batches:
-        waiting.append(batch)
-        n_rows += len(batch)
-        if n_rows >= SHARD_RECORDS:
-            yield pa.Table.from_batches(waiting)
-            waiting, n_rows = [], 0
-    if waiting:
-        yield pa.Table.from_batches(waiting)
+def joined(parts: list[np.ndarray]) -> np.ndarray:
+    """Records of one kind laid end to end, copied as bytes and not field by field. This empties the list."""
+    records = np.concatenate([part.view(np.uint8) for part in parts]).view(parts[0].dtype)
+    parts.clear()
+    return records
+
+
+def gathered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """The same records in arrays of a few megabytes. Dealing fewer at a time would give tiny blocks."""
+    waiting, n_bytes = [], 0
+    for part in parts:
+        waiting.append(part)
+        n_bytes += part.nbytes
+        if n_bytes >= _GATHERED_BLOCKS * BLOCK_BYTES:
+            yield joined(waiting)
+            n_bytes = 0
+    if n_bytes:
+        yield joined(waiting)
 
 
 def by_shard(blocks: DataFrame, shards: int) -> DataFrame:

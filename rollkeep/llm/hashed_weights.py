@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from contextlib import ExitStack
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollkeep.llm import blocks
+from rollkeep.llm.batches import sliced
 from rollkeep.llm.blocks import Batches, Wave, as_records, pack, unpack
 from rollkeep.llm.text import IDENTITY, identity, whole_text
 from rollkeep.scratch import materialize, materialized
@@ -32,6 +34,8 @@ _SUMS = pa.schema({"owner": pa.int64(), "n_keys": pa.int64(), "weight": pa.float
 # A key's slot is a 64-bit word of the filter, and three fields at these offsets pick its bits. The filter only
 # spares lookups, so it may fill up. It has at most 8 MB for each wave.
 _FILTER_WORDS, _FILTER_FIELDS = 2**20, (32, 38, 44)
+# The summary is cut into this many rows at most, so that none is large.
+_SUMMARY_ROWS = 32
 # A guess that only sets the number of shards. Each reads its requests as a stream, however many they are.
 _BYTES_PER_REQUEST = 32
 
@@ -50,7 +54,7 @@ def _indexed(entries: np.ndarray) -> tuple[pd.Index, np.ndarray]:
 
 
 def _summary(table: DataFrame, shards: int, filter_words: int, hot_keys: int) -> DataFrame:
-    """One row that lists every shard's part of the filter and of the frequent weights."""
+    """A few rows that together list every shard's part of the filter and of the frequent weights."""
     n_words, n_hot = max(1, filter_words // shards), hot_keys // shards
 
     def summarize(batches: Batches) -> Batches:
@@ -65,32 +69,43 @@ def _summary(table: DataFrame, shards: int, filter_words: int, hot_keys: int) ->
 
     dealt = blocks.by_shard(blocks.packed(table, _RANKED, shards), shards)
     parts = dealt.mapInArrow(summarize, "shard long, words binary, hot binary")
-    return parts.agg(F.collect_list(F.struct("shard", "words", "hot")).alias("summary"))
+    listed = F.collect_list(F.struct("shard", "words", "hot")).alias("summary")
+    return parts.groupBy(F.col("shard") % _SUMMARY_ROWS).agg(listed).select("summary")
 
 
 def _with_summary(texts: DataFrame, summary: DataFrame) -> DataFrame:
-    """Join the summary to each task's first row. A broadcast variable would leave a file on every executor."""
-    numbered = texts.withColumn("row", F.monotonically_increasing_id() % 2**33)
-    return numbered.join(F.broadcast(summary), F.col("row") == 0, "left").drop("row")
+    """Give each task the stored summary's rows along with its ``first`` text. They have no text of their own.
+
+    Each task reads them itself. Broadcasts would pile up in memory, one for each wave.
+    """
+    numbered = texts.withColumn("first", F.monotonically_increasing_id() % 2**33 == 0)
+    and_blank = union_all([summary, texts.sparkSession.range(1, numPartitions=1).select()]).coalesce(1)
+    joined = numbered.join(and_blank.hint("shuffle_replicate_nl"), F.col("first") | F.isnull("summary"))
+    return joined.withColumn("text", F.when(F.isnull("summary"), F.col("text")))
 
 
-def _read_summary(summary: pa.ListArray, shards: int) -> tuple[np.ndarray, pd.Index, np.ndarray]:
-    """The filter and the frequent weights. Without a summary, the filter lets every key through to its shard."""
-    parts = summary.flatten()
-    bloom = np.full(1, -1, np.int64)
-    if len(parts):
-        words = unpack([parts.field("words")], bloom.dtype).reshape(len(parts), -1)
-        bloom = np.zeros((shards, words.shape[1]), np.int64)
-        bloom[parts.field("shard").to_numpy()] = words
-    return bloom.ravel(), *_indexed(unpack([parts.field("hot")], _WEIGHT))
+def _read_summary(batches: Batches, shards: int) -> tuple[np.ndarray, np.ndarray, Batches]:
+    """The filter, the frequent weights and the texts. Without a summary, the filter lets every key through."""
+    bloom, hot, read = np.full(1, -1, np.int64), [], []
+    for batch in batches:
+        parts = batch["summary"].flatten()
+        if len(parts):
+            words = unpack([parts.field("words")], bloom.dtype).reshape(len(parts), -1)
+            if not hot:
+                bloom = np.zeros((shards, words.shape[1]), np.int64)
+            bloom[parts.field("shard").to_numpy()] = words
+            hot.append(parts.field("hot"))
+        read.append(batch.select(["owner", "text"]).filter(batch["summary"].is_null()))
+        if batch["first"].false_count:
+            break
+    return bloom.ravel(), unpack(hot, _WEIGHT), chain(read, batches)
 
 
 def _ask(batches: Batches, hashes_of: HashesOf, wave: Wave, shards: int) -> Batches:
     """One row per text with its sum over the wave's frequent keys, and blocks of requests for its other keys."""
-    bloom = None
-    for batch in batches:
-        if bloom is None:
-            bloom, hot, weights = _read_summary(batch["summary"][:1], shards)
+    bloom, frequent, batches = _read_summary(batches, shards)
+    hot, weights = _indexed(frequent)
+    for batch in (rows for whole in batches for rows in sliced(whole, "text", blocks.BLOCK_BYTES)):
         owners, (keys, n_keys) = batch["owner"].to_numpy(), hashes_of(batch["text"])
         at = blocks.in_wave(keys, wave)
         keys = keys[at]

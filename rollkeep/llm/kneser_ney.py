@@ -25,8 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollkeep.llm import blocks
-from rollkeep.llm.batches import bytes_of, offsets_of, use_small_batches
-from rollkeep.llm.blocks import BLOCKS, Batches, Wave, as_records, pack, run_starts, unpack
+from rollkeep.llm.batches import bytes_of, offsets_of, sliced, spans, use_small_batches
+from rollkeep.llm.blocks import BLOCKS, Batches, Wave, as_records, gathered, run_starts, send, unpack
 from rollkeep.llm.count_tables import HOT_KEYS
 from rollkeep.llm.hashed_weights import sum_hashed_weights
 from rollkeep.llm.text import IDENTITY, whole_text
@@ -50,7 +50,8 @@ _PROBABILITY = np.dtype([("key", "i8"), ("probability", "f8")])
 _DISCOUNTED = np.dtype(
     [("key", "i8"), ("suffix", "i8"), ("share", "f8"), ("backoff", "f8"), ("weight", "f8"), ("n", "i8")]
 )
-_BLOCK_FILES = {"compression": "zstd", "parquet.enable.dictionary": "false"}
+# By default, Parquet would put a hundred blocks on a page before it looks at the page's size.
+_BLOCK_FILES = {"compression": "zstd", "parquet.enable.dictionary": "false", "parquet.page.size.row.check.min": "1"}
 # The second version of Parquet keeps only the differences between sorted keys.
 _WEIGHT_FILES = {"compression": "zstd", "parquet.writer.version": "v2"}
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -163,7 +164,7 @@ def _shorter_grams(batch: pa.RecordBatch, wave: Wave | None, length: int, cuts:
     # Below the top order, an n-gram counts once for each distinct word that precedes it.
     suffixes = as_records(kind, ending["words"][:, 1:], np.where(_is_whole(ending), 1, ending["n"]), 0.0)
     contexts = as_records(kind, whole.take(starts)["words"][:, :-1], 0, np.log10(backoffs))
-    return np.concatenate([suffixes, contexts])
+    return blocks.joined([suffixes, contexts])
 
 
 def _tally(grams: np.ndarray) -> np.ndarray:
@@ -177,23 +178,32 @@ def _tally(grams: np.ndarray) -> np.ndarray:
     return distinct
 
 
+def _tallies(batches: Batches, grams_of: GramsOf, wave: Wave | None) -> Iterator[np.ndarray]:
+    """Partial counts of the n-grams in the texts or blocks of the first column, taken a small slice at a time."""
+    slices = (rows for batch in batches for rows in sliced(batch, batch.schema.names[0], blocks.BLOCK_BYTES))
+    return map(_tally, gathered(grams_of(rows, wave) for rows in slices))
+
+
 def _count(source: DataFrame, grams_of: GramsOf, length: int, wave: Wave, shards: int) -> DataFrame:
     """A wave's distinct n-grams. Each ``block`` has whole contexts, and says how many n-grams it has ``by_count``."""
 
     def deal(batches: Batches) -> Batches:
-        for batch in batches:
-            grams = _tally(grams_of(batch, wave))
-            yield pack(grams, _key(grams["words"]), shards)
+        for grams in _tallies(batches, grams_of, wave):
+            yield from send(grams, _key(grams["words"]), shards)
 
     def add_up(batches: Batches) -> Batches:
         grams = _tally(unpack((batch["block"] for batch in batches), _counted(length)))
-        yield pack(grams, _key(grams["words"][:, :-1]), shards)
+        yield from send(grams, _key(grams["words"][:, :-1]), shards)
 
     def arrange(batches: Batches) -> Batches:
         grams = unpack((batch["block"] for batch in batches), _counted(length))
-        grams = grams.take(np.argsort(_key(grams["words"][:, :-1])))
-        by_count = np.bincount(np.minimum(grams["n"][_is_whole(grams)], 5))
-        yield pa.record_batch({"block": [grams.tobytes()], "by_count": [by_count]})
+        contexts = _key(grams["words"][:, :-1])
+        in_order = np.argsort(contexts)
+        bounds = np.append(run_starts(contexts[in_order]), len(grams))
+        for span in spans(np.diff(bounds), blocks.BLOCK_BYTES // grams.itemsize):
+            block = grams.take(in_order[bounds[span.start] : bounds[span.stop]])
+            by_count = np.bincount(np.minimum(block["n"][_is_whole(block)], 5))
+            yield pa.record_batch({"block": [block.tobytes()], "by_count": [by_count]})
 
     counted = blocks.by_shard(source.mapInArrow(deal, BLOCKS), shards).mapInArrow(add_up, BLOCKS)
     return blocks.by_shard(counted, shards).mapInArrow(arrange, "block binary, by_count array<long>")
@@ -203,8 +213,7 @@ def _count_words(source: DataFrame, grams_of: GramsOf) -> DataFrame:
     """Single words all have the same context, so they are kept as rows, of ``key``, ``n`` and ``weight``."""
 
     def count(batches: Batches) -> Batches:
-        for batch in batches:
-            grams = _tally(grams_of(batch, None))
+        for grams in _tallies(batches, grams_of, None):
             yield pa.record_batch({"key": _key(grams["words"]), "n": grams["n"], "weight": grams["weight"]})
 
     counted = source.mapInArrow(count, "key long, n long, weight double")
@@ -230,16 +239,18 @@ def _weigh(
 ) -> tuple[DataFrame, DataFrame]:
     """The weights of counted n-grams, and blocks of their probabilities, from such blocks of the ``shorter`` ones."""
 
+    def discounted(batch: pa.RecordBatch) -> np.ndarray:
+        grams = unpack([batch["block"]], _counted(length))
+        grams = grams.compress(_is_whole(grams))
+        starts, totals, backoffs = _contexts(grams, cuts)
+        words, n, sizes = grams["words"], grams["n"], np.diff(starts, append=len(grams))
+        shares = (n - np.take(cuts, n - 1, mode="clip")) / np.repeat(totals, sizes)
+        fields = _key(words), _key(words[:, 1:]), shares, np.repeat(backoffs, sizes), grams["weight"], n
+        return as_records(_DISCOUNTED, *fields)
+
     def discount(batches: Batches) -> Batches:
-        for batch in batches:
-            grams = unpack([batch["block"]], _counted(length))
-            grams = grams.compress(_is_whole(grams))
-            starts, totals, backoffs = _contexts(grams, cuts)
-            words, n, sizes = grams["words"], grams["n"], np.diff(starts, append=len(grams))
-            shares = (n - np.take(cuts, n - 1, mode="clip")) / np.repeat(totals, sizes)
-            suffixes = _key(words[:, 1:])
-            fields = _key(words), suffixes, shares, np.repeat(backoffs, sizes), grams["weight"], n
-            yield pack(as_records(_DISCOUNTED, *fields), suffixes, shards)
+        for grams in gathered(map(discounted, batches)):
+            yield from send(grams, grams["suffix"], shards)
 
     def back_off(batches: Batches) -> tuple[np.ndarray, np.ndarray]:
         lower, batches = blocks.read_table(batches, _PROBABILITY)
@@ -255,7 +266,7 @@ def _weigh(
 
     def probabilities(batches: Batches) -> Batches:
         grams, backed_off = back_off(batches)
-        yield pack(as_records(_PROBABILITY, grams["key"], grams["share"] + backed_off), grams["key"], shards)
+        yield from send(as_records(_PROBABILITY, grams["key"], grams["share"] + backed_off), grams["key"], shards)
 
     met = blocks.with_table(counts.mapInArrow(discount, BLOCKS), shorter, shards)
     return met.mapInArrow(weights, "key long, weight double, frequency double"), met.mapInArrow(probabilities, BLOCKS)
