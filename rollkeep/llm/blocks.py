@@ -48,6 +48,11 @@ def in_wave(keys: np.ndarray, wave: Wave) -> np.ndarray:
     return np.flatnonzero((keys >= wave[0]) & (keys <= wave[1]))
 
 
+def reaching(rows: DataFrame, wave: Wave) -> DataFrame:
+    """The rows whose keys, from ``low`` to ``high``, reach into the wave."""
+    return rows.where((F.col("high") >= wave[0]) & (F.col("low") <= wave[1]))
+
+
 def slot_of(keys: np.ndarray, slots: int) -> np.ndarray:
     """Spread keys by their low half, which waves ignore. With n times the slots, each becomes n consecutive ones."""
     return (keys & 0xFFFFFFFF) * slots >> 32

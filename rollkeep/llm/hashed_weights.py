@@ -2,11 +2,14 @@
 
 The table is sharded, and each text sends its keys to the shards, a wave at a time. A summary of bounded size
 spares most of these lookups: it has the wave's most frequent weights, and a Bloom filter of all its keys.
+
+The table, the requests and the answers all stay in ``blocks``. A request has at most one answer, and answers become
+rows only once they are added up, so a wave gives a text at most two rows however many shards it has asked.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack
 from functools import partial
 from itertools import chain
@@ -16,10 +19,11 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from rollkeep.llm import blocks
-from rollkeep.llm.batches import sliced
-from rollkeep.llm.blocks import Batches, Wave, as_records, pack, unpack
+from rollkeep.llm.batches import offsets_of, sliced
+from rollkeep.llm.blocks import BLOCKS, Batches, Wave, as_records, gathered, run_starts, send, unpack
 from rollkeep.llm.text import IDENTITY, identity, whole_text
 from rollkeep.scratch import materialize, materialized
 from rollkeep.session import union_all
@@ -27,10 +31,15 @@ from rollkeep.session import union_all
 # Gives the keys of some texts laid end to end, and how many each text has.
 HashesOf = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
+# A row holds ``size`` weights, whose keys rise from ``low`` to ``high`` by ``steps``.
+WEIGHT_BLOCKS = "low long, high long, size long, steps binary, weights binary, frequencies binary"
+
 _WEIGHT = np.dtype([("key", "i8"), ("weight", "f8")])
 _RANKED = np.dtype([*_WEIGHT.descr, ("frequency", "f4")])
 _REQUEST = np.dtype([("key", "i8"), ("owner", "i8")])
+_ANSWER = np.dtype([("owner", "i8"), ("weight", "f8")])
 _SUMS = pa.schema({"owner": pa.int64(), "n_keys": pa.int64(), "weight": pa.float64()})
+_SUMS_OR_BLOCKS = pa.schema([*_SUMS, ("shard", pa.int32()), ("block", pa.binary())])
 # A key's slot is a 64-bit word of the filter, and three fields at these offsets pick its bits. The filter only
 # spares lookups, so it may fill up. It has at most 8 MB for each wave.
 _FILTER_WORDS, _FILTER_FIELDS = 2**20, (32, 38, 44)
@@ -40,6 +49,35 @@ _SUMMARY_ROWS = 32
 _BYTES_PER_REQUEST = 32
 
 
+def weight_blocks(keys: np.ndarray, weights: np.ndarray, frequencies: np.ndarray) -> Batches:
+    """These weights as ``WEIGHT_BLOCKS``. Steps are laid out byte by byte, so that their leading zeros compress."""
+    in_order, size = np.argsort(keys), blocks.BLOCK_BYTES // _RANKED.itemsize
+    for start in range(0, len(keys), size):
+        at = in_order[start : start + size]
+        steps = np.diff(keys[at], prepend=0).view(np.uint8).reshape(-1, 8).T
+        columns = {"steps": steps, "weights": weights[at], "frequencies": frequencies[at].astype(np.float32)}
+        bounds = {"low": keys[at[:1]], "high": keys[at[-1:]], "size": [len(at)]}
+        yield pa.record_batch(bounds | {name: [values.tobytes()] for name, values in columns.items()})
+
+
+def _dealt(table: DataFrame, kind: np.dtype, wave: Wave, shards: int) -> DataFrame:
+    """``BLOCKS`` by key of a wave's weights, as ``_WEIGHT`` or ``_RANKED`` records."""
+
+    def read(batches: Batches) -> Iterator[np.ndarray]:
+        for steps, *others in (row for batch in batches for row in zip(*batch.columns)):
+            planes = np.frombuffer(steps.as_buffer(), np.uint8).reshape(8, -1)
+            keys = np.stack(planes, axis=1).view(np.int64).cumsum()
+            fields = (np.frombuffer(field.as_buffer(), kind[name]) for field, name in zip(others, kind.names[1:]))
+            yield as_records(kind, keys, *fields).take(blocks.in_wave(keys, wave))
+
+    def deal(batches: Batches) -> Batches:
+        for entries in gathered(read(batches)):
+            yield from send(entries, entries["key"], shards)
+
+    part = blocks.reaching(table, wave).select(["steps", "weights", "frequencies"][: len(kind)])
+    return part.coalesce(shards).mapInArrow(deal, BLOCKS)
+
+
 def _filter_bits(keys: np.ndarray) -> np.ndarray:
     first, second, third = (1 << (keys >> offset & 63) for offset in _FILTER_FIELDS)
     return first | second | third
@@ -53,7 +91,7 @@ def _indexed(entries: np.ndarray) -> tuple[pd.Index, np.ndarray]:
     return weights.index, np.append(weights.to_numpy(), 0.0)
 
 
-def _summary(table: DataFrame, shards: int, filter_words: int, hot_keys: int) -> DataFrame:
+def _summary(table: DataFrame, wave: Wave, shards: int, filter_words: int, hot_keys: int) -> DataFrame:
     """A few rows that together list every shard's part of the filter and of the frequent weights."""
     n_words, n_hot = max(1, filter_words // shards), hot_keys // shards
 
@@ -67,7 +105,7 @@ def _summary(table: DataFrame, shards: int, filter_words: int, hot_keys: int) ->
             hot = as_records(_WEIGHT, top["key"], top["weight"])
             yield pa.record_batch({"shard": shard[:1], "words": [words.tobytes()], "hot": [hot.tobytes()]})
 
-    dealt = blocks.by_shard(blocks.packed(table, _RANKED, shards), shards)
+    dealt = blocks.by_shard(_dealt(table, _RANKED, wave, shards), shards)
     parts = dealt.mapInArrow(summarize, "shard long, words binary, hot binary")
     listed = F.collect_list(F.struct("shard", "words", "hot")).alias("summary")
     return parts.groupBy(F.col("shard") % _SUMMARY_ROWS).agg(listed).select("summary")
@@ -101,41 +139,86 @@ def _read_summary(batches: Batches, shards: int) -> tuple[np.ndarray, np.ndarray
     return bloom.ravel(), unpack(hot, _WEIGHT), chain(read, batches)
 
 
+def _padded(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Sums or blocks with nulls in the other's columns, so that both can share a shuffle."""
+    given = dict(zip(batch.schema.names, batch.columns))
+    columns = [given.get(field.name, pa.nulls(len(batch), field.type)) for field in _SUMS_OR_BLOCKS]
+    return pa.record_batch(columns, schema=_SUMS_OR_BLOCKS)
+
+
 def _ask(batches: Batches, hashes_of: HashesOf, wave: Wave, shards: int) -> Batches:
     """One row per text with its sum over the wave's frequent keys, and blocks of requests for its other keys."""
     bloom, frequent, batches = _read_summary(batches, shards)
     hot, weights = _indexed(frequent)
-    for batch in (rows for whole in batches for rows in sliced(whole, "text", blocks.BLOCK_BYTES)):
-        owners, (keys, n_keys) = batch["owner"].to_numpy(), hashes_of(batch["text"])
+
+    def look_up(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        keys, n_keys = hashes_of(rows["text"])
         at = blocks.in_wave(keys, wave)
-        keys = keys[at]
+        keys = keys.take(at)
         bits = _filter_bits(keys)
-        possible = np.flatnonzero(bloom[blocks.slot_of(keys, len(bloom))] & bits == bits)
-        keys, n_possible = keys[possible], np.diff(np.searchsorted(at[possible], np.cumsum(n_keys)), prepend=0)
-        text, found = np.repeat(np.arange(len(batch)), n_possible), hot.get_indexer(keys)
-        sums = pa.table([owners, n_keys, np.bincount(text, weights[found], len(batch))], schema=_SUMS)
-        sums = sums.append_column("shard", pa.array(blocks.slot_of(owners, shards), pa.int32()))
+        possible = np.flatnonzero(bloom.take(blocks.slot_of(keys, len(bloom))) & bits == bits)
+        keys, n_possible = keys.take(possible), np.diff(possible.searchsorted(at.searchsorted(offsets_of(n_keys))))
+        text, found = np.repeat(np.arange(len(rows)), n_possible), hot.get_indexer(keys)
         rest = np.flatnonzero(found < 0)
-        requests = pack(as_records(_REQUEST, keys[rest], owners[text[rest]]), keys[rest], shards)
-        yield from pa.concat_tables([sums, pa.table(requests)], promote_options="default").to_batches()
+        requests = as_records(_REQUEST, keys[rest], rows["owner"].to_numpy()[text[rest]])
+        return n_keys, np.bincount(text, weights.take(found), len(rows)), requests
 
+    def flush() -> Batches:
+        for requests in gathered(waiting):
+            yield from map(_padded, send(requests, requests["key"], shards))
+        waiting.clear()
 
-def _answer(batches: Batches) -> Batches:
-    """Sum a shard's weights for each text that asks for some, and pass on the sums over frequent keys."""
+    waiting = []
+    for batch in filter(len, batches):
+        n_keys, sums, requests = zip(*map(look_up, sliced(batch, "text", blocks.BLOCK_BYTES)))
+        columns = {"owner": batch["owner"], "n_keys": np.concatenate(n_keys), "weight": np.concatenate(sums)}
+        yield _padded(pa.record_batch(columns | {"shard": blocks.slot_of(batch["owner"].to_numpy(), shards)}))
+        waiting.extend(filter(len, requests))
+        if sum(map(len, waiting)) >= blocks.SHARD_RECORDS:
+            yield from flush()
+    yield from flush()
+
+
+def _by_run(owners: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """One answer for each run of equal owners."""
+    starts = run_starts(owners)
+    return as_records(_ANSWER, owners[starts], np.add.reduceat(weights, starts))
+
+
+def _answer(batches: Batches, shards: int) -> Batches:
+    """Send the sum of a shard's weights to the shard of each text that asks for some. Finished sums pass through."""
     entries, batches = blocks.read_table(batches, _WEIGHT)
     index, weights = _indexed(entries)
     for batch in batches:
-        yield batch.select(_SUMS.names).drop_null().cast(_SUMS)
+        yield _padded(batch.filter(batch["owner"].is_valid()))
         requests = unpack([batch["block"]], _REQUEST)
-        starts = blocks.run_starts(requests["owner"])
-        sums = np.add.reduceat(weights[index.get_indexer(requests["key"])], starts)
-        yield pa.record_batch([requests["owner"][starts], pa.nulls(len(starts), pa.int64()), sums], schema=_SUMS)
+        answers = _by_run(requests["owner"], weights[index.get_indexer(requests["key"])])
+        yield from map(_padded, send(answers, answers["owner"], shards))
+
+
+def _add_up(batches: Batches) -> Batches:
+    """One row for all the answers to a text, besides that with its sum over frequent keys."""
+
+    def add(totals: np.ndarray) -> np.ndarray:
+        answers = blocks.joined([totals, *waiting])
+        waiting.clear()
+        answers = answers.take(np.argsort(answers["owner"]))
+        return _by_run(answers["owner"], answers["weight"])
+
+    totals, waiting = np.empty(0, _ANSWER), []
+    for batch in batches:
+        yield batch.select(_SUMS.names).drop_null().cast(_SUMS)
+        waiting.append(unpack([batch["block"]], _ANSWER))
+        if sum(map(len, waiting)) > len(totals):
+            totals = add(totals)
+    totals = add(totals)
+    yield pa.record_batch([totals["owner"], pa.nulls(len(totals), pa.int64()), totals["weight"]], schema=_SUMS)
 
 
 def sum_hashed_weights(docs: DataFrame, hashes_of: HashesOf, table: DataFrame, hot_keys: int) -> DataFrame:
-    """Sum a table's ``weight`` over the keys of each document; a ``key`` that it lacks adds nothing.
+    """Sum a table of ``WEIGHT_BLOCKS`` over the keys of each document; a key that it lacks adds nothing.
 
-    Both inputs are read for each wave, so they should be stored. The ``hot_keys`` with the highest ``frequency`` in
+    Both inputs are read for each wave, so they should be stored. The ``hot_keys`` with the highest frequency in
     a wave are broadcast, which never changes a sum. Requests name their document by a 64-bit hash, its ``owner``.
 
     Returns one row per document: its ``IDENTITY``, its other columns but ``text``, ``n_keys`` and ``weight``.
@@ -147,20 +230,19 @@ def sum_hashed_weights(docs: DataFrame, hashes_of: HashesOf, table: DataFrame, h
     with ExitStack() as stack:
         sized = texts.select(*names, "owner", F.octet_length("text").alias("size"))
         owners = stack.enter_context(materialized(sized, "owners"))
-        n_weights, n_bytes = table.count(), owners.agg(F.sum("size")).first()[0] or 0
+        n_weights, n_bytes = (rows.agg(F.sum("size")).first()[0] or 0 for rows in (table, owners))
         waves, shards = blocks.waves_and_shards(max(n_weights, n_bytes // _BYTES_PER_REQUEST))
-        n_keys, by_wave = F.max("n_keys").alias("n_keys"), []
+        mixed, by_wave = from_arrow_schema(_SUMS_OR_BLOCKS), []
         for wave in waves:
-            part = table.where(F.col("key").between(*wave))
-            with materialized(_summary(part, shards, min(n_weights, _FILTER_WORDS), hot_keys), "summary") as summary:
-                asked = _with_summary(texts.select("owner", "text"), summary).mapInArrow(
-                    partial(_ask, hashes_of=hashes_of, wave=wave, shards=shards),
-                    f"owner long, n_keys long, weight double, {blocks.BLOCKS}",
-                )
-                met = blocks.with_table(asked, blocks.packed(part, _WEIGHT, shards), shards)
-                answers = met.mapInArrow(_answer, "owner long, n_keys long, weight double")
-                repeats = F.count("n_keys")
-                sums = answers.groupBy("owner").agg(n_keys, (F.sum("weight") / repeats).alias("weight"))
+            parts = _summary(table, wave, shards, min(n_weights, _FILTER_WORDS), hot_keys)
+            with materialized(parts, "summary") as summary:
+                ask = partial(_ask, hashes_of=hashes_of, wave=wave, shards=shards)
+                asked = _with_summary(texts.select("owner", "text"), summary).mapInArrow(ask, mixed)
+                met = blocks.with_table(asked, _dealt(table, _WEIGHT, wave, shards), shards)
+                answers = blocks.by_shard(met.mapInArrow(partial(_answer, shards=shards), mixed), shards)
+                sums = answers.mapInArrow(_add_up, from_arrow_schema(_SUMS))
                 by_wave.append(stack.enter_context(materialized(sums, "wave-sums")))
-        totals = union_all(by_wave).groupBy("owner").agg(n_keys, F.sum("weight").alias("weight"))
+        repeats = F.count("n_keys") / len(waves)
+        n_keys, weight = F.max("n_keys").alias("n_keys"), (F.sum("weight") / repeats).alias("weight")
+        totals = union_all(by_wave).groupBy("owner").agg(n_keys, weight)
         return materialize(owners.drop("size").distinct().join(totals, "owner").drop("owner"), "sums")

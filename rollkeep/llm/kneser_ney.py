@@ -28,7 +28,7 @@ from rollkeep.llm import blocks
 from rollkeep.llm.batches import bytes_of, offsets_of, sliced, spans, use_small_batches
 from rollkeep.llm.blocks import BLOCKS, Batches, Wave, as_records, gathered, run_starts, send, unpack
 from rollkeep.llm.count_tables import HOT_KEYS
-from rollkeep.llm.hashed_weights import sum_hashed_weights
+from rollkeep.llm.hashed_weights import WEIGHT_BLOCKS, sum_hashed_weights, weight_blocks
 from rollkeep.llm.text import IDENTITY, whole_text
 from rollkeep.scratch import materialize, materialized
 from rollkeep.session import union_all
@@ -52,8 +52,8 @@ _DISCOUNTED = np.dtype(
 )
 # By default, Parquet would put a hundred blocks on a page before it looks at the page's size.
 _BLOCK_FILES = {"compression": "zstd", "parquet.enable.dictionary": "false", "parquet.page.size.row.check.min": "1"}
-# The second version of Parquet keeps only the differences between sorted keys.
-_WEIGHT_FILES = {"compression": "zstd", "parquet.writer.version": "v2"}
+# With few rows on a page, a filter on ``low`` and ``high`` skips the pages of other waves.
+_RANGED_FILES = {**_BLOCK_FILES, "parquet.page.row.count.limit": "3"}
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -76,15 +76,24 @@ def discounts(grams_by_count: Mapping[int, int]) -> list[float]:
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
-    return pd.util.hash_array(values).view(np.int64)
+    """Scramble these values in place, by the last step of SplitMix64."""
+    unsigned = values.view(np.uint64)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        unsigned ^= unsigned >> shift
+        unsigned *= factor
+    unsigned ^= unsigned >> 31
+    return values
 
 
 def _hash_slices(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each slice of these bytes, read eight at a time. Seven bytes must follow the last slice."""
-    eights = np.ndarray(len(data) - 7, "<i8", data, strides=(1,))
+    eights = np.ndarray(len(data) - 7, "V8", data, strides=(1,))
 
     def piece(at: np.ndarray, left: np.ndarray) -> np.ndarray:
-        return _mixed((eights[at] << np.maximum(64 - 8 * left, 0)) + left * _SALT)
+        values = eights[at].view("<i8")
+        values <<= np.arange(64, -1, -8).take(left, mode="clip")
+        values += left * _SALT
+        return _mixed(values)
 
     hashes, long = piece(starts, sizes), np.flatnonzero(sizes > 8)
     more = (sizes[long] - 1) // 8
@@ -98,7 +107,7 @@ def _hash_slices(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of each text's start, words and end, laid end to end, and their ``offsets_of``."""
     data, offsets = bytes_of(pc.binary_join_element_wise(_START, texts.cast(pa.binary()), _END + b" " * 7, b" "))
-    in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+    in_word = (data != 0x20) & (data - 0x09 > 0x0D - 0x09)
     starts, ends = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T
     return _hash_slices(data, starts, ends - starts), np.searchsorted(starts, offsets)
 
@@ -144,8 +153,10 @@ def _longest_grams(batch: pa.RecordBatch, wave: Wave | None, order: int) -> np.n
     tokens, offsets = _tokens(batch["text"])
     spaced = np.insert(tokens, np.repeat(offsets[:-1], order - 1), _ABSENT)
     firsts = np.arange(len(tokens)) + (order - 1) * np.repeat(np.arange(len(batch)), np.diff(offsets))
-    words = np.lib.stride_tricks.sliding_window_view(spaced, order)[np.delete(firsts, offsets[:-1])]
-    return as_records(_counted(order), words.take(_in_wave(words, wave), axis=0), 1, 0.0)
+    firsts = np.delete(firsts, offsets[:-1])
+    if wave:
+        firsts = firsts[blocks.in_wave(spaced[firsts + order - 2], wave)]
+    return as_records(_counted(order), np.stack([spaced[firsts + at] for at in range(order)], axis=1), 1, 0.0)
 
 
 def _contexts(grams: np.ndarray, cuts: Sequence[float]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -171,25 +182,30 @@ def _tally(grams: np.ndarray) -> np.ndarray:
     """Add up the records of each n-gram."""
     keys = _key(grams["words"])
     in_order = np.argsort(keys)
-    grams, starts = grams.take(in_order), run_starts(keys[in_order])
-    distinct = grams.take(starts)
+    keys = keys[in_order]
+    distinct, again = grams.take(in_order[run_starts(keys)]), np.flatnonzero(keys[1:] == keys[:-1])
+    repeats, firsts = grams.take(in_order[again + 1]), again - np.arange(len(again))
     for name in ("n", "weight"):
-        distinct[name] = np.add.reduceat(grams[name], starts)
+        np.add.at(distinct[name], firsts, repeats[name])
     return distinct
 
 
-def _tallies(batches: Batches, grams_of: GramsOf, wave: Wave | None) -> Iterator[np.ndarray]:
-    """Partial counts of the n-grams in the texts or blocks of the first column, taken a small slice at a time."""
-    slices = (rows for batch in batches for rows in sliced(batch, batch.schema.names[0], blocks.BLOCK_BYTES))
-    return map(_tally, gathered(grams_of(rows, wave) for rows in slices))
+def _partial_counts(source: DataFrame, grams_of: GramsOf, wave: Wave | None, shards: int) -> DataFrame:
+    """Count the n-grams in the texts or blocks of the first column, a slice at a time, and shuffle them by key."""
+
+    def deal(batches: Batches) -> Batches:
+        slices = (rows for batch in batches for rows in sliced(batch, batch.schema.names[0], blocks.BLOCK_BYTES))
+        for grams in map(_tally, gathered(grams_of(rows, wave) for rows in slices)):
+            yield from send(grams, _key(grams["words"]), shards)
+
+    return blocks.by_shard(source.select(source.columns[0]).mapInArrow(deal, BLOCKS), shards)
 
 
 def _count(source: DataFrame, grams_of: GramsOf, length: int, wave: Wave, shards: int) -> DataFrame:
-    """A wave's distinct n-grams. Each ``block`` has whole contexts, and says how many n-grams it has ``by_count``."""
+    """A wave's distinct n-grams. Each ``block`` has whole contexts, and says how many n-grams it has ``by_count``.
 
-    def deal(batches: Batches) -> Batches:
-        for grams in _tallies(batches, grams_of, wave):
-            yield from send(grams, _key(grams["words"]), shards)
+    As shorter n-grams, a block's contexts belong to the waves from ``low`` to ``high``.
+    """
 
     def add_up(batches: Batches) -> Batches:
         grams = _tally(unpack((batch["block"] for batch in batches), _counted(length)))
@@ -199,25 +215,31 @@ def _count(source: DataFrame, grams_of: GramsOf, length: int, wave: Wave, shards
         grams = unpack((batch["block"] for batch in batches), _counted(length))
         contexts = _key(grams["words"][:, :-1])
         in_order = np.argsort(contexts)
-        bounds = np.append(run_starts(contexts[in_order]), len(grams))
-        for span in spans(np.diff(bounds), blocks.BLOCK_BYTES // grams.itemsize):
+        starts = run_starts(contexts[in_order])
+        leads = grams["words"][in_order[starts], max(length - 3, 0)]
+        by_lead = np.argsort(leads)
+        leads, sizes = leads[by_lead], np.diff(starts, append=len(grams))[by_lead]
+        bounds = offsets_of(sizes)
+        in_order = in_order[np.arange(len(grams)) + np.repeat(starts[by_lead] - bounds[:-1], sizes)]
+        for span in spans(sizes, blocks.BLOCK_BYTES // grams.itemsize):
             block = grams.take(in_order[bounds[span.start] : bounds[span.stop]])
             by_count = np.bincount(np.minimum(block["n"][_is_whole(block)], 5))
-            yield pa.record_batch({"block": [block.tobytes()], "by_count": [by_count]})
+            ends = {"low": leads[span][:1], "high": leads[span][-1:]}
+            yield pa.record_batch({"block": [block.tobytes()], "by_count": [by_count], **ends})
 
-    counted = blocks.by_shard(source.mapInArrow(deal, BLOCKS), shards).mapInArrow(add_up, BLOCKS)
-    return blocks.by_shard(counted, shards).mapInArrow(arrange, "block binary, by_count array<long>")
+    counted = blocks.by_shard(_partial_counts(source, grams_of, wave, shards).mapInArrow(add_up, BLOCKS), shards)
+    return counted.mapInArrow(arrange, "block binary, by_count array<long>, low long, high long")
 
 
-def _count_words(source: DataFrame, grams_of: GramsOf) -> DataFrame:
+def _count_words(source: DataFrame, grams_of: GramsOf, shards: int) -> DataFrame:
     """Single words all have the same context, so they are kept as rows, of ``key``, ``n`` and ``weight``."""
 
-    def count(batches: Batches) -> Batches:
-        for grams in _tallies(batches, grams_of, None):
-            yield pa.record_batch({"key": _key(grams["words"]), "n": grams["n"], "weight": grams["weight"]})
+    def add_up(batches: Batches) -> Batches:
+        grams = _tally(unpack((batch["block"] for batch in batches), _counted(1)))
+        rows = pa.table({"key": _key(grams["words"]), "n": grams["n"], "weight": grams["weight"]})
+        yield from rows.to_batches(blocks.BLOCK_BYTES // grams.itemsize)
 
-    counted = source.mapInArrow(count, "key long, n long, weight double")
-    return counted.groupBy("key").agg(F.sum("n").alias("n"), F.sum("weight").alias("weight"))
+    return _partial_counts(source, grams_of, None, shards).mapInArrow(add_up, "key long, n long, weight double")
 
 
 def _weigh_words(words: DataFrame) -> tuple[DataFrame, float]:
@@ -234,6 +256,11 @@ def _weigh_words(words: DataFrame) -> tuple[DataFrame, float]:
     return words.withColumns({"probability": probability, "weight": weight, "frequency": frequency}), unknown
 
 
+def _word_weights(batches: Batches) -> Batches:
+    for batch in batches:
+        yield from weight_blocks(*(column.to_numpy() for column in batch.columns))
+
+
 def _weigh(
     counts: DataFrame, shorter: DataFrame, length: int, cuts: Sequence[float], shards: int
 ) -> tuple[DataFrame, DataFrame]:
@@ -255,26 +282,25 @@ def _weigh(
     def back_off(batches: Batches) -> tuple[np.ndarray, np.ndarray]:
         lower, batches = blocks.read_table(batches, _PROBABILITY)
         grams = unpack((batch["block"] for batch in batches), _DISCOUNTED)
-        grams = grams.take(np.argsort(grams["key"]))
         return grams, grams["backoff"] * lower["probability"][pd.Index(lower["key"]).get_indexer(grams["suffix"])]
 
     def weights(batches: Batches) -> Batches:
         grams, backed_off = back_off(batches)
         weight = grams["weight"] + np.log10((grams["share"] + backed_off) / backed_off)
         # Of two n-grams seen equally often, the shorter is the likelier to come again.
-        yield pa.record_batch({"key": grams["key"], "weight": weight, "frequency": grams["n"] / length})
+        yield from weight_blocks(grams["key"].copy(), weight, grams["n"] / length)
 
     def probabilities(batches: Batches) -> Batches:
         grams, backed_off = back_off(batches)
         yield from send(as_records(_PROBABILITY, grams["key"], grams["share"] + backed_off), grams["key"], shards)
 
     met = blocks.with_table(counts.mapInArrow(discount, BLOCKS), shorter, shards)
-    return met.mapInArrow(weights, "key long, weight double, frequency double"), met.mapInArrow(probabilities, BLOCKS)
+    return met.mapInArrow(weights, WEIGHT_BLOCKS), met.mapInArrow(probabilities, BLOCKS)
 
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """``weights`` holds the n-grams by 64-bit key, and ``unknown`` is the log10 probability of an unseen word."""
+    """``weights`` has the n-grams in ``WEIGHT_BLOCKS``, and ``unknown`` is an unseen word's log10 probability."""
 
     weights: DataFrame
     order: int
@@ -297,9 +323,13 @@ class KneserNeyModel:
             lifetimes = {wave: stack.enter_context(ExitStack()) for wave in waves}
 
             grams_of, counts, cuts = partial(_longest_grams, order=order), {}, {}
+            few = math.ceil(shards / len(waves))
             for length in range(order, 1, -1):
                 for wave in waves:
-                    counted = materialized(_count(source, grams_of, length, wave, shards), "n-grams", _BLOCK_FILES)
+                    if length < order:
+                        others = [blocks.reaching(counts[length + 1, other], wave) for other in waves if other != wave]
+                        source = union_all([counts[length + 1, wave], *(part.coalesce(few) for part in others)])
+                    counted = materialized(_count(source, grams_of, length, wave, shards), "n-grams", _RANGED_FILES)
                     counts[length, wave] = lifetimes[wave].enter_context(counted)
                 reading.close()
                 source = union_all(counts[length, wave] for wave in waves)
@@ -307,16 +337,18 @@ class KneserNeyModel:
                 cuts[length] = discounts(dict(by_count.collect()))
                 grams_of = partial(_shorter_grams, length=length, cuts=cuts[length])
 
-            words, unknown = _weigh_words(stack.enter_context(materialized(_count_words(source, grams_of), "words")))
+            counted = materialized(_count_words(source, grams_of, shards), "words")
+            words, unknown = _weigh_words(stack.enter_context(counted))
             tables = []
             for wave in waves if order > 1 else []:
                 shorter, parts = blocks.packed(words, _PROBABILITY, shards), []
                 for length in range(2, order + 1):
                     weights, shorter = _weigh(counts[length, wave], shorter, length, cuts[length], shards)
                     parts.append(weights)
-                tables.append(store(union_all(parts), "n-gram-weights", _WEIGHT_FILES))
+                tables.append(store(union_all(parts), "n-gram-weights", _RANGED_FILES))
                 lifetimes[wave].close()
-            tables.append(store(words.select("key", "weight", "frequency"), "n-gram-weights", _WEIGHT_FILES))
+            of_words = words.select("key", "weight", "frequency").mapInArrow(_word_weights, WEIGHT_BLOCKS)
+            tables.append(store(of_words, "n-gram-weights", _RANGED_FILES))
             return cls(union_all(tables), order, math.log10(unknown))
 
     def score(self, docs: DataFrame, hot_keys: int = HOT_KEYS) -> DataFrame:
